@@ -1,0 +1,56 @@
+"""List and search the raw archive of one object per event."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cupel.analytics.operations import distinct_lookups
+from cupel.functions.text import non_empty
+from cupel.operators.decoding import decode_events
+from cupel.operators.skew import join_skewed
+from cupel.operators.substrings import first_containing
+from cupel.rules import RAW_ARCHIVE
+
+
+def list_objects(objects: DataFrame) -> DataFrame:
+    """The name, size and time of every object of the raw archive, at any depth, and their number."""
+    size = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("object_text").cast("bigint")
+    archived = _in_raw_archive(objects)
+    total = archived.agg(F.count("*")).scalar()
+    return archived.select("object_name", size.alias("size_bytes"), "last_modified", total.alias("total_objects"))
+
+
+def fetch_events(lookups: DataFrame, objects: DataFrame) -> DataFrame:
+    """For each lookup, the first object by name that is called `<wanted_id>.json`, and how many there are.
+
+    Objects are matched by their names alone. Only the chosen ones are then read and parsed.
+    """
+    questions = distinct_lookups(lookups.where(non_empty("wanted_id")))
+    wanted = questions.select("wanted_id", F.concat("wanted_id", F.lit(".json")).alias("file_name")).distinct()
+    chosen = (
+        _in_raw_archive(objects)
+        .groupBy(F.substring_index("object_name", "/", -1).alias("file_name"))
+        .agg(F.min("object_name").alias("object_name"), F.count("*").alias("copies"))
+        .join(wanted, "file_name")
+    )
+    events = decode_events(chosen.join(objects, "object_name"), ["event_type", "company_id"], payload="object_text")
+    return join_skewed(questions, events, ["wanted_id"], spread_by=["lookup_id"]).select(
+        "lookup_id", "wanted_id", "object_name", "copies", "event_type", "company_id", "object_text"
+    )
+
+
+def search_paths(lookups: DataFrame, objects: DataFrame) -> DataFrame:
+    """For each lookup, the first object by name whose path contains `wanted_id` literally."""
+    questions = distinct_lookups(lookups.where(non_empty("wanted_id")))
+    archived = _in_raw_archive(objects).select("object_name", "last_modified")
+    matches = first_containing(
+        archived.select(F.col("object_name").alias("text")), questions.select(F.col("wanted_id").alias("fragment"))
+    )
+    found = matches.withColumnsRenamed({"fragment": "wanted_id", "text": "object_name"}).join(archived, "object_name")
+    answered = join_skewed(questions, found, ["wanted_id"], spread_by=["lookup_id"])
+    return answered.select("lookup_id", "wanted_id", "object_name", "last_modified")
+
+
+def _in_raw_archive(objects: DataFrame) -> DataFrame:
+    return objects.where(F.col("object_name").startswith(f"{RAW_ARCHIVE}/"))

@@ -75,7 +75,8 @@ def heavy_partition_keys(gold: DataFrame, min_share: float = 0.0045) -> DataFram
         F.call_function("approx_top_k_accumulate", F.col("partition_key"), tracked).alias("sketch"),
         F.count("*").alias("events"),
     )
-    merged = groups.agg(
+    # Grouped by a constant, so that an empty table gives no sketch rather than an untyped one.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("events").alias("total_events"),
     )

@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results depend on these. Without the setting, an object that repeats a key would be refused as malformed.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# Results depend on these.
+REQUIRED_SETTINGS = {
+    # An object that repeats a key is still JSON; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A value that is no string has the same text whether it is read from a file or from a column.
+    "spark.sql.json.enableExactStringParsing": "false",
+}
 
 # These only affect speed and housekeeping.
 DEFAULT_SETTINGS = {

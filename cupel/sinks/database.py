@@ -37,18 +37,18 @@ class Dialect:
     stages_nulls_as_long_text: bool = False
 
 
+_INSERT = "INSERT INTO {target} ({columns}) SELECT {values} FROM {staging} s"
+
 DIALECTS = {
     "postgresql": Dialect(
-        upsert="INSERT INTO {target} ({columns}) SELECT {staged} FROM {staging} s "
-        "ON CONFLICT (event_id) DO UPDATE SET {assignments}",
-        assignment="{0} = EXCLUDED.{0}",
+        upsert=_INSERT + " ON CONFLICT (event_id) DO UPDATE SET {assignments}",
+        assignment="{column} = EXCLUDED.{column}",
         long_text="TEXT",
         timestamp="TIMESTAMPTZ",
     ),
     "mysql": Dialect(
-        upsert="INSERT INTO {target} ({columns}) SELECT {staged} FROM {staging} s "
-        "ON DUPLICATE KEY UPDATE {assignments}",
-        assignment="{0} = s.{0}",
+        upsert=_INSERT + " ON DUPLICATE KEY UPDATE {assignments}",
+        assignment="{column} = {value}",
         long_text="LONGTEXT",
         timestamp="DATETIME(6)",
         table_options=" CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
@@ -57,8 +57,8 @@ DIALECTS = {
     # only as a CLOB.
     "derby": Dialect(
         upsert="MERGE INTO {target} t USING {staging} s ON t.event_id = s.event_id AND t.id_length = s.id_length "
-        "WHEN MATCHED THEN UPDATE SET {assignments} WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({staged})",
-        assignment="{0} = s.{0}",
+        "WHEN MATCHED THEN UPDATE SET {assignments} WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})",
+        assignment="{column} = {value}",
         long_text="CLOB",
         units_per_character=2,
         pads_keys=True,
@@ -66,6 +66,14 @@ DIALECTS = {
     ),
 }
 
+# Embedded Derby's defaults suit small transactions. These suit bulk loads.
+_EMBEDDED_SETTINGS = {
+    "derby.storage.pageCacheSize": "10000",
+    "derby.storage.logBufferSize": str(4 * 2**20),
+    "derby.storage.logSwitchInterval": str(32 * 2**20),
+    "derby.storage.checkpointInterval": str(128 * 2**20),
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -87,7 +95,8 @@ class Database:
         folder = urlparse(scratch_folder(spark, "database"))
         if not is_local(spark) or folder.scheme != "file":
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}.log")
+        for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder.path}.log"}.items():
+            spark._jvm.System.setProperty(name, value)
         return cls(f"jdbc:derby:{folder.path};create=true")
 
     @property
@@ -135,7 +144,7 @@ class DatabaseTable:
         raise RuntimeError(f"staged rows were repeated in {_STAGING_ATTEMPTS} attempts; is speculation switched on?")
 
     def read(self) -> DataFrame:
-        """The table's rows, read over several connections by ranges of event time."""
+        """The table's rows, read over several connections by ranges of `processed_at`."""
         name, database = self._table.name, self._database
         low, high = self._fetch_numbers(f"SELECT MIN(processed_at), MAX(processed_at) FROM {name}")
         rows = self._spark.read.jdbc(
@@ -177,7 +186,10 @@ class DatabaseTable:
 
 def create_statement(table: EventTable, dialect: Dialect, staging: str | None = None) -> str:
     """The DDL of the target table, or of a staging table for it, which has a `seq` and no key."""
-    parts = [_column_definition(column, dialect, staging is not None) for column in table.fields]
+    parts = [
+        f"{column.name} {_sql_type(column, dialect, staging is not None)}{' NOT NULL' if column.required else ''}"
+        for column in table.fields
+    ]
     parts += [f"{name} {dialect.timestamp} NOT NULL" for name in ("created_at", "updated_at")]
     if dialect.pads_keys:
         parts.append("id_length INT NOT NULL")
@@ -188,21 +200,26 @@ def create_statement(table: EventTable, dialect: Dialect, staging: str | None =
 
 def upsert_statement(table: EventTable, dialect: Dialect, staging: str) -> str:
     """The one statement that merges a staging table into the target."""
-    columns = [*table.columns, "created_at", "updated_at", *(["id_length"] if dialect.pads_keys else [])]
+    values = {column.name: _staged_value(column, dialect) for column in table.fields}
+    values |= {name: f"s.{name}" for name in ("created_at", "updated_at", *["id_length"] * dialect.pads_keys)}
+    refreshed = (*table.refreshed, "updated_at")
     return dialect.upsert.format(
         target=table.name,
         staging=staging,
-        columns=", ".join(columns),
-        staged=", ".join(f"s.{name}" for name in columns),
-        assignments=", ".join(map(dialect.assignment.format, (*table.refreshed, "updated_at"))),
+        columns=", ".join(values),
+        values=", ".join(values.values()),
+        assignments=", ".join(dialect.assignment.format(column=name, value=values[name]) for name in refreshed),
     )
 
 
-def _column_definition(column: Field, dialect: Dialect, is_staging: bool) -> str:
+def _staged_value(column: Field, dialect: Dialect) -> str:
+    staged, stored = (_sql_type(column, dialect, is_staging) for is_staging in (True, False))
+    return f"s.{column.name}" if staged == stored else f"CAST(s.{column.name} AS {stored})"
+
+
+def _sql_type(column: Field, dialect: Dialect, is_staging: bool) -> str:
     if column.data_type != "string":
-        sql_type = column.data_type.upper()
-    elif column.max_length is None or (is_staging and dialect.stages_nulls_as_long_text and not column.required):
-        sql_type = dialect.long_text
-    else:
-        sql_type = f"VARCHAR({column.max_length * dialect.units_per_character})"
-    return f"{column.name} {sql_type}{' NOT NULL' if column.required else ''}"
+        return column.data_type.upper()
+    if column.max_length is None or (is_staging and dialect.stages_nulls_as_long_text and not column.required):
+        return dialect.long_text
+    return f"VARCHAR({column.max_length * dialect.units_per_character})"

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from cupel.operators.skew import SAMPLE_STRIDE_SETTING
 from cupel.session import prepare
 from cupel.sources.tables import SCHEMAS
+from tests.brute_force.values import NOT_JSON, parse
 
 START = datetime(2025, 3, 31, tzinfo=UTC)
 
@@ -99,7 +100,7 @@ def assert_same_rows(actual, expected):
 
 
 def _comparable(name, value):
-    if name == "metadata" and value is not None:
+    if name == "metadata" and parse(value) is not NOT_JSON:
         numbers_alike = json.loads(value, parse_int=Decimal, parse_float=Decimal)
         return json.dumps(numbers_alike, sort_keys=True, default=float)
     if isinstance(value, float):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.analytics.operations import distinct_lookups
 from cupel.functions.text import non_empty
 from cupel.operators.decoding import decode_events
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.operators.substrings import first_containing
 from cupel.rules import RAW_ARCHIVE
 

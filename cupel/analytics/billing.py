@@ -41,7 +41,11 @@ def invoice_states(gold: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(F.when(payment, F.col("amount")))).cast(_TOTAL_TYPE).alias("paid"),
         F.bool_or(deleted).alias("is_deleted"),
     )
-    states = [("deleted", F.col("is_deleted")), ("unknown", F.isnull("amount")), ("paid", F.col("paid") >= F.col("amount"))]
+    states = [
+        ("deleted", F.col("is_deleted")),
+        ("unknown", F.isnull("amount")),
+        ("paid", F.col("paid") >= F.col("amount")),
+    ]
     return invoices.withColumn("status", first_label(states, "open")).drop("is_deleted")
 
 
@@ -65,7 +69,8 @@ def price_history(gold: DataFrame) -> DataFrame:
     runs_told = F.when(opens_run & (run > 1), F.array(run, run - 1)).otherwise(F.array(run))
     told = numbered.withColumn("version_no", F.explode(runs_told.cast("array<int>")))
     is_member = F.col("version_no") == run
-    return told.groupBy(*product, "version_no", F.when(is_member, F.col("price")).otherwise(F.col("last_price")).alias("price")).agg(
+    price = F.when(is_member, F.col("price")).otherwise(F.col("last_price"))
+    return told.groupBy(*product, "version_no", price.alias("price")).agg(
         F.min("timestamp_ms").alias("valid_from_ms"),
         F.max(F.when(~is_member, F.col("timestamp_ms"))).alias("valid_to_ms"),
         F.count_if(is_member).alias("event_count"),

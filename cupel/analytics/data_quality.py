@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import documents, scores
+from cupel.functions.aggregates import sum_if
 from cupel.functions.text import all_labels, first_label
 from cupel.operators.decoding import decode_events, with_computed_once
 from cupel.operators.enrichment import business_rows
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.operators.validation import accepted, check_rules, validate_events
 from cupel.rules import DIRECT_RULES, SILVER_RULES, DirectRules, SilverRules
 from cupel.session import materialize
@@ -44,7 +45,8 @@ def field_gaps(gold: DataFrame) -> DataFrame:
 
 def metadata_keys(gold: DataFrame) -> DataFrame:
     """Per type and top-level metadata key: its coverage, and the number and commonest of its string values."""
-    entries = gold.select("event_type", F.explode(documents.parse_members(F.col("metadata"))).alias("metadata_key", "value"))
+    members = documents.parse_members(F.col("metadata"))
+    entries = gold.select("event_type", F.explode(members).alias("metadata_key", "value"))
     text = F.when(documents.is_string(F.col("value")), documents.as_text(F.col("value")))
     values = entries.groupBy("event_type", "metadata_key", text.alias("text")).agg(F.count("*").alias("events"))
     keys = values.groupBy("event_type", "metadata_key").agg(
@@ -164,6 +166,4 @@ def type_rollup_drift(records: DataFrame, business_events: DataFrame) -> DataFra
     ends = moves.withColumn("event_type", F.explode(F.array_distinct(F.array("first_type", "current_type"))))
     was, is_now = (F.col("event_type") == F.col(name) for name in ("first_type", "current_type"))
     counted = {"rollup_count": was, "table_count": is_now, "moved_out": ~is_now, "moved_in": ~was}
-    return ends.groupBy("event_type").agg(
-        *(F.sum(F.when(applies, F.col("ids")).otherwise(0)).alias(name) for name, applies in counted.items())
-    )
+    return ends.groupBy("event_type").agg(*(sum_if(applies, "ids").alias(name) for name, applies in counted.items()))

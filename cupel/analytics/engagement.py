@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import times
+from cupel.functions.aggregates import sum_if
 from cupel.functions.text import first_label, non_empty
 from cupel.operators.ordered import OrderedGroups, exact_percentiles
 
@@ -23,13 +24,14 @@ def rolling_activity(gold: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> Da
     day, so distinct counts become sums, and ids are gone before days are spread over the periods.
     """
     ids = F.create_map(F.lit("users"), F.nullif("user_id", F.lit("")), F.lit("companies"), "company_id")
-    visits = gold.select(times.utc_day("created_at").alias("day"), F.explode(ids).alias("kind", "id")).dropna().distinct()
+    events = gold.select(times.utc_day("created_at").alias("day"), F.explode(ids).alias("kind", "id"))
+    visits = events.where(F.isnotnull("id")).distinct()
     next_day = F.lead("day").over(Window.partitionBy("kind", "id").orderBy("day"))
     stands_for = F.least(F.datediff(next_day, "day"), F.lit(max(periods)))
     stays = visits.withColumn("days", stands_for).groupBy("kind", "day", "days").agg(F.count("*").alias("ids"))
     spread = stays.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
     counts = (
-        F.sum(F.when((F.col("kind") == kind) & (F.col("age") < days), F.col("ids")).otherwise(0)).alias(f"{kind}_{days}d")
+        sum_if((F.col("kind") == kind) & (F.col("age") < days), "ids").alias(f"{kind}_{days}d")
         for kind in ("users", "companies")
         for days in periods
     )
@@ -72,9 +74,9 @@ def volume_anomalies(gold: DataFrame, weeks: int = 4, factor: int = 3, min_diffe
         .withColumn("event_day", F.date_add("day", F.col("weeks_ahead") * 7))
         .where(F.col("event_day").between(F.date_add("first_day", weeks * 7), gold.agg(F.max(day)).scalar()))
     )
-    own = F.when(F.col("weeks_ahead") == 0, F.col("events")).otherwise(0)
+    is_own = F.col("weeks_ahead") == 0
     judged = sent_ahead.groupBy("company_id", "event_day").agg(
-        F.sum(own).alias("event_count"), (F.sum(F.col("events") - own) / weeks).alias("baseline_mean")
+        sum_if(is_own, "events").alias("event_count"), (sum_if(~is_own, "events") / weeks).alias("baseline_mean")
     )
     count, baseline = F.col("event_count"), F.col("baseline_mean")
     direction = first_label([("spike", count > baseline * factor), ("drop", count * factor < baseline)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.analytics.operations import LAG_PERCENTILES
 from cupel.functions import times
 from cupel.operators.dedup import top_per_key
-from cupel.operators.skew import join_null_safe
+from cupel.operators.joins import join_null_safe
 
 # 2^15 registers: a standard error of 0.6% in at most 32 KB.
 _HLL_PRECISION = 15
@@ -82,7 +82,8 @@ def heavy_partition_keys(gold: DataFrame, min_share: float = 0.0045) -> DataFram
     )
     # No more keys than this can reach the share, even with the sketch's error.
     most = F.lit(math.ceil(2 / min_share))
-    candidates = merged.select("total_events", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
+    candidates = merged.select("total_events", F.inline(frequent))
     return candidates.where(F.col("count") >= F.col("total_events") * min_share).select(
         F.col("item").alias("partition_key"), F.col("count").alias("approx_count"), "total_events"
     )

@@ -34,7 +34,8 @@ def forecast_week(gold: DataFrame, start: datetime, history_weeks: int = 7) -> D
         .agg(F.count("*").alias("events"))
     )
     past = counts.where(F.col("week") < 0)
-    grid = past.select("event_type").distinct().withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))))
+    slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
+    grid = past.select("event_type").distinct().withColumn("slot", slots)
     actual = counts.where(F.col("week") == 0).select("event_type", "slot", F.col("events").alias("actual_events"))
 
     weeks = past.agg(F.least(-F.min("week"), F.lit(history_weeks))).first()[0]

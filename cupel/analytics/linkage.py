@@ -12,7 +12,7 @@ from cupel.functions.text import non_empty
 from cupel.operators.components import connected_components
 from cupel.operators.decoding import decode_events, is_object
 from cupel.operators.dedup import top_per_key
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 
 _DELIVERY_IDS = ("event_id", "message_id", "data_id")
@@ -47,15 +47,28 @@ def users_by_shared_address(gold: DataFrame, max_users_per_address: int = 10) ->
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
     """The raw records that share an event id, a message id or a data id with another, each with its group."""
     records = materialize(decode_events(raw, _DELIVERY_IDS).where(is_object()).select("seq", *_DELIVERY_IDS))
-    holders = records.select("seq", F.posexplode(F.array(*_DELIVERY_IDS)).alias("field", "id")).where(non_empty("id"))
+    ids = F.posexplode(F.array(*_DELIVERY_IDS)).alias("field", "id")
+    holders = records.select("seq", "event_id", ids).where(non_empty("id"))
+    fields = range(len(_DELIVERY_IDS))
     shared = (
         holders.groupBy("field", "id")
-        .agg(F.min("seq").alias("dst"), F.count("*").alias("holders"))
+        .agg(F.min("seq").alias("anchor"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    edges = join_skewed(holders, shared, ["field", "id"], spread_by=["seq"]).select(F.col("seq").alias("src"), "dst")
-    labels = connected_components(edges).withColumnRenamed("node", "seq")
-    members = materialize(records.select("seq", "event_id").join(labels, "seq"))
+    # A shared id is represented by its first record. Only a record with several such anchors joins groups, so
+    # the plain copies of an id, however many, never enter the graph.
+    anchored = materialize(
+        join_skewed(holders, shared, ["field", "id"], spread_by=["seq"])
+        .groupBy("seq", "event_id")
+        .agg(F.array(*(F.max(F.when(F.col("field") == field, F.col("anchor"))) for field in fields)).alias("anchors"))
+        .withColumn("node", F.array_min("anchors"))
+    )
+    bridges = anchored.select(F.col("node").alias("src"), F.explode("anchors").alias("dst"))
+    members = materialize(
+        join_skewed(anchored, connected_components(bridges), ["node"], spread_by=["seq"], how="left").select(
+            "seq", "event_id", F.coalesce("component", "node").alias("component")
+        )
+    )
     groups = members.groupBy("component").agg(
         F.min("seq").alias("group_seq"),
         F.count("*").alias("group_size"),

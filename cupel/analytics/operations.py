@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import times
+from cupel.functions.aggregates import sum_if
 from cupel.functions.text import non_empty
 from cupel.operators.decoding import identified_events
 from cupel.operators.envelopes import envelope_fields
+from cupel.operators.joins import join_skewed
 from cupel.operators.ordered import exact_percentiles
 from cupel.operators.requests import batch_elements
-from cupel.operators.skew import join_skewed
 from cupel.operators.validation import (
     INVALID_EVENT_TYPE,
     MALFORMED_JSON,
@@ -54,14 +55,11 @@ def reconcile(raw: DataFrame, gold: DataFrame) -> DataFrame:
     traced = runs.withColumn("holds_first", holds_first).join(
         gold.select("event_id", F.lit(True).alias("in_gold")), "event_id", "left"
     )
-
-    def records_with(error_type: str | None):
-        return F.sum(F.when(F.col("error_type").eqNullSafe(error_type), F.col("records")).otherwise(0))
-
+    failures = (MALFORMED_JSON, MISSING_REQUIRED, INVALID_EVENT_TYPE)
     return traced.groupBy(*place).agg(
         F.sum("records").alias("records"),
-        *(records_with(name).alias(name) for name in (MALFORMED_JSON, MISSING_REQUIRED, INVALID_EVENT_TYPE)),
-        (records_with(None) - F.count_if("holds_first")).alias("duplicates"),
+        *(sum_if(F.col("error_type") == failure, "records").alias(failure) for failure in failures),
+        (sum_if(is_valid, "records") - F.count_if("holds_first")).alias("duplicates"),
         F.count_if("holds_first").alias("silver_events"),
         F.count_if(F.col("holds_first") & F.col("in_gold")).alias("already_in_gold"),
     )
@@ -124,20 +122,22 @@ def distinct_messages(requests: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         F.max("received_at").alias("last_received_at"),
     )
-    return messages.select(
-        "kept.request_id", "kept.element_no", "message_id", "kept.event_type", "kept.company_id", "copies", "last_received_at"
+    return messages.select("*", "kept.*").select(
+        "request_id", "element_no", "message_id", "event_type", "company_id", "copies", "last_received_at"
     )
 
 
 def dispatch_lags(requests: DataFrame, late_after_ms: int = times.HOUR_MS) -> DataFrame:
     """Exact percentiles of the time from dispatch to ingestion, per day and platform."""
-    envelopes = accepted(batch_elements(requests)).select("received_at", *envelope_fields("platform", "source_timestamp"))
+    envelopes = accepted(batch_elements(requests)).select(
+        "received_at", *envelope_fields("platform", "source_timestamp")
+    )
     lags = envelopes.where(times.has_date(F.col("source_timestamp"))).select(
         times.utc_day("received_at").alias("received_day"),
         "platform",
         (F.unix_millis("received_at") - F.col("source_timestamp")).alias("lag_ms"),
     )
     keys = ["received_day", "platform"]
-    late = F.sum(F.when(F.col("lag_ms") > late_after_ms, F.col("occurrences")).otherwise(0)).alias("late_events")
+    late = sum_if(F.col("lag_ms") > late_after_ms, "occurrences").alias("late_events")
     report = exact_percentiles(lags, keys, "lag_ms", LAG_PERCENTILES, late, F.max("lag_ms").alias("max_lag_ms"))
     return report.select(*keys, F.col("row_count").alias("event_count"), "late_events", *LAG_PERCENTILES, "max_lag_ms")

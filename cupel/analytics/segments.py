@@ -50,7 +50,8 @@ def _profiles(gold: DataFrame, min_events: int) -> DataFrame:
     """Each company's share of each type. The layout depends on the rows alone, so that seeded runs repeat."""
     event_type = F.col("event_type")
     shares = ((F.count_if(event_type == name) / F.count("*")).alias(name) for name in EVENT_TYPES)
-    counted = gold.where(event_type.isin(*EVENT_TYPES)).groupBy("company_id").agg(F.count("*").alias("event_count"), *shares)
+    typed = gold.where(event_type.isin(*EVENT_TYPES))
+    counted = typed.groupBy("company_id").agg(F.count("*").alias("event_count"), *shares)
     profiles = materialize(counted.where(F.col("event_count") >= min_events))
     tasks = max(1, math.ceil(profiles.count() / _COMPANIES_PER_TASK))
     return materialize(profiles.repartition(tasks, "company_id").sortWithinPartitions("company_id"))

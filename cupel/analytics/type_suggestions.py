@@ -24,7 +24,7 @@ def suggest_types(gold: DataFrame, letters: DataFrame) -> DataFrame:
     """The likeliest type and its probability for each dead letter that has metadata but no accepted type."""
     is_known = F.col("event_type").isin(*EVENT_TYPES).eqNullSafe(True)
     # Events with the same type and clues are one weighted example.
-    examples = materialize(_with_clues(gold.where(is_known)).groupBy("event_type", "clues").agg(F.count("*").alias("weight")))
+    examples = materialize(_with_clues(gold.where(is_known)).groupBy("event_type", "clues").count())
     untyped = _with_clues(decode_events(letters, ["event_type", "metadata"]).where(~is_known))
 
     types = sorted(row.event_type for row in examples.select("event_type").distinct().collect())
@@ -57,9 +57,10 @@ def _with_clues(events: DataFrame) -> DataFrame:
 
 def _with_chances(untyped: DataFrame, examples: DataFrame, types: list[str]) -> DataFrame:
     """Add `chances`, the probability of each of the types."""
-    support = examples.select(F.explode("clues").alias("clue"), "weight").groupBy("clue").agg(F.sum("weight").alias("events"))
+    clues = examples.select(F.explode("clues").alias("clue"), "count")
+    support = clues.groupBy("clue").agg(F.sum("count").alias("events"))
     vocabulary = [row.clue for row in support.orderBy(F.desc("events"), "clue").take(_VOCABULARY_SIZE)]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features", binary=True)
-    labelled = vectorizer.transform(examples).withColumn("label", F.array_position(F.lit(types), F.col("event_type")) - 1)
-    model = NaiveBayes(weightCol="weight", smoothing=0.1).fit(labelled)
+    labelled = examples.withColumn("label", F.array_position(F.lit(types), F.col("event_type")) - 1)
+    model = NaiveBayes(weightCol="count", smoothing=0.1).fit(vectorizer.transform(labelled))
     return model.transform(vectorizer.transform(untyped)).withColumn("chances", vector_to_array(F.col("probability")))

@@ -53,13 +53,7 @@ def utf8_text(raw: Column) -> Column:
 
 def parse_value(text: Column) -> Column:
     """The one JSON value in `text` as a variant; null if the text is anything else."""
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
-    return _let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _MARKER, F.try_variant_get(pair, "$[0]", "variant")
-        ),
-    )
+    return _parse(text, "variant", f'"{_MARKER}"', lambda last: last.cast("string") == _MARKER)
 
 
 def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
@@ -70,14 +64,7 @@ def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
     The struct ends with one more field, which is always null.
     """
     declared = "".join(f"`{key.replace('`', '``')}` {data_type}, " for key, data_type in fields.items())
-    schema = f"{_MARKER} array<struct<{declared}{_MARKER} boolean>>, damaged string"
-    marked = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
-
-    def unwrap(parsed: Column) -> Column:
-        pair = parsed[_MARKER]
-        return F.when(parsed["damaged"].isNull() & F.get(pair, 1)[_MARKER], F.get(pair, 0))
-
-    return _let(F.from_json(marked, schema, _STRICT_OPTIONS), unwrap)
+    return _parse(text, f"struct<{declared}{_MARKER} boolean>", f'{{"{_MARKER}":true}}', lambda last: last[_MARKER])
 
 
 def parse_members(text: Column) -> Column:
@@ -180,6 +167,17 @@ def with_members(text: Column, additions: Mapping[str, Column]) -> Column:
     return _let(kept, lambda rest: F.concat(F.lit("{"), F.concat_ws(",", F.when(rest.contains(":"), rest), added)))
 
 
+def _parse(text: Column, data_type: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:
+    marked = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f",{marker}]}}"))
+    parsed = F.from_json(marked, f"{_MARKER} array<{data_type}>, damaged string", _STRICT_OPTIONS)
+
+    def unwrap(wrapper: Column) -> Column:
+        pair = wrapper[_MARKER]
+        return F.when(F.isnull(wrapper["damaged"]) & is_marker(F.get(pair, 1)), F.get(pair, 0))
+
+    return _let(parsed, unwrap)
+
+
 def _member_text(entry: Column) -> Column:
     # Spark writes 2.0 as 2, which would turn it into an integer literal.
     whole_decimal = F.schema_of_variant(entry["value"]).like("DECIMAL(%,0)")

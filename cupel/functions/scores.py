@@ -22,7 +22,11 @@ SCORE_SUM_TYPE = "decimal(20,2)"
 
 def stored_metadata_is_blank() -> Column:
     """Whether a stored `metadata` text, in any spelling, is null, not JSON, or a blank value."""
-    return documents.is_blank(F.to_json(documents.parse_value(F.col("metadata"))))
+    text = F.col("metadata")
+    # An object is blank exactly if it has no key, so the usual case needs no variant.
+    return F.when(documents.parse_object(text, {}).isNotNull(), ~text.contains('"')).otherwise(
+        documents.is_blank(F.to_json(documents.parse_value(text)))
+    )
 
 
 def gaps(metadata_is_blank: Column) -> dict[str, Column]:

@@ -12,7 +12,7 @@ from cupel.operators.decoding import decode_events, is_object
 from cupel.operators.dedup import last_per_key
 from cupel.session import cached, concurrently, materialize
 from cupel.sinks.versions import VersionedTable
-from cupel.sources.files import raw_event_objects
+from cupel.sources.objects import raw_event_objects
 
 
 def compact_archive(objects: DataFrame, output: str) -> DataFrame:

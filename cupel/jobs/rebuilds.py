@@ -17,9 +17,8 @@ from cupel.sinks.versions import VersionedTable
 
 def backfill_hourly_summary(raw: DataFrame, output: str, rules: SilverRules = SILVER_RULES) -> DataFrame:
     """Summarise a raw topic by the hour of arrival, as the silver rules would pass and score it."""
-    valid = accepted(apply_silver_rules(raw, rules)).select(
-        "seq", "event_id", "company_id", "event_type", "business_context", "timestamp_ms", "processed_at", "data_quality_score"
-    )
+    summarized = ("company_id", "event_type", "business_context", "timestamp_ms", "processed_at", "data_quality_score")
+    valid = accepted(apply_silver_rules(raw, rules)).select("seq", "event_id", *summarized)
     return _replace(rollups.HOURLY_SUMMARY.rebuild(first_per_key(valid)), output)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import documents
 from cupel.locations import Location
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 from cupel.sinks.versions import VersionedTable
 

@@ -12,10 +12,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 
-MAX_EDGES_IN_MEMORY = 500_000
+MAX_EDGES_IN_MEMORY = 200_000
 
 
 def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:

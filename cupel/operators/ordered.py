@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cupel.functions import documents
 from cupel.operators.skew import is_among, key_hash, sample_heavy_keys
 from cupel.session import materialize
 
@@ -42,8 +43,9 @@ class OrderedGroups:
         `order` is ascending and must tell the rows of a group apart. `rows` is read more than once, so it should
         be a scan or be materialized.
         """
-        position = F.struct(key_hash(keys).alias("_group"), *order)
-        heavy = sample_heavy_keys(rows, keys, F.to_json(position))
+        coordinates = (key_hash(keys).alias("_group"), *order)
+        position = F.struct(*coordinates)
+        heavy = sample_heavy_keys(rows, keys, documents.object_text(*coordinates))
         cuts = [cut for positions in heavy.values() for cut in positions]
         block = F.lit(None).cast("int")
         if cuts:
@@ -98,11 +100,13 @@ class OrderedGroups:
         return self.blocked.drop("_block")
 
     @property
-    def _within_block(self):
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
+    def _within_block(self) -> WindowSpec:
+        # Without cuts the rows stay partitioned by the keys alone, which a later join or aggregate can reuse.
+        parts = self.keys if self.keys and not self.has_cuts else (*self.keys, "_block")
+        return Window.partitionBy(*parts).orderBy(*self.order)
 
     @property
-    def _across_blocks(self):
+    def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_block")
 
     def _add(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import scores, times
-from cupel.operators.skew import join_null_safe
+from cupel.operators.joins import join_null_safe
 
 LATE_AFTER_MS = 2 * times.HOUR_MS
 

@@ -1,11 +1,9 @@
-"""Find the keys that are too heavy for one task, and join in spite of them."""
+"""Find the keys that are too heavy for one task."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,28 +40,3 @@ def sample_heavy_keys(rows: DataFrame, keys: Sequence[str], detail: Column | Non
 def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Whether a row's key is one of those that `sample_heavy_keys` found."""
     return key_hash(keys).isin(*hashes)
-
-
-def join_skewed(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `many`, where a key may hold any share of the rows, to `one`, which has few rows per key.
-
-    Rows of heavy keys are salted by their `spread_by` columns, and only their partners are replicated. Adaptive
-    execution cannot do this when one side is an aggregate on the join key, which is the usual case here.
-    `many` is read twice, so it should be a scan or be materialized. `how` must not keep unmatched rows of `one`.
-    """
-    heavy = sample_heavy_keys(many, keys)
-    if not heavy:
-        return many.join(one, list(keys), how)
-    salts = F.when(is_among(keys, heavy), max(map(len, heavy.values()))).otherwise(1)
-    salted = many.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    replicated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys in which null equals null. The result has the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

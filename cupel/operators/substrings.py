@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.text import non_empty
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 
 # A fragment is looked up by its head: its first 8 characters, or the most of these that it has.

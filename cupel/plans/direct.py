@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import documents
-from cupel.plans.wiring import stream_table
+from cupel.plans.wiring import load_table, stream_table
 from cupel.session import scratch_folder
-from cupel.sources.files import lines_as_records, objects_as_records
+from cupel.sources.files import lines_as_records
+from cupel.sources.objects import objects_as_records
 from cupel.sources.tables import read_table
 from cupel.streaming.direct import PROCESSED_EVENT_SCHEMA, ArchiveOnlyLoad, DirectLoad, ExportOnlyLoad
 
@@ -16,7 +17,7 @@ from cupel.streaming.direct import PROCESSED_EVENT_SCHEMA, ArchiveOnlyLoad, Dire
 def direct_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load event files into a copy of the business tables, and return the event table."""
     stage = _seeded_load(spark, data_dir)
-    stage.load(lines_as_records(read_table(spark, data_dir, "event_lines")))
+    load_table(data_dir, "event_lines", stage, lines_as_records)
     return stage.events.read()
 
 
@@ -30,12 +31,10 @@ def direct_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw archive into a copy of the business tables, and return the rows that it inserted or updated."""
     stage = _seeded_load(spark, data_dir)
-    batch = stage.load(objects_as_records(read_table(spark, data_dir, "archive_objects")))
-    known = stage.events.read(before=batch).select("event_id", F.lit(False).alias("inserted"))
-    touched = stage.events.changed_in(batch).join(known, "event_id", "left").fillna({"inserted": True})
-    return touched.select(
+    batch = load_table(data_dir, "archive_objects", stage, objects_as_records)
+    return stage.events.changed_in(batch).select(
         "event_id",
-        "inserted",
+        F.col("_inserted").alias("inserted"),
         "event_type",
         "company_id",
         "user_id",
@@ -50,7 +49,7 @@ def direct_load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive enriched events by day, and return each day's last copy of each id as read back."""
     stage = ArchiveOnlyLoad(spark, scratch_folder(spark, "enriched-archive"))
-    stage.load(lines_as_records(read_table(spark, data_dir, "event_lines")))
+    load_table(data_dir, "event_lines", stage, lines_as_records)
     columns = (
         "event_id",
         "object_key",
@@ -68,7 +67,7 @@ def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def processed_events_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every event that passes the direct load as JSON Lines, and return the events as read back."""
     stage = ExportOnlyLoad(spark, scratch_folder(spark, "export"))
-    stage.load(lines_as_records(read_table(spark, data_dir, "event_lines")))
+    load_table(data_dir, "event_lines", stage, lines_as_records)
     return stage.export.read(PROCESSED_EVENT_SCHEMA).select(
         F.col("source_seq").cast("bigint").alias("seq"),
         "event_id",

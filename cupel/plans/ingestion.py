@@ -9,7 +9,8 @@ from cupel.analytics import operations
 from cupel.functions import documents
 from cupel.operators import envelopes, requests
 from cupel.operators.decoding import decode_events
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
+from cupel.plans.wiring import load_table
 from cupel.rules import COLLECT_ROUTE, EVENTS_ROUTE
 from cupel.session import scratch_folder
 from cupel.sources.tables import read_table
@@ -39,7 +40,7 @@ _ARCHIVED_EVENT_SCHEMA = """
 def collect_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the envelopes of batch requests to the bronze topic, and return the events decoded from it."""
     ingestion = RequestIngestion(spark, scratch_folder(spark, "bronze"), COLLECT_ROUTE)
-    ingestion.load(read_table(spark, data_dir, "api_requests"))
+    load_table(data_dir, "api_requests", ingestion)
     published = decode_events(ingestion.topic.read(), _COLLECTED_COLUMNS)
     return published.select("request_id", "element_no", *_COLLECTED_COLUMNS)
 
@@ -47,7 +48,7 @@ def collect_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_to_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the envelopes of batch requests by day, and return the events read back from the archive."""
     ingestion = ArchiveIngestion(spark, scratch_folder(spark, "raw-archive"))
-    ingestion.load(read_table(spark, data_dir, "api_requests"))
+    load_table(data_dir, "api_requests", ingestion)
     envelope = F.col("original_event")
     return ingestion.archive.read(_ARCHIVED_EVENT_SCHEMA).select(
         "request_id",
@@ -66,7 +67,7 @@ def collect_to_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_requests_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the single-event requests that fit the request model, and return the events decoded from the topic."""
     ingestion = RequestIngestion(spark, scratch_folder(spark, "bronze"), EVENTS_ROUTE)
-    ingestion.load(read_table(spark, data_dir, "api_requests"))
+    load_table(data_dir, "api_requests", ingestion)
     identity = ("event_id", "event_type", "user_id", "company_id", "timestamp_ms", "metadata")
     caller = ("ip_address", "user_agent", "session_id")
     published = decode_events(ingestion.topic.read(), (*identity, *caller))
@@ -77,7 +78,7 @@ def flat_requests_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_envelope_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the bronze topic from envelope files, and return the published events with their file's count."""
     backfill = EnvelopeBackfill(spark, scratch_folder(spark, "bronze"))
-    backfill.load(read_table(spark, data_dir, "envelope_lines"))
+    load_table(data_dir, "envelope_lines", backfill)
     counted = join_skewed(backfill.topic.read(), backfill.line_counts(), ["file_name"], spread_by=["seq"])
     columns = ("event_id", "event_type", "company_id", "user_id", "message_id", "source_timestamp", "timestamp_ms")
     return decode_events(counted, columns).select(

@@ -9,7 +9,7 @@ from cupel.analytics import operations
 from cupel.locations import Location
 from cupel.operators import upserts
 from cupel.operators.validation import accepted, dead_letters, decode_for_table
-from cupel.plans.wiring import stream_table
+from cupel.plans.wiring import load_table, stream_table
 from cupel.rules import GOLD_EVENTS
 from cupel.session import materialize, scratch_folder
 from cupel.sinks.database import Database
@@ -54,7 +54,7 @@ def bronze_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the dead letters that can be repaired, publish those that gold lacks, and return what was sent."""
     stage = DeadLetterRedrive(spark, scratch_folder(spark, "bronze"), read_table(spark, data_dir, "gold_events"))
-    stage.load(read_table(spark, data_dir, "dead_letter_log"))
+    load_table(data_dir, "dead_letter_log", stage)
     return stage.redriven.read().select("event_id", "seq", *REPAIR_COLUMNS)
 
 
@@ -102,9 +102,9 @@ def deliver_to_database(spark: SparkSession, data_dir: str, database: Database |
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in a copy of the gold table from the silver topic, and return it with the new rows marked."""
-    stage = GapFill(spark, scratch_folder(spark, "gold"))
-    stage.events.seed(read_table(spark, data_dir, "gold_events"))
-    batch = stage.load(read_table(spark, data_dir, "silver_log"))
+    stage = GapFill(spark, scratch_folder(spark, "gold"), keep_summary=False)
+    stage.seed(read_table(spark, data_dir, "gold_events"))
+    batch = load_table(data_dir, "silver_log", stage)
     stored = stage.events.read(before=batch).withColumn("inserted", F.lit(False))
     return stored.unionByName(stage.events.changed_in(batch).withColumn("inserted", F.lit(True))).select(
         "event_id",

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from cupel.locations import Location
-from cupel.sources.tables import SCHEMAS, table_path
+from cupel.sources.tables import SCHEMAS, read_table, table_path
 from cupel.streaming.replay import replay
+from cupel.streaming.stage import Stage
 
 
 def stream_table(
@@ -22,3 +23,10 @@ def stream_table(
     """Stream a table in `order` to a consumer whose outputs are under `root`."""
     extract = Location(root.spark, table_path(data_dir, name))
     replay(extract, SCHEMAS[name], consume, root / "replay", order, min_batches)
+
+
+def load_table(
+    data_dir: str, name: str, stage: Stage, as_input: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> int:
+    """Load a table into a fresh stage as one batch, and return the batch's number."""
+    return stage.load(as_input(read_table(stage.spark, data_dir, name)), load_id=name)

@@ -168,7 +168,7 @@ class DatabaseTable:
     def _connect(self):
         jvm = self._spark._jvm
         settings = {**self._database.properties, "url": self._database.url, "dbtable": self._table.name}
-        # Spark's own factory finds JDBC libraries that were added with --jars, which `DriverManager` does not.
+        # Spark's own factory also finds JDBC libraries that were added with --jars.
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(jvm.PythonUtils.toScalaMap(settings))
         factory = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._database.url).createConnectionFactory(options)
         return closing(factory.apply(-1))

@@ -55,7 +55,8 @@ class DayArchive:
         Added are the partition columns, the day's logical `folder` and each event's `object_key` in it.
         """
         self.location.make_folder()
-        objects = self.location.spark.read.json(self.location.path, f"{schema}, year int, month int, day int, batch int")
+        with_partitions = f"{schema}, year int, month int, day int, batch int"
+        objects = self.location.spark.read.json(self.location.path, with_partitions)
         object_key = F.concat("folder", F.lit("/"), "event_id", F.lit(".json"))
         return objects.withColumn("folder", self._folder()).withColumn("object_key", object_key)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cupel.operators.rollups import Rollup
 from cupel.locations import Location
+from cupel.operators.rollups import Rollup
 from cupel.sinks.journal import SEED_BATCH
 from cupel.sinks.tables import AppendTable, KeyedTable
 
@@ -29,7 +29,7 @@ class RollupTable:
         """Update or insert the rows that a batch of new events touches."""
         totals = self._summarize(events, batch)
         if self.totals.is_written(before=batch):
-            totals = self.rollup.merge(self.totals.matching(totals.select(*self.rollup.keys), batch), totals)
+            totals = self.rollup.merge(self.totals.read(before=batch, near=totals.select(*self.rollup.keys)), totals)
         self.totals.upsert(totals, batch)
 
     def read(self) -> DataFrame:

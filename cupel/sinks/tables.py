@@ -6,7 +6,7 @@ each table as it was `before` that batch. The cost of a write follows the batch,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,14 @@ from pyspark.sql.types import StructType
 
 from cupel.locations import Location
 from cupel.operators.dedup import last_per_key
-from cupel.operators.skew import join_null_safe
+from cupel.operators.joins import join_null_safe, key_filter
 from cupel.rules import EventTable
 from cupel.sinks.journal import SEED_BATCH
 
+# A table of at least this many bytes is filtered by a batch's keys in its scan, instead of being shuffled whole.
+LARGE_TABLE_SETTING = "spark.cupel.largeTableBytes"
+_DEFAULT_LARGE_BYTES = 2**30
+
 
 class EmptyTableError(LookupError):
     """Nothing has been written to a table, so not even its columns are known."""
@@ -44,19 +48,24 @@ class AppendTable:
     def read(self, batches: Sequence[int] | None = None, schema: StructType | str | None = None) -> DataFrame:
         """The rows of some batches, by default of all."""
         batches = self.batches() if batches is None else batches
-        if not batches:
-            raise EmptyTableError(f"nothing has been written to {self.location.path}")
         reader = self.location.spark.read
         if known := schema or self._schema:
             reader = reader.schema(known)
+        elif not batches:
+            raise EmptyTableError(f"nothing has been written to {self.location.path}")
         return reader.parquet(*((self.location / self._folder(batch)).path for batch in batches))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The rows whose keys no earlier batch has written. Only the key columns are read."""
-        earlier = self.batches(before)
-        if not earlier:
+        """The rows whose keys no earlier batch has written."""
+        return self.absent_from(self.batches(before), rows, keys)
+
+    def absent_from(self, batches: Sequence[int], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys none of the batches has. Only the key columns of the table are read."""
+        if not batches:
             return rows
-        return join_null_safe(rows, self.read(earlier, rows.select(*keys).schema), keys, "left_anti")
+        wanted = rows.select(*keys)
+        written = self.read(batches, wanted.schema).transform(_thinning(self.location, wanted))
+        return join_null_safe(rows, written, keys, "left_anti")
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
         """Append the rows with new keys, and return them as written."""
@@ -68,50 +77,59 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key: a snapshot, overlaid by the rows that later batches changed."""
+    """A table with one row per key: a snapshot, overlaid by the rows that later batches changed.
+
+    A column whose name starts with an underscore describes a change and is no part of the table. `changed_in`
+    shows it and `read` does not.
+    """
 
     def __init__(self, location: Location, keys: Sequence[str]) -> None:
+        self.location = location
         self.keys = tuple(keys)
         self._snapshots = AppendTable(location, "snapshot")
         self._changes = AppendTable(location, "changes")
 
     def seed(self, rows: DataFrame) -> None:
-        """Start the table from existing rows. This must come before the first batch."""
+        """Start the table from existing rows. Doing so again changes nothing."""
+        if self.is_written() and SEED_BATCH not in self._snapshots.batches():
+            raise ValueError(f"{self.location.path} was started empty, and cannot be seeded after its first batch")
         self._snapshots.append(rows, SEED_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int, delete_if: str | None = None) -> None:
         """Insert or replace rows, one per key. A true value in the column `delete_if` removes the key instead."""
-        marked = rows.withColumnRenamed(delete_if, "_deleted") if delete_if else rows.withColumn("_deleted", F.lit(False))
-        self._changes.append(marked.withColumn("_batch", F.lit(batch)), batch)
+        if delete_if:
+            rows = rows.withColumnRenamed(delete_if, "_deleted")
+        else:
+            rows = rows.withColumn("_deleted", F.lit(False))
+        self._changes.append(rows.withColumn("_batch", F.lit(batch)), batch)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or replaced."""
-        return _live(self._changes.read([batch]))
+        return self._changes.read([batch]).where("NOT _deleted").drop("_deleted", "_batch")
 
     def is_written(self, before: int | None = None) -> bool:
         """Whether a seed or a batch has been written."""
         return bool(self._snapshots.batches(before) or self._changes.batches(before))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows. The snapshot is only filtered by the changed keys, never regrouped."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. The snapshot is only filtered by the changed keys, never regrouped.
+
+        `near` holds values of some key columns. With it, rows that have other values may be left out.
+        """
+        thin = _thinning(self.location, near)
         snapshot = self._snapshots.batches(before)[-1:]
-        later = [batch for batch in self._changes.batches(before) if [batch] > snapshot]
+        later = [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
         if not later:
-            return self._snapshots.read(snapshot)
-        changes = self._changes.read(later)
-        if len(later) > 1:
-            changes = last_per_key(changes, self.keys, "_batch").select(changes.columns)
+            return thin(self._snapshots.read(snapshot))
+        written = self._changes.read(later)
+        columns = [name for name in written.columns if not name.startswith("_")]
+        changes = thin(written.select(*columns, "_batch", "_deleted"))
+        latest = last_per_key(changes, self.keys, "_batch") if len(later) > 1 else changes
+        live = latest.where("NOT _deleted").select(columns)
         if not snapshot:
-            return _live(changes)
-        untouched = join_null_safe(self._snapshots.read(snapshot), changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(_live(changes))
-
-    def matching(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows that agree with some row of `wanted` in all of its columns.
-
-        When Spark finds `wanted` small enough to broadcast, the table is filtered in its scan and not shuffled.
-        """
-        return join_null_safe(self.read(before), wanted.distinct(), wanted.columns, "left_semi")
+            return live
+        stored = thin(self._snapshots.read(snapshot))
+        return join_null_safe(stored, latest.select(*self.keys), self.keys, "left_anti").unionByName(live)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reads open few folders. This is safe beside a writer."""
@@ -127,11 +145,13 @@ class StoredEvents(KeyedTable):
         self._table = table
 
     def rows_for(self, records: DataFrame, before: int) -> DataFrame:
-        """The stored rows of the records' ids; none if the table is still empty."""
+        """Stored rows, among them all those of the records' ids; none if the table is still empty."""
         if self.is_written(before):
-            return self.matching(records.select("event_id"), before)
+            return self.read(before, near=records.select("event_id"))
         return records.sparkSession.createDataFrame([], self._table.schema).limit(0)
 
 
-def _live(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("_deleted")).drop("_deleted", "_batch")
+def _thinning(table: Location, wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    if wanted is None or table.size() < int(table.spark.conf.get(LARGE_TABLE_SETTING, str(_DEFAULT_LARGE_BYTES))):
+        return lambda rows: rows
+    return key_filter(wanted)

@@ -22,10 +22,13 @@ class VersionedTable:
         self._partition_by = partition_by
         self._sort_by = sort_by
 
+    def versions(self) -> list[int]:
+        """The written versions, in order."""
+        return [int(name.partition("=")[2]) for name in self.location.glob("version=*")]
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write a new version, and return the table as it is read back."""
-        versions = self.location.glob("version=*")
-        number = int(versions[-1].partition("=")[2]) + 1 if versions else 1
+        number = max(self.versions(), default=0) + 1
         self.location.write_once(f"version={number:06d}", lambda folder: self._write(rows, folder))
         folders = self._current_folders()
         if not folders:

@@ -1,13 +1,12 @@
-"""Read folders of JSON Lines files and trees of one-event objects, and present their rows as records."""
+"""Read folders of JSON Lines files."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.rules import RAW_ARCHIVE
-from cupel.session import materialize, prepare
 from cupel.locations import Location
+from cupel.session import materialize, prepare
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,38 +34,11 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(shifts, ["file_name", "split"]).select("file_name", line_no, "loaded_at", "line_text")
 
 
-def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below a folder as one row: `object_name`, `last_modified`, `size_bytes` and `object_text`.
-
-    A query that leaves out `object_text` only lists the tree and opens no file.
-    """
-    files = prepare(spark).read.load(root, format="binaryFile", recursiveFileLookup=True)
-    return files.select(
-        _relative(spark, root, F.col("path")).alias("object_name"),
-        F.col("modificationTime").alias("last_modified"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").cast("string").alias("object_text"),
-    )
-
-
 def lines_as_records(lines: DataFrame) -> DataFrame:
     """Lines as records. Without a `seq` of their own they arrive by delivery time, file name and line."""
     order = F.col("seq") if "seq" in lines.columns else F.struct("loaded_at", "file_name", "line_no")
-    return lines.select(order.alias("seq"), F.col("loaded_at").alias("appended_at"), F.col("line_text").alias("payload"))
-
-
-def raw_event_objects(objects: DataFrame) -> DataFrame:
-    """The finished event objects of the raw archive, without partial uploads and other folders."""
-    name = F.col("object_name")
-    return objects.where(name.startswith(f"{RAW_ARCHIVE}/") & name.endswith(".json"))
-
-
-def objects_as_records(objects: DataFrame) -> DataFrame:
-    """The raw archive's event objects as records, which arrive in the order they were written."""
-    return raw_event_objects(objects).select(
-        F.struct("last_modified", "object_name").alias("seq"),
-        F.col("last_modified").alias("appended_at"),
-        F.col("object_text").alias("payload"),
+    return lines.select(
+        order.alias("seq"), F.col("loaded_at").alias("appended_at"), F.col("line_text").alias("payload")
     )
 
 

@@ -38,5 +38,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet data from anywhere with the declared schema of the table `name`."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(path)
+    """Read the Parquet files at or below any path with the declared schema of the table `name`."""
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)

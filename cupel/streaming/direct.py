@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.functions.times import utc_day
+from cupel.locations import Location
 from cupel.operators import upserts
 from cupel.operators.dedup import last_per_key
 from cupel.operators.enrichment import apply_direct_rules, business_rows, direct_document
 from cupel.operators.rollups import COMPANY_ANALYTICS, EVENT_TYPE_SUMMARY, in_stored_order
 from cupel.operators.validation import CONSTRAINT_VIOLATION, accepted, dead_letters, for_routing
-from cupel.functions.times import utc_day
-from cupel.locations import Location
 from cupel.rules import BUSINESS_EVENTS, DIRECT_RULES, ENRICHED_ARCHIVE, DirectRules
 from cupel.session import cached, concurrently
 from cupel.sinks.json_files import DayArchive, JsonExport
@@ -87,14 +87,11 @@ class DirectLoad(Stage):
             )
 
     def _upsert(self, records: DataFrame, batch: int) -> None:
-        with cached(upserts.upsert(records, self.events.rows_for(records, batch), BUSINESS_EVENTS)) as merged:
-            inserted = upserts.first_inserts(merged, BUSINESS_EVENTS)
-            concurrently(
-                self.spark,
-                lambda: self.events.upsert(upserts.table_rows(merged), batch),
-                lambda: self.companies.fold(inserted, batch),
-                lambda: self.event_types.fold(inserted, batch),
-            )
+        self.events.upsert(upserts.upsert(records, self.events.rows_for(records, batch), BUSINESS_EVENTS), batch)
+        inserted = upserts.first_inserts(self.events.changed_in(batch), BUSINESS_EVENTS)
+        concurrently(
+            self.spark, lambda: self.companies.fold(inserted, batch), lambda: self.event_types.fold(inserted, batch)
+        )
 
 
 class ArchiveOnlyLoad(Stage):

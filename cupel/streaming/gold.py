@@ -28,35 +28,48 @@ class GoldStage(Stage):
     table would refuse is quarantined and does not stop the stream.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep_summary: bool = True) -> None:
         super().__init__(spark, root)
         self.events = StoredEvents(self.root, GOLD_EVENTS)
-        self.summary = RollupTable(self.root, HOURLY_SUMMARY)
+        self.summary = RollupTable(self.root, HOURLY_SUMMARY) if keep_summary else None
         self.rejects = AppendTable(self.root / "gold_rejects")
         self._counts = AppendTable(self.root / "batch_counts")
 
     def seed(self, stored: DataFrame) -> None:
         """Start from a copy of an existing gold table and its summary."""
-        concurrently(self.spark, lambda: self.events.seed(stored), lambda: self.summary.seed(in_stored_order(stored)))
+        copies = [lambda: self.events.seed(stored)]
+        if self.summary:
+            copies.append(lambda: self.summary.seed(in_stored_order(stored)))
+        concurrently(self.spark, *copies)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(check_silver_records(rows)) as checked:
             concurrently(
                 self.spark,
-                lambda: self._upsert(accepted(checked), batch),
+                lambda: self._store(accepted(checked), batch),
                 lambda: self.rejects.append(dead_letters(checked), batch),
                 lambda: self._counts.append(routing_counts(checked), batch),
             )
 
     def consumed(self) -> DataFrame:
         """One row with the numbers of consumed, accepted and refused records so far."""
-        counts = self._counts.read()
-        return counts.agg(*(F.sum(name).alias(name) for name in counts.columns))
+        counts = self._counts.read(schema="consumed_records bigint, accepted_records bigint, refused_records bigint")
+        return counts.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns))
 
-    def _upsert(self, records: DataFrame, batch: int) -> None:
-        with cached(upserts.upsert_changes(records, self.events.rows_for(records, batch), GOLD_EVENTS)) as merged:
-            self.events.upsert(upserts.table_rows(merged), batch)
-            self.summary.fold(upserts.first_inserts(merged, GOLD_EVENTS), batch)
+    def _merge(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+        return upserts.upsert_changes(records, stored, GOLD_EVENTS)
+
+    def _store(self, records: DataFrame, batch: int) -> None:
+        self.events.upsert(self._merge(records, self.events.rows_for(records, batch)), batch)
+        if self.summary:
+            self.summary.fold(upserts.first_inserts(self.events.changed_in(batch), GOLD_EVENTS), batch)
+
+
+class GapFill(GoldStage):
+    """Inserts the silver events that the gold table lacks, and never touches a row that is there."""
+
+    def _merge(self, records: DataFrame, stored: DataFrame) -> DataFrame:
+        return upserts.insert_absent(records, stored, GOLD_EVENTS)
 
 
 class DatabaseDelivery(Stage):
@@ -75,28 +88,3 @@ class DatabaseDelivery(Stage):
                 lambda: self.table.upsert(upserts.collapse(accepted(checked), GOLD_EVENTS)),
                 lambda: self.rejects.append(dead_letters(checked), batch),
             )
-
-
-class GapFill(Stage):
-    """Inserts the silver events that the gold table lacks, and never touches a row that is there."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        self.events = StoredEvents(self.root, GOLD_EVENTS)
-        self.summary = RollupTable(self.root, HOURLY_SUMMARY)
-        self.rejects = AppendTable(self.root / "gold_rejects")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(check_silver_records(rows)) as checked:
-            concurrently(
-                self.spark,
-                lambda: self._insert(accepted(checked), batch),
-                lambda: self.rejects.append(dead_letters(checked), batch),
-            )
-
-    def _insert(self, records: DataFrame, batch: int) -> None:
-        absent = upserts.absent_rows(records, self.events.rows_for(records, batch), GOLD_EVENTS)
-        self.events.upsert(absent.drop("seq"), batch)
-        # On the root of a `GoldStage`, its summary has to count these events too.
-        if self.summary.totals.is_written(before=batch):
-            self.summary.fold(absent, batch)

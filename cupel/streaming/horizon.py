@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.dedup import first_per_key
-from cupel.operators.skew import join_null_safe
 from cupel.operators.validation import accepted, validate_events
 from cupel.rules import RETENTION_DAYS
 from cupel.session import cached
@@ -40,7 +39,8 @@ class HorizonDedupStage(Stage):
         firsts = first_per_key(valid, order=F.struct("appended_at", "seq"))
         if self._expiries.batches(before=batch):
             with cached(firsts):
-                self.topic.append(self._not_remembered(firsts, batch), batch)
+                remembered = self.remembered_batches(firsts, before=batch)
+                self.topic.append(self.topic.absent_from(remembered, firsts, ["event_id"]), batch)
         else:
             self.topic.append(firsts, batch)
         expires_at = (F.max("appended_at") + self._horizon).alias("expires_at")
@@ -51,9 +51,3 @@ class HorizonDedupStage(Stage):
         expiries = self._expiries.read(self._expiries.batches(before))
         live = expiries.where(F.col("expires_at") > arrivals.agg(F.min("appended_at")).scalar())
         return sorted(row.batch for row in live.collect())
-
-    def _not_remembered(self, firsts: DataFrame, batch: int) -> DataFrame:
-        remembered = self.remembered_batches(firsts, before=batch)
-        if not remembered:
-            return firsts
-        return join_null_safe(firsts, self.topic.read(remembered, "event_id string"), ["event_id"], "left_anti")

@@ -39,8 +39,9 @@ class RequestIngestion(Stage):
         self.receipts = AppendTable(self.root / "receipts")
         self.rejects = AppendTable(self.root / "rejected_requests")
 
-    def load(self, rows: DataFrame, load_id: str | None = None) -> int:
-        return super().load(rows.where(F.col("route") == self._route) if self._route else rows, load_id)
+    @property
+    def name(self) -> str:
+        return super().name + (self._route or "").replace("/", "-")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh = self.receipts.unseen(self._outcomes(rows), ["request_id"], batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,15 @@ from cupel.sinks.tables import AppendTable
 from cupel.sinks.topics import FolderTopic
 from cupel.streaming.ingestion import BRONZE_TOPIC
 from cupel.streaming.stage import Stage
-from dataclasses import replace
 
 REPAIR_COLUMNS = ("event_type", "company_id", "timestamp_ms", "type_repaired", "time_repaired")
 
 
+def letters_as_records(letters: DataFrame) -> DataFrame:
+    """The rows of a stage's dead-letter table as the records they once were."""
+    return letters.select("seq", F.col("created_at").alias("appended_at"), F.col("raw_event").alias("payload"))
+
+
 def repair(letters: DataFrame, rules: SilverRules = SILVER_RULES) -> DataFrame:
     """Mend the two faults that have only one reading, then validate.
 

@@ -11,7 +11,7 @@ from cupel.operators.decoding import identified_events
 from cupel.operators.dedup import last_per_key
 from cupel.operators.enrichment import business_rows
 from cupel.operators.validation import accepted, decode_for_table, validate_events
-from cupel.rules import GOLD_EVENTS
+from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS, EventTable
 from cupel.session import concurrently
 from cupel.sinks.journal import SEED_BATCH
 from cupel.sinks.rollups import RollupTable
@@ -23,9 +23,13 @@ _SCORED = (*_COUNTED, "data_quality_score", "business_context")
 
 
 class RollupStage(FirstArrivalStage):
-    """Folds each new event into `rollup`. Repeats and updates of a known id change nothing."""
+    """Folds each new event into `rollup`. Repeats and updates of a known id change nothing.
+
+    If the rollup `summarizes` a stored table, it can be seeded from that table's rows.
+    """
 
     rollup: rollups.Rollup
+    summarizes: EventTable | None = None
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -56,6 +60,7 @@ class HourlySummaryStage(RollupStage):
     """Keeps the hourly summary of the silver events that the gold table accepts."""
 
     rollup = rollups.HOURLY_SUMMARY
+    summarizes = GOLD_EVENTS
 
     def decode(self, records: DataFrame) -> DataFrame:
         return accepted(decode_for_table(records, GOLD_EVENTS)).select(*_SCORED, "processed_at")
@@ -65,6 +70,7 @@ class CompanyAnalyticsStage(RollupStage):
     """Keeps the per-company rollup of the raw events that the direct load accepts."""
 
     rollup = rollups.COMPANY_ANALYTICS
+    summarizes = BUSINESS_EVENTS
 
     def decode(self, records: DataFrame) -> DataFrame:
         return accepted(business_rows(records)).select(*_SCORED)
@@ -74,6 +80,7 @@ class EventTypeSummaryStage(RollupStage):
     """Keeps the per-type rollup of the raw events that the direct load accepts."""
 
     rollup = rollups.EVENT_TYPE_SUMMARY
+    summarizes = BUSINESS_EVENTS
 
     def decode(self, records: DataFrame) -> DataFrame:
         return accepted(business_rows(records)).select(*_COUNTED, "data_quality_score")

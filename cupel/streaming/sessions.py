@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import HOUR_MS, MINUTE_MS
 from cupel.operators import sessions
 from cupel.operators.decoding import identified_events
-from cupel.operators.skew import join_skewed
+from cupel.operators.joins import join_skewed
 from cupel.session import cached
 from cupel.sinks.tables import KeyedTable
 from cupel.streaming.stage import FirstArrivalStage
@@ -32,7 +32,7 @@ class UserSessionStage(FirstArrivalStage):
     def fold(self, events: DataFrame, batch: int) -> None:
         spans = sessions.activity_spans(events, self._gap_ms).withColumn("is_stored", F.lit(False))
         if self.sessions.is_written(before=batch):
-            stored = self.sessions.matching(events.select(*sessions.USER_KEYS), batch)
+            stored = self.sessions.read(before=batch, near=events.select(*sessions.USER_KEYS))
             spans = spans.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.sessions.upsert(sessions.merge_spans(spans, self._gap_ms), batch, delete_if="is_absorbed")
 

@@ -28,19 +28,24 @@ class Stage(ABC):
         self.root = Location(spark, root)
         self._journal = Journal(self.root / "_journal")
 
+    @property
+    def name(self) -> str:
+        """What keeps this stage's position and loads apart from those of other stages on the same root."""
+        return type(self).__name__
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Write one batch to every output."""
 
-    def start(self, stream: DataFrame, every: str | None = None, source: str = "input") -> StreamingQuery:
-        """Consume a stream from the saved position; see `start_query`. Each `source` has a position of its own."""
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Consume a stream from the saved position; see `start_query`."""
 
         def apply_micro_batch(rows: DataFrame, micro_batch: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with self._journal.batch(f"stream-{query_id}-{micro_batch}") as batch:
                 self.apply(rows, batch.number)
 
-        checkpoint = self.root / f"_checkpoints/{source}"
+        checkpoint = self.root / f"_checkpoints/{self.name}"
         return start_query(stream.writeStream.foreachBatch(apply_micro_batch), checkpoint.path, every)
 
     def drain(self, stream: DataFrame) -> None:
@@ -53,7 +58,7 @@ class Stage(ABC):
         A load is known by `load_id`, by default a checksum of its rows. Running it again finishes it if it had
         failed, and otherwise does nothing.
         """
-        with self._journal.batch(f"{type(self).__name__}-{load_id or _checksum(rows)}") as batch:
+        with self._journal.batch(f"{self.name}-{load_id or _checksum(rows)}") as batch:
             if not batch.is_done:
                 self.apply(rows, batch.number)
         return batch.number

@@ -40,8 +40,8 @@ def _business_after_load(stored, events):
     table = {row.event_id: row for row in stored}
     for event in v.fit_for_business(events):
         row = table.get(event.event_id) or v.changed(event, created_at=event.clock)
-        refreshed = ("event_type", "business_context", "data_quality_score", "metadata")
-        table[event.event_id] = v.changed(row, **{key: getattr(event, key) for key in refreshed}, updated_at=event.clock)
+        names = ("event_type", "business_context", "data_quality_score", "metadata")
+        table[event.event_id] = v.changed(row, **{name: getattr(event, name) for name in names}, updated_at=event.clock)
     return table
 
 

@@ -7,6 +7,8 @@ from itertools import groupby
 from tests.brute_force import values as v
 from tests.brute_force.audits import linked_groups
 
+_AMOUNT = re.compile(r"-?[0-9]{1,12}\.[0-9]{2}")
+
 
 def _with_metadata(tables, event_types):
     chosen = (row for row in tables.gold_events if row.event_type in event_types)
@@ -16,7 +18,7 @@ def _with_metadata(tables, event_types):
 
 def _amounts(rows, *event_types):
     stated = (row.metadata.get("amount") for row in rows if row.event_type in event_types)
-    return [Decimal(text) for text in stated if isinstance(text, str) and re.fullmatch(r"-?[0-9]{1,12}\.[0-9]{2}", text)]
+    return [Decimal(text) for text in stated if isinstance(text, str) and _AMOUNT.fullmatch(text)]
 
 
 def invoice_lifecycle(tables):

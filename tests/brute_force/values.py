@@ -133,6 +133,10 @@ def completeness(event, metadata):
     return Decimal("1.00") - Decimal("0.10") * sum(gaps(event, metadata))
 
 
+def identity(event):
+    return Decimal(5 + 2 * bool(event.event_id) + 2 * bool(event.event_type) + bool(event.company_id)) / 10
+
+
 def decode(seq, clock, payload):
     value = parse(payload)
     body = as_object(value)
@@ -199,8 +203,7 @@ def enriched_directly(events):
         changed(
             event,
             processed_at=millis(event.clock),
-            data_quality_score=Decimal(5 + 2 * bool(event.event_id) + 2 * bool(event.event_type) + bool(event.company_id))
-            / 10,
+            data_quality_score=identity(event),
             partition_key=text(event.body.get("company_id", "unknown")),
             business_context=substring_context(event.event_type),
         )

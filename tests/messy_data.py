@@ -125,7 +125,8 @@ class _Maker(random.Random):
 
     def lines(self, make):
         rows = []
-        for number, (size, loaded_at) in enumerate(zip([150, 1, 60, 40, 9, 80], self.moments(6, (3, 24), 1), strict=True)):
+        files = zip([150, 1, 60, 40, 9, 80], self.moments(6, (3, 24), 1), strict=True)
+        for number, (size, loaded_at) in enumerate(files):
             for line_no in range(1, size + 1):
                 place = {"file_name": f"files/{number}.jsonl", "line_no": line_no}
                 line_text = self.text(make(), share=0.15 * (number % 2))
@@ -156,7 +157,8 @@ class _Maker(random.Random):
         for moment in self.moments(250, (3, 24), 3):
             name = self.choice(folders) + self.skewed("e", 400) + self.usually(".json", [".json.partial", "é.json"])
             written = moment.replace(minute=0, second=0, microsecond=0)
-            rows[name] = {"object_name": name, "last_modified": written, "object_text": self.text(self.event(), 0.15, 2)}
+            text = self.text(self.event(), share=0.15, indent=2)
+            rows[name] = {"object_name": name, "last_modified": written, "object_text": text}
         return list(rows.values())
 
     def stored(self, ids, event_type):

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from cupel.operators.skew import SAMPLE_STRIDE_SETTING
 from cupel.session import prepare
+from cupel.sinks.tables import LARGE_TABLE_SETTING
 from cupel.sources.tables import SCHEMAS
 from tests.brute_force.values import NOT_JSON, parse
 
@@ -35,17 +36,23 @@ def session_with(spark, settings):
     return session
 
 
-def skew_sensitive(spark, **more):
-    """A session in which a few dozen rows make a heavy key, and nothing is broadcast unless the library asks."""
-    return session_with(spark, {SAMPLE_STRIDE_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1, **more})
+def as_if_large(spark, **more):
+    """A session in which a few dozen rows make a heavy key, every table is large, and no broadcast is automatic."""
+    settings = {SAMPLE_STRIDE_SETTING: 4, LARGE_TABLE_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    return session_with(spark, {**settings, **more})
 
 
 def write_table(path, name, rows):
     """Write dictionaries as one Parquet file with the schema of the table `name`."""
-    columns = (column.split(" ") for column in SCHEMAS[name].split(", "))
-    schema = pa.schema((column, _ARROW_TYPES[data_type]) for column, data_type in columns)
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(_arrow_table(name, rows), path)
+
+
+def write_files(folder, texts):
+    """Write text files by relative name."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
 
 
 @cache
@@ -77,9 +84,25 @@ def record(seq, payload, after=None):
     }
 
 
+def call(request_id, route, body):
+    """A captured request from a made-up caller, received one second per `request_id` after the start."""
+    caller = {"peer_ip": "192.0.2.1", "user_agent": "caller/1"}
+    received_at = START + timedelta(seconds=request_id)
+    return {"request_id": request_id, "route": route, "received_at": received_at, "body": json.dumps(body), **caller}
+
+
+def registry(spark, *schema_texts):
+    """A registry with the texts as consecutive versions of the event subject."""
+    rows = [
+        {"schema_id": version, "subject": "events-value", "schema_version": version, "schema_text": text}
+        for version, text in enumerate(schema_texts)
+    ]
+    return table_of(spark, "schema_versions", rows)
+
+
 def table_of(spark, name, rows):
     """Dictionaries as a DataFrame with the schema of the table `name`."""
-    return spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2)
+    return spark.createDataFrame(_arrow_table(name, rows))
 
 
 def values_of(rows, *columns):
@@ -99,6 +122,11 @@ def assert_same_rows(actual, expected):
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
 
 
+def _arrow_table(name, rows):
+    columns = (column.split(" ") for column in SCHEMAS[name].split(", "))
+    return pa.Table.from_pylist(rows, pa.schema((column, _ARROW_TYPES[data_type]) for column, data_type in columns))
+
+
 def _comparable(name, value):
     if name == "metadata" and parse(value) is not NOT_JSON:
         numbers_alike = json.loads(value, parse_int=Decimal, parse_float=Decimal)

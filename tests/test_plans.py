@@ -12,7 +12,7 @@ from cupel.streaming.replay import BATCH_BYTES_SETTING
 from tests import guarantees
 from tests.brute_force import audits, ingestion, layers, reports, streams
 from tests.messy_data import write_empty_tables
-from tests.support import assert_same_rows, load_tables, skew_sensitive
+from tests.support import assert_same_rows, load_tables, as_if_large
 
 PLANS = all_plans()
 SQL = equivalent_sql()
@@ -59,12 +59,12 @@ def run(request, spark, data_root, messy_dir, tmp_path_factory):
     if request.param == "messy":
         # Topics are replayed in about three batches, with a restart after each.
         batch_bytes = (messy_dir / "silver_log.parquet").stat().st_size // 3
-        session, folder = skew_sensitive(spark, **{BATCH_BYTES_SETTING: batch_bytes}), messy_dir
+        session, folder = as_if_large(spark, **{BATCH_BYTES_SETTING: batch_bytes}), messy_dir
     elif request.param == "empty":
         folder = tmp_path_factory.mktemp("empty")
         write_empty_tables(folder)
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
-    names = dict.fromkeys(params["name"] for params in selected if params.get("run") == request.param and "name" in params)
+    names = [params["name"] for params in selected if params.get("run") == request.param and "name" in params]
     pool = ThreadPoolExecutor(4)
     yield Run(session, folder, pool, names)
     pool.shutdown(cancel_futures=True)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from cupel.functions import times
 from cupel.functions.aggregates import sum_if
 from cupel.functions.text import non_empty
-from cupel.operators.decoding import identified_events
+from cupel.operators.decoding import decode_events, identified_events
 from cupel.operators.envelopes import envelope_fields
 from cupel.operators.joins import join_skewed
-from cupel.operators.ordered import exact_percentiles
+from cupel.operators.ordered import OrderedGroups, exact_percentiles
 from cupel.operators.requests import batch_elements
 from cupel.operators.validation import (
     INVALID_EVENT_TYPE,
@@ -65,6 +65,51 @@ def reconcile(raw: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def partition_health(log: DataFrame) -> DataFrame:
+    """Per partition of a topic: offsets that are missing or repeated, and records not keyed by their event id.
+
+    A missing offset is a record that the extract lost. A wrong key can send copies of one event to different
+    partitions, where their order is no longer known.
+    """
+    key = F.col("record_key")
+    offsets = (
+        decode_events(log, ["event_id"])
+        .groupBy("log_partition", "log_offset")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(key.isNull()).alias("unkeyed"),
+            F.count_if(key != F.col("event_id").cast("binary")).alias("miskeyed"),
+        )
+    )
+    first, last = F.min("log_offset"), F.max("log_offset")
+    return offsets.groupBy("log_partition").agg(
+        F.sum("records").alias("records"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - F.count("*")).alias("missing_offsets"),
+        F.count_if(F.col("records") > 1).alias("repeated_offsets"),
+        F.sum("unkeyed").alias("unkeyed_records"),
+        F.sum("miskeyed").alias("miskeyed_records"),
+    )
+
+
+def write_backlog(gold: DataFrame) -> DataFrame:
+    """Per hour: the events validated, the events written to gold, and those still waiting at the hour's end."""
+    validated_at = times.time_of(F.col("processed_at"))
+    moments = F.create_map(F.lit(True), times.utc_hour(validated_at), F.lit(False), times.utc_hour("created_at"))
+    hours = materialize(
+        gold.where(validated_at.isNotNull())
+        .select(F.explode(moments).alias("is_validation", "date_hour"))
+        .groupBy("date_hour")
+        .agg(
+            F.count_if("is_validation").alias("validated_events"),
+            F.count_if(~F.col("is_validation")).alias("written_events"),
+        )
+    )
+    growth = F.col("validated_events") - F.col("written_events")
+    return OrderedGroups.of(hours, (), ["date_hour"]).running_sum("waiting_events", growth).rows()
+
+
 def distinct_lookups(lookups: DataFrame) -> DataFrame:
     """Each question once, however often it was captured."""
     return materialize(lookups.select("lookup_id", "wanted_id").distinct())

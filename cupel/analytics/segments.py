@@ -28,7 +28,7 @@ def segment_companies(gold: DataFrame, segments: int = 4, min_events: int = 20,
     """Cluster the companies with enough events by k-means, keeping the tightest of several seeded runs."""
     profiles = _profiles(gold, min_events)
     if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+        assigned = profiles.withColumn("segment", F.lit(None).cast("int"))
     else:
         points = profiles.withColumn("features", array_to_vector(F.array(*EVENT_TYPES)))
         runs = (KMeans(k=segments, seed=seed, maxIter=50, predictionCol="segment") for seed in range(restarts))

@@ -23,6 +23,16 @@ def bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.reconcile(read_table(spark, data_dir, "raw_log"), read_table(spark, data_dir, "gold_events"))
 
 
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each partition of the raw topic for lost or repeated offsets and for records under the wrong key."""
+    return operations.partition_health(read_table(spark, data_dir, "raw_log"))
+
+
+def gold_write_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how many validated events were waiting for the gold writer, which reveals its outages."""
+    return operations.write_backlog(read_table(spark, data_dir, "gold_events"))
+
+
 def event_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each lookup whether its event was processed, rejected, only accepted or never seen."""
     return operations.event_statuses(

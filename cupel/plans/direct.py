@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cupel.functions import documents
 from cupel.plans.wiring import load_table, stream_table
 from cupel.session import scratch_folder
-from cupel.sources.files import lines_as_records
+from cupel.sources.files import lines_as_records, read_json_lines
 from cupel.sources.objects import objects_as_records
 from cupel.sources.tables import read_table
 from cupel.streaming.direct import PROCESSED_EVENT_SCHEMA, ArchiveOnlyLoad, DirectLoad, ExportOnlyLoad
+from cupel.streaming.ingestion import ArchiveIngestion
 
 
 def direct_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,15 @@ def direct_load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def requests_to_business_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive batch requests, load that archive's files into empty business tables, and return the company rollup."""
+    ingestion = ArchiveIngestion(spark, scratch_folder(spark, "raw-archive"))
+    stage = DirectLoad(spark, scratch_folder(spark, "business"), read_table(spark, data_dir, "schema_versions"))
+    load_table(data_dir, "api_requests", ingestion)
+    stage.load(lines_as_records(read_json_lines(spark, ingestion.archive.location.path)))
+    return stage.companies.read()
+
+
 def enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive enriched events by day, and return each day's last copy of each id as read back."""
     stage = ArchiveOnlyLoad(spark, scratch_folder(spark, "enriched-archive"))

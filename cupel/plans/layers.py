@@ -106,7 +106,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     stage.seed(read_table(spark, data_dir, "gold_events"))
     batch = load_table(data_dir, "silver_log", stage)
     stored = stage.events.read(before=batch).withColumn("inserted", F.lit(False))
-    return stored.unionByName(stage.events.changed_in(batch).withColumn("inserted", F.lit(True))).select(
+    added = stage.events.changed_in(batch).withColumnRenamed("_inserted", "inserted")
+    return stored.union(added.select(stored.columns)).select(
         "event_id",
         "inserted",
         "event_type",

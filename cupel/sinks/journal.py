@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -9,12 +10,13 @@ from urllib.parse import quote, unquote
 
 from cupel.locations import Location
 
-# The number under which a table holds the rows it had before its first batch.
+# The batch in which outputs take over the rows that existed before them. It can only come first.
 SEED_BATCH = 0
+SEED_TOKEN = "seed"
 
 
-class UnfinishedBatchError(RuntimeError):
-    """An earlier batch wrote only some of its outputs, and has to be run again before a new one."""
+class BatchOrderError(RuntimeError):
+    """A batch cannot start now, because the outputs would then miss or miscount rows."""
 
 
 class Batch(NamedTuple):
@@ -34,17 +36,26 @@ class Journal:
     def batch(self, token: str) -> Iterator[Batch]:
         """Give the batch that `token` identifies, and mark it done if the block succeeds."""
         entries = self._entries()
-        entry = entries.get(token)
-        if entry is None:
-            unfinished = [other for other, known in entries.items() if not known.is_done]
-            if unfinished:
-                raise UnfinishedBatchError(f"batch {unfinished[0]} in {self._location.path} must be finished first")
-            entry = Batch(max((known.number for known in entries.values()), default=SEED_BATCH) + 1, False)
-            self._marker(entry.number, "open", token).touch()
+        entry = entries.get(token) or self._open(token, entries)
         yield entry
         if not entry.is_done:
             self._marker(entry.number, "open", token).move_to(self._marker(entry.number, "done", token))
 
+    def _open(self, token: str, entries: dict[str, Batch]) -> Batch:
+        where = self._location.path
+        if unfinished := [other for other, entry in entries.items() if not entry.is_done]:
+            raise BatchOrderError(f"batch {unfinished[0]} in {where} must be finished first")
+        if token == SEED_TOKEN and entries:
+            raise BatchOrderError(f"the outputs of {where} were started empty, and cannot be seeded now")
+        last = max((entry.number for entry in entries.values()), default=SEED_BATCH)
+        opened = Batch(SEED_BATCH if token == SEED_TOKEN else last + 1, is_done=False)
+        self._marker(opened.number, "open", token).touch()
+        # Two writers with one number would each skip what the other wrote. Whoever sees a rival stands back.
+        if self._entries() != {**entries, token: opened}:
+            self._marker(opened.number, "open", token).move_to(self._location / f"withdrawn-{uuid.uuid4().hex}")
+            raise BatchOrderError(f"another writer is using {where}")
+        return opened
+
     def _marker(self, number: int, state: str, token: str) -> Location:
         return self._location / f"{number:010d}.{state}.{quote(token, safe='')}"
 

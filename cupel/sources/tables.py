@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.locations import Location
 from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS
 from cupel.session import prepare
 
@@ -26,6 +27,13 @@ SCHEMAS = {
     "schema_versions": "schema_id bigint, subject string, schema_version int, schema_text string",
 }
 
+# The tables whose every row is parsed as JSON before any shuffle.
+_PARSED_IN_SCAN = ("raw_log", "silver_log", "dead_letter_log", "envelope_lines", "event_lines")
+
+# The compressed bytes of JSON that are worth a task, and the bytes per core from which a scan splits well by itself.
+_MIN_TASK_BYTES = 128 * 2**10
+_SELF_SPLITTING_BYTES = 2 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -34,9 +42,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder."""
-    return read_extract(spark, table_path(data_dir, name), name)
+    path = table_path(data_dir, name)
+    rows = read_extract(spark, path, name)
+    return spread(rows, Location(spark, path).size()) if name in _PARSED_IN_SCAN else rows
 
 
 def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet files at or below any path with the declared schema of the table `name`."""
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
+
+
+def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
+    """Share a small input among the cores; Spark would leave all its parsing to one. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _SELF_SPLITTING_BYTES else rows

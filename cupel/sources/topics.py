@@ -27,8 +27,15 @@ def stream_topic(spark: SparkSession, address: str, options: Mapping[str, str] |
     if not address.startswith(KAFKA_SCHEME):
         return stream_folder_topic(spark, address, options)
     servers, topic = split_kafka_address(address)
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka_rows(prepare(spark).readStream.format("kafka").options(**{**settings, **(options or {})}).load())
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        # A topic has far fewer partitions than a cluster has cores to parse it with.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+        **(options or {}),
+    }
+    return from_kafka_rows(prepare(spark).readStream.format("kafka").options(**settings).load())
 
 
 def stream_folder_topic(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:

@@ -65,8 +65,7 @@ class DirectLoad(Stage):
 
     def seed(self, stored: DataFrame) -> None:
         """Start from a copy of an existing business event table and its rollups."""
-        concurrently(
-            self.spark,
+        self._seed(
             lambda: self.events.seed(stored),
             lambda: self.companies.seed(stored),
             lambda: self.event_types.seed(in_stored_order(stored)),

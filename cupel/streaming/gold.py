@@ -40,7 +40,7 @@ class GoldStage(Stage):
         copies = [lambda: self.events.seed(stored)]
         if self.summary:
             copies.append(lambda: self.summary.seed(in_stored_order(stored)))
-        concurrently(self.spark, *copies)
+        self._seed(*copies)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(check_silver_records(rows)) as checked:

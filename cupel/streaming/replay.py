@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.locations import Location
+from cupel.sources.tables import spread
 from cupel.sources.topics import stream_parquet
 
 # The most compressed bytes of an extract that go into one batch, on average.
@@ -34,19 +35,22 @@ def replay(
     spark = extract.spark
     default_bytes = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(default_bytes)))
-    batches = max(min_batches, math.ceil(extract.size() / batch_bytes))
+    size = extract.size()
+    batches = max(min_batches, math.ceil(size / batch_bytes))
     if batches == 1 and not workspace.exists():
-        consume(stream_parquet(spark, extract.path, schema))
+        consume(spread(stream_parquet(spark, extract.path, schema), size))
         return
 
     rows = spark.read.schema(schema).parquet(extract.path)
     waiting = workspace.write_once("waiting", lambda folder: _write_ranges(rows, order, batches, folder))
     released = workspace / "released"
+    released.make_folder()
+    stream = spread(stream_parquet(spark, released.path, schema), size // batches)
     if released.glob("range=*"):
-        consume(stream_parquet(spark, released.path, schema))
+        consume(stream)
     for name in waiting.glob("range=*"):
         (waiting / name).move_to(released / name)
-        consume(stream_parquet(spark, released.path, schema))
+        consume(stream)
 
 
 def _write_ranges(rows: DataFrame, order: str, count: int, folder: Location) -> None:

@@ -12,7 +12,6 @@ from cupel.operators.dedup import last_per_key
 from cupel.operators.enrichment import business_rows
 from cupel.operators.validation import accepted, decode_for_table, validate_events
 from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS, EventTable
-from cupel.session import concurrently
 from cupel.sinks.journal import SEED_BATCH
 from cupel.sinks.rollups import RollupTable
 from cupel.sinks.topics import FolderTopic
@@ -37,8 +36,7 @@ class RollupStage(FirstArrivalStage):
 
     def seed(self, stored: DataFrame) -> None:
         """Count the rows of a stored event table, and remember their ids as seen."""
-        concurrently(
-            self.spark,
+        self._seed(
             lambda: self.admitted.append(stored.select("event_id"), SEED_BATCH),
             lambda: self.table.seed(rollups.in_stored_order(stored)),
         )

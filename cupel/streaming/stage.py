@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cupel.locations import Location
 from cupel.operators.dedup import first_per_key
-from cupel.session import prepare
-from cupel.sinks.journal import Journal
+from cupel.session import concurrently, prepare
+from cupel.sinks.journal import SEED_TOKEN, Journal
 from cupel.sinks.tables import AppendTable
 
 
@@ -63,6 +64,12 @@ class Stage(ABC):
                 self.apply(rows, batch.number)
         return batch.number
 
+    def _seed(self, *copies: Callable[[], None]) -> None:
+        """Run the writes that start the outputs from existing rows, unless that has been done."""
+        with self._journal.batch(SEED_TOKEN) as batch:
+            if not batch.is_done:
+                concurrently(self.spark, *copies)
+
 
 class FirstArrivalStage(Stage):
     """A stage to which each event id matters once, with the values it first arrived with. Ids never expire.

@@ -78,6 +78,27 @@ def bronze_reconciliation(tables):
         yield *key, len(rows), *counts, sum(row.seq in passed and row.event_id in stored for row in rows)
 
 
+def topic_partition_health(tables):
+    ids = {event.seq: event.event_id for event in v.topic(tables.raw_log)}
+    for partition, rows in v.group(tables.raw_log, lambda row: row.log_partition).items():
+        offsets = Counter(row.log_offset for row in rows)
+        first, last = min(offsets), max(offsets)
+        keyed = [row for row in rows if row.record_key is not None]
+        miskeyed = sum(ids[row.seq] is not None and row.record_key != ids[row.seq].encode() for row in keyed)
+        faults = (last - first + 1 - len(offsets), sum(count > 1 for count in offsets.values()))
+        yield partition, len(rows), first, last, *faults, len(rows) - len(keyed), miskeyed
+
+
+def gold_write_backlog(tables):
+    dated = [row for row in tables.gold_events if v.time_of(row.processed_at)]
+    validated = Counter(v.hour(v.time_of(row.processed_at)) for row in dated)
+    written = Counter(v.hour(row.created_at) for row in dated)
+    waiting = 0
+    for hour in sorted(validated | written):
+        waiting += validated[hour] - written[hour]
+        yield hour, validated[hour], written[hour], waiting
+
+
 def event_status(tables):
     statuses = {event.event_id: "accepted" for event in v.topic(tables.raw_log)}
     statuses |= {event.event_id: "rejected" for event in v.topic(tables.dead_letter_log)}

@@ -57,14 +57,17 @@ def _backfilled(tables):
             yield v.changed(envelope, **vars(line))
 
 
-def bronze_events(tables):
-    """What both routes publish, in order of arrival."""
-    events = list(_flat_events(tables))
+def collected_events(tables):
+    """The events that batch requests become."""
     for event in _collected(tables):
         body = {name: getattr(event, name) for name in ("event_type", "company_id", "user_id", "user_agent")}
         body.update(event_id=f"{event.request_id}-{event.element_no}", timestamp=event.timestamp_ms)
-        events.append(v.decode(event.request_id, event.received_at, json.dumps({**body, "ip_address": event.peer_ip})))
-    return sorted(events, key=lambda event: event.clock)
+        yield v.decode(event.request_id, event.received_at, json.dumps({**body, "ip_address": event.peer_ip}))
+
+
+def bronze_events(tables):
+    """What both routes publish, in order of arrival."""
+    return sorted([*_flat_events(tables), *collected_events(tables)], key=lambda event: event.clock)
 
 
 def collect_to_bronze(tables):

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 
 from tests.brute_force import values as v
+from tests.brute_force.ingestion import collected_events
 from tests.brute_force.layers import hourly_rows
 
 
@@ -55,6 +56,10 @@ def stream_company_analytics(tables):
     return _per_company(_business_inserts(tables))
 
 
+def requests_to_business_tables(tables):
+    return _per_company(v.fit_for_business(collected_events(tables)))
+
+
 def company_analytics_rebuild(tables):
     return _per_company(tables.business_events)
 

@@ -115,7 +115,8 @@ class _Maker(random.Random):
             {
                 "seq": 2**53 + 3 * index,
                 "log_partition": self.randrange(3),
-                "log_offset": index,
+                "log_offset": index // 2,
+                "record_key": self.choice([None, b"", b"e0", b"\xff"]),
                 "appended_at": moment - self.usually(timedelta(0), [timedelta(hours=5)], share=0.03),
                 "payload": self.usually(self.text(make()).encode(), [None, b'{"event_id": "\xff"}'], share=0.02),
             }

@@ -111,6 +111,11 @@ def values_of(rows, *columns):
     return sorted(found, key=_sort_key)
 
 
+def physical_plan(rows):
+    """What `explain("formatted")` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual, expected):
     """Compare an Arrow table with tuples, in any order. `metadata` may be spelled in any way."""
 

@@ -1,5 +1,7 @@
 """Every plan against an independent statement of its result, on realistic, on messy and on empty tables."""
 
+import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -12,7 +14,7 @@ from cupel.streaming.replay import BATCH_BYTES_SETTING
 from tests import guarantees
 from tests.brute_force import audits, ingestion, layers, reports, streams
 from tests.messy_data import write_empty_tables
-from tests.support import assert_same_rows, load_tables, as_if_large
+from tests.support import as_if_large, assert_same_rows, load_tables, physical_plan
 
 PLANS = all_plans()
 SQL = equivalent_sql()
@@ -41,19 +43,27 @@ class Run:
     def __init__(self, session, folder, pool, names):
         self.folder = folder
         self.tables = load_tables(folder)
-        self._start = lambda name: pool.submit(lambda: PLANS[name](session, str(folder)).toArrow())
-        self._started = {name: self._start(name) for name in names}
+        self._session = session
+        self._pool = pool
+        self._started = {name: pool.submit(self._execute, name) for name in names}
 
-    def result(self, name):
+    def _execute(self, name):
+        rows = PLANS[name](self._session, str(self.folder))
+        return SimpleNamespace(result=rows.toArrow(), physical_plan=physical_plan(rows))
+
+    def outcome(self, name):
         if name not in self._started:
-            self._started[name] = self._start(name)
+            self._started[name] = self._pool.submit(self._execute, name)
         return self._started[name].result()
 
+    def result(self, name):
+        return self.outcome(name).result
+
     def rows(self, name):
         return [SimpleNamespace(**row) for row in self.result(name).to_pylist()]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "messy", "empty"])
+@pytest.fixture(scope="module", params=os.environ.get("TEST_DATA_SETS", "sf0.01 messy empty").split())
 def run(request, spark, data_root, messy_dir, tmp_path_factory):
     session, folder = spark, data_root / request.param
     if request.param == "messy":
@@ -65,7 +75,7 @@ def run(request, spark, data_root, messy_dir, tmp_path_factory):
         write_empty_tables(folder)
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = [params["name"] for params in selected if params.get("run") == request.param and "name" in params]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield Run(session, folder, pool, names)
     pool.shutdown(cancel_futures=True)
 
@@ -94,6 +104,11 @@ def test_plan_keeps_its_guarantees(run, name):
     GUARANTEES[name](run.rows(name), run.tables)
 
 
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_pairs_no_rows_and_runs_no_python_per_row(run, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", run.outcome(name).physical_plan)
+
+
 def test_assigned_ids_are_distinct_across_all_ways_in(run):
     ways_in = ("collect_to_bronze", "flat_requests_to_bronze", "replay_envelope_files")
     ids = [row.event_id for name in ways_in for row in run.rows(name)]

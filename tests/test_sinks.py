@@ -11,7 +11,7 @@ from cupel.operators.upserts import collapse
 from cupel.operators.validation import accepted, decode_for_table
 from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS
 from cupel.sinks.database import DIALECTS, Database, DatabaseTable, create_statement, upsert_statement
-from cupel.sinks.journal import Journal, UnfinishedBatchError
+from cupel.sinks.journal import SEED_TOKEN, BatchOrderError, Journal
 from cupel.sinks.tables import AppendTable, EmptyTableError, KeyedTable
 from cupel.sinks.topics import as_kafka_rows, record_columns
 from cupel.sinks.versions import PartitionedTable, VersionedTable
@@ -51,11 +51,24 @@ def test_a_keyed_table_overlays_changes_and_shows_the_past_after_compaction(spar
     assert all("snapshot-0000000002" in path for path in table.read().inputFiles())
 
 
-def test_a_table_cannot_be_seeded_late(spark, location):
-    table = KeyedTable(location, ["id"])
-    table.upsert(spark.range(1), 1)
-    with pytest.raises(ValueError, match="cannot be seeded"):
-        table.seed(spark.range(2))
+def test_a_seed_can_only_come_first(location):
+    with Journal(location).batch("first"):
+        pass
+    with pytest.raises(BatchOrderError, match="cannot be seeded"), Journal(location).batch(SEED_TOKEN):
+        pass
+
+
+def test_two_writers_never_share_a_batch_number(location, monkeypatch):
+    def let_a_rival_in_first(marker):
+        monkeypatch.undo()
+        with Journal(location).batch("rival"):
+            marker.touch()
+
+    monkeypatch.setattr(Location, "touch", let_a_rival_in_first)
+    with pytest.raises(BatchOrderError, match="another writer"), Journal(location).batch("mine"):
+        pass
+    with Journal(location).batch("mine") as batch:
+        assert batch.number == 2
 
 
 def test_the_journal_knows_repeats_and_refuses_to_skip_an_unfinished_batch(location):
@@ -64,7 +77,7 @@ def test_the_journal_knows_repeats_and_refuses_to_skip_an_unfinished_batch(locat
         assert first == (1, False)
     with pytest.raises(InterruptedError), journal.batch("day/2.csv"):
         raise InterruptedError
-    with pytest.raises(UnfinishedBatchError, match="day/2.csv"), journal.batch("day/3.csv"):
+    with pytest.raises(BatchOrderError, match="day/2.csv"), journal.batch("day/3.csv"):
         pass
     for token, expected in [("day/1.csv", (1, True)), ("day/2.csv", (2, False)), ("day/3.csv", (3, False))]:
         with Journal(location).batch(token) as batch:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.analytics import dashboards
 from cupel.analytics.archive import list_objects
 from cupel.jobs import gold_upkeep, rebuilds
 from cupel.jobs.compaction import compact_archive
@@ -33,8 +34,9 @@ from cupel.sources.tables import SCHEMAS, read_extract
 from cupel.sources.topics import split_kafka_address, stream_parquet, stream_topic
 from cupel.streaming import rollups
 from cupel.streaming.alerts import ErrorRateAlerts
+from cupel.streaming.delivery import BusinessDelivery, GoldDelivery
 from cupel.streaming.direct import DirectLoad
-from cupel.streaming.gold import DatabaseDelivery, GapFill, GoldStage
+from cupel.streaming.gold import GapFill, GoldStage
 from cupel.streaming.horizon import HorizonDedupStage
 from cupel.streaming.ingestion import ArchiveIngestion, EnvelopeBackfill, RequestIngestion
 from cupel.streaming.layers import LayeredFlow
@@ -57,6 +59,8 @@ FOLLOWERS = {
     "logins": LoginMatchStage,
 }
 
+DELIVERIES = {"gold": GoldDelivery, "business": BusinessDelivery}
+
 # Each rewriting job, and the kind of table that it reads.
 REWRITES = {
     "hourly-summary": (rebuilds.backfill_hourly_summary, "raw_log"),
@@ -80,6 +84,7 @@ _ASSIGNMENTS = {"type": _assignment, "nargs": "+", "default": []}
 _OPTIONS = {
     "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of: %(choices)s"},
     "follower": {"choices": FOLLOWERS},
+    "delivery": {"choices": DELIVERIES},
     "rewrite": {"choices": REWRITES},
     "--data": {"help": "folder of <table>.parquet extracts"},
     "--root": {"help": "folder for the stage's outputs and saved position"},
@@ -179,11 +184,11 @@ def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return stage.consumed()
 
 
-@_command("--topic --root --url", "--properties --every --reader-options")
+@_command("delivery --topic --root --url", "--properties --every --reader-options")
 def deliver(spark: SparkSession, args: Namespace) -> None:
-    """Stream the silver topic into a gold table in a relational database."""
+    """Stream the silver topic into a database's gold table, or the raw topic into its business event table."""
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    _consume(DatabaseDelivery(spark, args.root, Database(args.url, properties)), args)
+    _consume(DELIVERIES[args.delivery](spark, args.root, Database(args.url, properties)), args)
 
 
 @_command("--registry --root", "--seed --every --reader-options", one_of="--topic --lines --objects")
@@ -218,6 +223,14 @@ def relay(spark: SparkSession, args: Namespace) -> None:
     start_query(writer, args.root, args.every).awaitTermination()
 
 
+@_command("--table")
+def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the headline figures and the newest events of a gold table."""
+    events = _read(spark, args.table, "gold_events")
+    dashboards.overview(events).show()
+    return dashboards.newest_events(events)
+
+
 @_command("rewrite --table --output")
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild a summary, or rewrite the gold table."""

@@ -15,7 +15,8 @@ from cupel.session import materialize, scratch_folder
 from cupel.sinks.database import Database
 from cupel.sinks.versions import VersionedTable
 from cupel.sources.tables import read_table
-from cupel.streaming.gold import DatabaseDelivery, GapFill, GoldStage
+from cupel.streaming.delivery import GoldDelivery
+from cupel.streaming.gold import GapFill, GoldStage
 from cupel.streaming.layers import LayeredFlow, RecoveryDrill
 from cupel.streaming.redrive import REPAIR_COLUMNS, DeadLetterRedrive
 from cupel.streaming.silver import SILVER_COLUMNS, SilverStage, start_dead_letters
@@ -85,7 +86,7 @@ def deliver_to_database(spark: SparkSession, data_dir: str, database: Database |
 
     Without `database`, the session's is used; see `Database.of_session`.
     """
-    stage = DatabaseDelivery(spark, scratch_folder(spark, "delivery"), database or Database.of_session(spark))
+    stage = GoldDelivery(spark, scratch_folder(spark, "delivery"), database or Database.of_session(spark))
     stream_table(data_dir, "silver_log", stage.drain, stage.root, min_batches=2)
     return stage.table.read().select(
         "event_id",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +35,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_CHECKPOINT_SETUP = threading.Lock()
+
 
 def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; `settings` win over them."""
@@ -47,11 +51,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder in the cluster's shared checkpoint storage."""
     return f"{_checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -87,9 +86,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cupel-"))
+    with _CHECKPOINT_SETUP:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _temporary_folder(context.master))
     return context.getCheckpointDir()
+
+
+def _temporary_folder(master: str) -> str:
+    """A new folder on this machine that lasts as long as the process. Only a one-machine session can share it."""
+    if not master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    folder = tempfile.TemporaryDirectory(prefix="cupel-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.rules import GOLD_EVENTS, EventTable, Field
-from cupel.session import is_local, scratch_folder
+from cupel.session import scratch_folder
 
 URL_SETTING = "spark.cupel.database.url"
 
@@ -93,7 +93,7 @@ class Database:
         if url := spark.conf.get(URL_SETTING, None):
             return cls(url)
         folder = urlparse(scratch_folder(spark, "database"))
-        if not is_local(spark) or folder.scheme != "file":
+        if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         for name, value in {**_EMBEDDED_SETTINGS, "derby.stream.error.file": f"{folder.path}.log"}.items():
             spark._jvm.System.setProperty(name, value)

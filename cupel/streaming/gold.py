@@ -1,4 +1,4 @@
-"""From the silver topic to the gold table, in Parquet or in a database."""
+"""From the silver topic to the gold table."""
 
 from __future__ import annotations
 
@@ -10,17 +10,11 @@ from cupel.operators.rollups import HOURLY_SUMMARY, in_stored_order
 from cupel.operators.validation import accepted, dead_letters, decode_for_table, for_routing, routing_counts
 from cupel.rules import GOLD_EVENTS
 from cupel.session import cached, concurrently
-from cupel.sinks.database import Database, DatabaseTable
 from cupel.sinks.rollups import RollupTable
 from cupel.sinks.tables import AppendTable, StoredEvents
 from cupel.streaming.stage import Stage
 
 
-def check_silver_records(records: DataFrame) -> DataFrame:
-    """Decode silver records and check them against the limits of the gold table, ready to be routed."""
-    return for_routing(decode_for_table(records, GOLD_EVENTS), *GOLD_EVENTS.columns)
-
-
 class GoldStage(Stage):
     """Upserts silver events into the gold table and keeps the hourly summary current.
 
@@ -43,7 +37,7 @@ class GoldStage(Stage):
         self._seed(*copies)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(check_silver_records(rows)) as checked:
+        with cached(for_routing(decode_for_table(rows, GOLD_EVENTS), *GOLD_EVENTS.columns)) as checked:
             concurrently(
                 self.spark,
                 lambda: self._store(accepted(checked), batch),
@@ -70,21 +64,3 @@ class GapFill(GoldStage):
 
     def _merge(self, records: DataFrame, stored: DataFrame) -> DataFrame:
         return upserts.insert_absent(records, stored, GOLD_EVENTS)
-
-
-class DatabaseDelivery(Stage):
-    """Upserts silver events into a gold table in a relational database, and quarantines what it would refuse."""
-
-    def __init__(self, spark: SparkSession, root: str, database: Database) -> None:
-        super().__init__(spark, root)
-        self.table = DatabaseTable(spark, database)
-        self.table.create()
-        self.rejects = AppendTable(self.root / "gold_rejects")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        with cached(check_silver_records(rows)) as checked:
-            concurrently(
-                self.spark,
-                lambda: self.table.upsert(upserts.collapse(accepted(checked), GOLD_EVENTS)),
-                lambda: self.rejects.append(dead_letters(checked), batch),
-            )

@@ -9,6 +9,8 @@ import pytest
 from cupel import cli
 from cupel.jobs.strict_scan import BadLineError
 from cupel.locations import Location
+from cupel.rules import BUSINESS_EVENTS
+from cupel.sinks.database import Database, DatabaseTable
 from cupel.sinks.tables import AppendTable, KeyedTable
 from cupel.sinks.versions import VersionedTable
 from tests.support import START, call, event, record, values_of, write_files, write_table
@@ -45,6 +47,16 @@ def test_requests_reach_gold_stage_by_stage_and_after_a_redrive(cupel, here, tmp
     cupel("compact-table --table ~/gold/gold_events")
     cupel("redrive --letters ~/silver/dead_letters --table ~/gold/gold_events --root ~/bronze")
     assert promote() == ["USER_LOGIN", "USER_LOGOUT"]
+    assert "USER_LOGOUT" in cupel("monitor --table ~/gold/gold_events")
+
+
+def test_raw_events_reach_a_business_table_in_a_database(spark, cupel, tmp_path):
+    copies = [event("a", user_id="first"), event("a", user_id="second", event_type="UserLeft", metadata={"k": "v"})]
+    write_table(tmp_path / "topic/0.parquet", "raw_log", [record(seq, copy) for seq, copy in enumerate(copies)])
+    database = Database.of_session(spark)
+    cupel(f"deliver business --topic ~/topic --root ~/delivery --url {database.url}")
+    stored = DatabaseTable(spark, database, BUSINESS_EVENTS).read()
+    assert values_of(stored, "user_id", "business_context", "metadata") == [("first", "user_management", '{"k":"v"}')]
 
 
 def test_the_direct_load_takes_both_archive_layouts_and_a_topic_into_one_table(cupel, here, tmp_path):

@@ -1,7 +1,8 @@
-"""A seasonal forecast of hourly event volume."""
+"""A seasonal forecast of hourly event volume: a weekly volume per type, spread over the hours of the week."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -12,19 +13,20 @@ from cupel.session import materialize
 
 HOURS_PER_WEEK = 168
 
-# With this many events in an hour, a type's own history weighs as much as the rhythm shared by all types.
-_CREDIBLE_EVENTS = 50
+# Volume drifts faster than rhythm, so it is learned from this many recent weeks only.
+_VOLUME_WEEKS = 4
 
-# From this many weeks of history on, each hour's highest and lowest week are left out.
+# From this many weeks on, the highest and the lowest are left out. That ignores a bulk import or an outage.
 _WEEKS_TO_TRIM = 4
 
+# With this many events expected in an hour, a type's own rhythm weighs as much as that of all types together.
+_CREDIBLE_EVENTS = 50
+
 
 def forecast_week(gold: DataFrame, start: datetime, history_weeks: int = 7) -> DataFrame:
     """Forecast each type's events in the 168 hours from `start`, beside the counts that came.
 
-    Only rows created before `start` are learned from. An hour of the week is expected to be like its trimmed mean
-    over the recent weeks, which ignores a bulk import or an outage. A thin count is noisy, so it is pulled toward
-    the type's weekly volume spread by the rhythm of all types together.
+    Only rows created before `start` are learned from.
     """
     start_seconds = int(start.timestamp())
     hour = F.floor((F.unix_seconds("created_at") - start_seconds) / HOUR_SECONDS)
@@ -33,33 +35,46 @@ def forecast_week(gold: DataFrame, start: datetime, history_weeks: int = 7) -> D
         .groupBy("event_type", F.floor(hour / HOURS_PER_WEEK).alias("week"), F.pmod(hour, HOURS_PER_WEEK).alias("slot"))
         .agg(F.count("*").alias("events"))
     )
-    past = counts.where(F.col("week") < 0)
-    slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
-    grid = past.select("event_type").distinct().withColumn("slot", slots)
-    actual = counts.where(F.col("week") == 0).select("event_type", "slot", F.col("events").alias("actual_events"))
-
-    weeks = past.agg(F.least(-F.min("week"), F.lit(history_weeks))).first()[0]
-    usual, kept_weeks = _trimmed_sums(past.where(F.col("week") >= -weeks), weeks)
-    hours = grid.join(usual, ["event_type", "slot"], "left").join(actual, ["event_type", "slot"], "left").fillna(0)
-
-    of_type, of_slot = Window.partitionBy("event_type"), Window.partitionBy("slot")
-    rhythm = F.try_divide("slot_events", F.sum("slot_events").over(of_type))
-    pooled = hours.withColumn("slot_events", F.sum("usual").over(of_slot)).withColumn(
-        "shared", F.zeroifnull(rhythm * F.sum("usual").over(of_type) / kept_weeks)
-    )
-    shared, own = F.col("shared"), F.col("usual") / kept_weeks
-    return pooled.select(
+    predicted = _predict(counts.where(F.col("week") < 0), history_weeks)
+    return predicted.join(counts.where(F.col("week") == 0), ["event_type", "slot"], "left").select(
         "event_type",
         F.timestamp_seconds(F.col("slot").cast("bigint") * HOUR_SECONDS + start_seconds).alias("date_hour"),
-        "actual_events",
-        (shared + (own - shared) * shared / (shared + _CREDIBLE_EVENTS)).alias("predicted_events"),
+        F.zeroifnull("events").alias("actual_events"),
+        "predicted_events",
     )
 
 
-def _trimmed_sums(history: DataFrame, weeks: int) -> tuple[DataFrame, int]:
-    """Per type and hour of the week, the `usual` events summed over the kept weeks; and how many weeks that is."""
-    total, kept_weeks = F.sum("events"), weeks
-    if weeks >= _WEEKS_TO_TRIM:
-        lowest = F.when(F.count("*") == weeks, F.min("events")).otherwise(0)
-        total, kept_weeks = total - F.max("events") - lowest, weeks - 2
-    return history.groupBy("event_type", "slot").agg(total.alias("usual")), kept_weeks
+def _predict(past: DataFrame, history_weeks: int) -> DataFrame:
+    """`predicted_events` for every type and `slot` of the week, from the `events` per type, `week` and slot."""
+    weeks = past.agg(F.least(-F.min("week"), F.lit(history_weeks))).first()[0]
+    volume_weeks = min(weeks, _VOLUME_WEEKS)
+    weekly = past.groupBy("event_type", "week").agg(F.sum("events").alias("events"))
+    slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
+    grid = (
+        past.select("event_type")
+        .distinct()
+        .join(_trimmed_sum(weekly, ["event_type"], volume_weeks, "volume"), "event_type", "left")
+        .withColumn("slot", slots)
+        .join(_trimmed_sum(past, ["event_type", "slot"], weeks, "own"), ["event_type", "slot"], "left")
+        .fillna(0)
+        .withColumn("shared", F.sum("own").over(Window.partitionBy("slot")))
+    )
+
+    of_type = Window.partitionBy("event_type")
+    volume = F.col("volume") / _kept_weeks(volume_weeks)
+    shared = volume * F.coalesce(F.try_divide("shared", F.sum("shared").over(of_type)), F.lit(1 / HOURS_PER_WEEK))
+    own = F.coalesce(volume * F.try_divide("own", F.sum("own").over(of_type)), shared)
+    trust = shared / (shared + _CREDIBLE_EVENTS)
+    return grid.select("event_type", "slot", (trust * own + (1 - trust) * shared).alias("predicted_events"))
+
+
+def _trimmed_sum(counts: DataFrame, keys: Sequence[str], weeks: int, name: str) -> DataFrame:
+    """Each key's `events` over the kept ones of the last `weeks`. A week without a row counts as 0."""
+    total = F.sum("events")
+    if _kept_weeks(weeks) < weeks:
+        total -= F.max("events") + F.when(F.count("*") == weeks, F.min("events")).otherwise(0)
+    return counts.where(F.col("week") >= -weeks).groupBy(*keys).agg(total.alias(name))
+
+
+def _kept_weeks(weeks: int) -> int:
+    return weeks - 2 if weeks >= _WEEKS_TO_TRIM else weeks

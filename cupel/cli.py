@@ -116,6 +116,8 @@ _COMMANDS: list[tuple[Command, str, str, str]] = []
 
 
 def _command(required: str, optional: str = "", one_of: str = "") -> Callable[[Command], Command]:
+    """Register a function as a subcommand. Each argument lists names from `_OPTIONS`, separated by spaces."""
+
     def register(function: Command) -> Command:
         _COMMANDS.append((function, required, optional, one_of))
         return function

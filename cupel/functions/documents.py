@@ -7,9 +7,10 @@ key like a null one. The business rules need all of those told apart. In the var
 
 from __future__ import annotations
 
-import re
 import secrets
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -158,13 +159,26 @@ def with_members(text: Column, additions: Mapping[str, Column]) -> Column:
     The original text is reused as it stands. Only an object that may already hold one of the keys is parsed and
     written anew, so that no key appears twice.
     """
-    one_line = F.replace(F.replace(text, F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
-    inside = _let(F.btrim(one_line, F.lit(" \t")), lambda body: F.substring(body, 2, F.length(body) - 2))
+    clashes = reduce(or_, (text.contains(f'{key}"') for key in additions))
     others = F.filter(F.map_entries(members(F.parse_json(text))), lambda entry: ~entry["key"].isin(*additions))
-    clashes = text.rlike('"(?:' + "|".join(map(re.escape, additions)) + ')"')
-    kept = F.when(clashes, F.array_join(F.transform(others, _member_text), ",")).otherwise(inside)
+    rewritten = F.concat(F.lit("{"), F.array_join(F.transform(others, _member_text), ","))
     added = F.substr(object_text(*(value.alias(key) for key, value in additions.items())), F.lit(2))
-    return _let(kept, lambda rest: F.concat(F.lit("{"), F.concat_ws(",", F.when(rest.contains(":"), rest), added)))
+    return _let(
+        F.when(clashes, rewritten).otherwise(_let(_on_one_line(text), _left_open)),
+        lambda head: F.concat(head, F.when(head.contains(":"), ",").otherwise(""), added),
+    )
+
+
+def _on_one_line(text: Column) -> Column:
+    """In valid JSON, a line break can only be white space."""
+    joined = F.replace(F.replace(text, F.lit("\n"), F.lit("")), F.lit("\r"), F.lit(""))
+    return F.when(text.contains("\n") | text.contains("\r"), joined).otherwise(text)
+
+
+def _left_open(text: Column) -> Column:
+    """An object's text up to its closing brace. It is cut as bytes, which needs no walk over its characters."""
+    brace = F.octet_length(text) - F.octet_length(F.substring_index(text, "}", -1))
+    return F.substring(text.cast("binary"), 1, brace - 1).cast("string")
 
 
 def _parse(text: Column, data_type: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:

@@ -55,6 +55,10 @@ class AppendTable:
             raise EmptyTableError(f"nothing has been written to {self.location.path}")
         return reader.parquet(*((self.location / self._folder(batch)).path for batch in batches))
 
+    def read_near(self, batches: Sequence[int], wanted: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Like `read`, but rows that agree with no row of `wanted` in its columns may be left out."""
+        return self.read(batches, schema).transform(_thinning(self.location, wanted))
+
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
         """The rows whose keys no earlier batch has written."""
         return self.absent_from(self.batches(before), rows, keys)
@@ -64,8 +68,7 @@ class AppendTable:
         if not batches:
             return rows
         wanted = rows.select(*keys)
-        written = self.read(batches, wanted.schema).transform(_thinning(self.location, wanted))
-        return join_null_safe(rows, written, keys, "left_anti")
+        return join_null_safe(rows, self.read_near(batches, wanted, wanted.schema), keys, "left_anti")
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
         """Append the rows with new keys, and return them as written."""

@@ -38,7 +38,10 @@ def lines_as_records(lines: DataFrame) -> DataFrame:
     """Lines as records. Without a `seq` of their own they arrive by delivery time, file name and line."""
     order = F.col("seq") if "seq" in lines.columns else F.struct("loaded_at", "file_name", "line_no")
     return lines.select(
-        order.alias("seq"), F.col("loaded_at").alias("appended_at"), F.col("line_text").alias("payload")
+        order.alias("seq"),
+        F.col("loaded_at").alias("appended_at"),
+        F.col("line_text").alias("payload"),
+        F.col("file_name").alias("source_file"),
     )
 
 

@@ -72,6 +72,7 @@ def objects_as_records(objects: DataFrame) -> DataFrame:
         F.struct("last_modified", "object_name").alias("seq"),
         F.col("last_modified").alias("appended_at"),
         F.col("object_text").alias("payload"),
+        F.col("object_name").alias("source_file"),
     )
 
 

@@ -27,6 +27,8 @@ PROCESSED_EVENT_SCHEMA = """
     data_quality_score decimal(3,2), business_context string
 """
 
+_DELIVERY = ("source_file", "appended_at")
+
 
 class EnrichedArchive(DayArchive):
     """Enriched events by day, in which a later copy of an id replaces that day's earlier one."""
@@ -45,7 +47,42 @@ class EnrichedArchive(DayArchive):
         return last_per_key(copies, keys, "batch").select(*columns)
 
 
-class DirectLoad(Stage):
+class DirectStage(Stage):
+    """A stage under the direct rules, fed by a topic or by files.
+
+    Records from files name their `source_file`. A file is taken once per delivery time, so a folder that keeps
+    growing can be loaded as a whole again and again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rules: DirectRules = DIRECT_RULES) -> None:
+        super().__init__(spark, root)
+        self.rules = rules
+        self.archive = EnrichedArchive(self.root)
+        self.export = JsonExport(self.root / "processed_events")
+        self._loaded_files = AppendTable(self.root / f"loaded_files/{self.name}")
+
+    @abstractmethod
+    def write(self, records: DataFrame, batch: int) -> None:
+        """Write new records to the outputs."""
+
+    def load(self, rows: DataFrame, load_id: str | None = None) -> int:
+        if load_id is None and "source_file" in rows.columns:
+            load_id = checksum(rows.select(*_DELIVERY))
+        return super().load(rows, load_id)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        if "source_file" not in rows.columns:
+            self.write(rows, batch)
+            return
+        new = self._loaded_files.unseen(rows, _DELIVERY, batch)
+        concurrently(
+            self.spark,
+            lambda: self.write(new, batch),
+            lambda: self._loaded_files.append(new.select(*_DELIVERY).distinct(), batch),
+        )
+
+
+class DirectLoad(DirectStage):
     """Validates, enriches, archives, upserts, rolls up and exports each batch of records.
 
     The job refuses to start unless the `registry` holds the event subject. Events that break only the table's
@@ -54,13 +91,10 @@ class DirectLoad(Stage):
 
     def __init__(self, spark: SparkSession, root: str, registry: DataFrame, rules: DirectRules = DIRECT_RULES) -> None:
         require_subject(registry)
-        super().__init__(spark, root)
-        self._rules = rules
+        super().__init__(spark, root, rules)
         self.events = StoredEvents(self.root, BUSINESS_EVENTS)
         self.companies = RollupTable(self.root, COMPANY_ANALYTICS)
         self.event_types = RollupTable(self.root, EVENT_TYPE_SUMMARY)
-        self.archive = EnrichedArchive(self.root)
-        self.export = JsonExport(self.root / "processed_events")
         self.rejects = AppendTable(self.root / "rejects")
 
     def seed(self, stored: DataFrame) -> None:
@@ -71,10 +105,10 @@ class DirectLoad(Stage):
             lambda: self.event_types.seed(in_stored_order(stored)),
         )
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
+    def write(self, records: DataFrame, batch: int) -> None:
         is_enriched = F.isnull("error_type") | (F.col("error_type") == CONSTRAINT_VIOLATION)
         document = F.when(is_enriched, direct_document()).alias("document")
-        with cached(for_routing(business_rows(rows, self._rules), document, *BUSINESS_EVENTS.columns)) as checked:
+        with cached(for_routing(business_rows(records, self.rules), document, *BUSINESS_EVENTS.columns)) as checked:
             # Each source has its own kind of position, and all of them share one quarantine.
             rejects = dead_letters(checked).withColumn("seq", F.col("seq").cast("string"))
             concurrently(
@@ -93,27 +127,17 @@ class DirectLoad(Stage):
         )
 
 
-class ArchiveOnlyLoad(Stage):
+class ArchiveOnlyLoad(DirectStage):
     """Writes only the direct load's enriched archive."""
 
-    def __init__(self, spark: SparkSession, root: str, rules: DirectRules = DIRECT_RULES) -> None:
-        super().__init__(spark, root)
-        self._rules = rules
-        self.archive = EnrichedArchive(self.root)
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        enriched = accepted(apply_direct_rules(rows, self._rules))
+    def write(self, records: DataFrame, batch: int) -> None:
+        enriched = accepted(apply_direct_rules(records, self.rules))
         self.archive.append(enriched.withColumn("document", direct_document()), batch)
 
 
-class ExportOnlyLoad(Stage):
+class ExportOnlyLoad(DirectStage):
     """Writes only the direct load's JSON Lines export."""
 
-    def __init__(self, spark: SparkSession, root: str, rules: DirectRules = DIRECT_RULES) -> None:
-        super().__init__(spark, root)
-        self._rules = rules
-        self.export = JsonExport(self.root / "processed_events")
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        loaded = accepted(business_rows(rows, self._rules))
+    def write(self, records: DataFrame, batch: int) -> None:
+        loaded = accepted(business_rows(records, self.rules))
         self.export.append(loaded.withColumn("document", direct_document()), batch)

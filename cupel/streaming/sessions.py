@@ -51,11 +51,12 @@ class LoginMatchStage(FirstArrivalStage):
     def fold(self, events: DataFrame, batch: int) -> None:
         marks = sessions.logins_and_logouts(events)
         if earlier := self.admitted.batches(before=batch):
-            marks = marks.unionByName(self._near(sessions.logins_and_logouts(self.admitted.read(earlier)), marks))
+            same_sessions = self.admitted.read_near(earlier, marks.select(*sessions.LOGIN_KEYS))
+            marks = marks.unionByName(self._affected(sessions.logins_and_logouts(same_sessions), marks))
         with cached(marks):
             self.matches.upsert(sessions.match_logouts(marks, self._within_ms), batch)
 
-    def _near(self, waiting: DataFrame, new: DataFrame) -> DataFrame:
+    def _affected(self, waiting: DataFrame, new: DataFrame) -> DataFrame:
         """The waiting logins whose match the new marks can change, and the logouts that those and new logins need.
 
         With time cut into slots as long as the matching period, a login sees only its own slot and the next.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from cupel.session import concurrently, prepare
 from cupel.sinks.journal import SEED_TOKEN, Journal
 from cupel.sinks.tables import AppendTable
 
+logger = logging.getLogger(__name__)
+
 
 class Stage(ABC):
     """Applies batches of input, in order, to the outputs under one root folder.
@@ -43,8 +47,7 @@ class Stage(ABC):
 
         def apply_micro_batch(rows: DataFrame, micro_batch: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with self._journal.batch(f"stream-{query_id}-{micro_batch}") as batch:
-                self.apply(rows, batch.number)
+            self._once(f"stream-{query_id}-{micro_batch}", partial(self.apply, rows))
 
         checkpoint = self.root / f"_checkpoints/{self.name}"
         return start_query(stream.writeStream.foreachBatch(apply_micro_batch), checkpoint.path, every)
@@ -59,16 +62,18 @@ class Stage(ABC):
         A load is known by `load_id`, by default a checksum of its rows. Running it again finishes it if it had
         failed, and otherwise does nothing.
         """
-        with self._journal.batch(f"{self.name}-{load_id or _checksum(rows)}") as batch:
-            if not batch.is_done:
-                self.apply(rows, batch.number)
-        return batch.number
+        return self._once(f"{self.name}-{load_id or checksum(rows)}", partial(self.apply, rows))
 
     def _seed(self, *copies: Callable[[], None]) -> None:
         """Run the writes that start the outputs from existing rows, unless that has been done."""
-        with self._journal.batch(SEED_TOKEN) as batch:
+        self._once(SEED_TOKEN, lambda _batch: concurrently(self.spark, *copies))
+
+    def _once(self, token: str, write: Callable[[int], object]) -> int:
+        with self._journal.batch(token) as batch:
             if not batch.is_done:
-                concurrently(self.spark, *copies)
+                write(batch.number)
+                logger.info("%s wrote batch %d (%s) to %s", self.name, batch.number, token, self.root.path)
+        return batch.number
 
 
 class FirstArrivalStage(Stage):
@@ -100,6 +105,7 @@ def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = N
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
-def _checksum(rows: DataFrame) -> str:
+def checksum(rows: DataFrame) -> str:
+    """A name for a set of rows that does not depend on their order or layout."""
     count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
     return f"{count}-{int(total or 0) % 2**64:016x}"

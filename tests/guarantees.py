@@ -127,6 +127,8 @@ def hourly_volume_forecast(rows, tables):
         flat = Counter(row.event_type for row in past if row.created_at >= start - timedelta(days=49))
         flat_error = sum(abs(row.actual_events - flat[row.event_type] / 1176) for row in rows)
         assert sum(abs(row.actual_events - row.predicted_events) for row in rows) <= 0.8 * flat_error
+        week_total = sum(row.actual_events for row in rows)
+        assert sum(row.predicted_events for row in rows) == pytest.approx(week_total, rel=0.1)
 
 
 def suggest_event_types(rows, tables):

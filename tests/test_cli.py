@@ -1,4 +1,4 @@
-"""The command line, on real folders."""
+"""The command line, on real folders. The events and the damaged lines are made up for these tests."""
 
 import json
 import os
@@ -11,6 +11,7 @@ from cupel.jobs.strict_scan import BadLineError
 from cupel.locations import Location
 from cupel.rules import BUSINESS_EVENTS
 from cupel.sinks.database import Database, DatabaseTable
+from cupel.sinks.json_files import JsonExport
 from cupel.sinks.tables import AppendTable, KeyedTable
 from cupel.sinks.versions import VersionedTable
 from tests.support import START, call, event, record, values_of, write_files, write_table
@@ -74,6 +75,11 @@ def test_the_direct_load_takes_both_archive_layouts_and_a_topic_into_one_table(c
         cupel(f"direct {source} --registry @/schema_versions.parquet --root ~/business")
     events = KeyedTable(here / "business/business_events", ["event_id"]).read()
     assert values_of(events, "event_type") == ["Collected", "Newer", "Streamed"]
+
+    write_files(tmp_path, {"store/raw-events/c.json": json.dumps(event("c"))})
+    cupel("direct --objects ~/store --registry @/schema_versions.parquet --root ~/business")
+    exported = JsonExport(here / "business/processed_events").read("event_type string")
+    assert values_of(exported, "event_type") == ["Collected", "Newer", "Older", "Streamed", "USER_LOGIN"]
     assert values_of(AppendTable(here / "business/rejects").read(), "raw_event") == [None, b""]
 
 

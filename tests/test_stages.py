@@ -1,4 +1,7 @@
-"""What the stages write besides their main result, and how they behave across batches, failures and reruns."""
+"""What the stages write besides their main result, and how they behave across batches, failures and reruns.
+
+The events and the damaged payloads are made up for these tests.
+"""
 
 import json
 from datetime import timedelta

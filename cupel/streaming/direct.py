@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from cupel.sinks.json_files import DayArchive, JsonExport
 from cupel.sinks.rollups import RollupTable
 from cupel.sinks.tables import AppendTable, StoredEvents
 from cupel.sources.registry import require_subject
-from cupel.streaming.stage import Stage
+from cupel.streaming.stage import Stage, checksum
 
 # The declared fields of an archived or exported event. The files hold every other input field as well.
 PROCESSED_EVENT_SCHEMA = """

@@ -1,16 +1,35 @@
-"""List and search the raw archive of one object per event."""
+"""Answer many questions about single events at once, and list the raw archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.analytics.operations import distinct_lookups
 from cupel.functions.text import non_empty
-from cupel.operators.decoding import decode_events
+from cupel.operators.decoding import decode_events, identified_events
 from cupel.operators.joins import join_skewed
 from cupel.operators.substrings import first_containing
 from cupel.rules import RAW_ARCHIVE
+from cupel.session import materialize
+
+
+def event_statuses(lookups: DataFrame, gold: DataFrame, dead_letters: DataFrame, raw: DataFrame) -> DataFrame:
+    """Answer each lookup with the furthest its event got: processed, rejected, accepted or unknown."""
+    sightings = (
+        gold.select("event_id", F.lit(0).alias("rank"))
+        .union(identified_events(dead_letters).select("event_id", F.lit(1)))
+        .union(identified_events(raw).select("event_id", F.lit(2)))
+    )
+    questions = _questions(lookups)
+    # When the questions are few enough to broadcast, Spark moves this semi-join down into the scans.
+    furthest = (
+        sightings.groupBy(F.col("event_id").alias("wanted_id"))
+        .agg(F.min("rank").alias("rank"))
+        .join(lookups.select("wanted_id").distinct(), "wanted_id", "left_semi")
+    )
+    status = F.coalesce(F.get(F.lit(["processed", "rejected", "accepted"]), "rank"), F.lit("unknown"))
+    answered = join_skewed(questions, furthest, ["wanted_id"], spread_by=["lookup_id"], how="left")
+    return answered.select("lookup_id", "wanted_id", status.alias("status"))
 
 
 def list_objects(objects: DataFrame) -> DataFrame:
@@ -26,7 +45,7 @@ def fetch_events(lookups: DataFrame, objects: DataFrame) -> DataFrame:
 
     Objects are matched by their names alone. Only the chosen ones are then read and parsed.
     """
-    questions = distinct_lookups(lookups.where(non_empty("wanted_id")))
+    questions = _questions(lookups.where(non_empty("wanted_id")))
     wanted = questions.select("wanted_id", F.concat("wanted_id", F.lit(".json")).alias("file_name")).distinct()
     chosen = (
         _in_raw_archive(objects)
@@ -42,7 +61,7 @@ def fetch_events(lookups: DataFrame, objects: DataFrame) -> DataFrame:
 
 def search_paths(lookups: DataFrame, objects: DataFrame) -> DataFrame:
     """For each lookup, the first object by name whose path contains `wanted_id` literally."""
-    questions = distinct_lookups(lookups.where(non_empty("wanted_id")))
+    questions = _questions(lookups.where(non_empty("wanted_id")))
     archived = _in_raw_archive(objects).select("object_name", "last_modified")
     matches = first_containing(
         archived.select(F.col("object_name").alias("text")), questions.select(F.col("wanted_id").alias("fragment"))
@@ -52,5 +71,10 @@ def search_paths(lookups: DataFrame, objects: DataFrame) -> DataFrame:
     return answered.select("lookup_id", "wanted_id", "object_name", "last_modified")
 
 
+def _questions(lookups: DataFrame) -> DataFrame:
+    """Each question once, however often it was captured."""
+    return materialize(lookups.select("lookup_id", "wanted_id").distinct())
+
+
 def _in_raw_archive(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("object_name").startswith(f"{RAW_ARCHIVE}/"))

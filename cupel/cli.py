@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.analytics import dashboards
-from cupel.analytics.archive import list_objects
+from cupel.analytics.lookups import list_objects
 from cupel.jobs import gold_upkeep, rebuilds
 from cupel.jobs.compaction import compact_archive
 from cupel.jobs.retention import expire_records
@@ -82,7 +82,7 @@ def _assignment(text: str) -> tuple[str, str]:
 _ASSIGNMENTS = {"type": _assignment, "nargs": "+", "default": []}
 
 _OPTIONS = {
-    "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of: %(choices)s"},
+    "plan": {"choices": all_plans(), "metavar": "PLAN", "help": "one of those listed below"},
     "follower": {"choices": FOLLOWERS},
     "delivery": {"choices": DELIVERIES},
     "rewrite": {"choices": REWRITES},
@@ -285,8 +285,13 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cupel", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, required, optional, one_of in _COMMANDS:
-        summary = function.__doc__
-        command = subcommands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
+        command = subcommands.add_parser(
+            function.__name__.replace("_", "-"),
+            help=function.__doc__,
+            description=function.__doc__,
+            epilog=_plan_list() if function is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=function)
         for name in required.split():
             command.add_argument(name, **_OPTIONS[name], **({"required": True} if name.startswith("--") else {}))
@@ -308,6 +313,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         report.show(truncate=48)
 
 
+def _plan_list() -> str:
+    return "plans:\n" + "\n".join(f"  {name:30}{plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items())
+
+
 def _consume(stage: Stage | ErrorRateAlerts, args: Namespace) -> None:
     records = stream_topic(stage.root.spark, args.topic, dict(args.reader_options))
     stage.start(records, args.every).awaitTermination()

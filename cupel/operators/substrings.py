@@ -11,10 +11,10 @@ from cupel.functions.text import non_empty
 from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 
-# A fragment is looked up by its head: its first 8 characters, or the most of these that it has.
+# A fragment is looked up by its head: its first 8 bytes, or the most of these that it has.
 _HEAD_WIDTHS = (8, 4, 2, 1)
 
-# A head row is at most 8 characters and a length, so this many stay below about 100 MB.
+# A head row is at most 8 bytes and a length, so this many stay below about 100 MB.
 MAX_BROADCAST_HEADS = 2_000_000
 
 
@@ -27,7 +27,9 @@ def first_containing(
     cutting at that place; the pieces are then matched to whole fragments exactly. The work for a text therefore
     depends on its length alone, however many fragments begin alike.
     """
-    fragments = fragments.select("fragment").where(non_empty("fragment")).distinct()
+    # In UTF-8, containing the bytes is containing the text, and bytes can be cut without counting characters.
+    texts = texts.select(F.col("text").cast("binary"))
+    fragments = fragments.where(non_empty("fragment")).select(F.col("fragment").cast("binary")).distinct()
     length = F.length("fragment")
     width = F.coalesce(*(F.when(length >= candidate, candidate) for candidate in _HEAD_WIDTHS))
     heads = materialize(fragments.select(F.left("fragment", width).alias("head"), length.alias("length")).distinct())
@@ -38,7 +40,8 @@ def first_containing(
     ]
     nothing = texts.select(F.col("text").alias("fragment"), "text").where(F.lit(False))
     smallest = reduce(DataFrame.unionByName, searches, nothing).groupBy("fragment").agg(F.min("text").alias("text"))
-    return smallest.join(fragments, "fragment", "left_semi")
+    matches = smallest.join(fragments, "fragment", "left_semi")
+    return matches.select(F.col("fragment").cast("string"), F.col("text").cast("string"))
 
 
 def _pieces(texts: DataFrame, heads: DataFrame, width: int, broadcast: bool) -> DataFrame:

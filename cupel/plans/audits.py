@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.analytics import archive, data_quality, linkage, operations
+from cupel.analytics import data_quality, linkage, lookups, operations
 from cupel.jobs.schema_audit import audit_records
 from cupel.operators.schema_checks import daily_schema_fit
 from cupel.session import scratch_folder
@@ -35,7 +35,7 @@ def gold_write_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each lookup whether its event was processed, rejected, only accepted or never seen."""
-    return operations.event_statuses(
+    return lookups.event_statuses(
         read_table(spark, data_dir, "event_lookups"),
         read_table(spark, data_dir, "gold_events"),
         read_table(spark, data_dir, "dead_letter_log"),
@@ -45,19 +45,19 @@ def event_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw archive with each object's size and time, and the total."""
-    return archive.list_objects(read_table(spark, data_dir, "archive_objects"))
+    return lookups.list_objects(read_table(spark, data_dir, "archive_objects"))
 
 
 def archive_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the archived event for each lookup."""
-    return archive.fetch_events(
+    return lookups.fetch_events(
         read_table(spark, data_dir, "event_lookups"), read_table(spark, data_dir, "archive_objects")
     )
 
 
 def archive_fragment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each lookup the first archived object whose path contains the wanted text."""
-    return archive.search_paths(
+    return lookups.search_paths(
         read_table(spark, data_dir, "event_lookups"), read_table(spark, data_dir, "archive_objects")
     )
 

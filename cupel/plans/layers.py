@@ -9,7 +9,7 @@ from cupel.analytics import operations
 from cupel.locations import Location
 from cupel.operators import upserts
 from cupel.operators.validation import accepted, dead_letters, decode_for_table
-from cupel.plans.wiring import load_table, stream_table
+from cupel.plans.wiring import HOURLY_COLUMNS, load_table, stream_table
 from cupel.rules import GOLD_EVENTS
 from cupel.session import materialize, scratch_folder
 from cupel.sinks.database import Database
@@ -25,17 +25,6 @@ _DEAD_LETTER_SCHEMA = (
     "seq bigint, event_id string, raw_event binary, error_type string, error_message string, created_at timestamp"
 )
 
-HOURLY_COLUMNS = (
-    "company_id",
-    "event_type",
-    "date_hour",
-    "business_context",
-    "event_count",
-    "first_event_timestamp",
-    "last_event_timestamp",
-    "avg_data_quality_score",
-)
-
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into the silver layer, and return the silver events."""

@@ -11,7 +11,7 @@ from cupel.jobs import gold_upkeep, rebuilds
 from cupel.jobs.compaction import compact_archive
 from cupel.jobs.retention import expire_records
 from cupel.jobs.strict_scan import scan_strictly
-from cupel.plans.layers import HOURLY_COLUMNS
+from cupel.plans.wiring import HOURLY_COLUMNS
 from cupel.rules import RETENTION_DAYS
 from cupel.session import scratch_folder
 from cupel.sources.tables import read_table

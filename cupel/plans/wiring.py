@@ -1,4 +1,4 @@
-"""Connect a stage to a table of the data folder."""
+"""What the plans share: feeding a table of the data folder to a stage, and a column order."""
 
 from __future__ import annotations
 
@@ -11,6 +11,18 @@ from cupel.sources.tables import SCHEMAS, read_table, table_path
 from cupel.streaming.replay import replay
 from cupel.streaming.stage import Stage
 
+# The hourly summary where the context follows from the type, and so is no part of the key.
+HOURLY_COLUMNS = (
+    "company_id",
+    "event_type",
+    "date_hour",
+    "business_context",
+    "event_count",
+    "first_event_timestamp",
+    "last_event_timestamp",
+    "avg_data_quality_score",
+)
+
 
 def stream_table(
     data_dir: str,

@@ -20,7 +20,7 @@ from cupel.sinks.journal import SEED_BATCH
 
 # A table of at least this many bytes is filtered by a batch's keys in its scan, instead of being shuffled whole.
 LARGE_TABLE_SETTING = "spark.cupel.largeTableBytes"
-_DEFAULT_LARGE_BYTES = 2**30
+_DEFAULT_LARGE_BYTES = 64 * 2**20
 
 
 class EmptyTableError(LookupError):
@@ -60,7 +60,7 @@ class AppendTable:
         return self.read(batches, schema).transform(_thinning(self.location, wanted))
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The rows whose keys no earlier batch has written."""
+        """The rows whose keys no earlier batch has written. Against a large table, `rows` is read twice."""
         return self.absent_from(self.batches(before), rows, keys)
 
     def absent_from(self, batches: Sequence[int], rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ class RequestIngestion(Stage):
         return super().name + (self._route or "").replace("/", "-")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self.receipts.unseen(self._outcomes(rows), ["request_id"], batch)
+        fresh = self._outcomes(self.receipts.unseen(rows, ["request_id"], batch))
         with cached(fresh.withColumnRenamed("received_at", "appended_at")) as outcomes:
             receipts = outcomes.select(
                 "request_id",

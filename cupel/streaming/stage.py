@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cupel.locations import Location
 from cupel.operators.dedup import first_per_key
-from cupel.session import concurrently, prepare
+from cupel.session import cached, concurrently, prepare
 from cupel.sinks.journal import SEED_TOKEN, Journal
 from cupel.sinks.tables import AppendTable
 
@@ -96,7 +97,10 @@ class FirstArrivalStage(Stage):
         """Bring the outputs up to date with events that have not been seen before."""
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.fold(self.admitted.append_unseen(first_per_key(self.decode(rows)), ["event_id"], batch), batch)
+        firsts = first_per_key(self.decode(rows))
+        with cached(firsts) if self.admitted.batches(before=batch) else nullcontext():
+            new = self.admitted.append_unseen(firsts, ["event_id"], batch)
+        self.fold(new, batch)
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:

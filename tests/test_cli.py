@@ -14,6 +14,7 @@ from cupel.sinks.database import Database, DatabaseTable
 from cupel.sinks.json_files import JsonExport
 from cupel.sinks.tables import AppendTable, KeyedTable
 from cupel.sinks.versions import VersionedTable
+from cupel.streaming.rollups import CompanyAnalyticsStage
 from tests.support import START, call, event, record, values_of, write_files, write_table
 
 
@@ -110,6 +111,22 @@ def test_retention_keeps_the_boundary_and_a_second_run_removes_nothing(cupel, he
         assert values_of(VersionedTable(here / "kept/raw").read(), "seq") == [0, 10**12]
 
 
+def test_a_real_archive_is_listed_and_packed(cupel, here, tmp_path):
+    write_files(tmp_path, {f"store/raw-events/{name}": json.dumps(event("a")) for name in ("a.json", "old/a.json")})
+    assert "raw-events/old/a.json" in cupel("list-archive --objects ~/store")
+    cupel("pack-archive --objects ~/store --output ~/packed")
+    assert values_of(VersionedTable(here / "packed/events").read(), "event_id") == ["a"]
+
+
+def test_a_seeded_follower_with_nothing_new_equals_a_rebuild(cupel, spark, here, tmp_path):
+    write_table(tmp_path / "topic/0.parquet", "raw_log", [record(0, event("e0"))])
+    cupel("follow company-analytics --topic ~/topic --seed @/business_events.parquet --root ~/followed")
+    cupel("rebuild company-analytics --table @/business_events.parquet --output ~/rebuilt")
+    followed = CompanyAnalyticsStage(spark, str(tmp_path / "followed")).table.read()
+    rebuilt = VersionedTable(here / "rebuilt").read()
+    assert values_of(followed, *followed.columns) == values_of(rebuilt, *followed.columns)
+
+
 def test_a_plan_writes_its_result(cupel, here):
     assert "total_events" in cupel("query gold_overview --data @ --output ~/overview")
     assert values_of(VersionedTable(here / "overview").read(), "total_events") == [801]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cupel.analytics.archive import list_objects
+from cupel.analytics.lookups import list_objects
 from cupel.sources.files import read_json_lines
 from cupel.sources.objects import read_object_tree
 from cupel.sources.registry import SchemaError, latest_schema

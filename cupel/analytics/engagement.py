@@ -75,12 +75,12 @@ def volume_anomalies(gold: DataFrame, weeks: int = 4, factor: int = 3, min_diffe
         .where(F.col("event_day").between(F.date_add("first_day", weeks * 7), gold.agg(F.max(day)).scalar()))
     )
     is_own = F.col("weeks_ahead") == 0
-    judged = sent_ahead.groupBy("company_id", "event_day").agg(
+    compared = sent_ahead.groupBy("company_id", "event_day").agg(
         sum_if(is_own, "events").alias("event_count"), (sum_if(~is_own, "events") / weeks).alias("baseline_mean")
     )
     count, baseline = F.col("event_count"), F.col("baseline_mean")
     direction = first_label([("spike", count > baseline * factor), ("drop", count * factor < baseline)])
-    flagged = judged.where(F.abs(count - baseline) >= min_difference).withColumn("direction", direction)
+    flagged = compared.where(F.abs(count - baseline) >= min_difference).withColumn("direction", direction)
     return flagged.where(F.isnotnull("direction"))
 
 

@@ -47,31 +47,28 @@ def users_by_shared_address(gold: DataFrame, max_users_per_address: int = 10) ->
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
     """The raw records that share an event id, a message id or a data id with another, each with its group."""
     records = materialize(decode_events(raw, _DELIVERY_IDS).where(is_object()).select("seq", *_DELIVERY_IDS))
+    anchored = materialize(_with_anchors(records).withColumn("node", F.array_min("anchors")))
+    # Only a record with several anchors joins groups, so the plain copies of an id never enter the graph.
+    labels = connected_components(anchored.select(F.col("node").alias("src"), F.explode("anchors").alias("dst")))
+    labelled = join_skewed(anchored, labels, ["node"], spread_by=["seq"], how="left")
+    members = materialize(labelled.select("seq", "event_id", F.coalesce("component", "node").alias("component")))
+    groups = members.groupBy("component").agg(
+        F.min("seq").alias("group_seq"),
+        F.count("*").alias("group_size"),
+        F.count_distinct(F.nullif("event_id", F.lit(""))).alias("group_event_ids"),
+    )
+    return join_skewed(members, groups, ["component"], spread_by=["seq"]).drop("component")
+
+
+def _with_anchors(records: DataFrame) -> DataFrame:
+    """The records that share an id. Their `anchors` are the first `seq` of each shared id, so three at most."""
     ids = F.posexplode(F.array(*_DELIVERY_IDS)).alias("field", "id")
     holders = records.select("seq", "event_id", ids).where(non_empty("id"))
-    fields = range(len(_DELIVERY_IDS))
     shared = (
         holders.groupBy("field", "id")
         .agg(F.min("seq").alias("anchor"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    # A shared id is represented by its first record. Only a record with several such anchors joins groups, so
-    # the plain copies of an id, however many, never enter the graph.
-    anchored = materialize(
-        join_skewed(holders, shared, ["field", "id"], spread_by=["seq"])
-        .groupBy("seq", "event_id")
-        .agg(F.array(*(F.max(F.when(F.col("field") == field, F.col("anchor"))) for field in fields)).alias("anchors"))
-        .withColumn("node", F.array_min("anchors"))
-    )
-    bridges = anchored.select(F.col("node").alias("src"), F.explode("anchors").alias("dst"))
-    members = materialize(
-        join_skewed(anchored, connected_components(bridges), ["node"], spread_by=["seq"], how="left").select(
-            "seq", "event_id", F.coalesce("component", "node").alias("component")
-        )
-    )
-    groups = members.groupBy("component").agg(
-        F.min("seq").alias("group_seq"),
-        F.count("*").alias("group_size"),
-        F.count_distinct(F.nullif("event_id", F.lit(""))).alias("group_event_ids"),
-    )
-    return join_skewed(members, groups, ["component"], spread_by=["seq"]).drop("component")
+    per_field = (F.max(F.when(F.col("field") == field, F.col("anchor"))) for field in range(len(_DELIVERY_IDS)))
+    sharing = join_skewed(holders, shared, ["field", "id"], spread_by=["seq"])
+    return sharing.groupBy("seq", "event_id").agg(F.array(*per_field).alias("anchors"))

@@ -29,12 +29,12 @@ def suggest_types(gold: DataFrame, letters: DataFrame) -> DataFrame:
 
     types = sorted(row.event_type for row in examples.select("event_type").distinct().collect())
     if types:
-        judged = _with_chances(untyped, examples, types)
+        scored = _with_chances(untyped, examples, types)
     else:
         types = list(EVENT_TYPES)
-        judged = untyped.withColumn("chances", F.lit([1 / len(types)] * len(types)))
+        scored = untyped.withColumn("chances", F.lit([1 / len(types)] * len(types)))
     confidence = F.array_max("chances")
-    return judged.select(
+    return scored.select(
         "seq",
         F.col("event_type").alias("given_type"),
         F.element_at(F.lit(types), F.array_position("chances", confidence).cast("int")).alias("suggested_type"),
@@ -59,7 +59,8 @@ def _with_chances(untyped: DataFrame, examples: DataFrame, types: list[str]) ->
     """Add `chances`, the probability of each of the types."""
     clues = examples.select(F.explode("clues").alias("clue"), "count")
     support = clues.groupBy("clue").agg(F.sum("count").alias("events"))
-    vocabulary = [row.clue for row in support.orderBy(F.desc("events"), "clue").take(_VOCABULARY_SIZE)]
+    commonest = support.orderBy(F.desc("events"), "clue").limit(_VOCABULARY_SIZE)
+    vocabulary = commonest.agg(F.sort_array(F.collect_list("clue"))).first()[0]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features", binary=True)
     labelled = examples.withColumn("label", F.array_position(F.lit(types), F.col("event_type")) - 1)
     model = NaiveBayes(weightCol="count", smoothing=0.1).fit(vectorizer.transform(labelled))

@@ -21,11 +21,24 @@ def compact_archive(objects: DataFrame, output: str) -> DataFrame:
     The source is only read. Kept objects go to `<output>/events` with their names and full text, and the names
     of unusable ones to `<output>/quarantine`.
     """
-    spark = objects.sparkSession
-    root = Location(spark, output)
-    decoded = decode_events(raw_event_objects(objects), ["event_id", "company_id"], payload="object_text")
+    root = Location(objects.sparkSession, output)
+    with cached(_describe(raw_event_objects(objects))) as described:
+        usable = described.where(F.isnull("fault")).drop("fault")
+        newest = last_per_key(usable, order=F.struct("last_modified", "object_name"))
+        unusable = described.where(F.isnotnull("fault")).select("object_name", "last_modified", "fault")
+        compacted, _, source_days = concurrently(
+            root.spark,
+            lambda: VersionedTable(root / "events", "archive_day", ["event_id"]).replace(newest),
+            lambda: VersionedTable(root / "quarantine").replace(unusable),
+            lambda: materialize(_count_source(described)),
+        )
+    return _report(source_days, compacted)
+
+
+def _describe(objects: DataFrame) -> DataFrame:
+    """Add each object's day, event and company, and its `fault` if it is unusable."""
     fault = F.when(~is_object(), "not a JSON object").when(non_empty("event_id"), None).otherwise("no event id")
-    described = decoded.select(
+    return decode_events(objects, ["event_id", "company_id"], payload="object_text").select(
         utc_day("last_modified").alias("archive_day"),
         "event_id",
         "company_id",
@@ -34,28 +47,23 @@ def compact_archive(objects: DataFrame, output: str) -> DataFrame:
         "object_text",
         fault.alias("fault"),
     )
-    with cached(described):
-        usable = described.where(F.isnull("fault")).drop("fault")
-        newest = last_per_key(usable, order=F.struct("last_modified", "object_name"))
-        unusable = described.where(F.isnotnull("fault")).select("object_name", "last_modified", "fault")
-        per_day = described.groupBy("archive_day").agg(
-            F.count("*").alias("objects"),
-            F.sum(F.octet_length("object_text")).alias("source_bytes"),
-            F.count("fault").alias("unusable"),
-        )
-        compacted, _, source = concurrently(
-            spark,
-            lambda: VersionedTable(root / "events", "archive_day", ["event_id"]).replace(newest),
-            lambda: VersionedTable(root / "quarantine").replace(unusable),
-            lambda: materialize(per_day),
-        )
 
+
+def _count_source(described: DataFrame) -> DataFrame:
+    return described.groupBy("archive_day").agg(
+        F.count("*").alias("objects"),
+        F.sum(F.octet_length("object_text")).alias("source_bytes"),
+        F.count("fault").alias("unusable"),
+    )
+
+
+def _report(source_days: DataFrame, compacted: DataFrame) -> DataFrame:
     kept = compacted.groupBy("archive_day").agg(
         F.count("*").alias("kept_events"), F.count_distinct("company_id").alias("companies")
     )
     superseded = (F.col("objects") - F.col("unusable") - F.col("kept_events")).alias("superseded")
     return (
-        source.join(kept, "archive_day", "left")
+        source_days.join(kept, "archive_day", "left")
         .fillna(0)
         .select("archive_day", "objects", "source_bytes", "kept_events", "companies", superseded, "unusable")
     )

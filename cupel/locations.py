@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -79,9 +80,9 @@ class Location:
         return target
 
     @cached_property
-    def _hadoop_path(self):
+    def _hadoop_path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

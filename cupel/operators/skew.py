@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +29,10 @@ def sample_heavy_keys(rows: DataFrame, keys: Sequence[str], detail: Column | Non
     The sample only steers how work is divided. No result depends on it.
     """
     stride = int(rows.sparkSession.conf.get(SAMPLE_STRIDE_SETTING, str(_DEFAULT_STRIDE)))
-    candidates = rows.select(key_hash(keys), F.lit(None) if detail is None else detail).sample(1 / stride, seed=1)
-    sampled = defaultdict(list)
-    for hashed, value in candidates.orderBy(F.rand(seed=1 << 40)).limit(MAX_SAMPLES).collect():
-        sampled[hashed].append(value)
-    return {hashed: values for hashed, values in sampled.items() if len(values) >= _HEAVY_SAMPLES}
+    described = rows.select(key_hash(keys).alias("key"), (F.lit(0) if detail is None else detail).alias("detail"))
+    sample = described.sample(1 / stride, seed=1).orderBy(F.rand(seed=2**40)).limit(MAX_SAMPLES)
+    per_key = sample.groupBy("key").agg(F.collect_list("detail").alias("details"))
+    return dict(per_key.where(F.size("details") >= _HEAVY_SAMPLES).collect())
 
 
 def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:

@@ -31,8 +31,8 @@ def company_inactivity_risk(spark: SparkSession, data_dir: str, cutoff: datetime
     gold = read_table(spark, data_dir, "gold_events")
     model = InactivityModel.train(gold, cutoff)
     model.save(spark, scratch_folder(spark, "inactivity-model"))
-    judged = with_outcome(model.score(gold, cutoff), gold, cutoff)
-    return judged.select("company_id", "recent_events", "went_quiet", "risk")
+    outcomes = with_outcome(model.score(gold, cutoff), gold, cutoff)
+    return outcomes.select("company_id", "recent_events", "went_quiet", "risk")
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:

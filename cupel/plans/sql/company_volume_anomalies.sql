@@ -11,7 +11,7 @@ calendar AS (
     FROM counts
     GROUP BY company_id
 ),
-judged AS (
+compared AS (
     SELECT
         company_id,
         event_day,
@@ -24,5 +24,5 @@ judged AS (
     QUALIFY event_day >= first_day + 28
 )
 SELECT *, CASE WHEN event_count > baseline_mean THEN 'spike' ELSE 'drop' END AS direction
-FROM judged
+FROM compared
 WHERE (event_count > 3 * baseline_mean OR 3 * event_count < baseline_mean) AND abs(event_count - baseline_mean) >= 10

@@ -12,6 +12,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,19 +139,21 @@ class DatabaseTable:
         for _ in range(_STAGING_ATTEMPTS):
             with self._staging_table() as staging:
                 self._stage(rows, staging)
-                if self._fetch_numbers(f"SELECT COUNT(*) - COUNT(DISTINCT seq) FROM {staging}") == [0]:
+                if self._fetch_row(f"SELECT COUNT(*) - COUNT(DISTINCT seq) FROM {staging}") == ["0"]:
                     self._execute(upsert_statement(self._table, dialect, staging))
                     return
         raise RuntimeError(f"staged rows were repeated in {_STAGING_ATTEMPTS} attempts; is speculation switched on?")
 
     def read(self) -> DataFrame:
-        """The table's rows, read over several connections by ranges of `processed_at`."""
+        """The table's rows, read over several connections by ranges of `created_at`."""
         name, database = self._table.name, self._database
-        low, high = self._fetch_numbers(f"SELECT MIN(processed_at), MAX(processed_at) FROM {name}")
-        rows = self._spark.read.jdbc(
-            database.url, name, "processed_at", low, high, database.connections, properties=dict(database.properties)
-        )
-        return rows.select(*self._table.columns, "created_at", "updated_at")
+        reader = self._spark.read.format("jdbc").options(**database.properties, url=database.url, dbtable=name)
+        first, last = self._fetch_row(f"SELECT MIN(created_at), MAX(created_at) FROM {name}")
+        if first is not None:
+            reader = reader.options(
+                partitionColumn="created_at", lowerBound=first, upperBound=last, numPartitions=database.connections
+            )
+        return reader.load().select(*self._table.columns, "created_at", "updated_at")
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
         writer = rows.write.option("numPartitions", self._database.connections)
@@ -165,7 +168,7 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {name}")
 
-    def _connect(self):
+    def _connect(self) -> closing[JavaObject]:
         jvm = self._spark._jvm
         settings = {**self._database.properties, "url": self._database.url, "dbtable": self._table.name}
         # Spark's own factory also finds JDBC libraries that were added with --jars.
@@ -177,11 +180,11 @@ class DatabaseTable:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
-    def _fetch_numbers(self, sql: str) -> list[int]:
+    def _fetch_row(self, sql: str) -> list[str | None]:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             row = statement.executeQuery(sql)
             row.next()
-            return [row.getLong(index + 1) for index in range(row.getMetaData().getColumnCount())]
+            return [row.getString(index + 1) for index in range(row.getMetaData().getColumnCount())]
 
 
 def create_statement(table: EventTable, dialect: Dialect, staging: str | None = None) -> str:

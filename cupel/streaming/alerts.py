@@ -33,7 +33,7 @@ class AlertRule:
 class ErrorRateAlerts:
     """Keeps a table with one row per alerting window.
 
-    Windows are judged as they fill, not when they close. An alert is withdrawn if later good records dilute it.
+    Windows are assessed as they fill, not when they close. An alert is withdrawn if later good records dilute it.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: AlertRule | None = None) -> None:
@@ -43,7 +43,7 @@ class ErrorRateAlerts:
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume the raw topic from the saved position."""
-        writer = self._window_counts(raw).writeStream.outputMode("update").foreachBatch(self._judge)
+        writer = self._window_counts(raw).writeStream.outputMode("update").foreachBatch(self._update_alerts)
         return start_query(writer, (self.root / "_checkpoints/input").path, every)
 
     def drain(self, raw: DataFrame) -> None:
@@ -58,12 +58,12 @@ class ErrorRateAlerts:
             F.count("*").alias("records"), F.count("error_type").alias("rejected_records")
         )
 
-    def _judge(self, changed_windows: DataFrame, batch: int) -> None:
+    def _update_alerts(self, changed_windows: DataFrame, batch: int) -> None:
         records, rejected = F.col("records"), F.col("rejected_records")
         is_alert = (records >= self._rule.min_records) & (rejected * 100 > records * self._rule.max_percent)
         # Filling the cache commits the streaming state, also when a repeated batch has nothing left to write.
         with cached(changed_windows):
-            judged = changed_windows.select(
+            assessed = changed_windows.select(
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
                 records,
@@ -71,4 +71,4 @@ class ErrorRateAlerts:
                 (rejected / records).alias("error_rate"),
                 (~is_alert).alias("is_calm"),
             )
-            self.alerts.upsert(judged.hint("rebalance"), batch, delete_if="is_calm")
+            self.alerts.upsert(assessed.hint("rebalance"), batch, delete_if="is_calm")

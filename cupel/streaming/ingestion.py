@@ -81,6 +81,9 @@ class ArchiveIngestion(RequestIngestion):
     def __init__(self, spark: SparkSession, root: str, stamps: Stamps = STAMPS) -> None:
         super().__init__(spark, root, COLLECT_ROUTE, stamps)
         self.archive = DayArchive(self.root, RAW_ARCHIVE)
+        # Apart from the topic's, so that a request that was published is still archived.
+        self.receipts = AppendTable(self.root / "archive_receipts")
+        self.rejects = AppendTable(self.root / "archive_rejects")
 
     def deliver(self, events: DataFrame, batch: int) -> None:
         origin = {name: F.col(name) for name in ("request_id", "element_no")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.text import non_empty
 from cupel.operators.decoding import decode_events, identified_events
-from cupel.operators.joins import join_skewed
+from cupel.operators.joins import join_skewed, key_filter
 from cupel.operators.substrings import first_containing
 from cupel.rules import RAW_ARCHIVE
 from cupel.session import materialize
@@ -15,18 +15,14 @@ from cupel.session import materialize
 
 def event_statuses(lookups: DataFrame, gold: DataFrame, dead_letters: DataFrame, raw: DataFrame) -> DataFrame:
     """Answer each lookup with the furthest its event got: processed, rejected, accepted or unknown."""
+    questions = _questions(lookups)
     sightings = (
-        gold.select("event_id", F.lit(0).alias("rank"))
+        gold.select(F.col("event_id").alias("wanted_id"), F.lit(0).alias("rank"))
         .union(identified_events(dead_letters).select("event_id", F.lit(1)))
         .union(identified_events(raw).select("event_id", F.lit(2)))
+        .transform(key_filter(questions.select("wanted_id")))
     )
-    questions = _questions(lookups)
-    # When the questions are few enough to broadcast, Spark moves this semi-join down into the scans.
-    furthest = (
-        sightings.groupBy(F.col("event_id").alias("wanted_id"))
-        .agg(F.min("rank").alias("rank"))
-        .join(lookups.select("wanted_id").distinct(), "wanted_id", "left_semi")
-    )
+    furthest = sightings.groupBy("wanted_id").agg(F.min("rank").alias("rank"))
     status = F.coalesce(F.get(F.lit(["processed", "rejected", "accepted"]), "rank"), F.lit("unknown"))
     answered = join_skewed(questions, furthest, ["wanted_id"], spread_by=["lookup_id"], how="left")
     return answered.select("lookup_id", "wanted_id", status.alias("status"))
@@ -43,17 +39,22 @@ def list_objects(objects: DataFrame) -> DataFrame:
 def fetch_events(lookups: DataFrame, objects: DataFrame) -> DataFrame:
     """For each lookup, the first object by name that is called `<wanted_id>.json`, and how many there are.
 
-    Objects are matched by their names alone. Only the chosen ones are then read and parsed.
+    Objects are matched by their names alone. Only the chosen ones are parsed.
     """
     questions = _questions(lookups.where(non_empty("wanted_id")))
     wanted = questions.select("wanted_id", F.concat("wanted_id", F.lit(".json")).alias("file_name")).distinct()
-    chosen = (
+    candidates = (
         _in_raw_archive(objects)
-        .groupBy(F.substring_index("object_name", "/", -1).alias("file_name"))
+        .withColumn("file_name", F.substring_index("object_name", "/", -1))
+        .transform(key_filter(wanted.select("file_name")))
+    )
+    chosen = (
+        candidates.groupBy("file_name")
         .agg(F.min("object_name").alias("object_name"), F.count("*").alias("copies"))
         .join(wanted, "file_name")
+        .join(candidates.select("object_name", "object_text"), "object_name")
     )
-    events = decode_events(chosen.join(objects, "object_name"), ["event_type", "company_id"], payload="object_text")
+    events = decode_events(chosen, ["event_type", "company_id"], payload="object_text")
     return join_skewed(questions, events, ["wanted_id"], spread_by=["lookup_id"]).select(
         "lookup_id", "wanted_id", "object_name", "copies", "event_type", "company_id", "object_text"
     )

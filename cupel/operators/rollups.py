@@ -137,6 +137,7 @@ def _company_totals(events: DataFrame) -> DataFrame:
         F.count("data_quality_score").alias("scored_events"),
         scores.score_sum().alias("score_sum"),
     )
+    # One entry per context of a company is gathered, never one per event.
     counter = F.when(F.isnotnull("business_context"), F.struct("business_context", "events"))
     return per_context.groupBy("company_id").agg(
         F.sum("events").alias("total_events"),

@@ -12,6 +12,7 @@ from cupel.functions import documents
 from cupel.functions.text import non_empty
 from cupel.operators.decoding import decode_events, has_key, is_object
 from cupel.operators.dedup import first_per_key
+from cupel.operators.joins import key_filter
 from cupel.operators.validation import accepted, check_rules, dead_letters, for_routing
 from cupel.rules import SILVER_RULES, SilverRules
 from cupel.session import cached, concurrently
@@ -76,7 +77,8 @@ class DeadLetterRedrive(Stage):
             )
 
     def _resend(self, valid: DataFrame, batch: int) -> None:
-        missing_from_gold = first_per_key(valid).join(self._gold, "event_id", "left_anti")
+        stored = self._gold.transform(key_filter(valid.select("event_id")))
+        missing_from_gold = first_per_key(valid).join(stored, "event_id", "left_anti")
         chosen = self.redriven.append_unseen(missing_from_gold, ["event_id"], batch)
         text, new_type = F.col("json_text"), {"event_type": F.col("event_type")}
         with_time = documents.with_members(text, {**new_type, "timestamp": F.col("timestamp_ms")})

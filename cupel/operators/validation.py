@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import documents
 from cupel.functions.text import all_labels, first_label
-from cupel.operators.decoding import decode_events, has_key, is_object
+from cupel.operators.decoding import decode_events, has_key, is_object, with_computed_once
 from cupel.rules import SCORE_TYPE, SILVER_RULES, DirectRules, EventTable, Field, SilverRules
 
 MALFORMED_JSON = "malformed_json"
@@ -80,9 +80,8 @@ def enforce_limits(events: DataFrame, table: EventTable) -> DataFrame:
             "data_quality_score": F.col("data_quality_score").try_cast(SCORE_TYPE),
         }
     )
-    return detailed.withColumn(
-        "error_type", F.coalesce("error_type", F.when(F.isnotnull("error_detail"), CONSTRAINT_VIOLATION))
-    )
+    failure = F.coalesce("error_type", F.when(F.isnotnull("error_detail"), CONSTRAINT_VIOLATION))
+    return with_computed_once(detailed, "error_type", failure)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

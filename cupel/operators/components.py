@@ -1,76 +1,50 @@
 """Connected components of a graph of any size and diameter.
 
-The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020). In each pass every node merges into the neighbour with the least hash, which removes a fixed share of
-the nodes even on a long chain. The remainder is finished in memory once it is known to be small.
+The method alternates two rewirings (Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014).
+Neither adds edges or changes what is connected. Together they shorten even a long chain by a fixed share, until
+every component is a star around its least node.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 
-MAX_EDGES_IN_MEMORY = 200_000
-
 
-def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected edges (`src`, `dst`) as (`node`, `component`). Loops are ignored.
 
-    The label is an arbitrary node of the component.
+    The label is the least node of the component.
     """
-    edges = materialize(_simple(edges))
-    merges: list[DataFrame] = []
-    while edges.count() > max_edges_in_memory:
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        half_renamed = materialize(_rename_end(edges, merges[-1], "src", "dst").distinct())
-        edges = materialize(_simple(_rename_end(half_renamed, merges[-1], "dst", "src")))
-
-    labels = materialize(_label_in_memory(edges))
-    for merged in reversed(merges):
-        labelled = join_skewed(merged, labels.withColumnRenamed("node", "target"), ["target"], ["node"], "left")
-        labels = materialize(labelled.select("node", F.coalesce("component", "target").alias("component")))
-    return labels
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return ordered.where(F.col("src") != F.col("dst")).distinct()
-
+    downward = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    edges = materialize(downward.where(F.col("high") != F.col("low")).distinct())
+    rewirings, idle_steps = cycle((_skip_low_ends, _gather_low_ends)), 0
+    while idle_steps < 2:
+        rewired = materialize(next(rewirings)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        idle_steps = idle_steps + 1 if rewired.where("moved").isEmpty() else 0
+        edges = rewired.drop("moved")
+    centres = edges.select(F.col("low").alias("high"), "low").distinct()
+    return edges.union(centres).toDF("node", "component")
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the `target` with the least hash among itself and its neighbours."""
-    src_rank, dst_rank = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    offers = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src_rank <= dst_rank, F.col("src")).otherwise(F.col("dst")).alias("target"),
-        F.least(src_rank, dst_rank).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("target"))
 
+def _skip_low_ends(edges: DataFrame) -> DataFrame:
+    """Move the low end of each edge to that node's least neighbour, if that is lower still."""
+    joined = join_skewed(edges, _least_below(edges, "low"), ["low"], spread_by=["high"], how="left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved"))
 
-def _rename_end(edges: DataFrame, merged: DataFrame, end: str, other_end: str) -> DataFrame:
-    joined = join_skewed(edges, merged.withColumnRenamed("node", end), [end], [other_end])
-    return joined.select(F.col("target").alias(end), other_end)
 
+def _gather_low_ends(edges: DataFrame) -> DataFrame:
+    """Leave each node one edge downward, to its least neighbour, and hang its other lower neighbours on that."""
+    joined = join_skewed(edges, _least_below(edges, "high"), ["high"], spread_by=["low"])
+    moved = F.col("low") != F.col("least")
+    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    return joined.select(high.alias("high"), F.col("least").alias("low"), moved.alias("moved"))
 
-def _label_in_memory(edges: DataFrame) -> DataFrame:
-    def label(remainder: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([remainder["src"], remainder["dst"]]))
-        ends = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
-    node_type = edges.schema["src"].dataType.simpleString()
-    together = edges.withColumn("part", F.lit(0)).groupBy("part")
-    return together.applyInPandas(label, f"node {node_type}, component {node_type}")
+def _least_below(edges: DataFrame, name: str) -> DataFrame:
+    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))

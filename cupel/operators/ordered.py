@@ -51,7 +51,7 @@ class OrderedGroups:
         if cuts:
             as_array = ArrayType(rows.select(position).schema[0].dataType)
             sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), as_array))
-            block = F.when(is_among(keys, heavy), _count_below(sorted_cuts, len(cuts), position))
+            block = F.when(is_among(keys, heavy), count_below(sorted_cuts, len(cuts), position))
         return cls(rows.withColumn("_block", block), keys, order, bool(cuts))
 
     def previous(self, name: str, value: Column) -> OrderedGroups:
@@ -151,7 +151,7 @@ def exact_percentiles(
     return ranked.rows().groupBy(*keys).agg(F.sum(occurrences).alias("row_count"), *picks, *more)
 
 
-def _count_below(sorted_values: Column, size: int, value: Column) -> Column:
+def count_below(sorted_values: Column, size: int, value: Column) -> Column:
     """Binary search: how many of the sorted values are less than `value`."""
     strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
 

@@ -52,8 +52,13 @@ def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
 
 
-def spread(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Share a small input among the cores; Spark would leave all its parsing to one. A large one is not shuffled."""
+def spread(rows: DataFrame, stored_bytes: int, key: str | None = None) -> DataFrame:
+    """Share a small input among the cores; Spark would leave all its parsing to one. A large one is not shuffled.
+
+    With a `key`, each task gets the same rows in the same order whenever it runs.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and stored_bytes < cores * _SELF_SPLITTING_BYTES else rows
+    if tasks <= 1 or stored_bytes >= cores * _SELF_SPLITTING_BYTES:
+        return rows
+    return rows.repartition(tasks, key).sortWithinPartitions(key) if key else rows.repartition(tasks)

@@ -70,16 +70,16 @@ def test_the_key_filter_keeps_partners_and_stands_down_for_many_keys(large, skew
     assert key_filter(wanted, max_keys=1)(skewed) is skewed
 
 
-@pytest.mark.parametrize("in_memory", [60, 10_000])
-def test_components_of_a_chain_a_star_and_scattered_edges(large, in_memory):
+def test_components_of_a_chain_a_star_and_scattered_edges(large):
     chance = random.Random(3)
     chain = chance.sample(range(200), 200)
     edges = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(400, 500)), (7, 7), (500, 400)]
     edges += [tuple(chance.sample(range(600, 750), 2)) for _ in range(80)]
-    labels = connected_components(large.createDataFrame(edges, "src bigint, dst bigint"), in_memory).collect()
+    labels = connected_components(large.createDataFrame(edges, "src bigint, dst bigint")).collect()
     found = [[row.node for row in rows] for rows in group(labels, lambda row: row.component).values()]
     expected = linked_groups({node: [edge for edge in edges if node in edge] for pair in edges for node in pair})
     assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
+    assert {row.component for row in labels} == set(map(min, expected))
 
 
 @pytest.mark.parametrize("max_broadcast_heads", [0, 10_000])

@@ -1,18 +1,16 @@
 """Connected components of a graph of any size and diameter.
 
-The method alternates two rewirings (Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014).
-Neither adds edges or changes what is connected. Together they shorten even a long chain by a fixed share, until
+A node's parent is its least lower neighbour. Each round moves every edge from its ends to their parents, except that
+a node keeps hold of the edge to its own parent (Liu and Tarjan, "Simple concurrent labeling algorithms for connected
+components", SOSA 2019). That adds no edges, keeps connected what was connected, and halves even a long chain, until
 every component is a star around its least node.
 """
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import join_skewed
 from cupel.session import materialize
 
 
@@ -21,30 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The label is the least node of the component.
     """
-    downward = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
-    edges = materialize(downward.where(F.col("high") != F.col("low")).distinct())
-    rewirings, idle_steps = cycle((_skip_low_ends, _gather_low_ends)), 0
-    while idle_steps < 2:
-        rewired = materialize(next(rewirings)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-        idle_steps = idle_steps + 1 if rewired.where("moved").isEmpty() else 0
-        edges = rewired.drop("moved")
+    edges = _downward(edges)
+    while not (parents := _unsettled_parents(edges)).isEmpty():
+        # Both sides are materialized, so adaptive execution can split the edges of a hub.
+        joined = edges.join(parents.toDF("high", "above_high"), "high", "left")
+        joined = joined.join(parents.toDF("low", "above_low"), "low", "left")
+        src = F.when(F.col("above_high") != F.col("low"), F.col("above_high")).otherwise(F.col("high"))
+        edges = _downward(joined.select(src.alias("src"), F.coalesce("above_low", "low").alias("dst")))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
-def _skip_low_ends(edges: DataFrame) -> DataFrame:
-    """Move the low end of each edge to that node's least neighbour, if that is lower still."""
-    joined = join_skewed(edges, _least_below(edges, "low"), ["low"], spread_by=["high"], how="left")
-    return joined.select("high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved"))
-
-
-def _gather_low_ends(edges: DataFrame) -> DataFrame:
-    """Leave each node one edge downward, to its least neighbour, and hang its other lower neighbours on that."""
-    joined = join_skewed(edges, _least_below(edges, "high"), ["high"], spread_by=["low"])
-    moved = F.col("low") != F.col("least")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    return joined.select(high.alias("high"), F.col("least").alias("low"), moved.alias("moved"))
+def _downward(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    return materialize(ordered.where(F.col("high") != F.col("low")).distinct())
 
 
-def _least_below(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
+def _unsettled_parents(edges: DataFrame) -> DataFrame:
+    """The parent of each node that has any other edge too. In a star there is no such node."""
+    ends = edges.select(F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "lower"))
+    nodes = ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("edges"))
+    return materialize(nodes.where("parent IS NOT NULL AND edges > 1").drop("edges"))

@@ -79,7 +79,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(large):
     found = [[row.node for row in rows] for rows in group(labels, lambda row: row.component).values()]
     expected = linked_groups({node: [edge for edge in edges if node in edge] for pair in edges for node in pair})
     assert sorted(map(sorted, found)) == sorted(map(sorted, expected))
-    assert {row.component for row in labels} == set(map(min, expected))
+    assert {row.component for row in labels} == set(map(min, found))
 
 
 @pytest.mark.parametrize("max_broadcast_heads", [0, 10_000])

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import HOUR_SECONDS
@@ -13,8 +13,9 @@ from cupel.session import materialize
 
 HOURS_PER_WEEK = 168
 
-# Volume drifts faster than rhythm, so it is learned from this many recent weeks only.
-_VOLUME_WEEKS = 4
+# Every past week counts, each this much of the week after it. Volume drifts faster than rhythm.
+_VOLUME_DECAY = 0.6
+_RHYTHM_DECAY = 0.95
 
 # From this many weeks on, the highest and the lowest are left out. That ignores a bulk import or an outage.
 _WEEKS_TO_TRIM = 4
@@ -23,7 +24,7 @@ _WEEKS_TO_TRIM = 4
 _CREDIBLE_EVENTS = 50
 
 
-def forecast_week(gold: DataFrame, start: datetime, history_weeks: int = 7) -> DataFrame:
+def forecast_week(gold: DataFrame, start: datetime) -> DataFrame:
     """Forecast each type's events in the 168 hours from `start`, beside the counts that came.
 
     Only rows created before `start` are learned from.
@@ -31,11 +32,11 @@ def forecast_week(gold: DataFrame, start: datetime, history_weeks: int = 7) -> D
     start_seconds = int(start.timestamp())
     hour = F.floor((F.unix_seconds("created_at") - start_seconds) / HOUR_SECONDS)
     counts = materialize(
-        gold.where(hour < HOURS_PER_WEEK)
+        gold.where(F.col("created_at") < start + timedelta(weeks=1))
         .groupBy("event_type", F.floor(hour / HOURS_PER_WEEK).alias("week"), F.pmod(hour, HOURS_PER_WEEK).alias("slot"))
         .agg(F.count("*").alias("events"))
     )
-    predicted = _predict(counts.where(F.col("week") < 0), history_weeks)
+    predicted = _predict(counts.where(F.col("week") < 0))
     return predicted.join(counts.where(F.col("week") == 0), ["event_type", "slot"], "left").select(
         "event_type",
         F.timestamp_seconds(F.col("slot").cast("bigint") * HOUR_SECONDS + start_seconds).alias("date_hour"),
@@ -44,37 +45,38 @@ def forecast_week(gold: DataFrame, start: datetime, history_weeks: int = 7) -> D
     )
 
 
-def _predict(past: DataFrame, history_weeks: int) -> DataFrame:
+def _predict(past: DataFrame) -> DataFrame:
     """`predicted_events` for every type and `slot` of the week, from the `events` per type, `week` and slot."""
-    weeks = past.agg(F.least(-F.min("week"), F.lit(history_weeks))).first()[0]
-    volume_weeks = min(weeks, _VOLUME_WEEKS)
+    weeks = past.agg(-F.min("week")).first()[0] or 1
     weekly = past.groupBy("event_type", "week").agg(F.sum("events").alias("events"))
     slots = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
     grid = (
         past.select("event_type")
         .distinct()
-        .join(_trimmed_sum(weekly, ["event_type"], volume_weeks, "volume"), "event_type", "left")
+        .join(_typical(weekly, ["event_type"], weeks, _VOLUME_DECAY, "volume"), "event_type", "left")
         .withColumn("slot", slots)
-        .join(_trimmed_sum(past, ["event_type", "slot"], weeks, "own"), ["event_type", "slot"], "left")
+        .join(_typical(past, ["event_type", "slot"], weeks, _RHYTHM_DECAY, "own"), ["event_type", "slot"], "left")
         .fillna(0)
         .withColumn("shared", F.sum("own").over(Window.partitionBy("slot")))
     )
 
     of_type = Window.partitionBy("event_type")
-    volume = F.col("volume") / _kept_weeks(volume_weeks)
+    volume = F.col("volume")
     shared = volume * F.coalesce(F.try_divide("shared", F.sum("shared").over(of_type)), F.lit(1 / HOURS_PER_WEEK))
     own = F.coalesce(volume * F.try_divide("own", F.sum("own").over(of_type)), shared)
     trust = shared / (shared + _CREDIBLE_EVENTS)
     return grid.select("event_type", "slot", (trust * own + (1 - trust) * shared).alias("predicted_events"))
 
 
-def _trimmed_sum(counts: DataFrame, keys: Sequence[str], weeks: int, name: str) -> DataFrame:
-    """Each key's `events` over the kept ones of the last `weeks`. A week without a row counts as 0."""
-    total = F.sum("events")
-    if _kept_weeks(weeks) < weeks:
-        total -= F.max("events") + F.when(F.count("*") == weeks, F.min("events")).otherwise(0)
-    return counts.where(F.col("week") >= -weeks).groupBy(*keys).agg(total.alias(name))
+def _typical(counts: DataFrame, keys: Sequence[str], weeks: int, decay: float, name: str) -> DataFrame:
+    """Each key's trimmed mean of `events` over all past weeks, weighted by age. A week without a row counts as 0."""
 
+    def observed(week: Column) -> Column:
+        return F.struct(F.zeroifnull(F.col("by_week")[week]).alias("events"), F.pow(decay, -week).alias("weight"))
 
-def _kept_weeks(weeks: int) -> int:
-    return weeks - 2 if weeks >= _WEEKS_TO_TRIM else weeks
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(-weeks).cast("bigint"), F.lit(-1)), observed))
+    kept = F.slice(ordered, 2, weeks - 2) if weeks >= _WEEKS_TO_TRIM else ordered
+    events = F.aggregate(kept, F.lit(0.0), lambda total, week: total + week["weight"] * week["events"])
+    weight = F.aggregate(kept, F.lit(0.0), lambda total, week: total + week["weight"])
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "events"))).alias("by_week")
+    return counts.groupBy(*keys).agg(by_week).select(*keys, F.try_divide(events, weight).alias(name))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.text import non_empty
+from cupel.functions.text import first_label, non_empty
 from cupel.operators.decoding import decode_events, identified_events
 from cupel.operators.joins import join_skewed, key_filter
 from cupel.operators.substrings import first_containing
@@ -28,6 +30,59 @@ def event_statuses(lookups: DataFrame, gold: DataFrame, dead_letters: DataFrame,
     return answered.select("lookup_id", "wanted_id", status.alias("status"))
 
 
+def event_traces(
+    lookups: DataFrame,
+    raw: DataFrame,
+    dead_letters: DataFrame,
+    silver: DataFrame,
+    gold: DataFrame,
+    objects: DataFrame,
+) -> DataFrame:
+    """Say for each lookup how far its event got, why it stopped, and where it is archived.
+
+    The layers are the raw topic, a silver stage's dead letters and topic, the gold table and the raw archive.
+    """
+    questions = _questions(lookups)
+    identity = F.struct("event_type", "company_id")
+    layers = (
+        identified_events(raw).select("event_id", F.col("seq").alias("raw_seq")),
+        dead_letters.select("event_id", F.col("seq").alias("letter_seq"), "error_type"),
+        silver.select("event_id", F.col("seq").alias("silver_seq")),
+        gold.select("event_id", identity.alias("stored")),
+    )
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    sightings = reduce(stack, layers).withColumnRenamed("event_id", "wanted_id")
+    archived = _archived_events(questions.where(non_empty("wanted_id")), objects)
+    relevant = stack(
+        sightings.transform(key_filter(questions.select("wanted_id"))),
+        archived.select("wanted_id", "object_name", identity.alias("archived")),
+    )
+    traces = relevant.groupBy("wanted_id").agg(
+        F.count("raw_seq").alias("raw_records"),
+        F.count("letter_seq").alias("dead_letters"),
+        F.min_by("error_type", "letter_seq").alias("first_error"),
+        *(F.min(name).alias(name) for name in ("silver_seq", "stored", "object_name", "archived")),
+    )
+    outcomes = [
+        ("stored", F.isnotnull("stored")),
+        ("gold_reject", F.isnotnull("silver_seq")),
+        ("dead_letter", F.col("raw_records") > 0),
+        ("archived", F.isnotnull("object_name")),
+    ]
+    answered = join_skewed(questions, traces, ["wanted_id"], spread_by=["lookup_id"], how="left")
+    event = F.when(F.col("outcome") == "archived", F.col("archived")).otherwise(F.col("stored"))
+    return answered.withColumn("outcome", first_label(outcomes, "unknown")).select(
+        "lookup_id",
+        "wanted_id",
+        "outcome",
+        *(F.zeroifnull(name).alias(name) for name in ("raw_records", "dead_letters")),
+        "first_error",
+        "silver_seq",
+        "object_name",
+        *(event[name].alias(name) for name in ("event_type", "company_id")),
+    )
+
+
 def list_objects(objects: DataFrame) -> DataFrame:
     """The name, size and time of every object of the raw archive, at any depth, and their number."""
     size = F.col("size_bytes") if "size_bytes" in objects.columns else F.octet_length("object_text").cast("bigint")
@@ -42,20 +97,7 @@ def fetch_events(lookups: DataFrame, objects: DataFrame) -> DataFrame:
     Objects are matched by their names alone. Only the chosen ones are parsed.
     """
     questions = _questions(lookups.where(non_empty("wanted_id")))
-    wanted = questions.select("wanted_id", F.concat("wanted_id", F.lit(".json")).alias("file_name")).distinct()
-    candidates = (
-        _in_raw_archive(objects)
-        .withColumn("file_name", F.substring_index("object_name", "/", -1))
-        .transform(key_filter(wanted.select("file_name")))
-    )
-    chosen = (
-        candidates.groupBy("file_name")
-        .agg(F.min("object_name").alias("object_name"), F.count("*").alias("copies"))
-        .join(wanted, "file_name")
-        .join(candidates.select("object_name", "object_text"), "object_name")
-    )
-    events = decode_events(chosen, ["event_type", "company_id"], payload="object_text")
-    return join_skewed(questions, events, ["wanted_id"], spread_by=["lookup_id"]).select(
+    return join_skewed(questions, _archived_events(questions, objects), ["wanted_id"], spread_by=["lookup_id"]).select(
         "lookup_id", "wanted_id", "object_name", "copies", "event_type", "company_id", "object_text"
     )
 
@@ -72,6 +114,23 @@ def search_paths(lookups: DataFrame, objects: DataFrame) -> DataFrame:
     return answered.select("lookup_id", "wanted_id", "object_name", "last_modified")
 
 
+def _archived_events(questions: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row for each `wanted_id` that has an object."""
+    wanted = questions.select("wanted_id", F.concat("wanted_id", F.lit(".json")).alias("file_name")).distinct()
+    candidates = (
+        _in_raw_archive(objects)
+        .withColumn("file_name", F.substring_index("object_name", "/", -1))
+        .transform(key_filter(wanted.select("file_name")))
+    )
+    chosen = (
+        candidates.groupBy("file_name")
+        .agg(F.min("object_name").alias("object_name"), F.count("*").alias("copies"))
+        .join(wanted, "file_name")
+        .join(candidates.select("object_name", "object_text"), "object_name")
+    )
+    return decode_events(chosen, ["event_type", "company_id"], payload="object_text")
+
+
 def _questions(lookups: DataFrame) -> DataFrame:
     """Each question once, however often it was captured."""
     return materialize(lookups.select("lookup_id", "wanted_id").distinct())

@@ -1,23 +1,29 @@
-"""Suggest a type for dead letters that lack a valid one, by naive Bayes over their metadata."""
+"""Suggest a type for dead letters that lack a valid one, by naive Bayes over their metadata.
+
+The model is a table with one row per clue, and letters are scored by joining it, so every clue counts.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import documents
+from cupel.functions.aggregates import sum_if
 from cupel.operators.decoding import decode_events, with_computed_once
+from cupel.operators.joins import join_skewed
 from cupel.rules import EVENT_TYPES
 from cupel.session import materialize
 
-# The model knows this many of the commonest clues, which fixes its size.
-_VOCABULARY_SIZE = 4_096
-
 # Values that look like a label, such as "transfer". Ids, amounts and prose say nothing about the type.
-_LABEL_PATTERN = r"\A[A-Za-z_-]{1,32}\z"
+_LABEL_PATTERN = r"\A[A-Za-z_-]++\z"
+
+_SMOOTHING = 0.1
+
+# Evidence is added up in decimals, so that the order of a distributed sum cannot change a confidence.
+_EVIDENCE_TYPE = "decimal(20,10)"
 
 
 def suggest_types(gold: DataFrame, letters: DataFrame) -> DataFrame:
@@ -26,19 +32,21 @@ def suggest_types(gold: DataFrame, letters: DataFrame) -> DataFrame:
     # Events with the same type and clues are one weighted example.
     examples = materialize(_with_clues(gold.where(is_known)).groupBy("event_type", "clues").count())
     untyped = _with_clues(decode_events(letters, ["event_type", "metadata"]).where(~is_known))
+    asked = materialize(untyped.select("seq", F.col("event_type").alias("given_type"), F.explode("clues").alias("clue")))
 
-    types = sorted(row.event_type for row in examples.select("event_type").distinct().collect())
-    if types:
-        scored = _with_chances(untyped, examples, types)
-    else:
-        types = list(EVENT_TYPES)
-        scored = untyped.withColumn("chances", F.lit([1 / len(types)] * len(types)))
-    confidence = F.array_max("chances")
-    return scored.select(
+    events_of = examples.agg(*_events_per_type()).first()
+    log_odds = (F.zeroifnull(F.sum(name)) + math.log(events_of[name] + _SMOOTHING) for name in EVENT_TYPES)
+    weighed = (
+        join_skewed(asked, _evidence(examples), ["clue"], spread_by=["seq"], how="left")
+        .groupBy("seq", "given_type")
+        .agg(F.array(*log_odds).alias("log_odds"))
+    )
+    best = F.array_max("log_odds")
+    return weighed.select(
         "seq",
-        F.col("event_type").alias("given_type"),
-        F.element_at(F.lit(types), F.array_position("chances", confidence).cast("int")).alias("suggested_type"),
-        confidence.alias("confidence"),
+        "given_type",
+        F.element_at(F.lit(list(EVENT_TYPES)), F.array_position("log_odds", best).cast("int")).alias("suggested_type"),
+        (1 / F.aggregate("log_odds", F.lit(0.0), lambda total, odds: total + F.exp(odds - best))).alias("confidence"),
     )
 
 
@@ -55,13 +63,16 @@ def _with_clues(events: DataFrame) -> DataFrame:
     return parsed.where(F.size("members") > 0).withColumn("clues", F.concat(keys, F.array(F.to_json(keys)), labels))
 
 
-def _with_chances(untyped: DataFrame, examples: DataFrame, types: list[str]) -> DataFrame:
-    """Add `chances`, the probability of each of the types."""
-    clues = examples.select(F.explode("clues").alias("clue"), "count")
-    support = clues.groupBy("clue").agg(F.sum("count").alias("events"))
-    commonest = support.orderBy(F.desc("events"), "clue").limit(_VOCABULARY_SIZE)
-    vocabulary = commonest.agg(F.sort_array(F.collect_list("clue"))).first()[0]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clues", outputCol="features", binary=True)
-    labelled = examples.withColumn("label", F.array_position(F.lit(types), F.col("event_type")) - 1)
-    model = NaiveBayes(weightCol="count", smoothing=0.1).fit(vectorizer.transform(labelled))
-    return model.transform(vectorizer.transform(untyped)).withColumn("chances", vector_to_array(F.col("probability")))
+def _events_per_type() -> list[Column]:
+    return [F.zeroifnull(sum_if(F.col("event_type") == name, "count")).alias(name) for name in EVENT_TYPES]
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """For each `clue`, in one column per type, the logarithm of its smoothed share of that type's clues."""
+    counts = materialize(examples.withColumn("clue", F.explode("clues")).groupBy("clue").agg(*_events_per_type()))
+    clues, *totals = counts.agg(F.count("*"), *(F.zeroifnull(F.sum(name)) for name in EVENT_TYPES)).first()
+    shares = {
+        name: F.log((F.col(name) + _SMOOTHING) / (total + _SMOOTHING * clues)).cast(_EVIDENCE_TYPE)
+        for name, total in zip(EVENT_TYPES, totals, strict=True)
+    }
+    return counts.withColumns(shares)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -11,12 +12,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.analytics import dashboards
-from cupel.analytics.lookups import list_objects
+from cupel.analytics import dashboards, lookups
 from cupel.jobs import gold_upkeep, rebuilds
 from cupel.jobs.compaction import compact_archive
-from cupel.jobs.retention import expire_records
+from cupel.jobs.erasure import erase_companies
+from cupel.jobs.retention import expire_records, topic_by_day
 from cupel.jobs.schema_audit import audit_records
 from cupel.jobs.strict_scan import scan_strictly
 from cupel.locations import Location
@@ -24,17 +26,18 @@ from cupel.plans.catalog import all_plans
 from cupel.rules import COLLECT_ROUTE, EVENT_SUBJECT, EVENTS_ROUTE, RETENTION_DAYS
 from cupel.session import build_session
 from cupel.sinks.database import Database
-from cupel.sinks.tables import AppendTable, KeyedTable
-from cupel.sinks.topics import kafka_writer
-from cupel.sinks.versions import VersionedTable
-from cupel.sources.files import lines_as_records, read_json_lines
+from cupel.sinks.keyed import StoredEvents
+from cupel.sinks.tables import ExpiringTable
+from cupel.sinks.topics import FolderTopic, kafka_writer
+from cupel.sinks.versions import PartitionedTable, VersionedTable
+from cupel.sources.files import hidden_files, lines_as_records, read_json_lines
 from cupel.sources.objects import objects_as_records, read_object_tree
 from cupel.sources.registry import latest_schema
 from cupel.sources.tables import SCHEMAS, read_extract
-from cupel.sources.topics import split_kafka_address, stream_parquet, stream_topic
+from cupel.sources.topics import LOG_SCHEMA, read_log, split_kafka_address, stream_parquet, stream_topic
 from cupel.streaming import rollups
-from cupel.streaming.alerts import ErrorRateAlerts
-from cupel.streaming.delivery import BusinessDelivery, GoldDelivery
+from cupel.streaming.alerts import AlertRule, ErrorRateAlerts
+from cupel.streaming.delivery import BusinessDelivery, BusinessRollupDelivery, GoldDelivery, HourlySummaryDelivery
 from cupel.streaming.direct import DirectLoad
 from cupel.streaming.gold import GapFill, GoldStage
 from cupel.streaming.horizon import HorizonDedupStage
@@ -45,6 +48,8 @@ from cupel.streaming.sessions import LoginMatchStage, UserSessionStage
 from cupel.streaming.silver import SilverStage
 from cupel.streaming.stage import Stage, start_query
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 FOLLOWERS = {
@@ -59,7 +64,12 @@ FOLLOWERS = {
     "logins": LoginMatchStage,
 }
 
-DELIVERIES = {"gold": GoldDelivery, "business": BusinessDelivery}
+DELIVERIES = {
+    "gold": GoldDelivery,
+    "business": BusinessDelivery,
+    "hourly-summary": HourlySummaryDelivery,
+    "business-rollups": BusinessRollupDelivery,
+}
 
 # Each rewriting job, and the kind of table that it reads.
 REWRITES = {
@@ -100,7 +110,19 @@ _OPTIONS = {
     "--subject": {"default": EVENT_SUBJECT},
     "--seed": {"help": "existing event table to start from"},
     "--table": {"help": "Parquet data, or a table that a stage or job wrote"},
-    "--keys": {"nargs": "+", "default": ["event_id"], "help": "key columns of the table"},
+    "--table-names": {"nargs": "+", "default": [], "help": "names of the tables in the database"},
+    "--business-table": {"help": "business event table, in any form that --table takes"},
+    "--silver": {"help": "root folder of a silver stage"},
+    "--ids": {"nargs": "+", "help": "event ids to ask about"},
+    "--lookups": {"help": "Parquet data with lookup_id and wanted_id"},
+    "--fragments": {"action": "store_true", "help": "match any part of an object's path"},
+    "--company": {"help": "company id"},
+    "--companies": {"nargs": "+", "help": "company ids"},
+    "--start": {"type": datetime.fromisoformat, "help": "first event time, in ISO form with its zone"},
+    "--end": {"type": datetime.fromisoformat, "help": "event time before which the period ends"},
+    "--model-dir": {"help": "folder in which a plan saves its model or sketches"},
+    "--analytics": {"action": "store_true", "help": "also publish the analytics feed"},
+    "--forget-after": {"help": "age at which alert windows leave the state, such as '2 days'"},
     "--letters": {"help": "dead-letter table of a silver stage"},
     "--insert-only": {"action": "store_true", "help": "never update a stored row"},
     "--fail-on-bad-line": {"action": "store_true"},
@@ -125,17 +147,19 @@ def _command(required: str, optional: str = "", one_of: str = "") -> Callable[[C
     return register
 
 
-@_command("plan --data", "--output")
+@_command("plan --data", "--output --model-dir")
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made plan over a data folder."""
-    rows = all_plans()[args.plan](spark, args.data)
-    return VersionedTable(Location(spark, args.output)).replace(rows) if args.output else rows
+    plan, options = all_plans()[args.plan], {"model_dir": args.model_dir} if args.model_dir else {}
+    if not options.keys() <= inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.plan} saves no model, so it takes no --model-dir")
+    return _written(plan(spark, args.data, **options), args)
 
 
-@_command("--requests --root", "--every")
+@_command("--requests --root", "--every --analytics")
 def flow(spark: SparkSession, args: Namespace) -> None:
     """Run all stages from captured requests to the gold table."""
-    layers, requests = LayeredFlow(spark, args.root), _requests(spark, args)
+    layers, requests = LayeredFlow(spark, args.root, analytics=args.analytics), _requests(spark, args)
     if args.every:
         layers.start(requests, args.every)
         spark.streams.awaitAnyTermination()
@@ -159,15 +183,15 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the envelopes in JSON Lines files to the bronze topic, and count accepted and skipped lines."""
     stage = EnvelopeBackfill(spark, args.root)
-    stage.load(read_json_lines(spark, args.lines))
+    stage.load_folder(args.lines)
+    _warn_of_hidden_files(spark, args.lines)
     return stage.line_counts()
 
 
 @_command("--letters --table --root")
 def redrive(spark: SparkSession, args: Namespace) -> None:
     """Repair dead letters and publish to the bronze topic those that the gold table lacks."""
-    letters = letters_as_records(AppendTable(Location(spark, args.letters)).read())
-    DeadLetterRedrive(spark, args.root, _read(spark, args.table, "gold_events")).load(letters)
+    DeadLetterRedrive(spark, args.root, _read(spark, args.table, "gold_events")).load(_letters(spark, args))
 
 
 @_command("--topic --root", "--every --reader-options")
@@ -186,11 +210,13 @@ def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     return stage.consumed()
 
 
-@_command("delivery --topic --root --url", "--properties --every --reader-options")
+@_command("delivery --topic --root --url", "--table-names --seed --properties --every --reader-options")
 def deliver(spark: SparkSession, args: Namespace) -> None:
-    """Stream the silver topic into a database's gold table, or the raw topic into its business event table."""
+    """Keep a database current: gold and hourly-summary from the silver topic, the others from the raw topic."""
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    _consume(DELIVERIES[args.delivery](spark, args.root, Database(args.url, properties)), args)
+    stage = DELIVERIES[args.delivery](spark, args.root, Database(args.url, properties), *args.table_names)
+    _seed_summary(stage, args)
+    _consume(stage, args)
 
 
 @_command("--registry --root", "--seed --every --reader-options", one_of="--topic --lines --objects")
@@ -200,21 +226,21 @@ def direct(spark: SparkSession, args: Namespace) -> None:
     if args.seed:
         stage.seed(_read(spark, args.seed, "business_events"))
     if args.lines:
-        stage.load(lines_as_records(read_json_lines(spark, args.lines)))
+        stage.load_folder(args.lines, lines_as_records)
+        _warn_of_hidden_files(spark, args.lines)
     elif args.objects:
         stage.load(objects_as_records(read_object_tree(spark, args.objects)))
     else:
         _consume(stage, args)
 
 
-@_command("follower --topic --root", "--seed --every --reader-options")
+@_command("follower --topic --root", "--seed --forget-after --every --reader-options")
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep one rollup, feed, alert table or session table current from a topic."""
-    stage = FOLLOWERS[args.follower](spark, args.root)
-    if args.seed:
-        if getattr(stage, "summarizes", None) is None:
-            raise SystemExit(f"{args.follower} does not summarize a stored table, so it takes no --seed")
-        stage.seed(_read(spark, args.seed, stage.summarizes.name))
+    follower = FOLLOWERS[args.follower]
+    rule = [AlertRule(forget_after=args.forget_after)] if follower is ErrorRateAlerts else []
+    stage = follower(spark, args.root, *rule)
+    _seed_summary(stage, args)
     _consume(stage, args)
 
 
@@ -233,6 +259,41 @@ def monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboards.newest_events(events)
 
 
+@_command("--table", "--company --start --end --output")
+def events(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read one company's or one period's events from a live gold or business table, skipping the others."""
+    return _written(StoredEvents(Location(spark, args.table)).select(args.company, args.start, args.end), args)
+
+
+@_command("--table --letters --topic", "--output", one_of="--ids --lookups")
+def status(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Say whether events were processed, rejected, only accepted into the bronze topic, or never seen."""
+    layers = (_read(spark, args.table, "gold_events"), _letters(spark, args), _read(spark, args.topic, "raw_log"))
+    return _written(lookups.event_statuses(_questions(spark, args), *layers), args)
+
+
+@_command("--objects", "--fragments --output", one_of="--ids --lookups")
+def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch events from the raw archive by their ids."""
+    find = lookups.search_paths if args.fragments else lookups.fetch_events
+    return _written(find(_questions(spark, args), read_object_tree(spark, args.objects)), args)
+
+
+@_command("--topic --silver --table --objects", "--output", one_of="--ids --lookups")
+def trace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Follow events through the bronze topic, a silver stage, a gold table and the raw archive."""
+    stage = SilverStage(spark, args.silver)
+    traces = lookups.event_traces(
+        _questions(spark, args),
+        _read(spark, args.topic, "raw_log"),
+        stage.dead_letters.read(),
+        stage.topic.read(),
+        _read(spark, args.table, "gold_events"),
+        read_object_tree(spark, args.objects),
+    )
+    return _written(traces, args)
+
+
 @_command("rewrite --table --output")
 def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild a summary, or rewrite the gold table."""
@@ -243,6 +304,7 @@ def rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("--lines --output", "--fail-on-bad-line")
 def scan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the JSON Lines files that have no bad line, and report on each file."""
+    _warn_of_hidden_files(spark, args.lines)
     return scan_strictly(read_json_lines(spark, args.lines), args.output, args.fail_on_bad_line)
 
 
@@ -256,8 +318,7 @@ def check_schema(spark: SparkSession, args: Namespace) -> None:
 @_command("--objects", "--output")
 def list_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the raw archive without opening its files."""
-    rows = list_objects(read_object_tree(spark, args.objects))
-    return VersionedTable(Location(spark, args.output)).replace(rows) if args.output else rows
+    return _written(lookups.list_objects(read_object_tree(spark, args.objects)), args)
 
 
 @_command("--objects --output")
@@ -266,18 +327,37 @@ def pack_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return compact_archive(read_object_tree(spark, args.objects), args.output)
 
 
-@_command("--table", "--keys")
+@_command("--table")
 def compact_table(spark: SparkSession, args: Namespace) -> None:
-    """Fold the changes of a stage's keyed table into a new snapshot."""
-    KeyedTable(Location(spark, args.table), args.keys).compact()
+    """Fold a stage's event table into one snapshot, and list the folders that are no longer needed."""
+    table = StoredEvents(Location(spark, args.table))
+    table.compact()
+    _list_removable(table.superseded())
 
 
 @_command("--topics --output", "--as-of --days")
 def expire(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write topics without the records that have outlived their retention."""
-    topics = {name: _read(spark, folder, "raw_log") for name, folder in args.topics}
-    retentions = {**RETENTION_DAYS, **{name: int(days) for name, days in args.days}}
-    return expire_records(topics, args.output, args.as_of or datetime.now(UTC), retentions)
+    """Keep copies of topics within their retention, and list the folders that are no longer needed."""
+    topics = {name: Location(spark, folder) for name, folder in args.topics}
+    report = expire_records(topics, args.output, *_retention(args))
+    _list_removable([folder for topic in topics.values() for folder in topic_by_day(topic).superseded()])
+    return report
+
+
+@_command("--root", "--as-of --days")
+def expire_flow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a running flow's own topics within their retention, and list the folders that are no longer needed."""
+    for topic in LayeredFlow(spark, args.root).expire(*_retention(args)):
+        _list_removable(topic.expired_folders())
+
+
+@_command("--companies --table --business-table --objects --output")
+def erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the event tables, their rollups and the archive without some companies' events."""
+    tables = _read(spark, args.table, "gold_events"), _read(spark, args.business_table, "business_events")
+    erased_before = VersionedTable(Location(spark, args.objects))
+    objects = erased_before.read() if erased_before.versions() else read_object_tree(spark, args.objects)
+    return erase_companies(*tables, objects, args.companies, args.output)
 
 
 def build_parser() -> ArgumentParser:
@@ -326,11 +406,51 @@ def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_parquet(spark, args.requests, SCHEMAS["api_requests"])
 
 
+def _seed_summary(stage: Stage | ErrorRateAlerts, args: Namespace) -> None:
+    if args.seed:
+        if getattr(stage, "summarizes", None) is None:
+            raise SystemExit("only a rollup of a stored table takes a --seed")
+        stage.seed(_read(stage.root.spark, args.seed, stage.summarizes.name))
+
+
+def _questions(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.lookups:
+        return _read(spark, args.lookups, "event_lookups")
+    return spark.range(0, 1, numPartitions=1).select(F.posexplode(F.lit(args.ids)).alias("lookup_id", "wanted_id"))
+
+
+def _letters(spark: SparkSession, args: Namespace) -> DataFrame:
+    return letters_as_records(ExpiringTable(Location(spark, args.letters), clock="created_at").read())
+
+
+def _retention(args: Namespace) -> tuple[datetime, dict[str, int]]:
+    return args.as_of or datetime.now(UTC), {**RETENTION_DAYS, **{name: int(days) for name, days in args.days}}
+
+
+def _written(rows: DataFrame, args: Namespace) -> DataFrame:
+    return VersionedTable(Location(rows.sparkSession, args.output)).replace(rows) if args.output else rows
+
+
+def _list_removable(folders: Sequence[str]) -> None:
+    for folder in folders:
+        print(f"removable: {folder}")
+
+
+def _warn_of_hidden_files(spark: SparkSession, path: str) -> None:
+    if Location(spark, path).glob("*"):
+        for row in hidden_files(spark, path).toLocalIterator():
+            logger.warning("%s was skipped, because Spark hides names that start with _ or .", row.file_name)
+
+
 def _read(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The current rows of a stage's event table, of a job's versioned table, or of plain Parquet data."""
+    """The current rows of a stage's event table or topic, of a job's versioned table, or of plain Parquet data."""
     location = Location(spark, path)
-    if (events := KeyedTable(location, ["event_id"])).is_written():
-        return events.read()
+    if (table := StoredEvents(location)).is_written():
+        return table.read()
+    if (topic := FolderTopic(location)).batches():
+        return topic.read(schema=LOG_SCHEMA)
+    for partition in location.glob("version=*/{log_day,created_month}=*")[:1]:
+        return PartitionedTable(location, partition.partition("/")[2].partition("=")[0]).read()
     if (versioned := VersionedTable(location)).versions():
         return versioned.read()
-    return read_extract(spark, path, kind)
+    return read_log(spark, path) if kind == "raw_log" else read_extract(spark, path, kind)

@@ -3,6 +3,9 @@
 Spark's readers are forgiving: they ignore text after the first value, coerce between kinds, and read an absent
 key like a null one. The business rules need all of those told apart. In the variants used here, SQL null means
 "absent" and a variant null means the JSON literal `null`.
+
+Spark also respells numbers: `2.0` becomes `2`, and `1e400` the string `"Infinity"`. A number that would not survive is
+therefore parsed as a tagged string. Read parsed values only through this module, which sees it as the number it was.
 """
 
 from __future__ import annotations
@@ -43,8 +46,20 @@ _KINDS = {
     "ARRAY": "array",
 }
 
-# How Spark spells the values that carry no information: null, empty, zero and false.
-_BLANK_SPELLINGS = ("null", '""', "{}", "[]", "0", "0.0", "-0.0", "false")
+# The values that carry no information: null, empty, zero and false.
+_BLANK_VALUE = r'\A(null|""|\{}|\[]|-?0(\.0+)?([eE].+)?|false)\z'
+
+_NUMBER_TAG = f"n{secrets.token_hex(8)}_"
+
+# Numbers with an exponent or a trailing zero, and those too large, too small or too long to be written back alike.
+_FRAGILE = r"-?(?=\d)(?:[\d.]++[eE]|\d++\.\d*0(?!\d)|\d{8,}+\.|0\.000|(?=\d++\.)[\d.]{17}|\d{39})"
+_MAY_HOLD_FRAGILE = rf"[:,\[]\s*+{_FRAGILE}"
+
+# From the end of the last match: any punctuation, strings and sturdy numbers, and then a well-formed number.
+_NEXT_FRAGILE = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE})[\d-][\d.eE+-]*+)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
 
 
 def utf8_text(raw: Column) -> Column:
@@ -65,7 +80,13 @@ def parse_object(text: Column, fields: Mapping[str, str]) -> Column:
     The struct ends with one more field, which is always null.
     """
     declared = "".join(f"`{key.replace('`', '``')}` {data_type}, " for key, data_type in fields.items())
-    return _parse(text, f"struct<{declared}{_MARKER} boolean>", f'{{"{_MARKER}":true}}', lambda last: last[_MARKER])
+    text_keys = [key for key, data_type in fields.items() if data_type == "string"]
+
+    def untag(parsed: Column) -> Column:
+        return reduce(lambda done, key: done.withField(f"`{key}`", _untagged(parsed[key])), text_keys, parsed)
+
+    data_type = f"struct<{declared}{_MARKER} boolean>"
+    return _parse(text, data_type, f'{{"{_MARKER}":true}}', lambda last: last[_MARKER], untag if text_keys else None)
 
 
 def parse_members(text: Column) -> Column:
@@ -95,7 +116,7 @@ def elements(value: Column) -> Column:
 
 def as_text(value: Column, *keys: str, if_absent: str | None = None) -> Column:
     """A string's content or another value's JSON text. `if_absent` does not replace an explicit null."""
-    text = F.try_variant_get(value, _path(keys), "string")
+    text = _untagged(F.try_variant_get(value, _path(keys), "string"))
     if if_absent is None:
         return text
     return F.coalesce(text, F.when(member(value, *keys).isNull(), if_absent))
@@ -106,16 +127,17 @@ def as_integer(value: Column) -> Column:
     return F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))
 
 
-def as_number(value: Column, data_type: str) -> Column:
-    """A JSON number as `data_type`, rounded half-up; null for other kinds and for numbers that do not fit."""
-    return F.when(kind(value) == "number", F.try_variant_get(value, "$", data_type))
+def as_number(value: Column, data_type: str, if_too_large: int | None = None) -> Column:
+    """A JSON number as `data_type`, rounded half-up, or `if_too_large` if it does not fit; null for other kinds."""
+    number = F.try_variant_get(F.try_parse_json(as_text(value)), "$", data_type)
+    return F.when(kind(value) == "number", F.coalesce(number, F.lit(if_too_large).cast(data_type)))
 
 
 def kind(value: Column) -> Column:
     """One of string, number, boolean, null, object and array; SQL null for an absent value."""
     type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
     lookup = ", ".join(f"'{name}', '{json_kind}'" for name, json_kind in _KINDS.items())
-    return F.expr(f"map({lookup})")[type_name]
+    return F.when(_is_tagged(value), "number").otherwise(F.expr(f"map({lookup})")[type_name])
 
 
 def is_integer(value: Column) -> Column:
@@ -125,7 +147,7 @@ def is_integer(value: Column) -> Column:
 
 def is_string(value: Column) -> Column:
     """Whether the value is a JSON string."""
-    return F.schema_of_variant(value).eqNullSafe("STRING")
+    return F.schema_of_variant(value).eqNullSafe("STRING") & ~_is_tagged(value)
 
 
 def is_unset(value: Column) -> Column:
@@ -143,9 +165,19 @@ def is_string_map(value: Column) -> Column:
     return F.forall(F.map_values(members(value)), is_string).eqNullSafe(True)
 
 
-def is_blank(json_text: Column) -> Column:
-    """Whether JSON text written by `to_json` is missing, null, empty, zero or false."""
-    return json_text.isNull() | json_text.isin(*_BLANK_SPELLINGS)
+def is_blank(text: Column) -> Column:
+    """Whether what `json_text` wrote is missing, null, empty, zero or false."""
+    return text.isNull() | text.rlike(_BLANK_VALUE)
+
+
+def json_text(value: Column) -> Column:
+    """A parsed value as JSON, with its numbers as they were sent."""
+    return _untagged(F.to_json(value))
+
+
+def document_text(*fields: Column | str) -> Column:
+    """Like `object_text`, for columns among which are parsed values."""
+    return _untagged(object_text(*fields))
 
 
 def object_text(*fields: Column | str) -> Column:
@@ -156,11 +188,12 @@ def object_text(*fields: Column | str) -> Column:
 def with_members(text: Column, additions: Mapping[str, Column]) -> Column:
     """Set keys in the text of a JSON object and put it on one line, keeping every other member.
 
-    The original text is reused as it stands. Only an object that may already hold one of the keys is parsed and
+    The original text is reused as it stands. Only an object that already holds one of the keys is parsed and
     written anew, so that no key appears twice.
     """
-    clashes = reduce(or_, (text.contains(f'{key}"') for key in additions))
-    others = F.filter(F.map_entries(members(F.parse_json(text))), lambda entry: ~entry["key"].isin(*additions))
+    may_clash = reduce(or_, (text.contains(f'"{key}"') for key in additions))
+    clashes = may_clash & F.arrays_overlap(F.json_object_keys(text), F.lit(list(additions)))
+    others = F.filter(F.map_entries(parse_members(text)), lambda entry: ~entry["key"].isin(*additions))
     rewritten = F.concat(F.lit("{"), F.array_join(F.transform(others, _member_text), ","))
     added = F.substr(object_text(*(value.alias(key) for key, value in additions.items())), F.lit(2))
     return _let(
@@ -181,22 +214,40 @@ def _left_open(text: Column) -> Column:
     return F.substring(text.cast("binary"), 1, brace - 1).cast("string")
 
 
-def _parse(text: Column, data_type: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:
-    marked = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f",{marker}]}}"))
-    parsed = F.from_json(marked, f"{_MARKER} array<{data_type}>, damaged string", _STRICT_OPTIONS)
+def _parse(
+    text: Column,
+    data_type: str,
+    marker: str,
+    is_marker: Callable[[Column], Column],
+    untag: Callable[[Column], Column] | None = None,
+) -> Column:
+    def tag_numbers(marked: Column) -> Column:
+        tagged = F.regexp_replace(marked, _NEXT_FRAGILE, f'$1"{_NUMBER_TAG}$2"')
+        return F.when(marked.rlike(_MAY_HOLD_FRAGILE), tagged).otherwise(marked)
+
+    def read(tagged: Column) -> Column:
+        def unwrap(wrapper: Column) -> Column:
+            value, last = F.get(wrapper[_MARKER], 0), F.get(wrapper[_MARKER], 1)
+            if untag:
+                value = F.when(tagged.contains(_NUMBER_TAG), untag(value)).otherwise(value)
+            return F.when(F.isnull(wrapper["damaged"]) & is_marker(last), value)
+
+        return _let(F.from_json(tagged, f"{_MARKER} array<{data_type}>, damaged string", _STRICT_OPTIONS), unwrap)
+
+    return _let(_let(F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f",{marker}]}}")), tag_numbers), read)
+
+
+def _is_tagged(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string").startswith(_NUMBER_TAG)
 
-    def unwrap(wrapper: Column) -> Column:
-        pair = wrapper[_MARKER]
-        return F.when(F.isnull(wrapper["damaged"]) & is_marker(F.get(pair, 1)), F.get(pair, 0))
 
-    return _let(parsed, unwrap)
+def _untagged(text: Column) -> Column:
+    """Restore a number that was read as text, or all those in the text of an object or array."""
+    return F.regexp_replace(text, f'^{_NUMBER_TAG}|"{_NUMBER_TAG}([^"]++)"', "$1")
 
 
 def _member_text(entry: Column) -> Column:
-    # Spark writes 2.0 as 2, which would turn it into an integer literal.
-    whole_decimal = F.schema_of_variant(entry["value"]).like("DECIMAL(%,0)")
-    key, value = F.to_json(entry["key"].cast("variant")), F.to_json(entry["value"])
-    return F.concat(key, F.lit(":"), value, F.when(whole_decimal, ".0").otherwise(""))
+    return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), json_text(entry["value"]))
 
 
 def _path(keys: tuple[str, ...]) -> str:

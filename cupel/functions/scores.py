@@ -25,7 +25,7 @@ def stored_metadata_is_blank() -> Column:
     text = F.col("metadata")
     # An object is blank exactly if it has no key, so the usual case needs no variant.
     return F.when(documents.parse_object(text, {}).isNotNull(), ~text.contains('"')).otherwise(
-        documents.is_blank(F.to_json(documents.parse_value(text)))
+        documents.is_blank(documents.json_text(documents.parse_value(text)))
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
+WEEK_MS = 168 * HOUR_MS
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
@@ -15,6 +18,13 @@ _FIRST_DATED_MS = -62_135_596_800_000
 _LAST_DATED_MS = 253_402_300_799_999
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds from the epoch to a moment, which needs a time zone."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} needs a time zone")
+    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
 def has_date(epoch_ms: Column) -> Column:
     """Whether a sender's epoch milliseconds fall in the years 1 to 9999."""
     return epoch_ms.between(_FIRST_DATED_MS, _LAST_DATED_MS)

@@ -22,17 +22,22 @@ def backfill_hourly_summary(raw: DataFrame, output: str, rules: SilverRules = SI
     return _replace(rollups.HOURLY_SUMMARY.rebuild(first_per_key(valid)), output)
 
 
+def rebuild_hourly_summary(gold: DataFrame, output: str) -> DataFrame:
+    """Recompute the hourly summary from the gold table."""
+    return _replace(rollups.HOURLY_SUMMARY.rebuild(rollups.in_stored_order(gold)), output)
+
+
 def rebuild_event_time_summary(gold: DataFrame, output: str) -> DataFrame:
     """Summarise the gold table by the hour in which events happened, counting those processed in another hour."""
     happened, processed = (utc_hour(time_of(F.col(name))) for name in ("timestamp_ms", "processed_at"))
     moved = F.count_if(~happened.eqNullSafe(processed)).alias("moved_events")
     totals = rollups.hourly_totals(rollups.in_stored_order(gold), moved, clock_ms="timestamp_ms")
-    return _replace(rollups.HOURLY_SUMMARY.report(totals), output)
+    return _replace(rollups.HOURLY_SUMMARY.report(totals, "moved_events"), output)
 
 
 def rebuild_company_analytics(business_events: DataFrame, output: str) -> DataFrame:
     """Recompute the per-company rollup from the stored business events."""
-    return _replace(rollups.COMPANY_ANALYTICS.rebuild(business_events), output)
+    return _replace(rollups.COMPANY_ANALYTICS.rebuild(rollups.in_stored_order(business_events)), output)
 
 
 def rebuild_event_type_summary(business_events: DataFrame, output: str) -> DataFrame:

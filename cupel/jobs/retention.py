@@ -1,9 +1,9 @@
-"""Apply each topic's retention period."""
+"""Apply each topic's retention period to its copy at rest, which is laid out by day."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,32 +13,43 @@ from cupel.functions.times import utc_day
 from cupel.locations import Location
 from cupel.rules import RETENTION_DAYS
 from cupel.session import concurrently
-from cupel.sinks.versions import VersionedTable
+from cupel.sinks.versions import PartitionedTable
+from cupel.sources.topics import LOG_SCHEMA, read_log
+
+
+def topic_by_day(location: Location) -> PartitionedTable:
+    """A topic as this job keeps it."""
+    return PartitionedTable(location, "log_day", ["seq"])
 
 
 def expire_records(
-    topics: Mapping[str, DataFrame], output: str, as_of: datetime, retention_days: Mapping[str, int] = RETENTION_DAYS
+    topics: Mapping[str, Location], output: str, as_of: datetime, retention_days: Mapping[str, int] = RETENTION_DAYS
 ) -> DataFrame:
-    """Write each topic to `<output>/<topic>` without its expired records, and report per topic and day.
+    """Drop the records that were appended more than their topic's retention before `as_of`, and report per day.
 
-    A record expires when it was appended more than its topic's retention before `as_of`. The sources are only
-    read, and may be the tables that an earlier run wrote.
+    A topic of plain Parquet is only read, and its kept records are laid out in `<output>/<topic>`. A topic that is
+    laid out already expires where it is: whole days are dropped, and only the day of the boundary is rewritten.
     """
     if as_of.tzinfo is None:
         raise ValueError("as_of needs a time zone")
-    spark = next(iter(topics.values())).sparkSession
+    spark = next(iter(topics.values())).spark
     jobs = (
-        partial(_expire, name, records, Location(spark, output), as_of - timedelta(days=retention_days[name]))
-        for name, records in topics.items()
+        partial(_expire, name, source, Location(spark, output) / name, as_of - timedelta(days=retention_days[name]))
+        for name, source in topics.items()
     )
     return reduce(DataFrame.unionByName, concurrently(spark, *jobs))
 
 
-def _expire(topic: str, records: DataFrame, root: Location, oldest_kept: datetime) -> DataFrame:
-    dated = records.withColumn("log_day", utc_day("appended_at"))
+def _expire(topic: str, source: Location, copy: Location, oldest_kept: datetime) -> DataFrame:
     is_kept = F.col("appended_at") >= oldest_kept
-    kept = VersionedTable(root / topic, "log_day", ["seq"]).replace(dated.where(is_kept))
-    expired = dated.where(~is_kept).select("log_day", F.zeroifnull(F.octet_length("payload")).alias("expired_bytes"))
+    if (table := topic_by_day(source)).versions():
+        records, boundary = table.read(f"{LOG_SCHEMA}, log_day date"), oldest_kept.astimezone(UTC).date()
+        past_days = [day for day in table.partitions() if day <= f"log_day={boundary}"]
+        kept = table.replace(records.where(is_kept & (F.col("log_day") == boundary)), emptied=past_days)
+    else:
+        records = read_log(source.spark, source.path).withColumn("log_day", utc_day("appended_at"))
+        kept = topic_by_day(copy).replace(records.where(is_kept), emptied=topic_by_day(copy).partitions())
+    expired = records.where(~is_kept).select("log_day", F.zeroifnull(F.octet_length("payload")).alias("expired_bytes"))
     fates = kept.select("log_day").unionByName(expired, allowMissingColumns=True)
     return fates.groupBy(F.lit(topic).alias("topic"), "log_day").agg(
         F.count_if(F.isnull("expired_bytes")).alias("kept_records"),

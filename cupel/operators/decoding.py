@@ -21,8 +21,7 @@ class _Reading(NamedTuple):
 
 
 def _score(value: Column) -> Column:
-    rounded = F.coalesce(F.try_variant_get(value, "$", _WIDE_SCORE_TYPE), F.lit(_OVERSIZED_SCORE))
-    return F.when(documents.kind(value) == "number", rounded.cast(_WIDE_SCORE_TYPE))
+    return documents.as_number(value, _WIDE_SCORE_TYPE, if_too_large=_OVERSIZED_SCORE)
 
 
 # Event columns that are more than the text of the key with their name.
@@ -31,7 +30,7 @@ _READINGS = {
     "source_timestamp": _Reading("source_timestamp", documents.as_integer),
     "processed_at": _Reading("processed_at", documents.as_integer),
     "data_quality_score": _Reading("data_quality_score", _score),
-    "metadata": _Reading("metadata", lambda value: F.coalesce(F.to_json(value), F.lit("{}"))),
+    "metadata": _Reading("metadata", lambda value: F.coalesce(documents.json_text(value), F.lit("{}"))),
     "data_id": _Reading("original_event", lambda envelope: documents.as_text(envelope, "data", "id")),
 }
 

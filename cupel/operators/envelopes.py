@@ -64,7 +64,7 @@ def envelope_fields(*names: str, stamps: Stamps = STAMPS) -> list[Column]:
 
 def collected_document(clock: str, ip_address: Column, user_agent: Column, stamps: Stamps = STAMPS) -> Column:
     """The bronze event for an envelope, as JSON: its flattened headers, the ingestion's stamps and the original."""
-    return documents.object_text(
+    return documents.document_text(
         "event_id",
         *envelope_fields("event_type", "user_id", "company_id", stamps=stamps),
         F.unix_millis(clock).alias("timestamp"),
@@ -80,7 +80,7 @@ def collected_document(clock: str, ip_address: Column, user_agent: Column, stamp
 
 def ingest_envelope_lines(lines: DataFrame, stamps: Stamps = STAMPS) -> DataFrame:
     """Give each line either an `event_id` and its bronze `document`, or an `error_type` and its `raw_text`."""
-    origin = [name for name in ("seq", "file_name", "line_no") if name in lines.columns]
+    origin = [name for name in ("seq", "file_name", "line_no", "line_hash") if name in lines.columns]
     checked = check_envelopes(parse_envelope_lines(lines), stamps).withColumn("event_id", stable_id(*origin))
     readable = F.isnull("error_type")
     return checked.select(

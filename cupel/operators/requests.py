@@ -85,7 +85,8 @@ def check_flat_requests(requests: DataFrame) -> DataFrame:
 def ingest_batches(requests: DataFrame, stamps: Stamps = STAMPS) -> DataFrame:
     """The outcome of every element of the batch requests; see `_outcomes`."""
     document = collected_document("received_at", F.col("peer_ip"), F.col("user_agent"), stamps)
-    return _outcomes(batch_elements(requests, stamps), document, F.coalesce("body", F.to_json("envelope")))
+    raw_text = F.coalesce("body", documents.json_text(F.col("envelope")))
+    return _outcomes(batch_elements(requests, stamps), document, raw_text)
 
 
 def ingest_flat_requests(requests: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def ingest_flat_requests(requests: DataFrame) -> DataFrame:
         return documents.as_text(F.col("fields")[name]).alias(name)
 
     metadata = F.col("fields.metadata")
-    document = documents.object_text(
+    document = documents.document_text(
         "event_id",
         *map(text, ("event_type", "user_id", "company_id")),
         F.unix_millis("received_at").alias("timestamp"),

@@ -2,29 +2,36 @@
 
 A rollup keeps only totals that can be merged: counts, exact sums, extremes, and first and last values. Means are
 taken when it is read, so they are rounded once. "First" and "last" follow arrival, which is the events' `seq`.
+Their positions are stored with them, so it does not matter which batch an event comes in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
 from cupel.functions import scores, times
 from cupel.operators.joins import join_null_safe
 
 LATE_AFTER_MS = 2 * times.HOUR_MS
 
+# The clock of a row's first event to arrive, and the greatest clock of its events.
+AUDIT_TIMES = ("created_at", "updated_at")
+
+_STEP_TYPE = "struct<number decimal(38,0), text string>"
+
 
 @dataclass(frozen=True)
 class Rollup:
     """A summary with one row per `keys`.
 
-    `totals` aggregates events; `merges` says for each total how a stored value and a later one combine; `report`
-    turns totals into the published columns. With `counts_companies`, the totals also hold the exact number of
+    `totals` aggregates events; `merges` says for each total how a stored value and a later one combine; `measures`
+    gives the published columns beside the keys. With `counts_companies`, the totals also hold the exact number of
     distinct `companies`.
     """
 
@@ -32,9 +39,13 @@ class Rollup:
     keys: tuple[str, ...]
     totals: Callable[[DataFrame], DataFrame]
     merges: Mapping[str, Callable[[Column, Column], Column]]
-    report: Callable[[DataFrame], DataFrame]
+    measures: Callable[[], Sequence[Column | str]]
     counts_companies: bool = False
 
+    def report(self, totals: DataFrame, *more: str) -> DataFrame:
+        """The published columns, and any `more` of the totals."""
+        return totals.select(*self.keys, *self.measures(), *more)
+
     def rebuild(self, events: DataFrame) -> DataFrame:
         """The report over all the events."""
         return self.report(self.summarize(events))
@@ -68,12 +79,52 @@ def in_stored_order(stored: DataFrame) -> DataFrame:
     return stored.withColumn("seq", F.struct("created_at", "event_id"))
 
 
-def _keep_stored(stored: Column, _later: Column) -> Column:
-    return stored
+def _arrivals(events: DataFrame) -> list[Column]:
+    """Aggregates for the positions of a group's first and last event, and for its audit times."""
+    clock = next((F.col(name) for name in ("created_at", "appended_at") if name in events.columns), F.lit(None))
+    seq_type = events.schema["seq"].dataType
+    return [
+        _position(F.min("seq"), seq_type).alias("first_position"),
+        _position(F.max("seq"), seq_type).alias("last_position"),
+        F.min_by(clock.cast("timestamp"), "seq").alias("created_at"),
+        F.max(clock.cast("timestamp")).alias("updated_at"),
+    ]
+
+
+def _position(seq: Column, seq_type: DataType) -> Column:
+    """A number, or a struct of numbers, times and texts, in one shape that sorts alike. `scale` names its kind."""
+
+    def step(value: Column, data_type: DataType) -> Column:
+        if isinstance(data_type, StringType):
+            return F.struct(F.lit(0), value).cast(_STEP_TYPE)
+        number = F.unix_micros(value) if isinstance(data_type, TimestampType) else value
+        return F.struct(number, F.lit("")).cast(_STEP_TYPE)
+
+    fields = seq_type.fields if isinstance(seq_type, StructType) else []
+    steps = [step(seq[field.name], field.dataType) for field in fields] or [step(seq, seq_type)]
+    return F.struct(F.lit(",".join(field.name for field in fields)).alias("scale"), F.array(*steps).alias("steps"))
+
 
+def _stored_comes_after(position: str) -> Column:
+    """Positions of different kinds, such as a seed's and a topic's, cannot be compared. The batches' order holds."""
+    stored, later = F.col("stored")[position], F.col(position)
+    return (stored["scale"] == later["scale"]) & (stored["steps"] > later["steps"])
 
-def _take_later(_stored: Column, later: Column) -> Column:
-    return later
+
+def _of_first(stored: Column, later: Column) -> Column:
+    return F.when(_stored_comes_after("first_position"), later).otherwise(stored)
+
+
+def _of_last(stored: Column, later: Column) -> Column:
+    return F.when(_stored_comes_after("last_position"), stored).otherwise(later)
+
+
+_ARRIVAL_MERGES = {
+    "first_position": _of_first,
+    "last_position": _of_last,
+    "created_at": _of_first,
+    "updated_at": F.greatest,
+}
 
 
 def _add_counters(stored: Column, later: Column) -> Column:
@@ -88,13 +139,14 @@ def hourly_totals(events: DataFrame, *more: Column, clock_ms: str = "processed_a
         F.min_by("timestamp_ms", "seq").alias("first_event_timestamp"),
         F.max_by("timestamp_ms", "seq").alias("last_event_timestamp"),
         scores.score_sum().alias("score_sum"),
+        *_arrivals(events),
         *more,
     )
 
 
-def _hourly_report(totals: DataFrame) -> DataFrame:
-    means = totals.withColumn("score_sum", scores.mean_score("score_sum", "event_count"))
-    return means.withColumnRenamed("score_sum", "avg_data_quality_score")
+def _hourly_measures() -> list[Column | str]:
+    mean = scores.mean_score("score_sum", "event_count").alias("avg_data_quality_score")
+    return ["event_count", "first_event_timestamp", "last_event_timestamp", mean]
 
 
 # Events and their mean quality per hour of processing. An event without a score counts as 0.
@@ -104,11 +156,12 @@ HOURLY_SUMMARY = Rollup(
     totals=hourly_totals,
     merges={
         "event_count": add,
-        "first_event_timestamp": _keep_stored,
-        "last_event_timestamp": _take_later,
+        "first_event_timestamp": _of_first,
+        "last_event_timestamp": _of_last,
         "score_sum": add,
+        **_ARRIVAL_MERGES,
     },
-    report=_hourly_report,
+    measures=_hourly_measures,
 )
 
 
@@ -117,6 +170,7 @@ def _activity_totals(events: DataFrame) -> DataFrame:
         F.count("*").alias("event_count"),
         F.min_by("timestamp_ms", "seq").alias("first_seen"),
         F.max_by("timestamp_ms", "seq").alias("last_seen"),
+        *_arrivals(events),
     )
 
 
@@ -125,8 +179,8 @@ COMPANY_TYPE_ACTIVITY = Rollup(
     name="company_type_activity",
     keys=("company_id", "event_type"),
     totals=_activity_totals,
-    merges={"event_count": add, "first_seen": _keep_stored, "last_seen": _take_later},
-    report=lambda totals: totals,
+    merges={"event_count": add, "first_seen": _of_first, "last_seen": _of_last, **_ARRIVAL_MERGES},
+    measures=lambda: ["event_count", "first_seen", "last_seen"],
 )
 
 
@@ -136,6 +190,7 @@ def _company_totals(events: DataFrame) -> DataFrame:
         F.max("timestamp_ms").alias("latest_ms"),
         F.count("data_quality_score").alias("scored_events"),
         scores.score_sum().alias("score_sum"),
+        *_arrivals(events),
     )
     # One entry per context of a company is gathered, never one per event.
     counter = F.when(F.isnotnull("business_context"), F.struct("business_context", "events"))
@@ -145,17 +200,20 @@ def _company_totals(events: DataFrame) -> DataFrame:
         F.sum("scored_events").alias("scored_events"),
         scores.score_sum("score_sum").alias("score_sum"),
         F.map_from_entries(F.collect_list(counter)).alias("context_counts"),
+        F.min("first_position").alias("first_position"),
+        F.max("last_position").alias("last_position"),
+        F.min_by("created_at", "first_position").alias("created_at"),
+        F.max("updated_at").alias("updated_at"),
     )
 
 
-def _company_report(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "company_id",
+def _company_measures() -> list[Column | str]:
+    return [
         "total_events",
         "last_event_timestamp",
         scores.mean_score("score_sum", "scored_events").alias("avg_data_quality"),
         F.to_json(F.map_from_entries(F.sort_array(F.map_entries("context_counts")))).alias("business_contexts"),
-    )
+    ]
 
 
 # Per company: its events, their greatest time, the mean of the known scores, and counts by context.
@@ -169,8 +227,9 @@ COMPANY_ANALYTICS = Rollup(
         "scored_events": add,
         "score_sum": add,
         "context_counts": _add_counters,
+        **_ARRIVAL_MERGES,
     },
-    report=_company_report,
+    measures=_company_measures,
 )
 
 
@@ -180,17 +239,17 @@ def _type_totals(events: DataFrame) -> DataFrame:
         F.count("data_quality_score").alias("scored_events"),
         scores.score_sum().alias("score_sum"),
         F.max_by("timestamp_ms", "seq").alias("last_arrival_ms"),
+        *_arrivals(events),
     )
 
 
-def _type_report(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "event_type",
+def _type_measures() -> list[Column | str]:
+    return [
         "total_count",
         F.col("companies").alias("unique_companies"),
         scores.mean_score("score_sum", "scored_events").alias("avg_quality_score"),
         times.whole_second_of(F.col("last_arrival_ms")).alias("last_occurrence"),
-    )
+    ]
 
 
 # Per type: its events and companies, the mean of the known scores, and the event time of the last arrival.
@@ -203,9 +262,10 @@ EVENT_TYPE_SUMMARY = Rollup(
         "companies": add,
         "scored_events": add,
         "score_sum": add,
-        "last_arrival_ms": _take_later,
+        "last_arrival_ms": _of_last,
+        **_ARRIVAL_MERGES,
     },
-    report=_type_report,
+    measures=_type_measures,
     counts_companies=True,
 )
 
@@ -225,8 +285,6 @@ EVENT_HOUR_COUNTS = Rollup(
     keys=("event_type", "event_hour"),
     totals=_event_hour_totals,
     merges={"event_count": add, "companies": add, "late_events": add, "last_appended_at": F.greatest},
-    report=lambda totals: totals.select(
-        "event_type", "event_hour", "event_count", "companies", "late_events", "last_appended_at"
-    ),
+    measures=lambda: ["event_count", "companies", "late_events", "last_appended_at"],
     counts_companies=True,
 )

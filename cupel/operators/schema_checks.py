@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import documents
+from cupel.functions.aggregates import sum_if
 from cupel.functions.text import all_labels
 from cupel.functions.times import utc_day
 from cupel.operators.decoding import with_computed_once
+from cupel.operators.joins import join_skewed
+from cupel.session import materialize
 from cupel.sources.registry import RecordSchema
 
+# The declarations that the lenient check knows, as JSON, and the kinds of value that each accepts.
+_ACCEPTED_KINDS = {'"string"': ["string"], '"long"': ["integer"], '["null","string"]': ["null", "string"]}
+
 
 def check_against_schema(records: DataFrame, schema: RecordSchema) -> DataFrame:
     """List for each record the fields that are missing or mistyped, and those that only a strict reader refuses.
@@ -33,29 +39,67 @@ def check_against_schema(records: DataFrame, schema: RecordSchema) -> DataFrame:
     return faults.withColumns({"is_valid": is_valid, "is_strictly_valid": is_valid & (F.col("strict_fields") == "")})
 
 
-def daily_schema_fit(records: DataFrame, schemas: Sequence[RecordSchema]) -> DataFrame:
-    """The share of each day's records that each schema would accept leniently, in one pass over the topic."""
-    parsed, values = _with_values(records, (field.name for schema in schemas for field in schema.fields))
-
-    def tally(schema: RecordSchema) -> Column:
-        fits = F.isnotnull("values") & (F.concat(*_lenient_faults(schema, values)) == "")
-        return F.struct(F.lit(schema.schema_id), F.lit(schema.subject), F.lit(schema.version), F.count_if(fits))
+def daily_schema_fit(records: DataFrame, registry: DataFrame) -> DataFrame:
+    """The share of each day's records that each readable schema of a registry would accept leniently.
 
-    tallies = F.array(*map(tally, schemas)).cast(
-        "array<struct<schema_id bigint, subject string, schema_version int, fitting_records bigint>>"
+    Records are reduced to their shapes, the keys and kinds that they have. Shapes then meet the schemas' fields in a
+    join on the key, so the registry may be of any size.
+    """
+    schemas = materialize(_declared_fields(registry))
+    shapes = materialize(_daily_shapes(records))
+    present = shapes.select("log_day", "shape_id", "records", F.inline("shape"))
+    met = join_skewed(present, schemas.select("schema_id", "required", F.inline("fields")), ["key"], ["shape_id"])
+    accepted = F.create_map(*(F.lit(part) for entry in _ACCEPTED_KINDS.items() for part in entry))[F.col("declared")]
+    is_whole = F.count_if("is_required") == F.col("required")
+    verdicts = met.groupBy("schema_id", "required", "log_day", "shape_id", "records").agg(
+        (is_whole & F.every(accepted.isNull() | F.array_contains(accepted, F.col("kind")))).alias("fits")
     )
-    daily = parsed.groupBy(utc_day("appended_at").alias("log_day")).agg(
-        F.count("*").alias("records"), tallies.alias("tallies")
+    tallies = verdicts.groupBy("schema_id", "log_day").agg(
+        F.sum("records").alias("met"), sum_if(F.col("fits"), "records").alias("fitting")
     )
-    return daily.select("log_day", "records", F.inline("tallies")).select(
-        "schema_id",
-        "log_day",
-        "subject",
-        "schema_version",
-        "records",
-        "fitting_records",
-        (F.col("fitting_records") / F.col("records")).alias("fit_rate"),
+
+    days = shapes.groupBy("log_day").agg(
+        F.sum("records").alias("records"), sum_if(F.isnotnull("shape"), "records").alias("objects")
     )
+    calendar = days.agg(F.collect_list(F.struct(*days.columns))).scalar()
+    grid = schemas.drop("fields").withColumn("days", calendar).select("*", F.inline("days")).drop("days")
+    # An object with none of a schema's keys fits it only if no key is required.
+    unmet = F.when(F.col("required") == 0, F.col("objects") - F.zeroifnull("met")).otherwise(0)
+    fitting = (F.zeroifnull("fitting") + unmet).alias("fitting_records")
+    fits = grid.join(tallies, ["schema_id", "log_day"], "left").select(
+        "schema_id", "log_day", "subject", "schema_version", "records", fitting
+    )
+    return fits.withColumn("fit_rate", F.col("fitting_records") / F.col("records"))
+
+
+def _declared_fields(registry: DataFrame) -> DataFrame:
+    """The readable schemas with their named `fields`, and how many of those are `required`."""
+
+    def describe(field: Column) -> Column:
+        return F.struct(
+            documents.as_text(field, "name").alias("key"),
+            documents.json_text(documents.member(field, "type")).alias("declared"),
+            documents.member(field, "default").isNull().alias("is_required"),
+        )
+
+    listed = documents.elements(documents.member(documents.parse_value(F.col("schema_text")), "fields"))
+    named = F.filter(listed, lambda field: documents.is_string(documents.member(field, "name")))
+    schemas = with_computed_once(registry, "fields", F.transform(named, describe)).where(F.isnotnull("fields"))
+    required = F.size(F.filter("fields", lambda field: field["is_required"])).alias("required")
+    return schemas.select("schema_id", "subject", "schema_version", "fields", required)
+
+
+def _daily_shapes(records: DataFrame) -> DataFrame:
+    """The `records` of each day and `shape`, which is null for payloads that are no objects."""
+
+    def describe(entry: Column) -> Column:
+        kind = F.when(documents.is_integer(entry["value"]), "integer").otherwise(documents.kind(entry["value"]))
+        return F.struct(entry["key"].alias("key"), kind.alias("kind"))
+
+    entries = F.map_entries(documents.parse_members(documents.utf8_text(F.col("payload"))))
+    shaped = records.select(utc_day("appended_at").alias("log_day"), F.transform(entries, describe).alias("shape"))
+    counted = shaped.groupBy("log_day", "shape").agg(F.count("*").alias("records"))
+    return counted.withColumn("shape_id", F.monotonically_increasing_id())
 
 
 def _with_values(records: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, Column]]:

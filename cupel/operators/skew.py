@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # One row in this many is sampled, so a heavy key is cut into pieces of about this size or more.
 SAMPLE_STRIDE_SETTING = "spark.cupel.skew.sampleStride"
 _DEFAULT_STRIDE = 10_000
 
-# The sample never grows beyond this, whatever the size of the input. It bounds all that is derived from it.
-MAX_SAMPLES = 8_000
+# Of the heavy keys' sampled rows, no more than this are used. It bounds all that is derived from them.
+MAX_SAMPLES = 50_000
 
 # A key with fewer sampled rows is left in one piece.
 _HEAVY_SAMPLES = 4
@@ -26,13 +26,14 @@ def key_hash(keys: Sequence[str]) -> Column:
 def sample_heavy_keys(rows: DataFrame, keys: Sequence[str], detail: Column | None = None) -> dict[int, list]:
     """Sample rows at random and return, by `key_hash`, the `detail` of each sampled row of each heavy key.
 
+    A key is heavy by its estimated rows, however small its share of the input.
     The sample only steers how work is divided. No result depends on it.
     """
     stride = int(rows.sparkSession.conf.get(SAMPLE_STRIDE_SETTING, str(_DEFAULT_STRIDE)))
     described = rows.select(key_hash(keys).alias("key"), (F.lit(0) if detail is None else detail).alias("detail"))
-    sample = described.sample(1 / stride, seed=1).orderBy(F.rand(seed=2**40)).limit(MAX_SAMPLES)
-    per_key = sample.groupBy("key").agg(F.collect_list("detail").alias("details"))
-    return dict(per_key.where(F.size("details") >= _HEAVY_SAMPLES).collect())
+    sample = described.sample(1 / stride, seed=1).withColumn("rows", F.count("*").over(Window.partitionBy("key")))
+    of_heavy_keys = sample.where(F.col("rows") >= _HEAVY_SAMPLES).orderBy(F.rand(seed=2**40)).limit(MAX_SAMPLES)
+    return dict(of_heavy_keys.groupBy("key").agg(F.collect_list("detail")).collect())
 
 
 def is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:

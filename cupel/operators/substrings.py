@@ -53,4 +53,5 @@ def _pieces(texts: DataFrame, heads: DataFrame, width: int, broadcast: bool) ->
         .withColumn("head", F.substring("text", F.col("start"), width))
     )
     hits = windows.join(F.broadcast(heads), "head") if broadcast else join_skewed(windows, heads, ["head"], ["text"])
-    return hits.select(F.substring("text", F.col("start"), F.col("length")).alias("fragment"), "text")
+    fitting = hits.where(F.col("start") + F.col("length") - 1 <= F.length("text"))
+    return fitting.select(F.substring("text", F.col("start"), F.col("length")).alias("fragment"), "text")

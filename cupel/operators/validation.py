@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cupel.functions import documents
 from cupel.functions.text import all_labels, first_label
 from cupel.operators.decoding import decode_events, has_key, is_object, with_computed_once
-from cupel.rules import SCORE_TYPE, SILVER_RULES, DirectRules, EventTable, Field, SilverRules
+from cupel.rules import SCORE_TYPE, SILVER_RULES, DirectRules, TableSpec, Field, SilverRules
 
 MALFORMED_JSON = "malformed_json"
 MISSING_REQUIRED = "missing_required"
@@ -60,14 +60,14 @@ def check_rules(events: DataFrame, rules: SilverRules | DirectRules) -> DataFram
     return events.withColumn("error_type", failure).withColumn("error_detail", detail)
 
 
-def decode_for_table(records: DataFrame, table: EventTable) -> DataFrame:
+def decode_for_table(records: DataFrame, table: TableSpec) -> DataFrame:
     """Decode records that already carry all of a table's columns, and check them against its limits."""
     events = decode_events(records, table.columns)
     marked = events.withColumns({"error_type": F.when(_is_malformed(), MALFORMED_JSON), "error_detail": F.lit(None)})
     return enforce_limits(marked, table)
 
 
-def enforce_limits(events: DataFrame, table: EventTable) -> DataFrame:
+def enforce_limits(events: DataFrame, table: TableSpec) -> DataFrame:
     """Refuse the events that passed so far but break a null, length or range limit of the table.
 
     `error_detail` lists the offending columns in alphabetical order.

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.analytics import data_quality, linkage, lookups, operations
 from cupel.jobs.schema_audit import audit_records
 from cupel.operators.schema_checks import daily_schema_fit
+from cupel.plans.wiring import stream_table
 from cupel.session import scratch_folder
 from cupel.sources.files import lines_as_records
-from cupel.sources.registry import latest_schema, readable_schemas
+from cupel.sources.registry import latest_schema
 from cupel.sources.tables import read_table
+from cupel.streaming.gold import GoldStage
+from cupel.streaming.silver import SilverStage
 
 
 def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +46,23 @@ def event_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the raw topic through silver into a copy of gold, then trace each lookup through the written layers."""
+    silver = SilverStage(spark, scratch_folder(spark, "silver"))
+    gold = GoldStage(spark, scratch_folder(spark, "gold"), keep_summary=False)
+    gold.seed(read_table(spark, data_dir, "gold_events"))
+    stream_table(data_dir, "raw_log", silver.drain, silver.root)
+    gold.drain(silver.topic.stream())
+    return lookups.event_traces(
+        read_table(spark, data_dir, "event_lookups"),
+        read_table(spark, data_dir, "raw_log"),
+        silver.dead_letters.read(),
+        silver.topic.read(),
+        gold.events.read(),
+        read_table(spark, data_dir, "archive_objects"),
+    )
+
+
 def archive_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw archive with each object's size and time, and the total."""
     return lookups.list_objects(read_table(spark, data_dir, "archive_objects"))
@@ -106,8 +126,7 @@ def validate_against_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_version_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each day's raw traffic every registered schema would accept."""
-    schemas = readable_schemas(read_table(spark, data_dir, "schema_versions"))
-    return daily_schema_fit(read_table(spark, data_dir, "raw_log"), schemas)
+    return daily_schema_fit(read_table(spark, data_dir, "raw_log"), read_table(spark, data_dir, "schema_versions"))
 
 
 def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans import audits, direct, ingestion, layers, maintenance, models, reports, streams
+from cupel.plans import audits, deliveries, direct, ingestion, layers, maintenance, models, reports, streams
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
@@ -17,7 +17,7 @@ def all_plans() -> dict[str, Plan]:
     """Every public function of the plan modules."""
     return {
         name: function
-        for module in (ingestion, layers, direct, streams, maintenance, audits, reports, models)
+        for module in (ingestion, layers, direct, streams, deliveries, maintenance, audits, reports, models)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

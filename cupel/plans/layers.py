@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,8 @@ from cupel.operators.validation import accepted, dead_letters, decode_for_table
 from cupel.plans.wiring import HOURLY_COLUMNS, load_table, stream_table
 from cupel.rules import GOLD_EVENTS
 from cupel.session import materialize, scratch_folder
-from cupel.sinks.database import Database
 from cupel.sinks.versions import VersionedTable
 from cupel.sources.tables import read_table
-from cupel.streaming.delivery import GoldDelivery
 from cupel.streaming.gold import GapFill, GoldStage
 from cupel.streaming.layers import LayeredFlow, RecoveryDrill
 from cupel.streaming.redrive import REPAIR_COLUMNS, DeadLetterRedrive
@@ -25,6 +26,16 @@ _DEAD_LETTER_SCHEMA = (
     "seq bigint, event_id string, raw_event binary, error_type string, error_message string, created_at timestamp"
 )
 
+_SELECTIVE_READS = {
+    "company": {"company_id": "co_w6n3z5"},
+    "period": {"start": datetime(2025, 3, 23, tzinfo=UTC), "end": datetime(2025, 3, 25, tzinfo=UTC)},
+    "company_period": {
+        "company_id": "co_k7m2q9",
+        "start": datetime(2025, 3, 20, tzinfo=UTC),
+        "end": datetime(2025, 3, 27, tzinfo=UTC),
+    },
+}
+
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw topic into the silver layer, and return the silver events."""
@@ -70,24 +81,17 @@ def bronze_to_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return drill.destinations()
 
 
-def deliver_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Upsert the silver topic into a database in batches, and return the table as the database has it.
-
-    Without `database`, the session's is used; see `Database.of_session`.
-    """
-    stage = GoldDelivery(spark, scratch_folder(spark, "delivery"), database or Database.of_session(spark))
+def live_gold_selective_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the silver topic into a copy of gold, then read a company, a period and both from that live table."""
+    stage = GoldStage(spark, scratch_folder(spark, "gold"), keep_summary=False)
+    stage.seed(read_table(spark, data_dir, "gold_events"))
     stream_table(data_dir, "silver_log", stage.drain, stage.root, min_batches=2)
-    return stage.table.read().select(
-        "event_id",
-        "event_type",
-        "user_id",
-        "company_id",
-        "timestamp_ms",
-        "processed_at",
-        "user_agent",
-        "data_quality_score",
-        "business_context",
+    shown = ("event_id", "event_type", "company_id", "user_id", "timestamp_ms", *GOLD_EVENTS.refreshed)
+    answers = (
+        stage.events.select(**wanted).select(F.lit(name).alias("read_name"), *shown, "created_at", "updated_at")
+        for name, wanted in _SELECTIVE_READS.items()
     )
+    return reduce(DataFrame.union, answers)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

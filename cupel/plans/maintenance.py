@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.analytics.dashboards import monthly_company_totals
+from cupel.functions.times import utc_day
 from cupel.jobs import gold_upkeep, rebuilds
 from cupel.jobs.compaction import compact_archive
+from cupel.jobs.erasure import erase_companies
 from cupel.jobs.retention import expire_records
 from cupel.jobs.strict_scan import scan_strictly
-from cupel.plans.wiring import HOURLY_COLUMNS
+from cupel.locations import Location
+from cupel.operators.dedup import last_per_key
+from cupel.plans.wiring import HOURLY_COLUMNS, stream_table
 from cupel.rules import RETENTION_DAYS
 from cupel.session import scratch_folder
-from cupel.sources.tables import read_table
+from cupel.sources.tables import read_table, table_path
+from cupel.streaming.ingestion import TopicMirror
+from cupel.streaming.layers import LayeredFlow
 
 RETENTION_AS_OF = datetime(2025, 4, 7, 12, tzinfo=UTC)
+LIVE_RETENTION_AS_OF = datetime(2025, 5, 2, 12, tzinfo=UTC)
+DEPARTED_COMPANIES = ("co_v4t8r1",)
 
 
 def bronze_to_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +72,44 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_expire(spark: SparkSession, data_dir: str, as_of: datetime = RETENTION_AS_OF) -> DataFrame:
     """Write the topics without the records that have outlived their retention, and report what was dropped."""
-    topics = {name: read_table(spark, data_dir, name) for name in RETENTION_DAYS}
+    names = ("raw_log", "silver_log", "dead_letter_log")
+    topics = {name: Location(spark, table_path(data_dir, name)) for name in names}
     return expire_records(topics, scratch_folder(spark, "retained"), as_of)
 
 
+def expire_live_topics(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = LIVE_RETENTION_AS_OF,
+    retention_days: Mapping[str, int] = RETENTION_DAYS,
+) -> DataFrame:
+    """Run the raw topic through the whole flow, expiring the flow's own topics on the way, and count what is kept."""
+    flow = LayeredFlow(spark, scratch_folder(spark, "layers"), intake=TopicMirror, analytics=True)
+
+    def drain_and_expire(raw: DataFrame) -> None:
+        flow.drain(raw)
+        flow.expire(as_of, retention_days)
+
+    stream_table(data_dir, "raw_log", drain_and_expire, flow.root, min_batches=2)
+    times = {
+        "bronze": flow.bronze.topic.read().select("appended_at"),
+        "silver": flow.silver.topic.read().select("appended_at"),
+        "dead_letter": flow.silver.dead_letters.read().select("created_at"),
+        "analytics": last_per_key(flow.analytics.topic.read(), ["record_key"]).select("appended_at"),
+        "gold": flow.gold.events.read().select("created_at"),
+    }
+    days = (rows.select(F.lit(name).alias("layer"), utc_day(rows[0]).alias("log_day")) for name, rows in times.items())
+    return reduce(DataFrame.union, days).groupBy("layer", "log_day").agg(F.count("*").alias("kept_records"))
+
+
+def erase_company_data(
+    spark: SparkSession, data_dir: str, company_ids: Sequence[str] = DEPARTED_COMPANIES
+) -> DataFrame:
+    """Write the event tables, rollups and archive without some companies' events, and account for what went."""
+    stores = (read_table(spark, data_dir, name) for name in ("gold_events", "business_events", "archive_objects"))
+    return erase_companies(*stores, company_ids, scratch_folder(spark, "erased"))
+
+
 def jsonl_strict_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the event files that have no bad line, and report on each file."""
     return scan_strictly(read_table(spark, data_dir, "event_lines"), scratch_folder(spark, "strict-scan"))

@@ -1,4 +1,4 @@
-"""Plans that learn from the gold table."""
+"""Plans that learn from the gold table. Those that save a model do so in `model_dir`, or else in scratch space."""
 
 from __future__ import annotations
 
@@ -19,18 +19,21 @@ INACTIVITY_CUTOFF = datetime(2025, 3, 10, tzinfo=UTC)
 FORECAST_START = datetime(2025, 3, 17, tzinfo=UTC)
 
 
-def company_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Sort companies into four segments by their mix of event types, and write the segments' mean profiles."""
     segmentation = segment_companies(read_table(spark, data_dir, "gold_events"))
-    VersionedTable(Location(spark, scratch_folder(spark, "segment-profiles"))).replace(segmentation.centres)
+    folder = model_dir or scratch_folder(spark, "segment-profiles")
+    VersionedTable(Location(spark, folder)).replace(segmentation.centres)
     return segmentation.companies
 
 
-def company_inactivity_risk(spark: SparkSession, data_dir: str, cutoff: datetime = INACTIVITY_CUTOFF) -> DataFrame:
+def company_inactivity_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = INACTIVITY_CUTOFF, model_dir: str | None = None
+) -> DataFrame:
     """Train and save the inactivity model as of `cutoff`, and set each company's risk beside what happened."""
     gold = read_table(spark, data_dir, "gold_events")
     model = InactivityModel.train(gold, cutoff)
-    model.save(spark, scratch_folder(spark, "inactivity-model"))
+    model.save(spark, model_dir or scratch_folder(spark, "inactivity-model"))
     outcomes = with_outcome(model.score(gold, cutoff), gold, cutoff)
     return outcomes.select("company_id", "recent_events", "went_quiet", "risk")
 

@@ -88,10 +88,11 @@ def transaction_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.transaction_totals(read_table(spark, data_dir, "envelope_lines"))
 
 
-def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_reach(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Write daily sketches of companies and users per type, and estimate weeks and all time from those alone."""
     sketches = estimates.daily_reach_sketches(read_table(spark, data_dir, "gold_events"))
-    return estimates.weekly_reach(VersionedTable(Location(spark, scratch_folder(spark, "reach"))).replace(sketches))
+    table = VersionedTable(Location(spark, model_dir or scratch_folder(spark, "reach")))
+    return estimates.weekly_reach(table.replace(sketches))
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ RAW_ARCHIVE = "raw-events"
 ENRICHED_ARCHIVE = "events"
 
 # How many days each topic keeps its records.
-RETENTION_DAYS = {"raw_log": 7, "silver_log": 30, "dead_letter_log": 30}
+RETENTION_DAYS = {"raw_log": 7, "silver_log": 30, "dead_letter_log": 30, "analytics_log": 30}
 
 SCORE_TYPE = "decimal(3,2)"
 
@@ -106,12 +106,13 @@ class Field:
 
 
 @dataclass(frozen=True)
-class EventTable:
-    """A stored table keyed by `event_id`. A repeated id changes only the `refreshed` columns."""
+class TableSpec:
+    """A stored table with one row per `key`. A repeated key changes only the `refreshed` columns."""
 
     name: str
     fields: tuple[Field, ...]
     refreshed: tuple[str, ...]
+    key: tuple[str, ...] = ("event_id",)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -125,7 +126,7 @@ class EventTable:
         return f"{data}, created_at timestamp, updated_at timestamp"
 
 
-GOLD_EVENTS = EventTable(
+GOLD_EVENTS = TableSpec(
     name="gold_events",
     fields=(
         Field("event_id", required=True, max_length=255),
@@ -145,7 +146,7 @@ GOLD_EVENTS = EventTable(
     refreshed=("processed_at", "data_quality_score", "business_context"),
 )
 
-BUSINESS_EVENTS = EventTable(
+BUSINESS_EVENTS = TableSpec(
     name="business_events",
     fields=(
         Field("event_id", required=True, max_length=255),
@@ -159,3 +160,47 @@ BUSINESS_EVENTS = EventTable(
     ),
     refreshed=("event_type", "business_context", "data_quality_score", "metadata"),
 )
+
+
+def _rollup_table(name: str, key: tuple[Field, ...], measures: tuple[Field, ...]) -> TableSpec:
+    refreshed = (*(field.name for field in measures), "created_at")
+    return TableSpec(name, (*key, *measures), refreshed, tuple(field.name for field in key))
+
+
+HOURLY_SUMMARY_TABLE = _rollup_table(
+    "events_summary",
+    key=(
+        Field("company_id", required=True, max_length=255),
+        Field("event_type", required=True, max_length=255),
+        Field("business_context", required=True, max_length=50),
+        Field("date_hour", "timestamp", required=True),
+    ),
+    measures=(
+        Field("event_count", "bigint", required=True),
+        Field("first_event_timestamp", "bigint", required=True),
+        Field("last_event_timestamp", "bigint", required=True),
+        Field("avg_data_quality_score", SCORE_TYPE),
+    ),
+)
+
+COMPANY_ANALYTICS_TABLE = _rollup_table(
+    "company_analytics",
+    key=(Field("company_id", required=True, max_length=255),),
+    measures=(
+        Field("total_events", "bigint", required=True),
+        Field("last_event_timestamp", "bigint"),
+        Field("avg_data_quality", SCORE_TYPE),
+        Field("business_contexts"),
+    ),
+)
+
+EVENT_TYPE_SUMMARY_TABLE = _rollup_table(
+    "event_type_summary",
+    key=(Field("event_type", required=True, max_length=255),),
+    measures=(
+        Field("total_count", "bigint", required=True),
+        Field("unique_companies", "bigint", required=True),
+        Field("avg_quality_score", SCORE_TYPE),
+        Field("last_occurrence", "timestamp"),
+    ),
+)

@@ -1,14 +1,14 @@
-"""Deliver event rows to a keyed table in a relational database.
+"""Deliver rows to keyed tables in a relational database.
 
-Executors write a batch to a staging table in parallel. One statement then merges it into the target, so the batch
-is applied completely or not at all, and applying it twice changes nothing.
+Executors write a batch to staging tables in parallel. One transaction then merges them into their targets, so the
+batch is applied completely or not at all, and applying it twice changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -16,7 +16,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.rules import GOLD_EVENTS, EventTable, Field
+from cupel.rules import GOLD_EVENTS, TableSpec, Field
 from cupel.session import scratch_folder
 
 URL_SETTING = "spark.cupel.database.url"
@@ -42,7 +42,7 @@ _INSERT = "INSERT INTO {target} ({columns}) SELECT {values} FROM {staging} s"
 
 DIALECTS = {
     "postgresql": Dialect(
-        upsert=_INSERT + " ON CONFLICT (event_id) DO UPDATE SET {assignments}",
+        upsert=_INSERT + " ON CONFLICT ({key}) DO UPDATE SET {assignments}",
         assignment="{column} = EXCLUDED.{column}",
         long_text="TEXT",
         timestamp="TIMESTAMPTZ",
@@ -57,7 +57,7 @@ DIALECTS = {
     # Derby measures text in UTF-16 units and ignores trailing spaces in keys, and Spark can send it a null text
     # only as a CLOB.
     "derby": Dialect(
-        upsert="MERGE INTO {target} t USING {staging} s ON t.event_id = s.event_id AND t.id_length = s.id_length "
+        upsert="MERGE INTO {target} t USING {staging} s ON {same_key} "
         "WHEN MATCHED THEN UPDATE SET {assignments} WHEN NOT MATCHED THEN INSERT ({columns}) VALUES ({values})",
         assignment="{column} = {value}",
         long_text="CLOB",
@@ -110,9 +110,9 @@ class Database:
 
 
 class DatabaseTable:
-    """An event table in a database."""
+    """A keyed table in a database."""
 
-    def __init__(self, spark: SparkSession, database: Database, table: EventTable = GOLD_EVENTS) -> None:
+    def __init__(self, spark: SparkSession, database: Database, table: TableSpec = GOLD_EVENTS) -> None:
         self._spark = spark
         self._database = database
         self._table = table
@@ -125,25 +125,46 @@ class DatabaseTable:
             with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
                 exists = found.next()
         if not exists:
-            self._execute(create_statement(self._table, self._database.dialect))
+            self.execute(create_statement(self._table, self._database.dialect))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new ids and refresh known ones, atomically. `rows` has one row per id.
+        """Insert new keys and refresh known ones, atomically; see `upsert_together`."""
+        upsert_together({self: rows})
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[list[str]]:
+        """Write rows to a staging table that lasts for the block, and give the statements that merge it.
 
         A task that is lost just after its commit runs again and stages its rows twice. That is detected, and the
-        batch is then staged afresh.
+        rows are then staged afresh.
         """
-        dialect = self._database.dialect
-        if dialect.pads_keys:
-            rows = rows.withColumn("id_length", F.length("event_id"))
+        table, dialect = self._table, self._database.dialect
+        may_be_stale = "is_news" in rows.columns
+        helpers = {
+            **{length: F.length(name) for length, name in _key_lengths(table, dialect).items()},
+            "is_news": F.col("is_news").cast("int") if may_be_stale else F.lit(1),
+            "row_no": F.monotonically_increasing_id(),
+        }
+        steps = [prune_statement, upsert_statement] if may_be_stale else [upsert_statement]
         for _ in range(_STAGING_ATTEMPTS):
             with self._staging_table() as staging:
-                self._stage(rows, staging)
-                if self._fetch_row(f"SELECT COUNT(*) - COUNT(DISTINCT seq) FROM {staging}") == ["0"]:
-                    self._execute(upsert_statement(self._table, dialect, staging))
+                self._stage(rows.withColumns(helpers), staging)
+                if self._fetch_row(f"SELECT COUNT(*) - COUNT(DISTINCT row_no) FROM {staging}") == ["0"]:
+                    yield [statement(table, dialect, staging) for statement in steps]
                     return
         raise RuntimeError(f"staged rows were repeated in {_STAGING_ATTEMPTS} attempts; is speculation switched on?")
 
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def read(self) -> DataFrame:
         """The table's rows, read over several connections by ranges of `created_at`."""
         name, database = self._table.name, self._database
@@ -162,11 +183,11 @@ class DatabaseTable:
     @contextmanager
     def _staging_table(self) -> Iterator[str]:
         name = f"{self._table.name}_staging_{uuid.uuid4().hex[:12]}"
-        self._execute(create_statement(self._table, self._database.dialect, staging=name))
+        self.execute(create_statement(self._table, self._database.dialect, staging=name))
         try:
             yield name
         finally:
-            self._execute(f"DROP TABLE {name}")
+            self.execute(f"DROP TABLE {name}")
 
     def _connect(self) -> closing[JavaObject]:
         jvm = self._spark._jvm
@@ -176,10 +197,6 @@ class DatabaseTable:
         factory = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._database.url).createConnectionFactory(options)
         return closing(factory.apply(-1))
 
-    def _execute(self, sql: str) -> None:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            statement.executeUpdate(sql)
-
     def _fetch_row(self, sql: str) -> list[str | None]:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             row = statement.executeQuery(sql)
@@ -187,40 +204,75 @@ class DatabaseTable:
             return [row.getString(index + 1) for index in range(row.getMetaData().getColumnCount())]
 
 
-def create_statement(table: EventTable, dialect: Dialect, staging: str | None = None) -> str:
-    """The DDL of the target table, or of a staging table for it, which has a `seq` and no key."""
+def upsert_together(batches: Mapping[DatabaseTable, DataFrame]) -> None:
+    """Upsert into several tables of one database, into all of them or none.
+
+    Each DataFrame has one row per key, with the audit times. If it has a column `is_news`, a row that is false there
+    is left out unless it differs from the stored one, so that `updated_at` stays.
+    """
+    with ExitStack() as stack:
+        merges = [statement for table, rows in batches.items() for statement in stack.enter_context(table.staged(rows))]
+        next(iter(batches)).execute(*merges)
+
+
+def create_statement(table: TableSpec, dialect: Dialect, staging: str | None = None) -> str:
+    """The DDL of the target table, or of a staging table for it, which numbers its rows and has no key."""
     parts = [
         f"{column.name} {_sql_type(column, dialect, staging is not None)}{' NOT NULL' if column.required else ''}"
         for column in table.fields
     ]
     parts += [f"{name} {dialect.timestamp} NOT NULL" for name in ("created_at", "updated_at")]
-    if dialect.pads_keys:
-        parts.append("id_length INT NOT NULL")
-    key = "event_id, id_length" if dialect.pads_keys else "event_id"
-    parts.append("seq BIGINT NOT NULL" if staging else f"PRIMARY KEY ({key})")
+    parts += [f"{name} INT NOT NULL" for name in _key_lengths(table, dialect)]
+    key = f"PRIMARY KEY ({', '.join(_key(table, dialect))})"
+    parts.append("is_news INT NOT NULL, row_no BIGINT NOT NULL" if staging else key)
     return f"CREATE TABLE {staging or table.name} ({', '.join(parts)}){dialect.table_options}"
 
 
-def upsert_statement(table: EventTable, dialect: Dialect, staging: str) -> str:
+def prune_statement(table: TableSpec, dialect: Dialect, staging: str) -> str:
+    """The statement that removes from a staging table the rows that would change nothing."""
+    unchanged = [f"t.{name} = s.{name}" for name in _key(table, dialect)] + [
+        f"(t.{column.name} = {_staged_value(column, dialect)} OR t.{column.name} IS NULL AND s.{column.name} IS NULL)"
+        for column in table.fields
+        if column.name in table.refreshed
+    ]
+    stored = f"SELECT 1 FROM {table.name} t WHERE {' AND '.join(unchanged)}"
+    return f"DELETE FROM {staging} s WHERE s.is_news = 0 AND EXISTS ({stored})"
+
+
+def upsert_statement(table: TableSpec, dialect: Dialect, staging: str) -> str:
     """The one statement that merges a staging table into the target."""
     values = {column.name: _staged_value(column, dialect) for column in table.fields}
-    values |= {name: f"s.{name}" for name in ("created_at", "updated_at", *["id_length"] * dialect.pads_keys)}
+    values |= {name: f"s.{name}" for name in ("created_at", "updated_at", *_key_lengths(table, dialect))}
     refreshed = (*table.refreshed, "updated_at")
     return dialect.upsert.format(
         target=table.name,
         staging=staging,
+        key=", ".join(_key(table, dialect)),
+        same_key=" AND ".join(f"t.{name} = s.{name}" for name in _key(table, dialect)),
         columns=", ".join(values),
         values=", ".join(values.values()),
         assignments=", ".join(dialect.assignment.format(column=name, value=values[name]) for name in refreshed),
     )
 
 
+def _key(table: TableSpec, dialect: Dialect) -> list[str]:
+    return [*table.key, *_key_lengths(table, dialect)]
+
+
+def _key_lengths(table: TableSpec, dialect: Dialect) -> dict[str, str]:
+    """Where trailing spaces are ignored, the length of each text in the key is part of the key."""
+    texts = (column.name for column in table.fields if column.name in table.key and column.data_type == "string")
+    return {f"{name}_length": name for name in texts if dialect.pads_keys}
+
+
 def _staged_value(column: Field, dialect: Dialect) -> str:
     staged, stored = (_sql_type(column, dialect, is_staging) for is_staging in (True, False))
     return f"s.{column.name}" if staged == stored else f"CAST(s.{column.name} AS {stored})"
 
 
 def _sql_type(column: Field, dialect: Dialect, is_staging: bool) -> str:
+    if column.data_type == "timestamp":
+        return dialect.timestamp
     if column.data_type != "string":
         return column.data_type.upper()
     if column.max_length is None or (is_staging and dialect.stages_nulls_as_long_text and not column.required):

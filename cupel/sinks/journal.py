@@ -41,6 +41,10 @@ class Journal:
         if not entry.is_done:
             self._marker(entry.number, "open", token).move_to(self._marker(entry.number, "done", token))
 
+    def finished_before(self) -> int:
+        """The number below which every batch is done."""
+        return max((entry.number + 1 for entry in self._entries().values() if entry.is_done), default=SEED_BATCH)
+
     def _open(self, token: str, entries: dict[str, Batch]) -> Batch:
         where = self._location.path
         if unfinished := [other for other, entry in entries.items() if not entry.is_done]:

@@ -13,6 +13,10 @@ from cupel.locations import Location
 
 _DAY_COLUMNS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
+# Of Spark's writers, only that for CSV takes a file extension. JSON text never holds a control character, so with
+# these as separator and quote a single column is written unchanged, and no file has to be renamed.
+_AS_IT_STANDS = {"extension": "json", "sep": "\x01", "quote": "\x02", "escape": "\x02", "compression": "none"}
+
 
 class JsonExport:
     """Sharded `.json` files with one object per line, in one folder per batch."""
@@ -43,7 +47,7 @@ class DayArchive:
         dated = rows.select("document", *(F.date_format(day, form).alias(name) for name, form in _DAY_COLUMNS.items()))
         with self.location.pending() as pending:
             # Rebalancing gives a quiet day one file and splits a heavy day over many tasks.
-            _write(dated.hint("rebalance", *_DAY_COLUMNS).write.partitionBy(*_DAY_COLUMNS), pending, "*/*/*/")
+            _write(dated.hint("rebalance", *_DAY_COLUMNS).write.partitionBy(*_DAY_COLUMNS), pending)
             for day_folder in pending.glob("year=*/month=*/day=*"):
                 target = self.location / f"{day_folder}/batch={batch}"
                 if not target.exists():
@@ -64,7 +68,5 @@ class DayArchive:
         return F.format_string("%s/%04d/%02d/%02d", F.lit(self.name), *_DAY_COLUMNS)
 
 
-def _write(writer: DataFrameWriter, folder: Location, subfolders: str = "") -> None:
-    writer.text(folder.path, compression="none")
-    for name in folder.glob(f"{subfolders}part-*.txt"):
-        (folder / name).move_to(folder / f"{name.removesuffix('.txt')}.json")
+def _write(writer: DataFrameWriter, folder: Location) -> None:
+    writer.options(**_AS_IT_STANDS).csv(folder.path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cupel.locations import Location
 from cupel.operators.rollups import Rollup
 from cupel.sinks.journal import SEED_BATCH
-from cupel.sinks.tables import AppendTable, KeyedTable
+from cupel.sinks.keyed import KeyedTable, SeenKeys
 
 
 class RollupTable:
@@ -19,7 +19,7 @@ class RollupTable:
     def __init__(self, root: Location, rollup: Rollup) -> None:
         self.rollup = rollup
         self.totals = KeyedTable(root / rollup.name, rollup.keys)
-        self._counted = AppendTable(root / f"{rollup.name}_companies")
+        self._counted = SeenKeys(root / f"{rollup.name}_companies", (*rollup.keys, "company_id"))
 
     def seed(self, events: DataFrame) -> None:
         """Start from the summary of events that are already stored."""
@@ -29,19 +29,19 @@ class RollupTable:
         """Update or insert the rows that a batch of new events touches."""
         totals = self._summarize(events, batch)
         if self.totals.is_written(before=batch):
-            totals = self.rollup.merge(self.totals.read(before=batch, near=totals.select(*self.rollup.keys)), totals)
+            totals = self.rollup.merge(self.totals.read_near(totals, before=batch), totals)
         self.totals.upsert(totals, batch)
 
-    def read(self) -> DataFrame:
-        """The current report."""
-        return self.rollup.report(self.totals.read())
+    def read(self, *more: str) -> DataFrame:
+        """The current report, with any `more` of the totals, such as the audit times."""
+        return self.rollup.report(self.totals.read(), *more)
 
-    def changed_in(self, batch: int) -> DataFrame:
+    def changed_in(self, batch: int, *more: str) -> DataFrame:
         """The report rows that a batch changed, with their new values."""
-        return self.rollup.report(self.totals.changed_in(batch))
+        return self.rollup.report(self.totals.changed_in(batch), *more)
 
     def _summarize(self, events: DataFrame, batch: int) -> DataFrame:
         if not self.rollup.counts_companies:
             return self.rollup.summarize(events)
-        pairs = self.rollup.company_pairs(events)
-        return self.rollup.summarize(events, self._counted.append_unseen(pairs, pairs.columns, batch))
+        self._counted.add(self._counted.unseen(self.rollup.company_pairs(events), batch), batch)
+        return self.rollup.summarize(events, self._counted.changed_in(batch))

@@ -6,21 +6,20 @@ each table as it was `before` that batch. The cost of a write follows the batch,
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.functions.times import epoch_micros
 from cupel.locations import Location
-from cupel.operators.dedup import last_per_key
-from cupel.operators.joins import join_null_safe, key_filter
-from cupel.rules import EventTable
-from cupel.sinks.journal import SEED_BATCH
 
-# A table of at least this many bytes is filtered by a batch's keys in its scan, instead of being shuffled whole.
-LARGE_TABLE_SETTING = "spark.cupel.largeTableBytes"
-_DEFAULT_LARGE_BYTES = 64 * 2**20
+# Parquet keeps statistics per row group and per page. Small ones let a selective read skip most of a sorted file.
+SKIPPABLE = {"parquet.block.row.count.limit": 2**17, "parquet.page.row.count.limit": 2**11}
 
 
 class EmptyTableError(LookupError):
@@ -37,7 +36,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write the rows of a batch, unless an earlier attempt did."""
-        self.location.write_once(self._folder(batch), lambda folder: rows.write.parquet(folder.path))
+        writer = rows.write.options(**SKIPPABLE)
+        self.location.write_once(self._folder(batch), lambda folder: writer.parquet(folder.path))
         self._schema = rows.schema
 
     def batches(self, before: int | None = None) -> list[int]:
@@ -55,104 +55,55 @@ class AppendTable:
             raise EmptyTableError(f"nothing has been written to {self.location.path}")
         return reader.parquet(*((self.location / self._folder(batch)).path for batch in batches))
 
-    def read_near(self, batches: Sequence[int], wanted: DataFrame, schema: StructType | None = None) -> DataFrame:
-        """Like `read`, but rows that agree with no row of `wanted` in its columns may be left out."""
-        return self.read(batches, schema).transform(_thinning(self.location, wanted))
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-        """The rows whose keys no earlier batch has written. Against a large table, `rows` is read twice."""
-        return self.absent_from(self.batches(before), rows, keys)
-
-    def absent_from(self, batches: Sequence[int], rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys none of the batches has. Only the key columns of the table are read."""
-        if not batches:
-            return rows
-        wanted = rows.select(*keys)
-        return join_null_safe(rows, self.read_near(batches, wanted, wanted.schema), keys, "left_anti")
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
-        """Append the rows with new keys, and return them as written."""
-        self.append(self.unseen(rows, keys, batch), batch)
-        return self.read([batch])
-
     def _folder(self, batch: int) -> str:
         return f"{self._prefix}-{batch:010d}"
 
 
-class KeyedTable:
-    """A table with one row per key: a snapshot, overlaid by the rows that later batches changed.
+class ExpiringTable(AppendTable):
+    """A table whose rows can expire by the time in their `clock` column.
 
-    A column whose name starts with an underscore describes a change and is no part of the table. `changed_in`
-    shows it and `read` does not.
+    An expiry is one empty marker file, `<last batch>.<oldest kept microsecond>`, which readers apply as a filter. So
+    it rewrites nothing, and a stream over the table sees no new files.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str]) -> None:
-        self.location = location
-        self.keys = tuple(keys)
-        self._snapshots = AppendTable(location, "snapshot")
-        self._changes = AppendTable(location, "changes")
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table from existing rows. This must come before the first batch."""
-        self._snapshots.append(rows, SEED_BATCH)
-
-    def upsert(self, rows: DataFrame, batch: int, delete_if: str | None = None) -> None:
-        """Insert or replace rows, one per key. A true value in the column `delete_if` removes the key instead."""
-        if delete_if:
-            rows = rows.withColumnRenamed(delete_if, "_deleted")
-        else:
-            rows = rows.withColumn("_deleted", F.lit(False))
-        self._changes.append(rows.withColumn("_batch", F.lit(batch)), batch)
-
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that a batch inserted or replaced."""
-        return self._changes.read([batch]).where("NOT _deleted").drop("_deleted", "_batch")
-
-    def is_written(self, before: int | None = None) -> bool:
-        """Whether a seed or a batch has been written."""
-        return bool(self._snapshots.batches(before) or self._changes.batches(before))
-
-    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The current rows. The snapshot is only filtered by the changed keys, never regrouped.
-
-        `near` holds values of some key columns. With it, rows that have other values may be left out.
-        """
-        thin = _thinning(self.location, near)
-        snapshot = self._snapshots.batches(before)[-1:]
-        later = [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
-        if not later:
-            return thin(self._snapshots.read(snapshot))
-        written = self._changes.read(later)
-        columns = [name for name in written.columns if not name.startswith("_")]
-        changes = thin(written.select(*columns, "_batch", "_deleted"))
-        latest = last_per_key(changes, self.keys, "_batch") if len(later) > 1 else changes
-        live = latest.where("NOT _deleted").select(columns)
-        if not snapshot:
-            return live
-        stored = thin(self._snapshots.read(snapshot))
-        return join_null_safe(stored, latest.select(*self.keys), self.keys, "left_anti").unionByName(live)
-
-    def compact(self) -> None:
-        """Fold all changes into a new snapshot, so that reads open few folders. This is safe beside a writer."""
-        for latest in self._changes.batches()[-1:]:
-            self._snapshots.append(self.read(before=latest + 1), latest)
-
-
-class StoredEvents(KeyedTable):
-    """An event table keyed by `event_id`, in the folder of its name under `root`."""
-
-    def __init__(self, root: Location, table: EventTable) -> None:
-        super().__init__(root / table.name, ["event_id"])
-        self._table = table
-
-    def rows_for(self, records: DataFrame, before: int) -> DataFrame:
-        """Stored rows, among them all those of the records' ids; none if the table is still empty."""
-        if self.is_written(before):
-            return self.read(before, near=records.select("event_id"))
-        return records.sparkSession.createDataFrame([], self._table.schema).limit(0)
-
-
-def _thinning(table: Location, wanted: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-    if wanted is None or table.size() < int(table.spark.conf.get(LARGE_TABLE_SETTING, str(_DEFAULT_LARGE_BYTES))):
-        return lambda rows: rows
-    return key_filter(wanted)
+    def __init__(self, location: Location, clock: str = "appended_at") -> None:
+        super().__init__(location)
+        self._clock = F.col(clock)
+        self._expiries = location / "_expiries"
+
+    def expire(self, oldest_kept: datetime, before: int | None = None) -> None:
+        """Let the older rows expire, in the batches that are written so far and come `before` a given one."""
+        for last in self.batches(before)[-1:]:
+            (self._expiries / f"{last}.{epoch_micros(oldest_kept)}").touch()
+
+    def read(self, batches: Sequence[int] | None = None, schema: StructType | str | None = None) -> DataFrame:
+        """The rows that have not expired. Batches that are named are read as they were written."""
+        if batches is not None or not (groups := self._batches_by_cutoff()):
+            return super().read(batches, schema)
+        kept = (self.read(group, schema).where(self._is_kept(cutoff)) for cutoff, group in groups.items())
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kept)
+
+    def expired_folders(self) -> list[str]:
+        """The folders of which every row has expired, for the storage's own rules to remove."""
+        expired = []
+        for cutoff, group in self._batches_by_cutoff().items():
+            if cutoff is not None:
+                kept = self.read(group).where(self._is_kept(cutoff))
+                alive = {row[0] for row in kept.select(batch_of_file("_metadata.file_path")).distinct().collect()}
+                expired += [(self.location / self._folder(batch)).path for batch in group if batch not in alive]
+        return expired
+
+    def _is_kept(self, cutoff: int | None) -> Column:
+        return F.lit(True) if cutoff is None else self._clock >= F.timestamp_micros(F.lit(cutoff))
+
+    def _batches_by_cutoff(self) -> dict[int | None, list[int]]:
+        expiries = [tuple(map(int, name.split("."))) for name in self._expiries.glob("[0-9]*")]
+        groups = defaultdict(list)
+        for batch in self.batches():
+            groups[max((cutoff for last, cutoff in expiries if batch <= last), default=None)].append(batch)
+        return groups
+
+
+def batch_of_file(path: str) -> Column:
+    """The batch whose folder holds the file that a column names."""
+    return F.regexp_extract(path, r"-(\d+)/[^/]+$", 1).cast("bigint")

@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cupel.operators.ordered import number_rows
-from cupel.sinks.tables import AppendTable
-from cupel.sources.topics import stream_folder_topic
+from cupel.sinks.tables import ExpiringTable
+from cupel.sources.topics import position_in_time, stream_folder_topic
 
-# A published record's `seq` is its batch times this, plus its place in the batch.
-_SEQ_PER_BATCH = 10**12
+# A task's number and its row counter, as Spark combines them, fit in this many digits.
+_ROW_DIGITS = 16
 
 
-class FolderTopic(AppendTable):
+class FolderTopic(ExpiringTable):
     """A topic kept as Parquet rows of `seq`, `appended_at`, `record_key` and `payload`.
 
     A producer may write more columns beside these, as one would use record headers. Consumers do not read them.
     """
 
-    def publish(self, rows: DataFrame, batch: int, order: Sequence[str], key: str = "event_id") -> None:
-        """Append each row's `document` under its `key`, numbering the records in `order`.
-
-        `rows` needs an `appended_at`. It is read more than once, so it should be cached or be a scan.
-        """
-        numbered = number_rows(rows, "seq", order).withColumn("seq", F.col("seq") + batch * _SEQ_PER_BATCH)
-        self.append(numbered.withColumns(record_columns(F.col(key), F.col("document"))).drop("document"), batch)
+    def publish(self, rows: DataFrame, batch: int, key: str = "event_id") -> None:
+        """Append each row's `document` under its `key`. `seq` follows `appended_at`, then the batch, and has gaps."""
+        seq = position_in_time("appended_at", F.lit(batch), F.monotonically_increasing_id(), _ROW_DIGITS)
+        records = rows.withColumns({"seq": seq, **record_columns(F.col(key), F.col("document"))})
+        self.append(records.drop("document"), batch)
 
     def stream(self) -> DataFrame:
         """The topic as a stream, from its first record."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cupel.locations import Location
 from cupel.sinks.tables import EmptyTableError
@@ -26,22 +27,27 @@ class VersionedTable:
         """The written versions, in order."""
         return [int(name.partition("=")[2]) for name in self.location.glob("version=*")]
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Write a new version, and return the table as it is read back."""
-        number = max(self.versions(), default=0) + 1
-        self.location.write_once(f"version={number:06d}", lambda folder: self._write(rows, folder))
-        folders = self._current_folders()
-        if not folders:
-            return rows.limit(0)
-        reader = self.location.spark.read.schema(rows.schema).option("basePath", self.location.path)
-        return reader.parquet(*folders).select(rows.columns)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._current_folders()
-        if not folders:
+    def replace(self, rows: DataFrame, emptied: Sequence[str] = ()) -> DataFrame:
+        """Write a new version, and return the table as it is read back.
+
+        The partition folders in `emptied` are part of the version even if it has no rows for them.
+        """
+
+        def write(folder: Location) -> None:
+            self._write(rows, folder)
+            for partition in emptied:
+                (folder / partition).make_folder()
+
+        self.location.write_once(f"version={max(self.versions(), default=0) + 1:06d}", write)
+        return self.read(rows.schema).select(rows.columns)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows. With a `schema`, a table that has no files is read as empty."""
+        folders, reader = self._current_folders(), self.location.spark.read
+        if not (folders or schema):
             raise EmptyTableError(f"nothing has been written to {self.location.path}")
-        return self.location.spark.read.option("basePath", self.location.path).parquet(*folders).drop("version")
+        reader = reader.schema(schema) if schema else reader
+        return (reader.option("basePath", self.location.path) if folders else reader).parquet(*folders).drop("version")
 
     def _current_folders(self) -> list[str]:
         return [(self.location / name).path for name in self.location.glob("version=*")[-1:]]
@@ -58,6 +64,19 @@ class VersionedTable:
 class PartitionedTable(VersionedTable):
     """A table in which a new version replaces only the partitions that it has rows for."""
 
+    def partitions(self) -> list[str]:
+        """The names of the partition folders that hold rows now."""
+        return [partition for partition, folder in self._latest().items() if (self.location / folder).glob("part-*")]
+
+    def superseded(self) -> list[str]:
+        """The folders that later versions have replaced, for the storage's own rules to remove."""
+        return [(self.location / name).path for name in sorted(set(self._folders()) - set(self._latest().values()))]
+
+    def _folders(self) -> list[str]:
+        return self.location.glob(f"version=*/{self._partition_by}=*")
+
+    def _latest(self) -> dict[str, str]:
+        return {name.partition("/")[2]: name for name in self._folders()}
+
     def _current_folders(self) -> list[str]:
-        latest = {name.partition("/")[2]: name for name in self.location.glob(f"version=*/{self._partition_by}=*")}
-        return [(self.location / name).path for name in latest.values()]
+        return [(self.location / name).path for name in self._latest().values()]

@@ -7,15 +7,38 @@ from pyspark.sql import functions as F
 
 from cupel.locations import Location
 from cupel.session import materialize, prepare
+from cupel.sources.objects import read_object_tree
 
+# A file is the same file as long as these stay the same.
+FILE_IDENTITY = ("file_path", "file_size", "file_modification_time")
 
-def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file below a folder: `file_name`, `line_no` from 1, `loaded_at` and `line_text`.
+# What writers leave beside their data: markers, checksums and unfinished folders.
+_HOUSEKEEPING = r"(^|/)(_SUCCESS$|_temporary/|_pending-|_spark_metadata/)|\.crc$"
 
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity of every file below a folder that Spark reads. No file is opened."""
+    listing = prepare(spark).read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select(*(F.col("_metadata")[name].alias(name) for name in FILE_IDENTITY))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` of the files that Spark skips because a name starts with `_` or `.`, housekeeping aside."""
+    names = read_object_tree(spark, folder).select(F.col("object_name").alias("file_name"))
+    return names.where(F.col("file_name").rlike(r"(^|/)[_.]") & ~F.col("file_name").rlike(_HOUSEKEEPING))
+
+
+def read_json_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """Every line of the files below a folder: `file_name`, `line_no` from 1, `loaded_at` and `line_text`.
+
+    With `files`, some rows of `list_files`, the others are not opened. See also `hidden_files`.
     Large files are still read in splits. Lines are numbered within their split and shifted by the lines of the
     splits before it, so no file passes through a single task.
     """
     text = prepare(spark).read.text(folder, recursiveFileLookup=True)
+    if files is not None:
+        # These are part of the listing that Spark's planner holds anyway.
+        text = text.where(F.col("_metadata.file_path").isin([row.file_path for row in files.collect()]))
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # The splits are fixed by materializing them; a second scan might cut the files elsewhere.
     lines = materialize(

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pandas as pd
@@ -32,6 +34,11 @@ _ENTRY_SCHEMA = pa.schema(
     ]
 )
 
+_ENTRIES_PER_BATCH = 10_000
+
+# Opening a small object is mostly waiting, so a task keeps this many requests under way.
+_CONCURRENT_READS = 16
+
 
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every file below a folder as one row: `object_name`, `last_modified`, `size_bytes` and `object_text`.
@@ -49,7 +56,8 @@ def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
             with storage.open_input_stream(f"{base}/{name}", compression=None) as stream:
                 return stream.read()
 
-        return names.map(read)
+        with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
+            return pd.Series(list(pool.map(read, names)), dtype=object)
 
     levels = []
     folders = spark.range(0, 1, numPartitions=1).select(F.lit("").alias("object_name"))
@@ -81,7 +89,7 @@ def _children(folders: DataFrame, uri: str) -> DataFrame:
         storage, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for folder in batch["object_name"].to_pylist():
-                entries = [
+                entries = (
                     {
                         "object_name": f"{folder}/{entry.base_name}".removeprefix("/"),
                         "last_modified": entry.mtime,
@@ -89,7 +97,8 @@ def _children(folders: DataFrame, uri: str) -> DataFrame:
                         "is_folder": entry.type == fs.FileType.Directory,
                     }
                     for entry in storage.get_file_info(fs.FileSelector(f"{base}/{folder}"))
-                ]
-                yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
+                )
+                while page := list(islice(entries, _ENTRIES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(page, _ENTRY_SCHEMA)
 
     return folders.mapInArrow(list_folders, from_arrow_schema(_ENTRY_SCHEMA))

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from cupel.rules import EVENT_SUBJECT
 
-MAX_SCHEMAS = 1_000
-
 
 class SchemaError(LookupError):
     """A schema that a job depends on is missing or unreadable."""
@@ -55,14 +53,6 @@ def latest_schema(registry: DataFrame, subject: str = EVENT_SUBJECT) -> RecordSc
     return schema
 
 
-def readable_schemas(registry: DataFrame) -> list[RecordSchema]:
-    """Every registered version that is a record definition."""
-    entries = registry.take(MAX_SCHEMAS + 1)
-    if len(entries) > MAX_SCHEMAS:
-        raise ValueError(f"more than {MAX_SCHEMAS} schemas cannot be checked at once; filter the registry by subject")
-    return [schema for schema in map(_decode, entries) if schema is not None]
-
-
 def _decode(entry: Row) -> RecordSchema | None:
     try:
         definition = json.loads(entry.schema_text)

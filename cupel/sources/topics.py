@@ -1,22 +1,27 @@
 """Read a topic as a stream of records: `seq`, `appended_at`, `record_key` and `payload`.
 
-`seq` is the arrival order. Stages rely on it within a batch, and on the order of the batches beyond that.
+`seq` is the arrival order. Files may hold it as a bigint, which is read as a wide decimal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.session import prepare
 
-RECORD_SCHEMA = "seq bigint, appended_at timestamp, record_key binary, payload binary"
+RECORD_SCHEMA = "seq decimal(38,0), appended_at timestamp, record_key binary, payload binary"
+LOG_SCHEMA = f"{RECORD_SCHEMA}, log_partition int, log_offset bigint"
 KAFKA_SCHEME = "kafka://"
 
-# A Kafka record's `seq` is its offset times this, plus its partition.
-_MAX_KAFKA_PARTITIONS = 100_000
+# A position has 15 digits for the millisecond, and these to tell its records apart.
+_TIE_DIGITS = 23
+_OFFSET_DIGITS = 18
+
+# By default Spark ignores a new file that is a week older than the newest, as a restored or copied one may be.
+_ANY_FILE_AGE = "365000d"
 
 
 def stream_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -43,10 +48,16 @@ def stream_folder_topic(spark: SparkSession, folder: str, options: Mapping[str,
     return stream_parquet(spark, folder, RECORD_SCHEMA, options)
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All the records of an extract or a folder topic at once, with their places in Kafka if those were kept."""
+    return prepare(spark).read.schema(LOG_SCHEMA).parquet(path, recursiveFileLookup=True)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Stream the Parquet files at or below a path."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = prepare(spark).readStream.schema(schema).options(recursiveFileLookup=True, **(options or {}))
+    settings = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE, **(options or {})}
+    reader = prepare(spark).readStream.schema(schema).options(**settings)
     # The file source accepts a single file only when it is named by a pattern.
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
@@ -60,13 +71,19 @@ def split_kafka_address(address: str) -> tuple[str, str]:
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """The rows of Spark's Kafka source as records.
+    """The rows of Spark's Kafka source as records, ordered by timestamp, partition and offset.
 
-    Kafka orders only within a partition. Topics are keyed by event id, so `seq` is exact among the copies of an id.
+    That is the order of arrival if the topic keeps the broker's append time.
     """
     return rows.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        position_in_time("timestamp", F.col("partition"), F.col("offset"), _OFFSET_DIGITS).alias("seq"),
         F.col("timestamp").alias("appended_at"),
         F.col("key").alias("record_key"),
         F.col("value").alias("payload"),
     )
+
+
+def position_in_time(time: str, major: Column, minor: Column, minor_digits: int) -> Column:
+    """One number that sorts by a time's millisecond and then by two counters."""
+    parts = ((F.unix_millis(time), _TIE_DIGITS), (major, minor_digits), (minor, 0))
+    return sum(value.cast("decimal(19,0)") * F.expr(f"{10**digits}BD") for value, digits in parts)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.locations import Location
 from cupel.operators.validation import validate_events
 from cupel.session import cached
-from cupel.sinks.tables import KeyedTable
+from cupel.sinks.keyed import KeyedTable
 from cupel.streaming.stage import start_query
 
 

@@ -12,13 +12,15 @@ from cupel.locations import Location
 from cupel.operators import upserts
 from cupel.operators.dedup import last_per_key
 from cupel.operators.enrichment import apply_direct_rules, business_rows, direct_document
+from cupel.operators.joins import join_skewed
 from cupel.operators.rollups import COMPANY_ANALYTICS, EVENT_TYPE_SUMMARY, in_stored_order
 from cupel.operators.validation import CONSTRAINT_VIOLATION, accepted, dead_letters, for_routing
 from cupel.rules import BUSINESS_EVENTS, DIRECT_RULES, ENRICHED_ARCHIVE, DirectRules
-from cupel.session import cached, concurrently
+from cupel.session import cached, concurrently, materialize
 from cupel.sinks.json_files import DayArchive, JsonExport
+from cupel.sinks.keyed import SeenKeys, StoredEvents
 from cupel.sinks.rollups import RollupTable
-from cupel.sinks.tables import AppendTable, StoredEvents
+from cupel.sinks.tables import AppendTable
 from cupel.sources.registry import require_subject
 from cupel.streaming.stage import Stage, checksum
 
@@ -61,7 +63,7 @@ class DirectStage(Stage):
         self.rules = rules
         self.archive = EnrichedArchive(self.root)
         self.export = JsonExport(self.root / "processed_events")
-        self._loaded_files = AppendTable(self.root / f"loaded_files/{self.name}")
+        self._loaded_files = SeenKeys(self.root / f"loaded_files/{self.name}", _DELIVERY)
 
     @abstractmethod
     def write(self, records: DataFrame, batch: int) -> None:
@@ -76,12 +78,11 @@ class DirectStage(Stage):
         if "source_file" not in rows.columns:
             self.write(rows, batch)
             return
-        new = self._loaded_files.unseen(rows, _DELIVERY, batch)
-        concurrently(
-            self.spark,
-            lambda: self.write(new, batch),
-            lambda: self._loaded_files.append(new.select(*_DELIVERY).distinct(), batch),
-        )
+        deliveries = rows.select(*_DELIVERY).distinct()
+        if self._loaded_files.is_written(before=batch):
+            deliveries = materialize(self._loaded_files.unseen(deliveries, batch))
+            rows = join_skewed(rows, deliveries, _DELIVERY, spread_by=["seq"], how="left_semi")
+        concurrently(self.spark, lambda: self.write(rows, batch), lambda: self._loaded_files.add(deliveries, batch))
 
 
 class DirectLoad(DirectStage):
@@ -94,7 +95,7 @@ class DirectLoad(DirectStage):
     def __init__(self, spark: SparkSession, root: str, registry: DataFrame, rules: DirectRules = DIRECT_RULES) -> None:
         require_subject(registry)
         super().__init__(spark, root, rules)
-        self.events = StoredEvents(self.root, BUSINESS_EVENTS)
+        self.events = StoredEvents(self.root / BUSINESS_EVENTS.name)
         self.companies = RollupTable(self.root, COMPANY_ANALYTICS)
         self.event_types = RollupTable(self.root, EVENT_TYPE_SUMMARY)
         self.rejects = AppendTable(self.root / "rejects")
@@ -103,7 +104,7 @@ class DirectLoad(DirectStage):
         """Start from a copy of an existing business event table and its rollups."""
         self._seed(
             lambda: self.events.seed(stored),
-            lambda: self.companies.seed(stored),
+            lambda: self.companies.seed(in_stored_order(stored)),
             lambda: self.event_types.seed(in_stored_order(stored)),
         )
 
@@ -122,7 +123,8 @@ class DirectLoad(DirectStage):
             )
 
     def _upsert(self, records: DataFrame, batch: int) -> None:
-        self.events.upsert(upserts.upsert(records, self.events.rows_for(records, batch), BUSINESS_EVENTS), batch)
+        stored = self.events.rows_for(records, batch, BUSINESS_EVENTS)
+        self.events.upsert(upserts.upsert(records, stored, BUSINESS_EVENTS), batch)
         inserted = upserts.first_inserts(self.events.changed_in(batch), BUSINESS_EVENTS)
         concurrently(
             self.spark, lambda: self.companies.fold(inserted, batch), lambda: self.event_types.fold(inserted, batch)

@@ -10,8 +10,9 @@ from cupel.operators.rollups import HOURLY_SUMMARY, in_stored_order
 from cupel.operators.validation import accepted, dead_letters, decode_for_table, for_routing, routing_counts
 from cupel.rules import GOLD_EVENTS
 from cupel.session import cached, concurrently
+from cupel.sinks.keyed import StoredEvents
 from cupel.sinks.rollups import RollupTable
-from cupel.sinks.tables import AppendTable, StoredEvents
+from cupel.sinks.tables import AppendTable
 from cupel.streaming.stage import Stage
 
 
@@ -24,7 +25,7 @@ class GoldStage(Stage):
 
     def __init__(self, spark: SparkSession, root: str, keep_summary: bool = True) -> None:
         super().__init__(spark, root)
-        self.events = StoredEvents(self.root, GOLD_EVENTS)
+        self.events = StoredEvents(self.root / GOLD_EVENTS.name)
         self.summary = RollupTable(self.root, HOURLY_SUMMARY) if keep_summary else None
         self.rejects = AppendTable(self.root / "gold_rejects")
         self._counts = AppendTable(self.root / "batch_counts")
@@ -54,7 +55,7 @@ class GoldStage(Stage):
         return upserts.upsert_changes(records, stored, GOLD_EVENTS)
 
     def _store(self, records: DataFrame, batch: int) -> None:
-        self.events.upsert(self._merge(records, self.events.rows_for(records, batch)), batch)
+        self.events.upsert(self._merge(records, self.events.rows_for(records, batch, GOLD_EVENTS)), batch)
         if self.summary:
             self.summary.fold(upserts.first_inserts(self.events.changed_in(batch), GOLD_EVENTS), batch)
 

@@ -4,50 +4,60 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.dedup import first_per_key
 from cupel.operators.validation import accepted, validate_events
 from cupel.rules import RETENTION_DAYS
 from cupel.session import cached
-from cupel.sinks.tables import AppendTable
+from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.topics import FolderTopic
 from cupel.streaming.stage import Stage
 
 RAW_RETENTION = timedelta(days=RETENTION_DAYS["raw_log"])
 
+_PASSED_ON = ("seq", "appended_at", "record_key", "payload", "event_id", "event_type", "company_id")
+
 
 class HorizonDedupStage(Stage):
-    """Passes valid raw records on, dropping copies of the ids that were passed within the horizon.
+    """Passes a valid raw record on exactly if its id has not arrived within the horizon before it.
 
-    Only arrival time counts, so a late event is never lost. Ids are remembered per batch, and a batch is forgotten,
-    and never read again, once its newest record is a horizon older than everything in the current one.
+    Only arrival time counts, so a late event is never lost, and batch boundaries change nothing. Each id's last
+    arrival is remembered until a snapshot finds it a horizon older than the whole current batch.
     `dropDuplicatesWithinWatermark` is not used because it may keep any copy in a batch, not the first.
     """
 
     def __init__(self, spark: SparkSession, root: str, horizon: timedelta = RAW_RETENTION) -> None:
         super().__init__(spark, root)
-        self._horizon = horizon
+        self._horizon = horizon // timedelta(microseconds=1)
         self.topic = FolderTopic(self.root / "deduplicated_topic")
-        self._expiries = AppendTable(self.root / "batch_expiries")
+        self.last_arrivals = KeyedTable(self.root / "last_arrivals", ["event_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        valid = accepted(validate_events(rows, ["company_id"])).select(
-            "seq", "appended_at", "record_key", "payload", "event_id", "event_type", "company_id"
+        # With time cut into slots of one horizon, only an id's first record in a slot can pass. So however often an
+        # id comes, it leaves one row per slot.
+        arrival = F.unix_micros("appended_at")
+        slots = (
+            accepted(validate_events(rows, ["company_id"]))
+            .groupBy("event_id", (arrival - F.pmod(arrival, F.lit(self._horizon))).alias("slot"))
+            .agg(
+                F.min_by(F.struct(*_PASSED_ON), F.struct("appended_at", "seq")).alias("first"),
+                F.max(arrival).alias("last_arrival"),
+            )
         )
-        firsts = first_per_key(valid, order=F.struct("appended_at", "seq"))
-        if self._expiries.batches(before=batch):
-            with cached(firsts):
-                remembered = self.remembered_batches(firsts, before=batch)
-                self.topic.append(self.topic.absent_from(remembered, firsts, ["event_id"]), batch)
-        else:
-            self.topic.append(firsts, batch)
-        expires_at = (F.max("appended_at") + self._horizon).alias("expires_at")
-        self._expiries.append(self.topic.read([batch]).agg(F.lit(batch).alias("batch"), expires_at), batch)
-
-    def remembered_batches(self, arrivals: DataFrame, before: int | None = None) -> list[int]:
-        """The batches whose ids can still be a reason to drop one of the arrivals."""
-        expiries = self._expiries.read(self._expiries.batches(before))
-        live = expiries.where(F.col("expires_at") > arrivals.agg(F.min("appended_at")).scalar())
-        return sorted(row.batch for row in live.collect())
+        with cached(slots):
+            latest = slots.groupBy("event_id").agg(F.max("last_arrival").alias("last_arrival"))
+            walked = slots.unionByName(self._remembered(slots, batch), allowMissingColumns=True)
+            earlier = Window.partitionBy("event_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+            pause = F.unix_micros("first.appended_at") - F.max("last_arrival").over(earlier)
+            judged = walked.withColumn("is_repeat", (pause < self._horizon).eqNullSafe(True))
+            self.topic.append(judged.where("first IS NOT NULL AND NOT is_repeat").select("first.*"), batch)
+            self.last_arrivals.upsert(latest, batch)
+
+    def _remembered(self, slots: DataFrame, batch: int) -> DataFrame:
+        """The last arrivals in earlier batches. They have no slot, and so come first."""
+        if not self.last_arrivals.is_written(before=batch):
+            return slots.limit(0)
+        start = slots.agg(F.min(F.unix_micros("first.appended_at"))).first()[0]
+        still_matters = None if start is None else F.col("last_arrival") > start - self._horizon
+        return self.last_arrivals.read_near(slots, batch, keep=still_matters)

@@ -17,6 +17,7 @@ from cupel.operators.validation import accepted, refused
 from cupel.rules import COLLECT_ROUTE, EVENTS_ROUTE, RAW_ARCHIVE, STAMPS, Stamps
 from cupel.session import cached, concurrently
 from cupel.sinks.json_files import DayArchive
+from cupel.sinks.keyed import SeenKeys
 from cupel.sinks.tables import AppendTable
 from cupel.sinks.topics import FolderTopic
 from cupel.streaming.stage import Stage
@@ -38,13 +39,14 @@ class RequestIngestion(Stage):
         self.topic = FolderTopic(self.root / BRONZE_TOPIC)
         self.receipts = AppendTable(self.root / "receipts")
         self.rejects = AppendTable(self.root / "rejected_requests")
+        self._ingested = SeenKeys(self.root / "ingested_requests", ["request_id"])
 
     @property
     def name(self) -> str:
         return super().name + (self._route or "").replace("/", "-")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = self._outcomes(self.receipts.unseen(rows, ["request_id"], batch))
+        fresh = self._outcomes(self._ingested.unseen(rows, batch))
         with cached(fresh.withColumnRenamed("received_at", "appended_at")) as outcomes:
             receipts = outcomes.select(
                 "request_id",
@@ -57,12 +59,13 @@ class RequestIngestion(Stage):
                 self.spark,
                 lambda: self.deliver(accepted(outcomes).drop("raw_text"), batch),
                 lambda: self.rejects.append(refused(outcomes).drop("event_id", "document"), batch),
+                lambda: self._ingested.add(outcomes.where(F.zeroifnull("element_no") == 0), batch),
             )
             self.receipts.append(receipts, batch)
 
     def deliver(self, events: DataFrame, batch: int) -> None:
         """Hand the accepted events on. Receipts are written only after this."""
-        self.topic.publish(events, batch, order=["appended_at", "request_id", "element_no"])
+        self.topic.publish(events, batch)
 
     def _outcomes(self, calls: DataFrame) -> DataFrame:
         by_route = {
@@ -84,6 +87,7 @@ class ArchiveIngestion(RequestIngestion):
         # Apart from the topic's, so that a request that was published is still archived.
         self.receipts = AppendTable(self.root / "archive_receipts")
         self.rejects = AppendTable(self.root / "archive_rejects")
+        self._ingested = SeenKeys(self.root / "archived_requests", ["request_id"])
 
     def deliver(self, events: DataFrame, batch: int) -> None:
         origin = {name: F.col(name) for name in ("request_id", "element_no")}
@@ -93,7 +97,8 @@ class ArchiveIngestion(RequestIngestion):
 class EnvelopeBackfill(Stage):
     """Publishes the envelopes in JSON Lines files to the bronze topic. A bad line is skipped, not its file.
 
-    A line is known by its file name and number, so replaying a file publishes nothing twice.
+    A line is known by its file name, number and text. Replaying a file publishes nothing twice, while a new file
+    under an old name is published.
     """
 
     def __init__(self, spark: SparkSession, root: str, stamps: Stamps = STAMPS) -> None:
@@ -101,27 +106,36 @@ class EnvelopeBackfill(Stage):
         self._stamps = stamps
         self.topic = FolderTopic(self.root / BRONZE_TOPIC)
         self.rejects = AppendTable(self.root / "skipped_lines")
-        self._handled = AppendTable(self.root / "handled_lines")
+        self._handled = SeenKeys(self.root / "handled_lines", ["file_name", "line_no", "line_hash"])
+        self._counts = AppendTable(self.root / "line_counts")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = ingest_envelope_lines(self._handled.unseen(rows, ["file_name", "line_no"], batch), self._stamps)
+        lines = self._handled.unseen(rows.withColumn("line_hash", F.xxhash64("line_text")), batch)
+        fresh = ingest_envelope_lines(lines, self._stamps)
         with cached(fresh.withColumnsRenamed({"seq": "line_seq", "loaded_at": "appended_at"})) as outcomes:
-            order = ["appended_at", "file_name", "line_no", "event_id"]
-            handled = outcomes.select("file_name", "line_no", F.isnull("error_type").alias("is_accepted"))
+            counts = outcomes.groupBy("file_name").agg(
+                F.count_if(F.isnull("error_type")).alias("accepted_lines"), F.count("error_type").alias("skipped_lines")
+            )
             concurrently(
                 self.spark,
-                lambda: self.topic.publish(accepted(outcomes).drop("raw_text"), batch, order),
+                lambda: self.topic.publish(accepted(outcomes).drop("raw_text"), batch),
                 lambda: self.rejects.append(refused(outcomes).drop("event_id", "document"), batch),
-                lambda: self._handled.append(handled, batch),
+                lambda: self._handled.add(outcomes, batch),
+                lambda: self._counts.append(counts, batch),
             )
 
     def line_counts(self) -> DataFrame:
-        """The accepted and skipped lines of each file so far."""
-        return (
-            self._handled.read()
-            .groupBy("file_name")
-            .agg(
-                F.count_if("is_accepted").alias("accepted_lines"),
-                F.count_if(~F.col("is_accepted")).alias("skipped_lines"),
-            )
-        )
+        """The accepted and skipped lines under each file name so far."""
+        totals = (F.sum(name).alias(name) for name in ("accepted_lines", "skipped_lines"))
+        return self._counts.read().groupBy("file_name").agg(*totals)
+
+
+class TopicMirror(Stage):
+    """Fills the bronze topic with the records of another topic, unchanged."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.topic = FolderTopic(self.root / BRONZE_TOPIC)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.topic.append(rows, batch)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +13,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.locations import Location
 from cupel.operators.rollups import Rollup
-from cupel.rules import SILVER_RULES, SilverRules
+from cupel.rules import RETENTION_DAYS, SILVER_RULES, SilverRules
+from cupel.session import concurrently
 from cupel.sinks.rollups import RollupTable
+from cupel.sinks.tables import ExpiringTable
 from cupel.streaming.gold import GoldStage
-from cupel.streaming.ingestion import RequestIngestion
+from cupel.streaming.ingestion import RequestIngestion, TopicMirror
+from cupel.streaming.rollups import AnalyticsFeed
 from cupel.streaming.silver import SilverStage
 
 
 class LayeredFlow:
-    """Requests to bronze to silver to gold. Each stage reads the layer before it and keeps its own position."""
+    """Bronze to silver to gold. Each stage reads the layer before it and keeps its own position.
 
-    def __init__(self, spark: SparkSession, root: str, rules: SilverRules = SILVER_RULES) -> None:
+    The `intake` fills bronze, from requests or from another topic. With `analytics`, silver also feeds that topic.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rules: SilverRules = SILVER_RULES,
+        intake: type[RequestIngestion | TopicMirror] = RequestIngestion,
+        analytics: bool = False,
+    ) -> None:
         self.root = Location(spark, root)
-        self.bronze = RequestIngestion(spark, f"{root}/bronze")
+        self.bronze = intake(spark, f"{root}/bronze")
         self.silver = SilverStage(spark, f"{root}/silver", rules)
         self.gold = GoldStage(spark, f"{root}/gold")
+        self.analytics = AnalyticsFeed(spark, f"{root}/analytics")
+        has_feed = analytics or self.analytics.root.exists()
+        self._silver_consumers = [self.gold, self.analytics] if has_feed else [self.gold]
 
-    def start(self, requests: DataFrame, every: str) -> list[StreamingQuery]:
-        """Start all three stages side by side, each running a batch at the interval `every`."""
+    def start(self, arrivals: DataFrame, every: str) -> list[StreamingQuery]:
+        """Start all stages side by side, each running a batch at the interval `every`."""
         return [
-            self.bronze.start(requests, every),
+            self.bronze.start(arrivals, every),
             self.silver.start(self.bronze.topic.stream(), every),
-            self.gold.start(self.silver.topic.stream(), every),
+            *(stage.start(self.silver.topic.stream(), every) for stage in self._silver_consumers),
         ]
 
-    def drain(self, requests: DataFrame) -> None:
+    def drain(self, arrivals: DataFrame) -> None:
         """Carry all that the stream holds now through to gold, and return."""
-        self.bronze.drain(requests)
+        self.bronze.drain(arrivals)
         self.silver.drain(self.bronze.topic.stream())
-        self.gold.drain(self.silver.topic.stream())
+        drains = (partial(stage.drain, self.silver.topic.stream()) for stage in self._silver_consumers)
+        concurrently(self.root.spark, *drains)
+
+    def expire(self, as_of: datetime, retention_days: Mapping[str, int] = RETENTION_DAYS) -> list[ExpiringTable]:
+        """Apply each topic's retention to the batches that all its consumers have read, and return the topics.
+
+        This is safe while the stages run. Seen ids and running counts are kept elsewhere, and stay.
+        """
+        topics = {
+            "raw_log": (self.bronze.topic, [self.silver]),
+            "silver_log": (self.silver.topic, self._silver_consumers),
+            "dead_letter_log": (self.silver.dead_letters, []),
+            "analytics_log": (self.analytics.topic, []),
+        }
+        for name, (topic, consumers) in topics.items():
+            first_unread = min((stage.first_unread(topic) for stage in consumers), default=None)
+            topic.expire(as_of - timedelta(days=retention_days[name]), before=first_unread)
+        return [topic for topic, _ in topics.values()]
 
 
 class RecoveryDrill:
@@ -76,8 +111,10 @@ class RecoveryDrill:
         if summarized != stored:
             raise RuntimeError(f"after recovery the summary counts {summarized} events, but gold has {stored}")
 
+        seq_type = silver.schema["seq"].dataType
+
         def listed(destination: str, rows: DataFrame) -> DataFrame:
-            return rows.select("seq", F.lit(destination).alias("destination"), "event_id")
+            return rows.select(F.col("seq").cast(seq_type), F.lit(destination).alias("destination"), "event_id")
 
         return (
             listed("dead_letter", self.silver.dead_letters.read())

@@ -16,6 +16,7 @@ from cupel.operators.joins import key_filter
 from cupel.operators.validation import accepted, check_rules, dead_letters, for_routing
 from cupel.rules import SILVER_RULES, SilverRules
 from cupel.session import cached, concurrently
+from cupel.sinks.keyed import SeenKeys
 from cupel.sinks.tables import AppendTable
 from cupel.sinks.topics import FolderTopic
 from cupel.streaming.ingestion import BRONZE_TOPIC
@@ -64,24 +65,26 @@ class DeadLetterRedrive(Stage):
         self.topic = FolderTopic(self.root / BRONZE_TOPIC)
         self.redriven = AppendTable(self.root / "redriven_events")
         self.still_dead = AppendTable(self.root / "still_dead_letters")
-        self._handled = AppendTable(self.root / "handled_dead_letters")
+        self._handled = SeenKeys(self.root / "handled_dead_letters", ["seq"])
+        self._sent = SeenKeys(self.root / "redriven_ids", ["event_id"])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        repaired = repair(self._handled.unseen(rows, ["seq"], batch), self._rules)
+        repaired = repair(self._handled.unseen(rows, batch), self._rules)
         with cached(for_routing(repaired, "event_id", "json_text", *REPAIR_COLUMNS)) as checked:
             concurrently(
                 self.spark,
                 lambda: self._resend(accepted(checked).where(non_empty("event_id")).drop("payload"), batch),
                 lambda: self.still_dead.append(dead_letters(checked), batch),
-                lambda: self._handled.append(checked.select("seq"), batch),
+                lambda: self._handled.add(checked, batch),
             )
 
     def _resend(self, valid: DataFrame, batch: int) -> None:
         stored = self._gold.transform(key_filter(valid.select("event_id")))
         missing_from_gold = first_per_key(valid).join(stored, "event_id", "left_anti")
-        chosen = self.redriven.append_unseen(missing_from_gold, ["event_id"], batch)
+        self.redriven.append(self._sent.unseen(missing_from_gold, batch), batch)
+        chosen = self.redriven.read([batch])
         text, new_type = F.col("json_text"), {"event_type": F.col("event_type")}
         with_time = documents.with_members(text, {**new_type, "timestamp": F.col("timestamp_ms")})
         document = F.when(F.col("time_repaired"), with_time).otherwise(documents.with_members(text, new_type))
         events = chosen.select("event_id", "appended_at", F.col("seq").alias("letter_seq"), document.alias("document"))
-        self.topic.publish(events, batch, order=["letter_seq"])
+        concurrently(self.spark, lambda: self.topic.publish(events, batch), lambda: self._sent.add(chosen, batch))

@@ -61,4 +61,5 @@ def _write_ranges(rows: DataFrame, order: str, count: int, folder: Location) ->
         return
     ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="position", outputCol="range")
     numbered = ranges.transform(positioned).withColumn("range", F.format_string("%06.0f", "range"))
-    numbered.drop("position").write.partitionBy("range").parquet(folder.path)
+    # Rebalancing makes the number of files follow the bytes, rather than tasks times ranges.
+    numbered.drop("position").hint("rebalance", "range").write.partitionBy("range").parquet(folder.path)

@@ -11,13 +11,13 @@ from cupel.operators.decoding import identified_events
 from cupel.operators.dedup import last_per_key
 from cupel.operators.enrichment import business_rows
 from cupel.operators.validation import accepted, decode_for_table, validate_events
-from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS, EventTable
+from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS, TableSpec
 from cupel.sinks.journal import SEED_BATCH
 from cupel.sinks.rollups import RollupTable
 from cupel.sinks.topics import FolderTopic
 from cupel.streaming.stage import FirstArrivalStage
 
-_COUNTED = ("seq", "event_id", "event_type", "company_id", "timestamp_ms")
+_COUNTED = ("seq", "appended_at", "event_id", "event_type", "company_id", "timestamp_ms")
 _SCORED = (*_COUNTED, "data_quality_score", "business_context")
 
 
@@ -28,7 +28,7 @@ class RollupStage(FirstArrivalStage):
     """
 
     rollup: rollups.Rollup
-    summarizes: EventTable | None = None
+    summarizes: TableSpec | None = None
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -37,7 +37,7 @@ class RollupStage(FirstArrivalStage):
     def seed(self, stored: DataFrame) -> None:
         """Count the rows of a stored event table, and remember their ids as seen."""
         self._seed(
-            lambda: self.admitted.append(stored.select("event_id"), SEED_BATCH),
+            lambda: self.seen_ids.add(stored, SEED_BATCH),
             lambda: self.table.seed(rollups.in_stored_order(stored)),
         )
 
@@ -110,7 +110,7 @@ class AnalyticsFeed(RollupStage):
                 "appended_at": F.col("last_appended_at"),
             }
         )
-        self.topic.publish(messages, batch, order=["appended_at", "count_key"], key="count_key")
+        self.topic.publish(messages, batch, key="count_key")
 
     def last_published(self) -> DataFrame:
         """What a consumer of the topic knows by now: the last message under each key, decoded."""

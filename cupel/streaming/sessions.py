@@ -14,9 +14,11 @@ from cupel.operators import sessions
 from cupel.operators.decoding import identified_events
 from cupel.operators.joins import join_skewed
 from cupel.session import cached
-from cupel.sinks.tables import KeyedTable
+from cupel.sinks.keyed import KeyedTable
 from cupel.streaming.stage import FirstArrivalStage
 
+_SLOT_KEYS = (*sessions.LOGIN_KEYS, "slot")
+
 
 class UserSessionStage(FirstArrivalStage):
     """Keeps a table of each user's periods of activity. A late event can extend a period or bridge two."""
@@ -24,7 +26,7 @@ class UserSessionStage(FirstArrivalStage):
     def __init__(self, spark: SparkSession, root: str, gap_ms: int = 30 * MINUTE_MS) -> None:
         super().__init__(spark, root)
         self._gap_ms = gap_ms
-        self.sessions = KeyedTable(self.root / "user_sessions", (*sessions.USER_KEYS, "start_ms"))
+        self.sessions = KeyedTable(self.root / "user_sessions", (*sessions.USER_KEYS, "start_ms"), sessions.USER_KEYS)
 
     def decode(self, records: DataFrame) -> DataFrame:
         return identified_events(records, *sessions.USER_KEYS, "event_type", "timestamp_ms")
@@ -32,7 +34,7 @@ class UserSessionStage(FirstArrivalStage):
     def fold(self, events: DataFrame, batch: int) -> None:
         spans = sessions.activity_spans(events, self._gap_ms).withColumn("is_stored", F.lit(False))
         if self.sessions.is_written(before=batch):
-            stored = self.sessions.read(before=batch, near=events.select(*sessions.USER_KEYS))
+            stored = self.sessions.read_near(events, before=batch)
             spans = spans.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.sessions.upsert(sessions.merge_spans(spans, self._gap_ms), batch, delete_if="is_absorbed")
 
@@ -44,30 +46,30 @@ class LoginMatchStage(FirstArrivalStage):
         super().__init__(spark, root)
         self._within_ms = within_ms
         self.matches = KeyedTable(self.root / "login_matches", ["login_id"])
+        self._marks = KeyedTable(self.root / "logins_and_logouts", ["event_id"], _SLOT_KEYS)
 
     def decode(self, records: DataFrame) -> DataFrame:
         return identified_events(records, *sessions.LOGIN_KEYS, "event_type", "timestamp_ms")
 
     def fold(self, events: DataFrame, batch: int) -> None:
-        marks = sessions.logins_and_logouts(events)
-        if earlier := self.admitted.batches(before=batch):
-            same_sessions = self.admitted.read_near(earlier, marks.select(*sessions.LOGIN_KEYS))
-            marks = marks.unionByName(self._affected(sessions.logins_and_logouts(same_sessions), marks))
+        slot = F.floor(F.col("timestamp_ms") / self._within_ms)
+        marks = new = sessions.logins_and_logouts(events).withColumn("slot", slot)
+        self._marks.upsert(new, batch)
+        if self._marks.is_written(before=batch):
+            marks = new.unionByName(self._affected(new, batch))
         with cached(marks):
             self.matches.upsert(sessions.match_logouts(marks, self._within_ms), batch)
 
-    def _affected(self, waiting: DataFrame, new: DataFrame) -> DataFrame:
+    def _affected(self, new: DataFrame, batch: int) -> DataFrame:
         """The waiting logins whose match the new marks can change, and the logouts that those and new logins need.
 
         With time cut into slots as long as the matching period, a login sees only its own slot and the next.
         """
-        keys = [*sessions.LOGIN_KEYS, "slot"]
-        slot = F.floor(F.col("timestamp_ms") / self._within_ms)
         reached = (
             new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .withColumn("slot", slot + F.col("step"))
-            .groupBy(*keys)
+            .withColumn("slot", F.col("slot") + F.col("step"))
+            .groupBy(*_SLOT_KEYS)
             .agg(F.bool_or(F.col("step") <= 0).alias("reopens_logins"))
         )
-        nearby = join_skewed(waiting.withColumn("slot", slot), reached, keys, spread_by=["event_id"])
-        return nearby.where(F.col("reopens_logins") | ~F.col("is_login")).select(waiting.columns)
+        nearby = join_skewed(self._marks.read_near(reached, before=batch), reached, _SLOT_KEYS, spread_by=["event_id"])
+        return nearby.where(F.col("reopens_logins") | ~F.col("is_login")).select(new.columns)

@@ -12,8 +12,9 @@ from cupel.operators.rollups import COMPANY_TYPE_ACTIVITY
 from cupel.operators.validation import accepted, dead_letters, for_routing, validate_events
 from cupel.rules import SILVER_RULES, SilverRules
 from cupel.session import cached, concurrently
+from cupel.sinks.keyed import SeenKeys
 from cupel.sinks.rollups import RollupTable
-from cupel.sinks.tables import AppendTable
+from cupel.sinks.tables import ExpiringTable
 from cupel.sinks.topics import FolderTopic, record_columns
 from cupel.streaming.stage import Stage, start_query
 
@@ -24,15 +25,16 @@ SILVER_COLUMNS = ("event_id", "event_type", "user_id", "company_id", "timestamp_
 class SilverStage(Stage):
     """Validates raw records, keeps each id's first valid one, and publishes it scored and labelled.
 
-    Invalid records go to the dead letters and claim no id. The silver topic itself is the memory of seen ids, so
-    that memory survives a restart and cannot disagree with what was published.
+    Invalid records go to the dead letters and claim no id. The seen ids are taken from what was published, so they
+    cannot disagree with it, and they are kept apart, so they outlive the topic's retention.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: SilverRules = SILVER_RULES) -> None:
         super().__init__(spark, root)
         self._rules = rules
         self.topic = FolderTopic(self.root / "silver_topic")
-        self.dead_letters = AppendTable(self.root / "dead_letters")
+        self.dead_letters = ExpiringTable(self.root / "dead_letters", clock="created_at")
+        self.seen_ids = SeenKeys(self.root / "seen_ids", ["event_id"])
         self.activity = RollupTable(self.root, COMPANY_TYPE_ACTIVITY)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -42,10 +44,11 @@ class SilverStage(Stage):
                 lambda: self._publish(accepted(checked).drop("payload"), batch),
                 lambda: self.dead_letters.append(dead_letters(checked), batch),
             )
-        self.activity.fold(self.topic.read([batch]), batch)
+        new = self.topic.read([batch])
+        concurrently(self.spark, lambda: self.activity.fold(new, batch), lambda: self.seen_ids.add(new, batch))
 
     def _publish(self, valid: DataFrame, batch: int) -> None:
-        new = self.topic.unseen(first_per_key(valid), ["event_id"], batch)
+        new = self.seen_ids.unseen(first_per_key(valid), batch)
         records = new.withColumns(record_columns(F.col("event_id"), silver_document()))
         self.topic.append(records.drop("json_text"), batch)
 

@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cupel.locations import Location
 from cupel.operators.dedup import first_per_key
-from cupel.session import cached, concurrently, prepare
+from cupel.session import cached, concurrently, materialize, prepare
 from cupel.sinks.journal import SEED_TOKEN, Journal
-from cupel.sinks.tables import AppendTable
+from cupel.sinks.keyed import SeenKeys
+from cupel.sinks.tables import AppendTable, batch_of_file
+from cupel.sources.files import FILE_IDENTITY, list_files, read_json_lines
 
 logger = logging.getLogger(__name__)
 
@@ -50,8 +52,7 @@ class Stage(ABC):
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             self._once(f"stream-{query_id}-{micro_batch}", partial(self.apply, rows))
 
-        checkpoint = self.root / f"_checkpoints/{self.name}"
-        return start_query(stream.writeStream.foreachBatch(apply_micro_batch), checkpoint.path, every)
+        return start_query(stream.writeStream.foreachBatch(apply_micro_batch), self._checkpoint.path, every)
 
     def drain(self, stream: DataFrame) -> None:
         """Consume all that a stream holds now, and return."""
@@ -65,6 +66,32 @@ class Stage(ABC):
         """
         return self._once(f"{self.name}-{load_id or checksum(rows)}", partial(self.apply, rows))
 
+    def load_folder(self, folder: str, as_input: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> int:
+        """Like `load`, for the lines of a folder's new files. Files that were loaded before are not even opened."""
+        opened = SeenKeys(self.root / f"_opened_files/{self.name}", FILE_IDENTITY)
+        files = materialize(opened.unseen(list_files(self.spark, folder), self._journal.finished_before()))
+
+        def write(batch: int) -> None:
+            self.apply(as_input(read_json_lines(self.spark, folder, files)), batch)
+            opened.add(files, batch)
+
+        return self._once(f"{self.name}-files-{checksum(files)}", write)
+
+    def first_unread(self, topic: AppendTable) -> int:
+        """The first batch of the folder topic that this stage's stream has not finished, by its saved position."""
+        written, commits = topic.batches(), (self._checkpoint / "commits").glob("[0-9]*")
+        if not (written and commits):
+            return 0
+        taken = self.spark.read.json((self._checkpoint / "sources/0").path, "path string, batchId bigint")
+        done = taken.where(F.col("batchId") <= max(map(int, commits)))
+        same_file = F.substring_index("file_path", "/", -2) == F.substring_index("path", "/", -2)
+        unread = list_files(self.spark, topic.location.path).join(done, same_file, "left_anti")
+        return unread.agg(F.least(F.min(batch_of_file("file_path")), F.lit(written[-1] + 1))).first()[0]
+
+    @property
+    def _checkpoint(self) -> Location:
+        return self.root / f"_checkpoints/{self.name}"
+
     def _seed(self, *copies: Callable[[], None]) -> None:
         """Run the writes that start the outputs from existing rows, unless that has been done."""
         self._once(SEED_TOKEN, lambda _batch: concurrently(self.spark, *copies))
@@ -80,13 +107,14 @@ class Stage(ABC):
 class FirstArrivalStage(Stage):
     """A stage to which each event id matters once, with the values it first arrived with. Ids never expire.
 
-    The admitted events are a table rather than streaming state: `dropDuplicates` does not promise which copy in a
+    The seen ids are a table rather than streaming state: `dropDuplicates` does not promise which copy in a
     batch it keeps, and a columnar table of ids is far cheaper to hold for ever.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.admitted = AppendTable(self.root / "admitted_events")
+        self.seen_ids = SeenKeys(self.root / "seen_ids", ["event_id"])
 
     @abstractmethod
     def decode(self, records: DataFrame) -> DataFrame:
@@ -97,10 +125,15 @@ class FirstArrivalStage(Stage):
         """Bring the outputs up to date with events that have not been seen before."""
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        firsts = first_per_key(self.decode(rows))
+        self.admit(self.decode(rows), batch)
+
+    def admit(self, events: DataFrame, batch: int) -> None:
+        """Fold the first arrival of each new id among decoded events."""
+        firsts = first_per_key(events)
         with cached(firsts) if self.admitted.batches(before=batch) else nullcontext():
-            new = self.admitted.append_unseen(firsts, ["event_id"], batch)
-        self.fold(new, batch)
+            self.admitted.append(self.seen_ids.unseen(firsts, batch), batch)
+        new = self.admitted.read([batch])
+        concurrently(self.spark, lambda: self.fold(new, batch), lambda: self.seen_ids.add(new, batch))
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:

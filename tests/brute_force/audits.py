@@ -2,12 +2,11 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
-from decimal import Decimal
 
 from tests.brute_force import values as v
-from tests.brute_force.layers import event_objects
+from tests.brute_force.layers import event_objects, gold_after_load
 
-_KINDS = {str: "string", int: "number", Decimal: "number", bool: "boolean", dict: "object", list: "array"}
+_KINDS = {str: "string", int: "number", v.Number: "number", bool: "boolean", dict: "object", list: "array"}
 
 
 def linked_groups(links_of):
@@ -121,6 +120,42 @@ def archive_lookup(tables):
             yield lookup_id, wanted, copies[0].object_name, len(copies), *v.pick(event, "event_type company_id payload")
 
 
+def trace_events(tables):
+    raw = v.group(v.topic(tables.raw_log), lambda event: event.event_id) | {None: []}
+    passed = v.to_silver(v.topic(tables.raw_log))
+    silver = {event.event_id: event.seq for event in passed if event.event_id is not None}
+    gold = {row.event_id: (row.event_type, row.company_id) for row in gold_after_load(tables.gold_events, passed)}
+    archived = {row[1]: row for row in archive_lookup(tables)}
+    for lookup_id, wanted in _questions(tables):
+        errors = [v.failure(event) for event in raw.get(wanted, []) if v.failure(event)]
+        reached = {
+            "stored": wanted in gold,
+            "gold_reject": wanted in silver,
+            "dead_letter": raw.get(wanted),
+            "archived": wanted in archived,
+        }
+        outcome = next(filter(reached.get, reached), "unknown")
+        event = archived[wanted][4:6] if outcome == "archived" else gold.get(wanted, (None, None))
+        places = silver.get(wanted), archived[wanted][2] if wanted in archived else None
+        yield lookup_id, wanted, outcome, len(raw.get(wanted, [])), len(errors), [*errors, None][0], *places, *event
+
+
+def erase_company_data(tables, company="co_v4t8r1"):
+    def is_theirs(text):
+        event = v.decode(None, None, text)
+        return event.company_id == company if isinstance(event.value, dict) else company in text
+
+    stores = {
+        "gold_events": [(row.created_at, row.company_id == company) for row in tables.gold_events],
+        "business_events": [(row.created_at, row.company_id == company) for row in tables.business_events],
+        "archive_objects": [(row.last_modified, is_theirs(row.object_text)) for row in tables.archive_objects],
+    }
+    for name, fates in stores.items():
+        for day, rows in v.group(fates, lambda fate: fate[0].date()).items():
+            erased = sum(is_erased for _, is_erased in rows)
+            yield name, day, len(rows) - erased, erased
+
+
 def archive_fragment_search(tables):
     archived = _raw_archive(tables)
     for lookup_id, wanted in _questions(tables):

@@ -1,6 +1,7 @@
 """Bronze, silver and gold, and the direct load."""
 
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 from tests.brute_force import values as v
 from tests.brute_force.ingestion import bronze_events
@@ -26,9 +27,9 @@ def _hour_before_context(events):
         yield company, event_type, hour, context, *measures
 
 
-def _gold_after_load(stored, silver_log):
+def gold_after_load(stored, events):
     table = {row.event_id: row for row in stored}
-    for event in v.fit_for_gold(v.topic(silver_log)):
+    for event in v.fit_for_gold(events):
         row = table.setdefault(event.event_id, v.changed(event, created_at=event.clock, updated_at=event.clock))
         if v.pick(row, _PROCESSING) != v.pick(event, _PROCESSING):
             refreshed = {name: getattr(event, name) for name in _PROCESSING.split()}
@@ -98,7 +99,7 @@ def dead_letter_redrive(tables):
 
 
 def silver_to_gold(tables):
-    for row in _gold_after_load(tables.gold_events, tables.silver_log):
+    for row in gold_after_load(tables.gold_events, v.topic(tables.silver_log)):
         yield v.pick(
             row,
             "event_id event_type user_id company_id timestamp_ms processed_at ip_address user_agent session_id "
@@ -106,8 +107,38 @@ def silver_to_gold(tables):
         )
 
 
+def live_gold_selective_reads(tables):
+    for row in gold_after_load(tables.gold_events, v.topic(tables.silver_log)):
+        day_of_march = (row.timestamp_ms - v.millis(datetime(2025, 2, 28, tzinfo=UTC))) // 86_400_000
+        reads = {
+            "company": row.company_id == "co_w6n3z5",
+            "period": day_of_march in (23, 24),
+            "company_period": row.company_id == "co_k7m2q9" and 20 <= day_of_march < 27,
+        }
+        values = v.pick(row, f"event_id event_type company_id user_id timestamp_ms {_PROCESSING} created_at updated_at")
+        yield from ((name, *values) for name in filter(reads.get, reads))
+
+
+def expire_live_topics(tables):
+    raw = v.topic(tables.raw_log)
+    silver = v.to_silver(raw)
+    counted = (event for event in silver if event.event_id is not None and v.time_of(event.timestamp_ms))
+    hours = v.group(counted, lambda event: (event.event_type, v.hour(v.time_of(event.timestamp_ms))))
+    layers = {
+        "bronze": (raw, 7),
+        "silver": (silver, 30),
+        "dead_letter": (filter(v.failure, raw), 30),
+        "analytics": ([max(events, key=lambda event: event.clock) for events in hours.values()], 30),
+        "gold": (v.fit_for_gold(silver), 100_000),
+    }
+    for layer, (events, days) in layers.items():
+        oldest_kept = datetime(2025, 5, 2, 12, tzinfo=UTC) - timedelta(days=days)
+        kept = Counter(event.clock.date() for event in events if event.clock >= oldest_kept)
+        yield from ((layer, day, count) for day, count in kept.items())
+
+
 def deliver_to_database(tables):
-    for row in _gold_after_load([], tables.silver_log):
+    for row in gold_after_load([], v.topic(tables.silver_log)):
         yield v.pick(
             row,
             "event_id event_type user_id company_id timestamp_ms processed_at user_agent data_quality_score "
@@ -140,7 +171,7 @@ def gold_change_feed(tables):
 
 
 def gold_sink_stats(tables):
-    table = _gold_after_load(tables.gold_events, tables.silver_log)
+    table = gold_after_load(tables.gold_events, v.topic(tables.silver_log))
     applied = len(v.fit_for_gold(v.topic(tables.silver_log)))
     for context, count in Counter(row.business_context for row in table).items():
         yield context, count, len(table), applied

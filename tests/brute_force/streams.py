@@ -47,6 +47,34 @@ def stream_hourly_summary(tables):
         yield *key, *measures
 
 
+def _audit_times(rows):
+    clocks = [getattr(row, "created_at", None) or row.clock for row in rows]
+    return clocks[0], max(clocks)
+
+
+def deliver_hourly_summary(tables):
+    events = v.first_per_id(v.in_stored_order(tables.gold_events) + v.fit_for_gold(v.topic(tables.silver_log)))
+    return ((*key, *measures, *_audit_times(rows)) for key, measures, rows in hourly_rows(events) if key[-1])
+
+
+def deliver_business_rollups(tables):
+    events = _business_inserts(tables)
+    by_company, by_type = v.group(events, lambda row: row.company_id), v.group(events, lambda row: row.event_type)
+    for key, count, latest, score, contexts in _per_company(events):
+        yield "company_analytics", key, count, score, latest, contexts, None, None, *_audit_times(by_company[key])
+    for key, count, companies, score, occurred in _per_type(events):
+        yield "event_type_summary", key, count, score, None, None, companies, occurred, *_audit_times(by_type[key])
+
+
+def stream_dedup_within_horizon(tables):
+    last_arrival = {}
+    valid = (event for event in v.topic(tables.raw_log) if not v.failure(event))
+    for event in sorted(valid, key=lambda event: (event.clock, event.seq)):
+        if event.event_id not in last_arrival or event.clock - last_arrival[event.event_id] >= timedelta(days=7):
+            yield v.pick(event, "seq event_id event_type company_id clock")
+        last_arrival[event.event_id] = event.clock
+
+
 def hourly_summary_by_event_time(tables):
     for key, measures, rows in hourly_rows(v.in_stored_order(tables.gold_events), clock="timestamp_ms"):
         yield *key, *measures, sum(v.hour(v.time_of(row.processed_at)) != key[-1] for row in rows)

@@ -26,13 +26,20 @@ MAX_LENGTHS = {
 }
 
 
+class Number(Decimal):
+    """A JSON number with a fraction or an exponent, which remembers how it was written."""
+
+    def __init__(self, literal):
+        self.literal = literal
+
+
 def _refuse(constant):
     raise ValueError(constant)
 
 
 def parse(raw):
     try:
-        return json.loads(raw.decode() if isinstance(raw, bytes) else raw, parse_float=Decimal, parse_constant=_refuse)
+        return json.loads(raw.decode() if isinstance(raw, bytes) else raw, parse_float=Number, parse_constant=_refuse)
     except (TypeError, ValueError):
         return NOT_JSON
 
@@ -42,7 +49,11 @@ def as_object(value):
 
 
 def spelled(value):
-    return json.dumps(value, default=float, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{spelled(key)}:{spelled(member)}" for key, member in value.items()) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(spelled, value))}]"
+    return value.literal if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
 
 
 def text(value):
@@ -50,7 +61,7 @@ def text(value):
 
 
 def is_number(value):
-    return type(value) in (int, Decimal)
+    return type(value) in (int, Decimal, Number)
 
 
 def integer(value):

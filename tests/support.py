@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from cupel.operators.skew import SAMPLE_STRIDE_SETTING
 from cupel.session import prepare
-from cupel.sinks.tables import LARGE_TABLE_SETTING
+from cupel.sinks.keyed import LOOSE_BYTES_SETTING
 from cupel.sources.tables import SCHEMAS
 from tests.brute_force.values import NOT_JSON, parse
 
@@ -38,7 +38,7 @@ def session_with(spark, settings):
 
 def as_if_large(spark, **more):
     """A session in which a few dozen rows make a heavy key, every table is large, and no broadcast is automatic."""
-    settings = {SAMPLE_STRIDE_SETTING: 4, LARGE_TABLE_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    settings = {SAMPLE_STRIDE_SETTING: 4, LOOSE_BYTES_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
     return session_with(spark, {**settings, **more})
 
 

@@ -7,13 +7,17 @@ from datetime import timedelta
 import pytest
 
 from cupel import cli
+from cupel.analytics.inactivity import FEATURES, InactivityModel
+from cupel.jobs.retention import topic_by_day
 from cupel.jobs.strict_scan import BadLineError
 from cupel.locations import Location
 from cupel.rules import BUSINESS_EVENTS
 from cupel.sinks.database import Database, DatabaseTable
 from cupel.sinks.json_files import JsonExport
-from cupel.sinks.tables import AppendTable, KeyedTable
+from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.tables import AppendTable
 from cupel.sinks.versions import VersionedTable
+from cupel.sources.files import list_files, read_json_lines
 from cupel.streaming.rollups import CompanyAnalyticsStage
 from tests.support import START, call, event, record, values_of, write_files, write_table
 
@@ -103,12 +107,67 @@ def test_a_backfill_publishes_only_the_new_files_of_its_folder(cupel, here, tmp_
     ]
 
 
-def test_retention_keeps_the_boundary_and_a_second_run_removes_nothing(cupel, here, tmp_path):
-    records = [record(seq, None, after=timedelta(microseconds=seq)) for seq in (-1, 0, 10**12)]
+def test_a_new_file_under_an_old_name_is_published_and_a_hidden_one_is_reported(cupel, here, tmp_path, caplog):
+    texts = {"first/events.json": "{}\n", "second/events.json": '{"data": 1}\n', "copy/events.json": "{}\n"}
+    write_files(tmp_path, {**texts, "copy/_late.json": "{}\n", "copy/_SUCCESS": ""})
+    for folder in ("first", "second", "copy", "second"):
+        cupel(f"backfill --lines ~/{folder} --root ~/bronze")
+    ids = values_of(AppendTable(here / "bronze/bronze_topic").read(), "event_id")
+    assert len(ids) == len(set(ids)) == 2
+    assert [message.split()[0] for message in caplog.messages if "was skipped" in message] == ["_late.json"]
+
+
+def test_files_that_are_not_chosen_are_not_opened(spark, tmp_path):
+    write_files(tmp_path, {"new file%.jsonl": "{}\n", "loaded.jsonl.gz": "reading this would fail"})
+    chosen = list_files(spark, str(tmp_path)).where("file_size = 3")
+    assert values_of(read_json_lines(spark, str(tmp_path), chosen), "file_name") == ["new file%.jsonl"]
+
+
+def test_retention_keeps_the_boundary_and_later_rewrites_only_the_day_of_it(cupel, here, tmp_path):
+    records = [record(seq, None, after=timedelta(microseconds=seq)) for seq in (-1, 0, 10**11, 10**12)]
     write_table(tmp_path / "raw/0.parquet", "raw_log", records)
-    for source in ("~/raw", "~/kept/raw"):
-        cupel(f"expire --topics raw={source} --days raw=2 --as-of {(START + timedelta(2)).isoformat()} --output ~/kept")
-        assert values_of(VersionedTable(here / "kept/raw").read(), "seq") == [0, 10**12]
+
+    def expire(source, days):
+        as_of = (START + timedelta(days)).isoformat()
+        printed = cupel(f"expire --topics raw={source} --days raw=2 --as-of {as_of} --output ~/kept")
+        return values_of(topic_by_day(here / "kept/raw").read(), "seq"), printed
+
+    assert expire("~/raw", 2)[0] == expire("~/kept/raw", 2)[0] == [0, 10**11, 10**12]
+    kept, printed = expire("~/kept/raw", 3.5)
+    assert kept == [10**12]
+    assert "version=000001/log_day=2025-04-01" in printed
+    assert len(list(tmp_path.glob("kept/raw/*/log_day=2025-04-11"))) == 1
+
+
+def test_questions_are_answered_from_the_folders_of_a_flow(cupel, here, tmp_path):
+    payloads = [event("a"), event("b", company_id=None), event("c", event_type="nope"), event("e", company_id="other")]
+    write_table(tmp_path / "topic/0.parquet", "raw_log", [record(seq, body) for seq, body in enumerate(payloads)])
+    write_files(tmp_path, {"store/raw-events/2025/03/31/d.json": json.dumps(event("d"))})
+    cupel("silver --topic ~/topic --root ~/silver")
+    cupel("gold --topic ~/silver/silver_topic --root ~/gold")
+
+    def answers(command, *columns):
+        cupel(f"{command} --output ~/answers")
+        return dict(values_of(VersionedTable(here / "answers").read(), *columns))
+
+    asked = "--ids a b c d --topic ~/topic --table ~/gold/gold_events"
+    statuses = answers(f"status {asked} --letters ~/silver/dead_letters", "wanted_id", "status")
+    assert list(statuses.values()) == ["processed", "accepted", "rejected", "unknown"]
+    outcomes = answers(f"trace {asked} --silver ~/silver --objects ~/store", "wanted_id", "outcome")
+    assert list(outcomes.values()) == ["stored", "gold_reject", "dead_letter", "archived"]
+    assert answers("lookup --ids a d --objects ~/store", "wanted_id", "company_id") == {"d": "acme"}
+    selected = f"events --table ~/gold/gold_events --company acme --end {START.isoformat()}"
+    assert answers(selected, "event_id", "company_id") == {"a": "acme"}
+
+    assert "silver_topic/batch-0000000001" in cupel("expire-flow --root ~")
+    stores = "--table ~/gold/gold_events --business-table @/business_events.parquet --objects ~/store"
+    cupel(f"erase --companies acme {stores} --output ~/erased")
+    assert values_of(VersionedTable(here / "erased/gold_events").read(), "event_id") == ["e"]
+
+
+def test_a_plan_saves_its_model_where_it_is_told(spark, cupel, tmp_path):
+    cupel("query company_inactivity_risk --data @ --model-dir ~/model")
+    assert set(InactivityModel.load(spark, str(tmp_path / "model")).weights) == set(FEATURES)
 
 
 def test_a_real_archive_is_listed_and_packed(cupel, here, tmp_path):

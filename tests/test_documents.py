@@ -78,3 +78,25 @@ def test_setting_members_keeps_the_others_and_repeats_no_key(spark):
         assert json.dumps(json.loads(after), sort_keys=True) == json.dumps(expected, sort_keys=True)
         assert len(json.loads(after, object_pairs_hook=list)) == len(expected)
         assert len(after.splitlines()) == 1
+
+
+NUMBERS = ["153.0", "19.90", "1e400", "-2E-7", "9" * 43, "12345678901234567890.2", "0.00001", "10000000.5", "-0.0", "2.5"]
+
+
+def test_both_readers_give_numbers_as_they_were_sent(spark):
+    texts = [f'{{"s": "a\\", 1.0,", "n": {number}, "list": [7, {number}]}}' for number in NUMBERS]
+    whole, flat = documents.parse_value(F.col("text")), documents.parse_object(F.col("text"), {"n": "string"})
+    number = documents.member(whole, "n")
+    read = (flat["n"], documents.as_text(number), documents.kind(number), documents.is_string(number))
+    assert [tuple(row) for row in evaluate(spark, texts, *read, documents.json_text(whole))] == [
+        (number, number, "number", False, f'{{"list":[7,{number}],"n":{number},"s":"a\\", 1.0,"}}') for number in NUMBERS
+    ]
+    assert_read_like_python(spark, ["[01.0]", "[1.0.0]", "[-.10]", "[1.0e]", "{1.0}", "{1.0:1}", "[+1.0]", "[1.0 1.0]"])
+
+
+def test_only_a_real_top_level_key_makes_an_object_be_rewritten(spark):
+    texts = ['{"z": 1.50, "last_k": 0, "a": {"k": 1}}', '{"z": [1.50, 1e400], "k": 0}']
+    assert [row[0] for row in evaluate(spark, texts, documents.with_members(F.col("text"), {"k": F.lit(2)}))] == [
+        '{"z": 1.50, "last_k": 0, "a": {"k": 1},"k":2}',
+        '{"z":[1.50,1e400],"k":2}',
+    ]

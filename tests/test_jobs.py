@@ -1,12 +1,15 @@
 """What the maintenance jobs write, beyond the reports they return."""
 
 from cupel.jobs.compaction import compact_archive
+from cupel.jobs.erasure import erase_companies
 from cupel.jobs.gold_upkeep import partition_by_month, rescore
 from cupel.locations import Location
+from cupel.operators.schema_checks import daily_schema_fit
 from cupel.sinks.versions import VersionedTable
 from cupel.sources.tables import read_table
+from tests.brute_force.audits import erase_company_data
 from tests.brute_force.layers import event_objects
-from tests.support import load_tables, values_of
+from tests.support import assert_same_rows, load_tables, record, registry, table_of, values_of
 
 
 def test_rescoring_keeps_everything_else_and_leaves_nothing_to_correct(spark, messy_dir, tmp_path):
@@ -34,3 +37,24 @@ def test_compaction_keeps_whole_objects_and_gives_the_same_archive_again(spark,
         kept, quarantined = (VersionedTable(root / name).read() for name in ("events", "quarantine"))
         assert values_of(kept, "object_name", "object_text") == sorted(newest.values())
         assert values_of(quarantined, "object_name") == sorted(row.seq for row in objects if not row.event_id)
+
+
+def test_erasure_keeps_all_other_rows_and_a_second_run_erases_nothing(spark, messy_dir, tmp_path):
+    names, root = ("gold_events", "business_events", "archive_objects"), Location(spark, str(tmp_path))
+    gold, *_ = stores = [read_table(spark, messy_dir, name) for name in names]
+    report = erase_companies(*stores, ["acme"], root.path)
+    assert_same_rows(report.toArrow(), erase_company_data(load_tables(messy_dir), "acme"))
+
+    kept = [VersionedTable(root / name).read() for name in names]
+    assert values_of(kept[0], *gold.columns) == values_of(gold.where("company_id != 'acme'"), *gold.columns)
+    for rollup in ("hourly_summary", "company_analytics"):
+        assert {"acme", "acme "} & set(values_of(VersionedTable(root / rollup).read(), "company_id")) == {"acme "}
+    assert sum(values_of(VersionedTable(root / "event_type_summary").read(), "total_count")) == kept[1].count()
+    assert not any(values_of(erase_companies(*kept, ["acme"], root.path), "erased_rows"))
+
+
+def test_a_registry_of_any_size_is_fitted(spark):
+    texts = (f'{{"fields": [{{"name": "k{number}", "type": "long"}}]}}' for number in range(1_200))
+    records = table_of(spark, "raw_log", [record(0, {"k1100": 1}), record(1, {"k1100": "1"}), record(2, None)])
+    fitting = dict(values_of(daily_schema_fit(records, registry(spark, *texts)), "schema_id", "fitting_records"))
+    assert fitting == {number: int(number == 1_100) for number in range(1_200)}

@@ -1,5 +1,6 @@
 """The models on held-out data, and their independence of later rows and of the table's layout."""
 
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +10,12 @@ from cupel.analytics.estimates import heavy_partition_keys, stratified_sample
 from cupel.analytics.forecast import forecast_week
 from cupel.analytics.inactivity import InactivityModel
 from cupel.analytics.segments import segment_companies
+from cupel.analytics.type_suggestions import suggest_types
 from cupel.plans import models
 from cupel.sources.tables import read_table
 from tests import guarantees
 from tests.brute_force.values import TYPES
-from tests.support import load_tables, values_of
+from tests.support import load_tables, record, table_of, values_of
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +41,22 @@ def test_suggestions_recover_types_that_were_only_misspelled(spark, data_root):
     assert sum(hits) >= 0.7 * len(hits)
 
 
+def test_a_rare_and_long_clue_counts_among_thousands_of_commoner_ones(spark):
+    label = "long" * 10
+    common = spark.range(10_000).selectExpr("'USER_LOGIN' AS event_type", "to_json(map(id % 5000, 1)) AS metadata")
+    rare = [("USER_LOGIN", '{"how": "typed"}'), ("USER_LOGOUT", f'{{"how": "{label}"}}')]
+    letters = table_of(spark, "dead_letter_log", [record(0, {"metadata": {"how": label}})])
+    suggested = suggest_types(common.union(spark.createDataFrame(rare, common.schema)), letters)
+    assert values_of(suggested, "suggested_type") == ["USER_LOGOUT"]
+
+
+def test_the_forecast_learns_from_weeks_long_past(spark):
+    start = models.FORECAST_START
+    past = [("USER_LOGIN", start - timedelta(weeks=age)) for age in range(9, 13)]
+    forecast = forecast_week(spark.createDataFrame(past, "event_type string, created_at timestamp"), start)
+    assert values_of(forecast.where("predicted_events > 0"), "date_hour") == [start.replace(tzinfo=None)]
+
+
 def test_risk_ignores_later_rows_and_survives_saving(spark, gold, tmp_path):
     cutoff = models.INACTIVITY_CUTOFF
     past = gold.where(F.col("created_at") < cutoff).repartition(5)

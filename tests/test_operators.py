@@ -52,10 +52,15 @@ def test_rows_are_numbered_without_gaps(skewed):
 
 
 def test_the_sample_is_bounded(large):
-    sample = sample_heavy_keys(large.range(100_000).selectExpr("id % 2 AS key"), ["key"])
+    sample = sample_heavy_keys(large.range(5 * MAX_SAMPLES).selectExpr("id % 2 AS key"), ["key"])
     assert sum(map(len, sample.values())) == MAX_SAMPLES
 
 
+def test_a_key_is_heavy_by_its_rows_however_small_its_share(large):
+    rows = large.range(4_000_000).selectExpr("greatest(id, 60) AS key")
+    assert len(sample_heavy_keys(rows, ["key"])) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_join(large, skewed, how):
     partners = large.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), (None, 4)], "key string, partner int")

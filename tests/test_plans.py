@@ -64,8 +64,8 @@ class Run:
 
 
 @pytest.fixture(scope="module", params=os.environ.get("TEST_DATA_SETS", "sf0.01 messy empty").split())
-def run(request, spark, data_root, messy_dir, tmp_path_factory):
-    session, folder = spark, data_root / request.param
+def run(request, spark, messy_dir, tmp_path_factory):
+    session = spark
     if request.param == "messy":
         # Topics are replayed in about three batches, with a restart after each.
         batch_bytes = (messy_dir / "silver_log.parquet").stat().st_size // 3
@@ -73,6 +73,8 @@ def run(request, spark, data_root, messy_dir, tmp_path_factory):
     elif request.param == "empty":
         folder = tmp_path_factory.mktemp("empty")
         write_empty_tables(folder)
+    else:
+        folder = request.getfixturevalue("data_root") / request.param
     selected = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = [params["name"] for params in selected if params.get("run") == request.param and "name" in params]
     pool = ThreadPoolExecutor(6)
@@ -106,7 +108,7 @@ def test_plan_keeps_its_guarantees(run, name):
 
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_pairs_no_rows_and_runs_no_python_per_row(run, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", run.outcome(name).physical_plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InPandas", run.outcome(name).physical_plan)
 
 
 def test_assigned_ids_are_distinct_across_all_ways_in(run):

@@ -1,5 +1,6 @@
 """Tables, the journal and the database behave well when a write fails or is repeated."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,12 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cupel.locations import Location
-from cupel.operators.upserts import collapse
+from cupel.operators.upserts import collapse_changes
 from cupel.operators.validation import accepted, decode_for_table
 from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS
-from cupel.sinks.database import DIALECTS, Database, DatabaseTable, create_statement, upsert_statement
+from cupel.sinks.database import DIALECTS, Database, DatabaseTable, create_statement, upsert_statement, upsert_together
 from cupel.sinks.journal import SEED_TOKEN, BatchOrderError, Journal
-from cupel.sinks.tables import AppendTable, EmptyTableError, KeyedTable
+from cupel.sinks.keyed import KeyedTable
+from cupel.sinks.tables import AppendTable, EmptyTableError
 from cupel.sinks.topics import as_kafka_rows, record_columns
 from cupel.sinks.versions import PartitionedTable, VersionedTable
 from tests.support import record, silver_event, table_of, values_of
@@ -113,9 +115,9 @@ def database_table(spark):
     return table
 
 
-def gold_rows(spark, *events):
-    records = table_of(spark, "silver_log", [record(seq, event) for seq, event in enumerate(events)])
-    return collapse(accepted(decode_for_table(records, GOLD_EVENTS)), GOLD_EVENTS)
+def gold_rows(spark, *events, first_seq=0):
+    records = table_of(spark, "silver_log", [record(seq, event) for seq, event in enumerate(events, first_seq)])
+    return collapse_changes(accepted(decode_for_table(records, GOLD_EVENTS)), GOLD_EVENTS)
 
 
 def test_a_database_batch_is_atomic_and_repeatable(spark, database_table):
@@ -125,7 +127,7 @@ def test_a_database_batch_is_atomic_and_repeatable(spark, database_table):
     with pytest.raises(Py4JJavaError):
         database_table.upsert(batch.withColumn("company_id", overlong))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        database_table.upsert(batch.union(batch.where("event_id = 'a '").withColumn("seq", F.lit(9))))
+        database_table.upsert(batch.union(batch.where("event_id = 'a '")))
     assert values_of(database_table.read(), "event_id", "user_id", "business_context") == [("a", "first", "billing")]
 
     for _ in range(2):
@@ -134,6 +136,26 @@ def test_a_database_batch_is_atomic_and_repeatable(spark, database_table):
         assert stored == [("a", "first", None), ("a ", None, "billing")]
 
 
+def test_only_a_change_moves_the_update_time_in_the_database(spark, database_table):
+    same, changed, restored = (silver_event(name, business_context=None) for name in "abc")
+    database_table.upsert(gold_rows(spark, same, changed, restored))
+    later = [same, {**changed, "processed_at": 7}, {**changed, "processed_at": 7}, silver_event("c"), restored]
+    for _ in range(2):
+        database_table.upsert(gold_rows(spark, *later, first_seq=10))
+        assert values_of(database_table.read(), "event_id", F.second("updated_at")) == [("a", 0), ("b", 11), ("c", 14)]
+
+
+def test_two_tables_take_a_batch_together_or_not_at_all(spark):
+    database = Database.of_session(spark)
+    one, other = tables = [DatabaseTable(spark, database, replace(GOLD_EVENTS, name=name)) for name in ("t1", "t2")]
+    for table in tables:
+        table.create()
+    rows = gold_rows(spark, silver_event("a"))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        upsert_together({one: rows, other: rows.union(rows)})
+    assert [table.read().count() for table in tables] == [0, 0]
+
+
 def test_rows_that_a_retried_task_staged_twice_are_staged_afresh(spark, database_table, monkeypatch):
     stage, copies = DatabaseTable._stage, iter([2, 1])
 

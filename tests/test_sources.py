@@ -1,6 +1,7 @@
 """Folders of real files, Kafka rows and the registry."""
 
 import os
+from datetime import timedelta
 
 import pytest
 
@@ -36,10 +37,11 @@ def test_a_folder_tree_is_listed_at_every_depth(spark, tmp_path):
     ]
 
 
-def test_kafka_rows_get_distinct_positions_that_follow_their_offsets(spark):
-    rows = [(b"k", b"c", 0, 8, START), (b"k", b"a", 0, 7, START), (b"j", b"b", 2, 7, START)]
+def test_kafka_rows_get_distinct_positions_by_time_then_partition_and_offset(spark):
+    rows = [(b"k", b"b", 0, 10**17, START), (b"k", b"a", 0, 7, START), (b"j", b"c", 2, 7, START)]
+    rows.append((b"i", b"d", 1, 0, START + timedelta(milliseconds=1)))
     kafka = spark.createDataFrame(rows, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
-    assert list(dict(values_of(from_kafka_rows(kafka), "seq", "payload")).values()) == [b"a", b"b", b"c"]
+    assert list(dict(values_of(from_kafka_rows(kafka), "seq", "payload")).values()) == [b"a", b"b", b"c", b"d"]
 
 
 def test_kafka_addresses():

@@ -4,6 +4,7 @@ The events and the damaged payloads are made up for these tests.
 """
 
 import json
+import os
 from datetime import timedelta
 from decimal import Decimal
 
@@ -18,14 +19,25 @@ from cupel.streaming.alerts import ErrorRateAlerts
 from cupel.streaming.direct import DirectLoad
 from cupel.streaming.gold import GapFill, GoldStage
 from cupel.streaming.horizon import HorizonDedupStage
-from cupel.streaming.ingestion import EnvelopeBackfill, RequestIngestion
+from cupel.streaming.ingestion import EnvelopeBackfill, RequestIngestion, TopicMirror
 from cupel.streaming.layers import LayeredFlow
 from cupel.streaming.redrive import DeadLetterRedrive
-from cupel.streaming.rollups import AnalyticsFeed
+from cupel.streaming.rollups import AnalyticsFeed, CompanyTypeActivityStage
 from cupel.streaming.sessions import LoginMatchStage, UserSessionStage
 from cupel.streaming.silver import SilverStage
 from tests.brute_force.values import CONTEXT_STAMP, millis
-from tests.support import START, call, event, record, registry, silver_event, table_of, values_of, write_table
+from tests.support import (
+    START,
+    as_if_large,
+    call,
+    event,
+    record,
+    registry,
+    silver_event,
+    table_of,
+    values_of,
+    write_table,
+)
 
 MINUTE, HOUR = 60_000, 3_600_000
 
@@ -204,11 +216,60 @@ def test_an_alert_is_held_once_and_withdrawn_when_good_records_dilute_it(produce
     assert producer.run(ErrorRateAlerts, *[event("a")] * 4).alerts.read().isEmpty()
 
 
-def test_ids_are_remembered_across_restarts_and_forgotten_after_the_horizon(producer):
-    producer.run(HorizonDedupStage, event("a"), event("a"), after=timedelta(0))
-    producer.run(HorizonDedupStage, event("a"), event("b"), after=timedelta(days=7, microseconds=-1))
-    stage = producer.run(HorizonDedupStage, event("a"), event("b"), after=timedelta(days=8))
-    assert values_of(stage.topic.read(), "seq", "event_id") == [(0, "a"), (3, "b"), (4, "a")]
+def test_ids_are_remembered_across_restarts_and_forgotten_after_the_horizon(spark, tmp_path):
+    producer = Producer(as_if_large(spark), tmp_path)
+    producer.run(HorizonDedupStage, event("a"), event("a"), event("b"), event("c"), after=timedelta(0))
+    producer.run(HorizonDedupStage, event("a"), after=timedelta(days=7, microseconds=-1))
+    producer.run(HorizonDedupStage, *map(event, "abdefg"), after=timedelta(days=7))
+    stage = producer.run(HorizonDedupStage, event("a"), after=timedelta(days=14))
+    passed = values_of(stage.topic.read().where("event_id < 'd'"), "seq", "event_id")
+    assert passed == [(0, "a"), (2, "b"), (3, "c"), (6, "b"), (11, "a")]
+    assert "c" not in values_of(stage.last_arrivals.read(), "event_id")
+
+
+def test_a_file_that_comes_late_with_an_old_time_is_read_and_takes_its_place_by_position(producer):
+    producer.sent = 10
+    producer.run(CompanyTypeActivityStage, event("b", timestamp=2))
+    producer.run(CompanyTypeActivityStage, event("c", timestamp=1))
+    write_table(producer.topic / "restored.parquet", "raw_log", [record(0, event("a", timestamp=3))])
+    os.utime(producer.topic / "restored.parquet", (0, 1_000))
+    activity = producer.run(CompanyTypeActivityStage).table.read()
+    assert values_of(activity, "event_count", "first_seen", "last_seen") == [(3, 3, 1)]
+
+
+def test_an_earlier_request_in_a_later_file_is_still_the_first(spark, tmp_path):
+    flow = LayeredFlow(spark, str(tmp_path / "layers"))
+    for request_id in (50, 10):
+        captured = call(request_id, "/events", {"event_type": "USER_LOGIN", "company_id": "acme"})
+        write_table(tmp_path / f"requests/{request_id}.parquet", "api_requests", [captured])
+        flow.drain(stream_parquet(spark, str(tmp_path / "requests"), SCHEMAS["api_requests"]))
+    times = values_of(flow.gold.summary.read(), "first_event_timestamp", "last_event_timestamp")
+    assert times == [(millis(START) + 10_000, millis(START) + 50_000)]
+
+
+def test_numbers_in_an_envelope_are_published_as_they_were_sent(spark, tmp_path):
+    envelope = f'{{"data":{{"amount":153.0,"id":{"7" * 43},"rate":1e400}}}}'
+    stage = RequestIngestion(spark, str(tmp_path), "/collect")
+    stage.load(table_of(spark, "api_requests", [{**call(1, "/collect", None), "body": f"[{envelope}]"}]))
+    assert values_of(stage.topic.read(), "payload")[0].decode().endswith(f'"original_event":{envelope}}}')
+
+
+def test_records_expire_only_once_they_are_read_and_their_ids_stay_known(producer):
+    flow = LayeredFlow(producer.spark, producer.root, intake=TopicMirror)
+
+    def arrive(*events):
+        producer.send(*events)
+        flow.bronze.drain(stream_topic(producer.spark, str(producer.topic)))
+
+    arrive(event("a"))
+    flow.silver.drain(flow.bronze.topic.stream())
+    flow.gold.drain(flow.silver.topic.stream())
+    arrive(event("a"), event("b"))
+    flow.expire(START + timedelta(days=100))
+    assert (values_of(flow.bronze.topic.read(), "seq"), values_of(flow.silver.topic.read(), "seq")) == ([1, 2], [])
+    assert [folder[-2:] for folder in flow.bronze.topic.expired_folders()] == ["01"]
+    flow.silver.drain(flow.bronze.topic.stream())
+    assert values_of(flow.silver.topic.read(), "event_id") == ["b"]
 
 
 def test_a_late_event_bridges_two_sessions(producer):

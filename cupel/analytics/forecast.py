@@ -79,4 +79,6 @@ def _typical(counts: DataFrame, keys: Sequence[str], weeks: int, decay: float, n
     events = F.aggregate(kept, F.lit(0.0), lambda total, week: total + week["weight"] * week["events"])
     weight = F.aggregate(kept, F.lit(0.0), lambda total, week: total + week["weight"])
     by_week = F.map_from_entries(F.collect_list(F.struct("week", "events"))).alias("by_week")
-    return counts.groupBy(*keys).agg(by_week).select(*keys, F.try_divide(events, weight).alias(name))
+    # Multiples of a power of two add up exactly, so the order of later sums cannot change the forecast.
+    mean = F.round(F.try_divide(events, weight) * 2**16) / 2**16
+    return counts.groupBy(*keys).agg(by_week).select(*keys, mean.alias(name))

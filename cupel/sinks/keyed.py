@@ -146,15 +146,18 @@ class KeyedTable:
         """The rows of the parts, the oldest in a scan of its own. With `wanted`, snapshots give only its partners."""
         snapshots = [part for part in parts if part.buckets and wanted is not None]
         if snapshots:
-            hashes = materialize(wanted.select(self._hash).distinct().hint("rebalance")).hint("shuffle_hash")
-            scans = [self._buckets_of(part).join(hashes, "_hash", "left_semi").drop("_hash") for part in snapshots]
+            hashes = materialize(wanted.select(self._hash).distinct())
+            scans = [self._partners_in(snapshot, hashes) for snapshot in snapshots]
         else:
             scans = [self._scan(parts[:1])]
         return [*scans, self._scan(rest)] if (rest := parts[len(scans) :]) else scans
 
-    def _buckets_of(self, snapshot: Part) -> DataFrame:
+    def _partners_in(self, snapshot: Part, hashes: DataFrame) -> DataFrame:
+        """Each bucket is streamed past its share of the hashes, so it is neither shuffled nor sorted."""
         schema = self._scan([snapshot]).select("*", self._hash).schema
-        return read_bucketed(self.location / snapshot.folder, schema, "_hash", snapshot.buckets)
+        stored = read_bucketed(self.location / snapshot.folder, schema, "_hash", snapshot.buckets)
+        wanted = hashes.repartition(snapshot.buckets, "_hash").hint("shuffle_hash")
+        return stored.join(wanted, "_hash", "left_semi").drop("_hash")
 
     def _overlay(self, scans: Sequence[DataFrame], part_count: int) -> DataFrame:
         """The oldest part, which is the largest, is only filtered by the changed keys and never regrouped."""

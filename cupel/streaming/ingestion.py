@@ -116,9 +116,10 @@ class EnvelopeBackfill(Stage):
             counts = outcomes.groupBy("file_name").agg(
                 F.count_if(F.isnull("error_type")).alias("accepted_lines"), F.count("error_type").alias("skipped_lines")
             )
+            events = accepted(outcomes).drop("raw_text").sortWithinPartitions("file_name", "line_no")
             concurrently(
                 self.spark,
-                lambda: self.topic.publish(accepted(outcomes).drop("raw_text"), batch),
+                lambda: self.topic.publish(events, batch),
                 lambda: self.rejects.append(refused(outcomes).drop("event_id", "document"), batch),
                 lambda: self._handled.add(outcomes, batch),
                 lambda: self._counts.append(counts, batch),

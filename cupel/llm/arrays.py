@@ -65,7 +65,8 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def as_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The rows of a ragged array as binary values."""
     offsets = pa.array(bounds * data.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data.tobytes())])
+    values = pa.py_buffer(np.ascontiguousarray(data))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, values])
 
 
 def as_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

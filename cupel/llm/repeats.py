@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import as_binary, as_lists, bounds_of, bytes_of, in_slabs, list_sizes, opens_run, ranges
+from cupel.llm.arrays import (
+    as_binary,
+    as_lists,
+    bounds_of,
+    bytes_of,
+    in_slabs,
+    list_sizes,
+    opens_run,
+    ranges,
+    row_sums,
+    scramble,
+)
 from cupel.llm.frames import boxed, per_slab, unboxed
 from cupel.llm.words import Words, run_hashes
 from cupel.session import materialize
@@ -40,9 +52,10 @@ _PROBE = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("start", "<i4")])
 _EXTENSION = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("version", "<i4")])
 
 _PARCEL_SCHEMA = "shard bigint, records binary"
-_CUT_SCHEMA = "struct<text string, n_words bigint, n_removed bigint, repeats array<struct<start int, end int>>>"
+_SPANS_TYPE = "array<struct<start int, end int>>"
+_CUT_TYPE = "struct<text string, n_words bigint, n_removed bigint>"
 
-# For each record of a slab: the record, its shard, whether it is marked already, and whether its shard must see it.
+# A slab's records, the hashes that choose their shards, which are marked already, and which their shards must see.
 _Offers = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -59,27 +72,32 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, shard_bytes: int = _SHA
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     block = (min_words + 1) // 2
+    # A block lies in this many windows of the shortest repeat's length.
+    extents = min_words - block + 1
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
-    shards = max(1, math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes))
-    hits = materialize(_exchange(texts, lambda slab: _probes(slab, block, shards), _hits_among, _PROBE))
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(math.ceil(text_bytes / shard_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    probing = _Exchange(_PROBE, shards, lambda slab: _probes(slab, block), _hits_among, reach=extents)
+    extending = _Exchange(
+        _EXTENSION, shards, lambda slab: _extensions(slab, extents, min_words), _repeats_among, reach=min_words
+    )
+    hits = materialize(probing.spans_of(texts))
 
     # Both joins take the rows in the same shape and by the same key, so that the texts are shuffled only once.
     rows, doc_id, version = boxed(docs), F.col("row.doc_id").cast("bigint"), F.hash("row.text")
     struck = rows.join(hits, doc_id == hits["doc_id"], "left").withColumn("version", version)
-    repeated = _exchange(
-        struck, lambda slab: _extensions(slab, block, min_words, shards), _repeats_among, _EXTENSION, _with_hits
-    )
-    by_version = repeated.groupBy(F.col("doc_id").alias("owner")).agg(
-        F.map_from_entries(F.collect_list(F.struct("version", "starts"))).alias("starts")
-    )
-    cut = per_slab(
-        lambda slab, starts: _cut(slab, starts, min_words), _CUT_SCHEMA, F.col("row.text"), F.col("starts")[version]
+    repeated = (
+        extending.spans_of(struck, _with_hits)
+        .groupBy(F.col("doc_id").alias("owner"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("version", "spans"))).alias("by_version"))
     )
-    results = rows.join(by_version, doc_id == F.col("owner"), "left").withColumn("cut", cut)
-    return unboxed(results, **{name: F.col("cut")[name] for name in results.schema["cut"].dataType.names})
+    repeats = F.coalesce(F.col("by_version")[version], F.array())
+    cut = per_slab(_cut, _CUT_TYPE, F.col("row.text"), repeats)
+    results = rows.join(repeated, doc_id == F.col("owner"), "left").withColumn("cut", cut)
+    return unboxed(results, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")}, repeats=repeats)
 
 
-def _probes(slab: pa.RecordBatch, block: int, shards: int) -> _Offers:
+def _probes(slab: pa.RecordBatch, block: int) -> _Offers:
     """Every rolling window. Those that two documents of the slab share count as hits without asking."""
     words = Words.of(slab["text"])
     counts = np.maximum(words.counts - block + 1, 0)
@@ -92,7 +110,7 @@ def _probes(slab: pa.RecordBatch, block: int, shards: int) -> _Offers:
     equal = _EqualKeys(hashes)
     is_later = equal.is_above_least(probes["doc_id"])
     probes["key"] = (hashes.astype(np.uint32) << 1) | equal.any_of(probes["start"] % block == 0)
-    return probes, (hashes >> 32) % shards, equal.any_of(is_later), ~is_later
+    return probes, hashes >> 32, equal.any_of(is_later), ~is_later
 
 
 def _hits_among(probes: np.ndarray) -> np.ndarray:
@@ -103,18 +121,16 @@ def _hits_among(probes: np.ndarray) -> np.ndarray:
 
 def _with_hits(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = batch.drop_columns("row").append_column("text", batch["row"].field("text"))
-    return texts.filter(batch["starts"].is_valid())
+    return texts.filter(batch["spans"].is_valid())
 
 
-def _extensions(slab: pa.RecordBatch, block: int, min_words: int, shards: int) -> _Offers:
+def _extensions(slab: pa.RecordBatch, extents: int, min_words: int) -> _Offers:
     """Every window of `min_words` that holds a hit. A repeat of a smaller id in the slab is settled here."""
     words = Words.of(slab["text"])
-    text, hit = _unpack_starts(slab["starts"])
-    firsts = np.maximum(hit + block - min_words, 0)
-    ends = np.minimum(hit, words.counts[text] - min_words) + 1
-    firsts, ends = _union(words.bounds[text] + firsts, words.bounds[text] + ends)
-    positions = ranges(firsts, ends - firsts)
-    text = np.searchsorted(words.bounds, positions, side="right") - 1
+    text, firsts, ends = _unpack_spans(slab["spans"])
+    firsts = np.maximum(firsts - extents + 1, 0)
+    counts = np.maximum(np.minimum(ends - extents, words.counts[text] - min_words) + 1 - firsts, 0)
+    positions, text = ranges(words.bounds[text] + firsts, counts), np.repeat(text, counts)
 
     word_hashes = words.hashes()
     extensions = np.empty(len(positions), _EXTENSION)
@@ -122,47 +138,30 @@ def _extensions(slab: pa.RecordBatch, block: int, min_words: int, shards: int) -
     extensions["doc_id"], extensions["version"] = slab["doc_id"].to_numpy()[text], slab["version"].to_numpy()[text]
     extensions["start"] = positions - words.bounds[text]
     is_later = _repeats_among(extensions)
-    return extensions, run_hashes(word_hashes, min_words, seed=1)[positions] % shards, is_later, ~is_later
+    return extensions, run_hashes(word_hashes, min_words, seed=1)[positions], is_later, ~is_later
 
 
 def _repeats_among(extensions: np.ndarray) -> np.ndarray:
     return _EqualKeys(extensions["key"]).is_above_least(extensions["doc_id"])
 
 
-def _cut(texts: pa.Array, starts: pa.Array, min_words: int) -> pa.Array:
-    """Chain the repeated windows of each text into maximal ranges, and cut those out."""
+def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    text, start = _unpack_starts(starts)
-    # One spare position after each text keeps the ranges of neighbours apart.
-    spaced_bounds = words.bounds + np.arange(len(words.bounds))
-    firsts, ends = _union(spaced_bounds[text] + start, spaced_bounds[text] + start + min_words)
-    range_bounds = np.searchsorted(firsts, spaced_bounds)
-    text = np.repeat(np.arange(len(texts)), np.diff(range_bounds))
-    firsts, ends = firsts - text, ends - text
-
-    cut_from = words.starts[firsts]
-    cut_sizes = np.minimum(np.append(words.starts, len(words.data))[ends], words.text_bounds[text + 1]) - cut_from
-    kept_bounds = words.text_bounds - bounds_of(cut_sizes)[range_bounds]
+    text, firsts, ends = _unpack_spans(repeats)
+    cut_from = words.starts[words.bounds[text] + firsts]
+    next_word = np.append(words.starts, len(words.data))[words.bounds[text] + ends]
+    cut_sizes = np.minimum(next_word, words.text_bounds[text + 1]) - cut_from
+    span_bounds = bounds_of(list_sizes(repeats))
+    kept_bounds = words.text_bounds - bounds_of(cut_sizes)[span_bounds]
     kept = as_binary(np.delete(words.data, ranges(cut_from, cut_sizes)), kept_bounds).view(pa.string())
-    in_text = [(edge - words.bounds[text]).astype(np.int32) for edge in (firsts, ends)]
     columns = {
         "text": pc.if_else(texts.is_valid(), kept, None),
         "n_words": words.counts,
-        "n_removed": np.diff(bounds_of(ends - firsts)[range_bounds]),
-        "repeats": as_lists(pa.StructArray.from_arrays(in_text, ["start", "end"]), range_bounds),
+        "n_removed": row_sums(ends - firsts, span_bounds),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def _union(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge ranges that overlap or touch, leaving out empty ones."""
-    filled = firsts < ends
-    firsts, ends = np.sort(firsts[filled]), np.sort(ends[filled])
-    is_apart = np.ones(len(firsts) + 1, bool)
-    is_apart[1:-1] = firsts[1:] > ends[:-1]
-    return firsts[is_apart[:-1]], ends[is_apart[1:]]
-
-
 class _EqualKeys:
     """Answers, for each record, questions about all the records that have its key."""
 
@@ -188,63 +187,78 @@ class _EqualKeys:
         return answers
 
 
-def _exchange(
-    rows: DataFrame,
-    offer: Callable[[pa.RecordBatch], _Offers],
-    mark: Callable[[np.ndarray], np.ndarray],
-    record: np.dtype,
-    prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
-) -> DataFrame:
-    """Bring the records that slabs `offer` together by shard, let `mark` pick some, and return those by document.
+@dataclass(frozen=True)
+class _Exchange:
+    """Brings the records that slabs `offer` together by hash, lets `mark` pick some, and returns those by document.
 
-    There are as many records as words, so they travel in parcels, one per slab and shard, rather than as rows. The
-    result has the `starts` of each document's marked records, as pieces of packed numbers.
+    There are as many records as words, so they travel in parcels, one per sender and shard, rather than as rows.
     """
-    owner = [name for name in record.names if name not in ("key", "start")]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in in_slabs(map(prepare, batches), _SLAB_BYTES):
-            records, shards, is_marked, is_sent = offer(slab)
-            yield _parcels(records[is_sent], shards[is_sent].astype(np.int64))
-            if len(marked := records[is_marked]):
-                # These only pass through, under a negative number that differs from slab to slab.
-                yield _parcels(marked, np.full(len(marked), -1 - abs(hash(marked[0].item()))))
-
-    def receive(parcels: pa.Table) -> pa.Table:
-        records = _unpack_parcels(parcels["records"].combine_chunks(), record)
-        if parcels["shard"][0].as_py() >= 0:
-            records = records[mark(records)]
-        firsts = np.flatnonzero(np.logical_or.reduce([opens_run(records[name]) for name in owner]))
-        starts = as_binary(records["start"], np.append(firsts, len(records)))
-        return pa.table({**{name: records[name][firsts] for name in owner}, "starts": starts})
-
-    marks_schema = rows.select(*owner, F.lit(None).cast("binary").alias("starts")).schema.toNullable()
-    marks = rows.mapInArrow(send, _PARCEL_SCHEMA).groupBy("shard").applyInArrow(receive, marks_schema)
-    return marks.groupBy(*owner).agg(F.collect_list("starts").alias("starts"))
+    record: np.dtype
+    shards: int
+    offer: Callable[[pa.RecordBatch], _Offers]
+    mark: Callable[[np.ndarray], np.ndarray]
+    reach: int
+
+    def spans_of(self, rows: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> DataFrame:
+        """For each document with marks, the maximal `spans` that the `reach` positions from each mark cover."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in in_slabs(map(prepare, batches) if prepare else batches, _SLAB_BYTES):
+                records, hashes, is_marked, is_sent = self.offer(slab)
+                yield _parcels(records[is_sent], hashes[is_sent] % self.shards)
+                if len(marked := records[is_marked]):
+                    # These only pass through, under a number beyond the shards that differs from slab to slab.
+                    marked["key"] = 0
+                    yield _parcels(marked, np.full(len(marked), self.shards + hash(marked[0].item()) % 2**32))
+
+        def judge(parcels: pa.Table) -> pa.Table:
+            records = _unpack_parcels(parcels, self.record)
+            marked = records[self.mark(records)] if parcels["shard"][0].as_py() < self.shards else records
+            marked["key"] = 0
+            return pa.table(_parcels(marked, scramble(marked["doc_id"].astype(np.uint64)) % self.shards))
+
+        owner = [name for name in self.record.names if name not in ("key", "start")]
+        schema = rows.select(*owner, F.lit(None).cast(_SPANS_TYPE).alias("spans")).schema.toNullable()
+        marks = rows.mapInArrow(send, _PARCEL_SCHEMA).groupBy("shard").applyInArrow(judge, _PARCEL_SCHEMA)
+        return marks.groupBy("shard").applyInArrow(
+            lambda parcels: _chain(_unpack_parcels(parcels, self.record), owner, self.reach), schema
+        )
+
+
+def _chain(marks: np.ndarray, owner: list[str], reach: int) -> pa.Table:
+    """Merge the marks of each owner that are at most `reach` apart."""
+    marks = marks[np.lexsort([marks[name] for name in ("start", *owner)])]
+    starts = marks["start"]
+    opens_text = np.logical_or.reduce([opens_run(marks[name]) for name in owner])
+    opens_span = opens_text | (np.diff(starts, prepend=0) > reach)
+    spans = pa.StructArray.from_arrays([starts[opens_span], starts[np.roll(opens_span, -1)] + reach], ["start", "end"])
+    bounds = np.append(np.flatnonzero(opens_text[opens_span]), len(spans))
+    return pa.table({**{name: marks[name][opens_text] for name in owner}, "spans": as_lists(spans, bounds)})
+
+
+def _unpack_spans(spans: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each span of some documents, the row of its document, its start and its end."""
+    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    return np.repeat(np.arange(len(spans)), list_sizes(spans)), starts, ends
 
 
 def _parcels(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One row per shard. It has the first byte of all its records, then the second, which compresses far better."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(opens_run(shards[order]))
+    shards = shards[order].astype(np.int64)
+    firsts = np.flatnonzero(opens_run(shards))
     planes = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0).T
     pieces = (as_binary(plane, np.append(firsts, len(records))) for plane in planes)
-    return pa.record_batch({"shard": shards[order[firsts]], "records": pc.binary_join_element_wise(*pieces, b"")})
+    return pa.record_batch({"shard": shards[firsts], "records": pc.binary_join_element_wise(*pieces, b"")})
 
 
-def _unpack_parcels(parcels: pa.Array, record: np.dtype) -> np.ndarray:
-    data, bounds = bytes_of(parcels)
+def _unpack_parcels(parcels: pa.Table, record: np.dtype) -> np.ndarray:
+    data, bounds = bytes_of(parcels["records"].combine_chunks())
     counts = np.diff(bounds) // record.itemsize
     places, strides = ranges(bounds[:-1], counts), np.repeat(counts, counts)
     planes = np.empty((record.itemsize, len(places)), np.uint8)
     for plane in planes:
         plane[:] = data.take(places)
         places += strides
-    return np.frombuffer(planes.T.tobytes(), record)
-
-
-def _unpack_starts(starts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each marked record of some documents, the row of its document and its start."""
-    data, bounds = bytes_of(starts.flatten())
-    rows = np.repeat(np.arange(len(starts)), list_sizes(starts))
-    return np.repeat(rows, np.diff(bounds) // 4), data.view("<i4").astype(np.int64)
+    return np.ascontiguousarray(planes.T).view(record).ravel()

@@ -6,6 +6,8 @@ read again by the next, so a stage never repeats the work of those before it.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from cupel.llm.near_duplicates import drop_near_duplicates
 from cupel.llm.packing import pack_pieces
 from cupel.llm.repeats import remove_repeats
 from cupel.locations import Location
-from cupel.session import scratch_folder
+from cupel.session import build_session, scratch_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,5 +78,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.output)
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,12 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import SLAB_BYTES, slabs
 from cupel.session import scratch_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Both processes hold several copies of a batch outside the heap, and by default it may have 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLAB_BYTES)
+    return spark
+
 
 def boxed(rows: DataFrame) -> DataFrame:
     """Put the caller's columns into one struct `row`, so that no working column can clash with them."""

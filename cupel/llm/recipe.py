@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.llm.frames import use_small_batches
 from cupel.llm.mixing import plan_mix, weights_in_turn
 from cupel.llm.quality import quality_score, train_quality_model
 from cupel.llm.tokens import tokenized_pieces
@@ -29,7 +30,7 @@ END_OF_DOCUMENT = 2
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Some or all columns of a table of a data folder. A small one is shared among the cores by its first column."""
     path = table_path(data_dir, name)
-    rows = spark.read.parquet(path).select(*columns or ["*"])
+    rows = use_small_batches(spark).read.parquet(path).select(*columns or ["*"])
     return spread(rows, Location(spark, path).size(), rows.columns[0])
 
 

@@ -38,6 +38,7 @@ from cupel.llm.arrays import (
 )
 from cupel.llm.frames import boxed, per_slab, unboxed
 from cupel.llm.words import Words, run_hashes
+from cupel.operators.decoding import with_computed_once
 from cupel.session import materialize
 
 # The hashes of this much text meet in one shard, and those of one slab are combined before they are sent.
@@ -93,7 +94,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, shard_bytes: int = _SHA
     )
     repeats = F.coalesce(F.col("by_version")[version], F.array())
     cut = per_slab(_cut, _CUT_TYPE, F.col("row.text"), repeats)
-    results = rows.join(repeated, doc_id == F.col("owner"), "left").withColumn("cut", cut)
+    results = with_computed_once(rows.join(repeated, doc_id == F.col("owner"), "left"), "cut", cut)
     return unboxed(results, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")}, repeats=repeats)
 
 

@@ -50,7 +50,7 @@ def test_every_source_meets_its_target_exactly(rows, plan):
     assert Counter(row[:3] for row in planned) == Counter(rows)
     assert all(row.size == len(words_of(row.text)) and row.taken <= 2 * row.size for row in planned)
     for name, own in group(planned, lambda row: row.source).items():
-        assert [(row.source_size, row.target) for row in own] == [(sizes[name], pytest.approx(targets[name]))] * len(own)
+        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(targets[name])) for row in own)
         assert abs(sum(row.taken for row in own) - targets[name]) <= 0.5
         assert sum(row.taken % row.size > 0 for row in own if row.size) <= 1
     assert {(row.row, row.key, row["a.b"]) for row in planned} == {("mine",) * 3}

@@ -15,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, with_clashes, words_of
 SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 CLEAN, JUNK = range(60), range(60, 100)
 COPY, NEAR_COPY, QUOTING, ALL_QUOTES = range(100, 104)
+ODD_ROWS = [*enumerate(ODD_TEXTS), *[(9, prose(0, 5_000)), (None, prose(1, 70))] * 2]
 
 
 def as_table(rows):
@@ -56,7 +57,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path, to
     assert corpus_pipeline.run(spark, str(data_dir), str(tmp_path)).count() == len(packed)
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), *[(9, prose(0, 5_000)), (None, prose(1, 70))] * 2]], ids=len)
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=len)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_dir, rows):
     docs = with_clashes(spark.createDataFrame(as_table(rows)).coalesce(2), "row", "score", "size", "length", "kept")
 

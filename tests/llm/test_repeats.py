@@ -31,7 +31,8 @@ def rows():
         *ODD_TEXTS * 2,
     ]
     chance.shuffle(texts)
-    rows = [*enumerate(texts, start=-3), (5, texts[8]), (None, prose(100, 30)), (900, prose(0, 60)), (900, prose(7, 60))]
+    rows = [*enumerate(texts, start=-3), (5, texts[8]), (None, prose(100, 30))]
+    rows += [(900, prose(0, 60)), (900, prose(7, 60))]
     chance.shuffle(rows)
     return rows
 

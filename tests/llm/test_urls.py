@@ -21,7 +21,8 @@ RULES = [
     ("example.org", "/é", BLOCK),
     *((f"listed{number}.example", f"/{number}", BLOCK) for number in range(400)),
 ]
-HOSTS = ["net", "EXAMPLE.net", "a.example.net", "badexample.net", "example.net:80", "net.", "É.example.org", ".net", ""]
+HOSTS = ["net", "EXAMPLE.net", "a.example.net", "badexample.net", "example.net:80", "net.", "É.example.org"]
+HOSTS += [".net", ""]
 PATHS = ["", "/", "/en", "/en/x?q=://org", "/EN/", "/été#/en/", "?/en/", "/\n"]
 URLS = [
     *(f"https://{host}{path}" for host, path in product(HOSTS, PATHS)),
@@ -51,7 +52,8 @@ def brute_force(url):
 @pytest.mark.parametrize("limits", [{}, {"max_filter_bytes": 64, "max_broadcast_bytes": 0}], ids=["roomy", "overfull"])
 def test_the_longest_fitting_rule_decides(large, limits):
     found = judged(large, URLS, [*RULES, (None, "/", BLOCK), ("", "", BLOCK), ("net", "/en", None)], **limits)
-    assert Counter(values_of(found, "url", "host", "path", "rule", "verdict", "hits")) == Counter(map(brute_force, URLS))
+    verdicts = values_of(found, "url", "host", "path", "rule", "verdict", "hits")
+    assert Counter(verdicts) == Counter(map(brute_force, URLS))
 
 
 def test_the_filter_passes_all_its_keys_and_few_others(large):

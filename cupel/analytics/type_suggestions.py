@@ -32,7 +32,7 @@ def suggest_types(gold: DataFrame, letters: DataFrame) -> DataFrame:
     # Events with the same type and clues are one weighted example.
     examples = materialize(_with_clues(gold.where(is_known)).groupBy("event_type", "clues").count())
     untyped = _with_clues(decode_events(letters, ["event_type", "metadata"]).where(~is_known))
-    asked = materialize(untyped.select("seq", F.col("event_type").alias("given_type"), F.explode("clues").alias("clue")))
+    asked = materialize(untyped.select("seq", "event_type", F.explode("clues")).toDF("seq", "given_type", "clue"))
 
     events_of = examples.agg(*_events_per_type()).first()
     log_odds = (F.zeroifnull(F.sum(name)) + math.log(events_of[name] + _SMOOTHING) for name in EVENT_TYPES)

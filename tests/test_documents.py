@@ -80,7 +80,8 @@ def test_setting_members_keeps_the_others_and_repeats_no_key(spark):
         assert len(after.splitlines()) == 1
 
 
-NUMBERS = ["153.0", "19.90", "1e400", "-2E-7", "9" * 43, "12345678901234567890.2", "0.00001", "10000000.5", "-0.0", "2.5"]
+NUMBERS = ["153.0", "19.90", "1e400", "-2E-7", "9" * 43, "12345678901234567890.2"]
+NUMBERS += ["0.00001", "10000000.5", "-0.0", "2.5"]
 
 
 def test_both_readers_give_numbers_as_they_were_sent(spark):
@@ -89,7 +90,8 @@ def test_both_readers_give_numbers_as_they_were_sent(spark):
     number = documents.member(whole, "n")
     read = (flat["n"], documents.as_text(number), documents.kind(number), documents.is_string(number))
     assert [tuple(row) for row in evaluate(spark, texts, *read, documents.json_text(whole))] == [
-        (number, number, "number", False, f'{{"list":[7,{number}],"n":{number},"s":"a\\", 1.0,"}}') for number in NUMBERS
+        (number, number, "number", False, f'{{"list":[7,{number}],"n":{number},"s":"a\\", 1.0,"}}')
+        for number in NUMBERS
     ]
     assert_read_like_python(spark, ["[01.0]", "[1.0.0]", "[-.10]", "[1.0e]", "{1.0}", "{1.0:1}", "[+1.0]", "[1.0 1.0]"])
 

@@ -38,7 +38,7 @@ def test_a_lookup_shuffles_the_batch_and_not_the_table(location):
     near, unseen = table.read_near(batch, before=1), seen.unseen(batch, before=1)
     assert values_of(near, "id", "value") == [(number, -number) for number in range(19_990, 20_000)]
     assert values_of(unseen, "id") == list(range(20_000, 20_010))
-    assert all(0 < metric_of(rows, "Exchange", "shuffleRecordsWritten") <= 60 for rows in (near, unseen))
+    assert 0 < sum(metric_of(rows, "Exchange", "shuffleRecordsWritten") for rows in (near, unseen)) <= 60
 
 
 def test_folders_stay_few_over_many_batches_and_a_large_snapshot_is_left_alone(spark, tmp_path):

@@ -1,15 +1,19 @@
 """JSON Lines outputs for other tools: a sharded export, and an archive laid out by day.
 
 Events keep fields that no schema declares, so their text is written as it stands rather than column by column.
+A reader declares scalar fields, and `variant` for nested ones, which it then reads with `functions.documents`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType, VariantType
 
+from cupel.functions import documents
 from cupel.functions.times import utc_day
 from cupel.locations import Location
+from cupel.operators.decoding import with_computed_once
 
 _DAY_COLUMNS = {"year": "yyyy", "month": "MM", "day": "dd"}
 
@@ -30,8 +34,7 @@ class JsonExport:
 
     def read(self, schema: str) -> DataFrame:
         """The declared fields of all exported objects."""
-        self.location.make_folder()
-        return self.location.spark.read.json(self.location.path, schema, recursiveFileLookup=True)
+        return _decoded(_read_lines(self.location), schema)
 
 
 class DayArchive:
@@ -58,9 +61,7 @@ class DayArchive:
 
         Added are the partition columns, the day's logical `folder` and each event's `object_key` in it.
         """
-        self.location.make_folder()
-        with_partitions = f"{schema}, year int, month int, day int, batch int"
-        objects = self.location.spark.read.json(self.location.path, with_partitions)
+        objects = _decoded(_read_lines(self.location, *_DAY_COLUMNS, "batch"), schema)
         object_key = F.concat("folder", F.lit("/"), "event_id", F.lit(".json"))
         return objects.withColumn("folder", self._folder()).withColumn("object_key", object_key)
 
@@ -70,3 +71,29 @@ class DayArchive:
 
 def _write(writer: DataFrameWriter, folder: Location) -> None:
     writer.options(**_AS_IT_STANDS).csv(folder.path)
+
+
+def _read_lines(folder: Location, *partitions: str) -> DataFrame:
+    """Each line as `value`, with the numbers in its partition folders. A folder that is missing has no lines."""
+    folder.make_folder()
+    schema = ", ".join(["value string", *(f"{name} int" for name in partitions)])
+    return folder.spark.read.options(**_AS_IT_STANDS).csv(folder.path, schema, recursiveFileLookup=not partitions)
+
+
+def _decoded(lines: DataFrame, schema: str) -> DataFrame:
+    """Replace each line's `value` by its declared fields. Spark's own JSON reader would respell their numbers."""
+    fields = StructType.fromDDL(schema)
+    declared = {field.name: "string" if isinstance(field.dataType, StringType) else "variant" for field in fields}
+    parsed = with_computed_once(lines, "value", documents.parse_object(F.col("value"), declared))
+    return parsed.select(*(_typed(field).alias(field.name) for field in fields), *lines.drop("value").columns)
+
+
+def _typed(field: StructField) -> Column:
+    value = F.col("value")[field.name]
+    if isinstance(field.dataType, StringType | VariantType):
+        return value
+    if isinstance(field.dataType, IntegralType):
+        return documents.as_integer(value).try_cast(field.dataType)
+    if isinstance(field.dataType, NumericType):
+        return documents.as_number(value, field.dataType.simpleString())
+    return documents.as_text(value).try_cast(field.dataType)

@@ -7,12 +7,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from cupel.functions import documents
 from cupel.locations import Location
 from cupel.operators.upserts import collapse_changes
 from cupel.operators.validation import accepted, decode_for_table
 from cupel.rules import BUSINESS_EVENTS, GOLD_EVENTS
 from cupel.sinks.database import DIALECTS, Database, DatabaseTable, create_statement, upsert_statement, upsert_together
 from cupel.sinks.journal import SEED_TOKEN, BatchOrderError, Journal
+from cupel.sinks.json_files import DayArchive, JsonExport
 from cupel.sinks.keyed import KeyedTable
 from cupel.sinks.tables import AppendTable, EmptyTableError
 from cupel.sinks.topics import as_kafka_rows, record_columns
@@ -175,3 +177,15 @@ def test_statements_for_server_databases_carry_the_limits_and_refresh_only_their
     assert [part.split()[0] for part in updated.split(", ")] == [*BUSINESS_EVENTS.refreshed, "updated_at"]
     with pytest.raises(ValueError, match="unsupported database"):
         create_statement(GOLD_EVENTS, Database("jdbc:sqlite:events").dialect)
+
+
+@pytest.mark.parametrize("output_at", [JsonExport, lambda root: DayArchive(root, "events")], ids=["export", "archive"])
+def test_json_lines_are_read_back_with_their_numbers_as_written(spark, location, output_at):
+    nested = '{"amount":153.0,"huge":1e400,"long":1234567890123456789012345678901234567890123}'
+    document = f'{{"event_id":19.90,"timestamp":7,"score":0.705,"original_event":{nested}}}'
+    output = output_at(location)
+    output.append(spark.range(1).select(F.lit(document).alias("document"), F.now().alias("appended_at")), 1)
+    read = output.read("event_id string, timestamp bigint, score decimal(3,2), absent int, original_event variant")
+    spelled = documents.json_text(F.col("original_event"))
+    found = read.select("event_id", "timestamp", F.col("score").cast("string"), "absent", spelled).collect()
+    assert found == [("19.90", 7, "0.71", None, nested)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.skew import is_among, key_hash, sample_heavy_keys
@@ -17,18 +18,24 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_skewed(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    stride: int | None = None,
 ) -> DataFrame:
     """Join `many`, where a key may hold any share of the rows, to `one`, which has few rows per key.
 
     Rows of heavy keys are salted by their `spread_by` columns, and only their partners are replicated. Adaptive
     execution cannot do this when one side is an aggregate on the join key, which is the usual case here.
     `many` is read twice, so it should be a scan or be materialized. `how` must not keep unmatched rows of `one`.
+    For `stride`, see `sample_heavy_keys`.
     """
-    heavy = sample_heavy_keys(many, keys)
+    heavy = sample_heavy_keys(many, keys, stride=stride)
     if not heavy:
         return many.join(one, list(keys), how)
-    salts = F.when(is_among(keys, heavy), max(map(len, heavy.values()))).otherwise(1)
+    salts = salt_count(keys, heavy)
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     replicated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
@@ -52,3 +59,14 @@ def key_filter(wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> Callabl
     if hashes.count() > max_keys:
         return lambda table: table
     return lambda table: table.join(F.broadcast(hashes), hashed == F.col("_wanted"), "left_semi")
+
+
+def salt_count(keys: Sequence[str], heavy: Mapping[int, Sequence]) -> Column:
+    """About one salt per sampled row of a key, so a partner is replicated only as often as its own key needs.
+
+    Counts are rounded down to powers of two, which makes this a few set lookups however many keys are heavy.
+    """
+    by_count = defaultdict(list)
+    for key, samples in heavy.items():
+        by_count[1 << (len(samples).bit_length() - 1)].append(key)
+    return F.coalesce(*(F.when(is_among(keys, hashes), count) for count, hashes in by_count.items()), F.lit(1))

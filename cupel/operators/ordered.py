@@ -37,15 +37,15 @@ class OrderedGroups:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stride: int | None = None) -> OrderedGroups:
         """Find the heavy groups and cut them. Without keys, all rows are one group.
 
         `order` is ascending and must tell the rows of a group apart. `rows` is read more than once, so it should
-        be a scan or be materialized.
+        be a scan or be materialized. For `stride`, see `sample_heavy_keys`.
         """
         coordinates = (key_hash(keys).alias("_group"), *order)
         position = F.struct(*coordinates)
-        heavy = sample_heavy_keys(rows, keys, documents.object_text(*coordinates))
+        heavy = sample_heavy_keys(rows, keys, documents.object_text(*coordinates), stride)
         cuts = [cut for positions in heavy.values() for cut in positions]
         block = F.lit(None).cast("int")
         if cuts:

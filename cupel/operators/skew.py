@@ -17,19 +17,32 @@ MAX_SAMPLES = 50_000
 # A key with fewer sampled rows is left in one piece.
 _HEAVY_SAMPLES = 4
 
+# Smaller pieces are not worth cutting.
+_MIN_STRIDE = 16
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-size stand-in for a key. A collision only makes a light key be treated as a heavy one."""
     return F.xxhash64(F.lit(0), *keys)
 
 
-def sample_heavy_keys(rows: DataFrame, keys: Sequence[str], detail: Column | None = None) -> dict[int, list]:
+def task_stride(rows: DataFrame) -> int:
+    """Count rows, and give the stride at which a key is heavy as soon as it would fill an average task."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(_MIN_STRIDE, rows.count() // (tasks * _HEAVY_SAMPLES))
+
+
+def sample_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], detail: Column | None = None, stride: int | None = None
+) -> dict[int, list]:
     """Sample rows at random and return, by `key_hash`, the `detail` of each sampled row of each heavy key.
 
-    A key is heavy by its estimated rows, however small its share of the input.
-    The sample only steers how work is divided. No result depends on it.
+    A key is heavy by its estimated rows, however small its share of the input. A `stride` below the session's finds
+    lighter keys too, which matters where rows are wide. The sample only steers how work is divided. No result
+    depends on it.
     """
-    stride = int(rows.sparkSession.conf.get(SAMPLE_STRIDE_SETTING, str(_DEFAULT_STRIDE)))
+    longest = int(rows.sparkSession.conf.get(SAMPLE_STRIDE_SETTING, str(_DEFAULT_STRIDE)))
+    stride = min(stride or longest, longest)
     described = rows.select(key_hash(keys).alias("key"), (F.lit(0) if detail is None else detail).alias("detail"))
     sample = described.sample(1 / stride, seed=1).withColumn("rows", F.count("*").over(Window.partitionBy("key")))
     of_heavy_keys = sample.where(F.col("rows") >= _HEAVY_SAMPLES).orderBy(F.rand(seed=2**40)).limit(MAX_SAMPLES)

@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cupel.operators.components import connected_components
-from cupel.operators.joins import join_skewed, key_filter
+from cupel.operators.joins import join_skewed, key_filter, salt_count
 from cupel.operators.ordered import OrderedGroups, number_rows
-from cupel.operators.skew import MAX_SAMPLES, sample_heavy_keys
+from cupel.operators.skew import MAX_SAMPLES, sample_heavy_keys, task_stride
 from cupel.operators.substrings import first_containing
 from tests.brute_force.audits import linked_groups
 from tests.brute_force.values import group
@@ -61,6 +61,19 @@ def test_a_key_is_heavy_by_its_rows_however_small_its_share(large):
     assert len(sample_heavy_keys(rows, ["key"])) == 1
 
 
+def test_a_key_that_would_fill_a_task_is_heavy_at_the_task_stride(spark):
+    rows = spark.range(0, 3_000, 1, 2).selectExpr("greatest(id, 1500) AS key")
+    assert not sample_heavy_keys(rows, ["key"])
+    assert len(sample_heavy_keys(rows, ["key"], stride=task_stride(rows))) == 1
+
+
+def test_each_key_is_salted_by_its_own_size(large):
+    rows = large.range(0, 6_101, 1, 2).selectExpr("IF(id < 6000, 'hot', IF(id < 6100, 'warm', 'cold')) AS key")
+    salts = dict(values_of(rows.distinct(), "key", salt_count(["key"], sample_heavy_keys(rows, ["key"]))))
+    assert (salts["hot"], salts["cold"]) == (1_024, 1)
+    assert 4 <= salts["warm"] <= 32
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_equals_a_plain_join(large, skewed, how):
     partners = large.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), (None, 4)], "key string, partner int")

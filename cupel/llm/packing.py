@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cupel.llm.frames import boxed, stored, unboxed
 from cupel.llm.patterns import Pattern, plan_sequences
 from cupel.operators.ordered import OrderedGroups
+from cupel.operators.skew import task_stride
 from cupel.session import materialize
 
 # The plan tells so many lengths apart. For longer sequences, lengths are rounded up to multiples of a few tokens.
@@ -48,7 +49,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_i
     # A plan has a few patterns per length, however many pieces there are.
     places = F.broadcast(pieces.sparkSession.createDataFrame(_places(plan_sequences(histogram))))
 
-    ranked = OrderedGroups.of(sized, ["units"], ["position", "row_id"]).running_sum("rank", F.lit(1)).rows()
+    by_length = OrderedGroups.of(sized, ["units"], ["position", "row_id"], task_stride(sized))
+    ranked = by_length.running_sum("rank", F.lit(1)).rows()
     placed = ranked.join(places, "units").where("first_rank <= rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) div per_sequence")
     offset = F.sum("length").over(Window.partitionBy(sequence_id).orderBy(F.desc("units"), "rank")) - F.col("length")

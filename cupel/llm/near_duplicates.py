@@ -29,6 +29,7 @@ from cupel.llm.frames import per_slab
 from cupel.llm.words import shingle_sets
 from cupel.operators.components import connected_components
 from cupel.operators.joins import join_skewed, key_filter
+from cupel.operators.skew import task_stride
 from cupel.session import materialize
 
 # The size of both permutations. Shingles that fall on one place can only add candidates.
@@ -138,7 +139,8 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _copies(digests: DataFrame) -> DataFrame:
     """The documents whose set an `original` with a smaller id has too."""
     originals = _shared(digests, "digest", "original")
-    return join_skewed(digests, originals, ["digest"], spread_by=["doc_id"]).where("doc_id != original")
+    matched = join_skewed(digests, originals, ["digest"], spread_by=["doc_id"], stride=task_stride(digests))
+    return matched.where("doc_id != original")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
@@ -165,8 +167,10 @@ def _sets_of(ids: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    led = members.where("doc_id != leader").groupBy("doc_id").agg(F.mode("leader", deterministic=True).alias("leader"))
-    pairs = join_skewed(materialize(led).join(sets, "doc_id"), sets.toDF("leader", "leading"), ["leader"], ["doc_id"])
+    commonest = F.mode("leader", deterministic=True).alias("leader")
+    led = materialize(members.where("doc_id != leader").groupBy("doc_id").agg(commonest))
+    followers, leaders = led.join(sets, "doc_id"), sets.toDF("leader", "leading")
+    pairs = join_skewed(followers, leaders, ["leader"], spread_by=["doc_id"], stride=task_stride(led))
     common = F.size(F.array_intersect("shingles", "leading")).cast("bigint")
     linked = pairs.where(similarity.is_met(common, F.size("shingles") + F.size("leading")))
     return linked.select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))

@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import SLAB_BYTES, slabs
-from cupel.session import scratch_folder
+from cupel.operators.joins import join_skewed
+from cupel.session import materialize, scratch_folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# The most that an operator broadcasts by default, and what a row is taken to cost there beside its values.
+MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_BYTES = 128
+
 
 def use_small_batches(spark: SparkSession) -> SparkSession:
     """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a size.
@@ -48,6 +53,22 @@ def per_slab(
     return F.arrow_udf(apply, result_type)(text, *others)
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """Measure about what a broadcast of the rows would take."""
+    return rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES)).first()[0] or 0
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_broadcast_bytes: int) -> DataFrame:
+    """Left-join wide rows to a table with one row per `key`.
+
+    The rows stay where they are if the table fits a broadcast. Otherwise they are shuffled, heavy keys salted.
+    """
+    table = materialize(table)
+    if broadcast_bytes(table) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), key, "left")
+    return join_skewed(rows, table, [key], [spread_by], "left")
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute wide rows once into a table in shared storage. Unlike a checkpoint, it is compressed and columnar."""
     folder = scratch_folder(rows.sparkSession, label)

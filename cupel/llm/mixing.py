@@ -3,8 +3,9 @@
 Each source gets a budget of words. Whole passes over the source fill most of it. For the rest, its documents are put
 in the order of a hash, and taken until the running sum of their sizes meets the budget exactly.
 
-Hashes are uniform, so their leading bits cut a source into even ranges without sampling. Running sums are taken
-within each range and shifted by the ranges before it. No task ever holds a whole source.
+Hashes are uniform, so their leading bits cut a source into even ranges without sampling. Running sums over the ranges
+show in which one the budget ends. Ranges before it are taken whole and those after it not at all, so only that
+range's documents are shuffled and sorted. No task ever holds a whole source.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.frames import boxed, unboxed
+from cupel.llm.frames import MAX_BROADCAST_BYTES, boxed, look_up, unboxed
 from cupel.llm.words import SPACE_PATTERN, WORD_PATTERN
+from cupel.operators.decoding import with_computed_once
+from cupel.operators.dedup import last_per_key
 from cupel.operators.ordered import OrderedGroups, number_rows
 from cupel.session import materialize
 
@@ -48,7 +51,8 @@ def plan_mix(
     total_share: float = 1.0,
     max_epochs: float = 4.0,
     seed: int = 0,
-    range_bits: int = 12,
+    range_bits: int | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to each row its `size` in words, its source's `source_size` and `target`, and the words `taken` from it.
 
@@ -56,32 +60,29 @@ def plan_mix(
     excess goes to the others by weight. A source's taken words, repeats counted, are its target rounded.
 
     A null text has size 0, and a null source is a source. A source without a positive weight gives nothing. Every
-    row counts, also a repeated one or one without an id. The result depends on the rows and the `seed` alone. Each
-    source is cut into 2 ** `range_bits` ranges. `docs` is read twice.
+    row counts, also a repeated one or one without an id. The result depends on the rows and the `seed` alone.
+
+    Each source is cut into 2 ** `range_bits` ranges. By default that is about the square root of the number of
+    rows, so that a source's ranges and a range's documents both stay few. `docs` is read more than once. It is
+    shuffled whole, and salted, only if the list of sources exceeds `max_broadcast_bytes`.
     """
+    range_bits = range_bits or docs.count().bit_length() // 2 + 1
     keyed = boxed(docs).select(
         "row",
         # As a struct, a null source joins like any other.
         F.struct("row.source").alias("origin"),
-        F.zeroifnull(F.regexp_count("row.text", F.lit(WORD_PATTERN))).cast("bigint").alias("size"),
         F.xxhash64(F.lit(seed), "row.doc_id", "row.text").alias("key"),
     )
     keyed = keyed.withColumn("range", F.shiftright("key", 64 - range_bits))
-    ranges = materialize(keyed.groupBy("origin", "range").agg(F.sum("size").alias("size")))
+    words = F.zeroifnull(F.regexp_count("row.text", F.lit(WORD_PATTERN))).cast("bigint")
+    ranges = materialize(keyed.groupBy("origin", "range").agg(F.sum(words).alias("size")))
     sources = materialize(ranges.groupBy("origin", "origin.source").agg(F.sum("size").alias("source_size")))
     targets = _with_targets(materialize(weighting(sources)), total_share, max_epochs)
-    shifts = ranges.select("origin", "range", _size_before(["origin"], ["range"]).alias("shift"))
-
-    size, source_size = F.col("size"), F.greatest("source_size", F.lit(1))
-    budget = F.round("target").cast("bigint")
-    before = F.col("shift") + _size_before(["origin", "range"], ["key", "row.doc_id"])
-    in_last_epoch = F.greatest(F.lit(0), F.least(size, budget % source_size - before))
+    placed = look_up(keyed, _cuts(ranges, targets), "origin", "key", max_broadcast_bytes)
     return unboxed(
-        keyed.join(shifts.join(targets, "origin"), ["origin", "range"]),
-        size=size,
-        source_size=F.col("source_size"),
-        target=F.col("target"),
-        taken=F.call_function("div", budget, source_size) * size + in_last_epoch,
+        _with_last_epoch(with_computed_once(placed, "size", words)),
+        **{name: F.col(name) for name in ("size", "source_size", "target")},
+        taken=F.col("whole_epochs") * F.col("size") + F.col("in_last_epoch"),
     )
 
 
@@ -116,6 +117,27 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
     return sources.select("origin", size, target.alias("target"))
 
 
-def _size_before(keys: Sequence[str], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _cuts(ranges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, its `whole_epochs`, the `cut_range` in which the rest of its budget ends, and the `words_left`."""
+    budget, source_size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    starts = ranges.join(targets, "origin").select(
+        *targets.columns,
+        F.call_function("div", budget, source_size).alias("whole_epochs"),
+        F.col("range").alias("cut_range"),
+        (budget % source_size - _size_before("range")).alias("words_left"),
+    )
+    return last_per_key(starts.where("words_left >= 0"), ["origin"], "cut_range")
+
+
+def _with_last_epoch(rows: DataFrame) -> DataFrame:
+    """Add the words of each row that are `in_last_epoch`. Only the rows of a cut range need a running sum."""
+    size, words_left = F.col("size"), F.col("words_left") - _size_before("key", "row.doc_id")
+    all_or_none = F.when(F.col("range") < F.col("cut_range"), size).otherwise(0)
+    what_fits = F.greatest(F.lit(0), F.least(size, words_left))
+    settled = rows.where("range != cut_range").withColumn("in_last_epoch", all_or_none)
+    return settled.unionByName(rows.where("range = cut_range").withColumn("in_last_epoch", what_fits))
+
+
+def _size_before(*order: str) -> Column:
+    so_far = Window.partitionBy("origin").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import as_lists, bounds_of, list_sizes
-from cupel.llm.frames import boxed, unboxed
+from cupel.llm.frames import MAX_BROADCAST_BYTES, boxed, broadcast_bytes, unboxed
 from cupel.operators.decoding import with_computed_once
 from cupel.operators.joins import join_skewed
 from cupel.session import materialize
@@ -29,9 +29,6 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _BLOCK_WORDS = 8
 _BITS_PER_KEY = 16
 
-# What a row is taken to cost in a broadcast beside its texts.
-_ROW_BYTES = 128
-
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; empty if there is none."""
@@ -48,7 +45,7 @@ def judge_urls(
     rules: DataFrame,
     default: str = ALLOW,
     max_filter_bytes: int = 64 * 2**20,
-    max_broadcast_bytes: int = 32 * 2**20,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add to each row the `host` and `path` of its `url`, the longest `rule` that fits, and that rule's `verdict`.
 
@@ -74,8 +71,7 @@ def judge_urls(
     winners = confirmed.groupBy("hits").agg(F.max_by(F.struct("rule", "verdict"), strength).alias("winner"))
     decisions = materialize(winners.select("hits", "winner.*"))
 
-    size = F.sum(F.octet_length(F.concat_ws("", "hits", "rule", "verdict")) + _ROW_BYTES)
-    if (decisions.agg(size).first()[0] or 0) <= max_broadcast_bytes:
+    if broadcast_bytes(decisions) <= max_broadcast_bytes:
         judged = screened.join(F.broadcast(decisions), "hits", "left")
     else:
         judged = join_skewed(screened.where(has_hits), decisions, ["hits"], spread_by=["row.url"], how="left")

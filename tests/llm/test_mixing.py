@@ -66,8 +66,9 @@ def test_copies_hold_exactly_the_words_taken(plan):
     assert Counter((row.doc_id, row.epoch, *words_of(row.text)) for row in mixed_documents(plan).collect()) == expected
 
 
-def test_the_mix_depends_on_neither_the_layout_nor_the_ranges(large, rows, plan):
-    again = plan_mix(corpus(large, rows[::-1]), weights_in_turn([5, 2, 1]), 1.5, 2)
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 0}], ids=["broadcast", "salted"])
+def test_the_mix_depends_on_neither_the_layout_nor_the_ranges(large, rows, plan, limits):
+    again = plan_mix(corpus(large, rows[::-1]), weights_in_turn([5, 2, 1]), 1.5, 2, **limits)
     assert values_of(again, "doc_id", "taken") == values_of(plan, "doc_id", "taken")
 
 

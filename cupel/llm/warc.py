@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cupel.llm.arrays import slabs
+from cupel.llm.frames import MAX_BROADCAST_BYTES, look_up
 from cupel.llm.warc_format import Record, WarcError, digest_of, format_record, read_records, start_archive
 from cupel.locations import Location
-from cupel.operators.joins import join_skewed
 
 _SUFFIX = ".warc.zst"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -67,7 +67,12 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = False) -> Dat
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = 0, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = 0,
+    level: int = 3,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> None:
     """Write each row of `page_id`, `url` and `html` as one record, into a folder that must not exist yet.
 
@@ -76,8 +81,13 @@ def write_archives(
     written again, and a page without an id is always a response. Other columns are ignored.
 
     Each task writes one file and renames it when it is whole, so a task that runs again replaces its own file. The
-    folder appears when all files are there.
+    folder appears when all files are there. Payloads are shuffled only if the digests of the repeated ones exceed
+    `max_broadcast_bytes`.
     """
+    target = Location(pages.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     captures = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -88,13 +98,9 @@ def write_archives(
         .where("copies > 1")
     )
     refers_to = F.when(F.col("page_id") < F.col("response_id"), F.col("response_id")).alias("refers_to")
-    joined = join_skewed(captures, responses, ["content"], spread_by=["page_id"], how="left")
+    joined = look_up(captures, responses, "content", "page_id", max_broadcast_bytes)
     records = joined.select("page_id", "url", "payload", refers_to)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-
-    target = Location(pages.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
     parent, _, name = target.qualified().rpartition("/")
     Location(target.spark, parent).write_once(name, lambda pending: _write_files(records, pending, date, level))
 

@@ -33,12 +33,13 @@ def outcomes_of(*frames):
     return [record.error or record.payload for record in read_records(io.BytesIO(b"".join(frames)))]
 
 
-def test_pages_survive_a_round_trip_and_copies_are_stored_once(large, tmp_path):
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": 0}], ids=["broadcast", "salted"])
+def test_pages_survive_a_round_trip_and_copies_are_stored_once(large, tmp_path, limits):
     htmls = [None, "", "tiny", "tiny", "é\r\n\r\nWARC/1.1\r\n\x00", prose(0, 200_000), *["<p>the same</p>"] * 40]
     rows = [(page_id, f"https://example.org/{page_id}", html) for page_id, html in enumerate(htmls)]
     rows += [rows[7], rows[45], (None, None, htmls[7]), (-1, "http://example.org/a b\r\nWARC-Type: forged", "x")]
     folder = tmp_path / "with spaces, 100%"
-    write_archives(pages_of(large, rows), str(folder), START, min_revisit_bytes=5)
+    write_archives(pages_of(large, rows), str(folder), START, min_revisit_bytes=5, **limits)
     found = archived_pages(read_archives(large, str(folder), strict=True)).collect()
 
     def as_archived(page_id, _url, html):

@@ -16,14 +16,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import as_lists, bounds_of, in_slabs, row_sums, spread_out
 from cupel.llm.frames import boxed, per_slab, stored, unboxed
 from cupel.llm.markov import Chain, Lattice
+from cupel.llm.weights import weights_in, weights_table
 from cupel.llm.words import Words
+from cupel.locations import Location
 from cupel.session import materialize
+from cupel.sinks.versions import VersionedTable
 
 # Tokens are 64-bit hashes of words, and this one is the end mark.
 END_TOKEN = 0
@@ -82,7 +85,7 @@ def train_language_model(
     empty, and a repeated row counts again. Without any rows, every text has probability 1.
     """
     texts = docs.select("text")
-    vocabulary = _count_tokens(texts, own_lifts, min_count)
+    vocabulary = _vocabulary_of(_count_tokens(texts), own_lifts, min_count)
     shares = vocabulary.symbol_shares
     # States start out sticky and with slightly different tastes, so that even the first pass sorts whole passages.
     tastes = np.random.default_rng(seed).lognormal(0, 0.3, (len(shares), states))
@@ -136,6 +139,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the counts and the chain as one table, so that a reader never gets one without the other."""
+    chain = weights_table(spark, model.chain._asdict())
+    VersionedTable(Location(spark, path)).replace(model.vocabulary.counts.unionByName(chain, allowMissingColumns=True))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """Read the model that was last saved under `path`. Its counts stay in the table."""
+    rows = VersionedTable(Location(spark, path)).read()
+    chain = Chain(**weights_in(rows.where(F.isnull("token"))))
+    counts = rows.where(F.isnotnull("token")).select("token", "count")
+    return LanguageModel(_vocabulary_of(counts, own_lifts=len(chain.emissions) - 1, min_count=1), chain)
+
+
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all the texts in a row, and the number of each text's tokens."""
     words = Words.of(texts, lower_case=True)
@@ -146,13 +163,16 @@ def _symbols(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
     return pc.fill_null(pc.index_in(tokens, pa.array(common)), len(common)).to_numpy()
 
 
-def _count_tokens(texts: DataFrame, own_lifts: int, min_count: int) -> Vocabulary:
+def _count_tokens(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in in_slabs(batches, _SCORING_SLAB_BYTES):
             yield pa.record_batch(list(np.unique(tokens_of(slab["text"])[0], return_counts=True)), ["token", "count"])
 
     tallies = texts.mapInArrow(tally, "token bigint, count bigint")
-    counts = materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")))
+    return materialize(tallies.groupBy("token").agg(F.sum("count").alias("count")))
+
+
+def _vocabulary_of(counts: DataFrame, own_lifts: int, min_count: int) -> Vocabulary:
     tokens, distinct_tokens = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     common = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "token").limit(own_lifts).toArrow()
     return Vocabulary(counts, tokens, distinct_tokens, common["token"].to_numpy(), common["count"].to_numpy())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import as_binary, bounds_of, bytes_of, spread_out
 from cupel.llm.frames import per_slab
+from cupel.llm.weights import weights_in, weights_table
 from cupel.locations import Location
 from cupel.sinks.versions import VersionedTable
 
@@ -105,15 +106,12 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
 def save_quality_model(spark: SparkSession, model: QualityModel, path: str) -> None:
     """Write the model as a table with one row per array of weights."""
-    rows = [(name, list(weights.shape), weights.ravel().tolist()) for name, weights in model._asdict().items()]
-    table = spark.createDataFrame(rows, "name string, shape array<int>, weights array<float>")
-    VersionedTable(Location(spark, path)).replace(table.coalesce(1))
+    VersionedTable(Location(spark, path)).replace(weights_table(spark, model._asdict()))
 
 
 def load_quality_model(spark: SparkSession, path: str) -> QualityModel:
     """Read the model that was last saved under `path`."""
-    rows = VersionedTable(Location(spark, path)).read().collect()
-    return QualityModel(**{row.name: np.array(row.weights, np.float32).reshape(row.shape) for row in rows})
+    return QualityModel(**weights_in(VersionedTable(Location(spark, path)).read()))
 
 
 def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cupel.llm.language_model import score_documents, tokens_of, train_language_model
+from cupel.llm.language_model import (
+    load_language_model,
+    save_language_model,
+    score_documents,
+    tokens_of,
+    train_language_model,
+)
 from cupel.llm.markov import Chain, Lattice
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import values_of
@@ -88,6 +94,14 @@ def test_held_out_text_in_one_language_beats_the_base_and_a_jumble_does_not(larg
     assert mixed < 0 < 0.15 < min(pure)
 
 
+def test_a_saved_model_gives_the_same_scores(large, model, tmp_path):
+    save_language_model(large, model, str(tmp_path))
+    docs = documents(large, [*enumerate([None, "never seen", prose(300, 200, LANGUAGES[1])])])
+    loaded = load_language_model(large, str(tmp_path))
+    before, after = (values_of(score_documents(docs, used), "doc_id", "n_known", "score") for used in (model, loaded))
+    assert np.array(after) == pytest.approx(np.array(before), rel=1e-12)
+
+
 def test_empty_tables_can_be_trained_on_and_scored(large):
     nothing = documents(large, [])
     untrained = train_language_model(nothing, passes=1)

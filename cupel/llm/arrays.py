@@ -5,8 +5,10 @@ A ragged array is a flat array and its `bounds`: row `i` is `flat[bounds[i]:boun
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ import pyarrow.compute as pc
 # A task works on this much text at a time, plus at most one document. That bounds its memory.
 SLAB_BYTES = 2 * 2**20
 
+# Input that waits for its turn is compressed, and beyond this size it moves from memory to the executor's disk.
+_SPOOL_MEMORY_BYTES = 16 * 2**20
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of rows with these sizes."""
@@ -91,3 +96,21 @@ def in_slabs(batches: Iterable[pa.RecordBatch], max_bytes: int = SLAB_BYTES) ->
     for batch in batches:
         for part in slabs(batch["text"], max_bytes):
             yield batch[part]
+
+
+def spooled(batches: Iterable[pa.RecordBatch], memory_bytes: int = _SPOOL_MEMORY_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's batches, handed on only when the last has arrived. This is for tasks that answer with megabytes.
+
+    Input and answers share one TCP connection. When unread input overflows Python's end of it, Spark's acknowledgements
+    can be dropped too. A large answer then blocks, so the input is never read, and the task waits for ever.
+    """
+    folder = os.environ.get("SPARK_LOCAL_DIRS", "").partition(",")[0] or None
+    with SpooledTemporaryFile(memory_bytes, dir=folder) as spool:
+        writer, options = None, pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+        for batch in batches:
+            writer = writer or pa.ipc.new_stream(spool, batch.schema, options=options)
+            writer.write_batch(batch)
+        if writer:
+            writer.close()
+            spool.seek(0)
+            yield from pa.ipc.open_stream(spool, options=pa.ipc.IpcReadOptions(use_threads=False))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import as_lists, bounds_of, in_slabs, list_sizes, opens_run, scramble
-from cupel.llm.frames import per_slab
+from cupel.llm.frames import per_spooled_slab
 from cupel.llm.words import shingle_sets
 from cupel.operators.components import connected_components
 from cupel.operators.joins import join_skewed, key_filter
@@ -163,7 +163,8 @@ def _sets_of(ids: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
         return as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(shingles) for shingles in sets]))
 
     wanted = texts.transform(key_filter(ids)).join(ids, "doc_id", "left_semi")
-    return wanted.select("doc_id", per_slab(full_sets, "array<bigint>", F.col("text")).alias("shingles")).distinct()
+    shingles = per_spooled_slab(full_sets, "array<bigint>", F.col("text"))
+    return wanted.select("doc_id", shingles.alias("shingles")).distinct()
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

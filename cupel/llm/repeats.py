@@ -35,8 +35,9 @@ from cupel.llm.arrays import (
     ranges,
     row_sums,
     scramble,
+    spooled,
 )
-from cupel.llm.frames import boxed, per_slab, unboxed
+from cupel.llm.frames import boxed, per_spooled_slab, unboxed
 from cupel.llm.words import Words, run_hashes
 from cupel.operators.decoding import with_computed_once
 from cupel.session import materialize
@@ -93,7 +94,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, shard_bytes: int = _SHA
         .agg(F.map_from_entries(F.collect_list(F.struct("version", "spans"))).alias("by_version"))
     )
     repeats = F.coalesce(F.col("by_version")[version], F.array())
-    cut = per_slab(_cut, _CUT_TYPE, F.col("row.text"), repeats)
+    cut = per_spooled_slab(_cut, _CUT_TYPE, F.col("row.text"), repeats)
     results = with_computed_once(rows.join(repeated, doc_id == F.col("owner"), "left"), "cut", cut)
     return unboxed(results, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")}, repeats=repeats)
 
@@ -205,7 +206,7 @@ class _Exchange:
         """For each document with marks, the maximal `spans` that the `reach` positions from each mark cover."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for slab in in_slabs(map(prepare, batches) if prepare else batches, _SLAB_BYTES):
+            for slab in in_slabs(spooled(map(prepare, batches) if prepare else batches), _SLAB_BYTES):
                 records, hashes, is_marked, is_sent = self.offer(slab)
                 yield _parcels(records[is_sent], hashes[is_sent] % self.shards)
                 if len(marked := records[is_marked]):

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from cupel.llm.arrays import as_binary, bounds_of, bytes_of, in_slabs, ranges, row_sums, spread_out
+from cupel.llm.arrays import as_binary, bounds_of, bytes_of, in_slabs, ranges, row_sums, spooled, spread_out
 from cupel.llm.frames import boxed, unboxed
 
 _PIECE_SCHEMA = "piece int, start bigint, length bigint, token_ids binary"
@@ -44,7 +44,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition.value)
-        for slab in in_slabs(batches):
+        for slab in in_slabs(spooled(batches)):
             ids, counts = encoder.encode(slab["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id)
             doc, piece = spread_out(counts // capacity + 1)

@@ -17,6 +17,10 @@ from cupel.sources.topics import stream_parquet
 BATCH_BYTES_SETTING = "spark.cupel.replay.batchBytes"
 _DEFAULT_BYTES_PER_CORE = 128 * 2**20
 
+# The compressed bytes of a batch that go into one file. One task writes a file, and one task parses it.
+_MIN_FILE_BYTES = 2**20
+_MAX_FILE_BYTES = 16 * 2**20
+
 
 def replay(
     extract: Location,
@@ -42,7 +46,8 @@ def replay(
         return
 
     rows = spark.read.schema(schema).parquet(extract.path)
-    waiting = workspace.write_once("waiting", lambda folder: _write_ranges(rows, order, batches, folder))
+    files = _file_count(size // batches, spark.sparkContext.defaultParallelism)
+    waiting = workspace.write_once("waiting", lambda folder: _write_ranges(rows, order, batches, files, folder))
     released = workspace / "released"
     released.make_folder()
     stream = spread(stream_parquet(spark, released.path, schema), size // batches)
@@ -53,13 +58,21 @@ def replay(
         consume(stream)
 
 
-def _write_ranges(rows: DataFrame, order: str, count: int, folder: Location) -> None:
+def _file_count(batch_bytes: int, cores: int) -> int:
+    """As many files for each core as keep them small, or fewer if they would be tiny."""
+    per_core = math.ceil(batch_bytes / (cores * _MAX_FILE_BYTES))
+    return max(1, min(per_core * cores, batch_bytes // _MIN_FILE_BYTES))
+
+
+def _write_ranges(rows: DataFrame, order: str, count: int, files: int, folder: Location) -> None:
     positioned = rows.withColumn("position", F.col(order).cast("double"))
     cuts = positioned.approxQuantile("position", [part / count for part in range(1, count)], 0.1 / count)
     if not cuts:
         rows.write.parquet((folder / "range=0").path)
         return
     ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="position", outputCol="range")
-    numbered = ranges.transform(positioned).withColumn("range", F.format_string("%06.0f", "range"))
-    # Rebalancing makes the number of files follow the bytes, rather than tasks times ranges.
-    numbered.drop("position").hint("rebalance", "range").write.partitionBy("range").parquet(folder.path)
+    # Rows are dealt to their range's files in turn. Shuffled by range alone, a whole batch could meet in one task.
+    file = F.col("range").cast("int") * files + (F.monotonically_increasing_id() % files).cast("int")
+    dealt = ranges.transform(positioned).withColumn("file", file).repartitionById(count * files, "file")
+    numbered = dealt.withColumn("range", F.format_string("%06.0f", "range"))
+    numbered.drop("position", "file").write.partitionBy("range").parquet(folder.path)
